@@ -1,0 +1,17 @@
+"""Ending one step of an iterative job."""
+
+from pyspark.sql import DataFrame
+
+from tapledger.workspace import Metrics, materialize_with
+
+ROWS_FOR_ONE_TASK = 100_000
+
+
+def settle(rows: DataFrame, **metrics: str) -> tuple[DataFrame, Metrics]:
+    """Write the rows to cut their lineage; returns them with their ``size`` and other aggregates.
+
+    A table counted to be less than one task's worth is read back as one partition, so that the next
+    step plans no shuffles for it. Any larger table stays spread over the cluster.
+    """
+    table, found = materialize_with(rows, size="count(*)", **metrics)
+    return (table.coalesce(1) if found["size"] <= ROWS_FOR_ONE_TASK else table), found
