@@ -143,3 +143,13 @@ def along_timelines(
     sliced = SlicedTimeline(timeline.keys, timeline.order)
     ordinary = compute(rows.where(~is_crowded), timeline)
     return ordinary.unionByName(compute(sliced.cut(rows.where(is_crowded)), sliced))
+
+
+def with_overall_rank(rows: DataFrame, name: str, score: str, tie_breaker: str) -> DataFrame:
+    """Number all rows from 1 by descending score; a large table is one crowded timeline."""
+
+    def number(keyed: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.with_running(keyed, name, "sum", "1").selectExpr(*rows.columns, name)
+
+    keyed = rows.selectExpr("*", "0 AS _everything", f"-{score} AS _descending")
+    return along_timelines(keyed, Timeline(["_everything"], ["_descending", tie_breaker]), number)

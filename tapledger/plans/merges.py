@@ -49,7 +49,7 @@ class MergeCount(NamedTuple):
 
 def tap_table(store: ParquetStore, feed: Feed) -> VersionedTable:
     """A feed's cleaned taps. The time is part of the key so that a removal tells its day."""
-    path, time = store.path(feed.clean_table), "waktu_transaksi"
+    path, time = store.section("versioned").path(feed.clean_table), "waktu_transaksi"
     return VersionedTable(store.spark, path, feed.clean_schema, ["line_no", time], [time])
 
 

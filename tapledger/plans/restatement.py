@@ -37,6 +37,11 @@ CHANGE_LOG = "report_route_changes"
 _REPORTED = "_reported"
 
 
+def by_day(store: ParquetStore) -> ParquetStore:
+    """Where the reports are kept with one folder per day, so that days can be replaced singly."""
+    return store.section("by_day")
+
+
 def update_reports(
     store: ParquetStore, delivery: Mapping[str, DataFrame], lookup: RouteLookup
 ) -> list[dt.date]:
@@ -59,7 +64,7 @@ def update_reports(
     stacked = materialize(stacked_reports(only_customers(taps), lookup))
 
     def rewrite(report: Report) -> None:
-        store.replace_days(report.table, report.from_stacked(stacked), days)
+        by_day(store).replace_days(report.table, report.from_stacked(stacked), days)
 
     in_parallel(spark, rewrite, REPORTS)
 
@@ -93,7 +98,7 @@ def correct_route_report(store: ParquetStore, corrected: DataFrame) -> DataFrame
 
     The changes are appended to the change log first and then merged into the days they concern.
     """
-    stored = store.read(ROUTE.table, ROUTE.schema)
+    stored = by_day(store).read(ROUTE.table, ROUTE.schema)
     changes, found = materialize_with(
         route_report_changes(stored, corrected), days="collect_set(tanggal)"
     )
@@ -104,7 +109,7 @@ def correct_route_report(store: ParquetStore, corrected: DataFrame) -> DataFrame
         *ROUTE.keys, "new_taps AS jumlah_pelanggan", "new_amount AS total_amount"
     )
     merged = materialize(kept.unionByName(written))
-    store.replace_days(ROUTE.table, merged, found["days"])
+    by_day(store).replace_days(ROUTE.table, merged, found["days"])
     return changes
 
 
@@ -123,9 +128,9 @@ def incremental_reports(
         early[feed.table], late[feed.table] = split_by_arrival(tables[feed.table], [cutoff])
 
     update_reports(store, early, lookup)
-    previous = materialize(_measures_as(stored_reports(store), "previous"))
+    previous = materialize(_measures_as(stored_reports(by_day(store)), "previous"))
     update_reports(store, late, lookup)
-    return look_up(stored_reports(store), previous, STACKED_KEYS)
+    return look_up(stored_reports(by_day(store)), previous, STACKED_KEYS)
 
 
 @query
@@ -136,5 +141,5 @@ def backfill_route_report(
     tables, store = ParquetTables(spark, data_dir), ParquetStore.at(spark, output_dir)
     as_typed, standardized = RouteLookup.build(tables), RouteLookup.build(tables, standardize=True)
     totals = materialize(site_totals(customers(tables)))
-    store.replace_days(ROUTE.table, by_route(totals, as_typed))
+    by_day(store).replace_days(ROUTE.table, by_route(totals, as_typed))
     return correct_route_report(store, by_route(totals, standardized))

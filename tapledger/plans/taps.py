@@ -46,10 +46,10 @@ def as_taps(prepared: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def raw_columns(tables: Tables, *expressions: str) -> DataFrame:
-    """``source`` and some SQL expressions over every raw row of both feeds."""
+def raw_columns(tables: Tables, *expressions: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """``source`` and some SQL expressions over every raw row of the feeds."""
     return union_all(
-        tables[feed.table].selectExpr(f"'{feed.source}' AS source", *expressions) for feed in FEEDS
+        tables[feed.table].selectExpr(f"'{feed.source}' AS source", *expressions) for feed in feeds
     )
 
 
@@ -73,9 +73,9 @@ def customers(tables: Tables, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     return only_customers(transactions(tables, feeds))
 
 
-def crowded_cards(tables: Tables) -> list[str]:
+def crowded_cards(tables: Tables, feeds: Sequence[Feed] = FEEDS) -> list[str]:
     """The cards too busy for one task, found from one column of the raw feeds."""
-    return crowded_values(raw_columns(tables, "card_number_var"), "card_number_var")
+    return crowded_values(raw_columns(tables, "card_number_var", feeds=feeds), "card_number_var")
 
 
 @query

@@ -31,6 +31,10 @@ class ParquetStore:
         """The folder of a table."""
         return f"{self.root}/{table}"
 
+    def section(self, name: str) -> "ParquetStore":
+        """A store in a subfolder, for tables that have another layout under the same names."""
+        return ParquetStore(self.spark, self.path(name))
+
     def read(self, table: str, schema: StructType) -> DataFrame:
         """The stored rows, in the declared column order."""
         return self.spark.read.schema(schema).parquet(self.path(table)).selectExpr(*schema.names)
