@@ -55,7 +55,7 @@ def find_impossible_travel(taps: DataFrame, crowded: Sequence[str] | None = None
 
     def per_card(rows: DataFrame, timeline: Timeline) -> DataFrame:
         steps = with_jumps(timeline.with_previous(rows, "tap_time", "latitude", "longitude"))
-        return steps.groupBy("card_number_var").agg(
+        return steps.groupBy(*timeline.keys).agg(
             *named(
                 taps="count(*)",
                 jumps="count_if(is_jump)",
@@ -73,10 +73,13 @@ def summarize_cards(taps: DataFrame) -> DataFrame:
 
     Taps are first reduced to one row per card and day, so the calendar bounds every later group.
     """
+    # These aggregates sort, and a leading hash lets the sort tell cards apart at once.
+    card = ["card_hash", "card_number_var"]
     enters = "source = 'shelter' AND gate_in_boo AND site IS NOT NULL"
     days = (
         taps.dropna(subset=["card_number_var", "tap_time"])
-        .groupBy("card_number_var", "tanggal")
+        .withColumn("card_hash", F.hash("card_number_var"))
+        .groupBy(*card, "tanggal")
         .agg(
             *named(
                 first_seen="min(tap_time)",
@@ -99,11 +102,12 @@ def summarize_cards(taps: DataFrame) -> DataFrame:
         home_days="max(IF(start IS NULL, 0, active_days))",
     )
     return (
-        days.repartition("card_number_var")
-        .groupBy("card_number_var", "start")
+        days.repartition(*card)
+        .groupBy(*card, "start")
         .agg(*named(**combined))
-        .groupBy("card_number_var")
+        .groupBy(*card)
         .agg(*named(**combined), *home)
+        .drop("card_hash")
     )
 
 

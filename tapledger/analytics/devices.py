@@ -53,7 +53,7 @@ def find_silences(shelter_taps: DataFrame, hours: int = SILENT_HOURS) -> DataFra
     def silences(rows: DataFrame, timeline: Timeline) -> DataFrame:
         instants = (
             timeline.with_running(rows, "position", "sum", "1")
-            .groupBy("shelter_day", "tap_time")
+            .groupBy(*timeline.keys, "tap_time")
             .agg(*named(taps_before="min(position) - 1", taps_through="max(position)"))
         )
         ends = _gaps(rows, hours).selectExpr(

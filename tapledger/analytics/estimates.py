@@ -29,8 +29,9 @@ _CARD = "xxhash64(card_number_var)"
 
 def sketch_daily_riders(taps: DataFrame, lookup: RouteLookup) -> DataFrame:
     """Per day and route, the exact ``taps`` and a sketch of the different cards in ``riders``."""
+    carded = taps.dropna(subset=["tanggal", "card_number_var"])
     return (
-        lookup.per_route(taps.dropna(subset=["tanggal", "card_number_var"]))
+        lookup.feed_by_feed(RouteLookup.per_route, carded)
         .groupBy("tanggal", "route_code")
         .agg(*named(taps="count(*)", riders=f"hll_sketch_agg({_CARD}, {HLL_BITS})"))
     )
@@ -84,7 +85,7 @@ def estimate_route_overlaps(taps: DataFrame, lookup: RouteLookup) -> DataFrame:
     pairs depends on the route list and not on the taps.
     """
     sketches = materialize(
-        lookup.per_route(taps.where("card_number_var IS NOT NULL"))
+        lookup.feed_by_feed(RouteLookup.per_route, taps.where("card_number_var IS NOT NULL"))
         .where(f"route_code != '{UNKNOWN}'")
         .groupBy("route_code")
         .agg(*named(riders=f"theta_sketch_agg({_CARD}, {THETA_BITS})"))

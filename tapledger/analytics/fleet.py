@@ -26,6 +26,10 @@ FALLBACK_DAYS = 7
 
 _BUS_DAY = "concat(site, tanggal) AS bus_day"
 
+# Filtering on the raw columns spares parsing them twice; they are null where the parsed ones are.
+_KEYED = "tanggal_realisasi IS NOT NULL AND bus_body_no IS NOT NULL"
+_COMPLETE = f"{_KEYED} AND rute_realisasi IS NOT NULL"
+
 
 def latest_assignment(
     bus_taps: DataFrame, assignments: DataFrame, days: int = FALLBACK_DAYS
@@ -35,8 +39,7 @@ def latest_assignment(
     An assignment is copied onto the days for which it is the latest, which turns the search back in
     time into a join on equal keys that cannot multiply a tap.
     """
-    complete = assignments.dropna(subset=["site", "tanggal", "rute_realisasi"])
-    daily = keep_first(complete, ["site", "tanggal"], ["line_no DESC"])
+    daily = keep_first(assignments.where(_COMPLETE), ["site", "tanggal"], ["line_no DESC"])
     lasts = f"least({days}, datediff(next_tanggal, tanggal) - 1)"
     in_force = (
         Timeline(["site"], ["tanggal"])
@@ -52,22 +55,19 @@ def latest_assignment(
 
 def compare_with_dispatch(bus_taps: DataFrame, assignments: DataFrame) -> DataFrame:
     """Routes, taps and fares for every bus and day that is known from either side."""
+    tapped, assigned = bus_taps.dropna(subset=["tanggal", "site"]), assignments.where(_KEYED)
     both = union_all([
-        bus_taps.selectExpr("tanggal", "site", "fare_int", "true AS is_tap"),
-        assignments.selectExpr("tanggal", "site", "rute_realisasi", "false AS is_tap"),
+        tapped.selectExpr("tanggal", "site", "fare_int", "true AS is_tap"),
+        assigned.selectExpr("tanggal", "site", "rute_realisasi", "false AS is_tap"),
     ])
     state = """CASE WHEN bool_and(is_tap) THEN 'unassigned'
                     WHEN bool_or(is_tap) THEN 'in_service' ELSE 'no_taps' END"""
-    return (
-        both.dropna(subset=["tanggal", "site"])
-        .groupBy("tanggal", *named(no_body_var_std="site"))
-        .agg(
-            *named(
-                assigned_routes="count(DISTINCT rute_realisasi)",
-                taps="count_if(is_tap)",
-                total_amount=TOTAL_AMOUNT,
-                bus_state=state,
-            )
+    return both.groupBy("tanggal", *named(no_body_var_std="site")).agg(
+        *named(
+            assigned_routes="count(DISTINCT rute_realisasi)",
+            taps="count_if(is_tap)",
+            total_amount=TOTAL_AMOUNT,
+            bus_state=state,
         )
     )
 
@@ -77,7 +77,7 @@ def route_spells(assignments: DataFrame) -> DataFrame:
 
     Within a run, a day's date less its rank among the days of that bus and route is constant.
     """
-    days = assignments.select("site", "rute_realisasi", "tanggal").distinct().dropna()
+    days = assignments.where(_COMPLETE).select("site", "rute_realisasi", "tanggal").distinct()
     rank = "row_number() OVER (PARTITION BY site, rute_realisasi ORDER BY tanggal)"
     span = named(valid_from="min(tanggal)", valid_to="max(tanggal)", day_count="int(count(*))")
     return (
@@ -100,7 +100,7 @@ def daily_peak_loads(bus_taps: DataFrame, crowded: Sequence[str] | None = None)
         summed = timeline.with_running(rows, "net", "sum", "IF(gate_in_boo, 1, -1)")
         return (
             timeline.with_running(summed, "deficit", "min", "least(net, 0)")
-            .groupBy("bus_day", "tanggal", *named(no_body_var_std="site"))
+            .groupBy(*timeline.keys, "tanggal", *named(no_body_var_std="site"))
             .agg(
                 *named(
                     boardings="count_if(gate_in_boo)",

@@ -25,8 +25,9 @@ _BOARDS = "gate_in_boo AND tanggal IS NOT NULL"
 
 def count_riders(taps: DataFrame, lookup: RouteLookup) -> DataFrame:
     """Taps, different cards and cards new to the route, per day and route."""
+    carded = taps.dropna(subset=["tanggal", "card_number_var"])
     visits = (
-        lookup.per_route(taps.dropna(subset=["tanggal", "card_number_var"]))
+        lookup.feed_by_feed(RouteLookup.per_route, carded)
         .groupBy("card_number_var", "route_code", "tanggal")
         .agg(*named(taps="count(*)"))
     )

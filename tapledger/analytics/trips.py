@@ -132,7 +132,7 @@ def build_journeys(taps: DataFrame, crowded: Sequence[str] | None = None) -> Dat
     def journeys(rows: DataFrame, timeline: Timeline) -> DataFrame:
         starts = "IF(is_transfer, 0, 1)"
         numbered = timeline.with_running(_linked(rows, timeline), "journey_no", "sum", starts)
-        return numbered.groupBy("card_number_var", "journey_no").agg(
+        return numbered.groupBy(*timeline.keys, "journey_no").agg(
             *named(
                 start_time="min(tap_time)",
                 origin=f"min({ends}).origin",

@@ -21,10 +21,14 @@ _BOOLEAN = r"\A(?i:true|false)\z"
 _PLAIN_DECIMAL = r"\A[+-]?[0-9]++(\.[0-9]++)?\z"
 
 
-def null_if_marker(field: str) -> Column:
-    """The value of a SQL expression, or null where it is empty or a null marker."""
+def without_markers(fields: str) -> Column:
+    """A SQL array of texts, with null in place of each that is empty or a null marker.
+
+    One loop over an array, unlike a test per column, keeps Spark's generated code for a wide table
+    below the size at which the JVM stops compiling it.
+    """
     markers = ", ".join(f"'{marker}'" for marker in NULL_MARKERS)
-    return F.expr(f"IF({field} IN ({markers}), NULL, {field})")
+    return F.expr(f"transform({fields}, text -> IF(text IN ({markers}), NULL, text))")
 
 
 def split_record(line: str) -> Column:

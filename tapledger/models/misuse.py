@@ -50,7 +50,7 @@ def count_signs(taps: DataFrame, crowded: Sequence[str] | None = None) -> DataFr
 
     def per_card(rows: DataFrame, timeline: Timeline) -> DataFrame:
         steps = with_jumps(timeline.with_previous(rows, "tap_time", *position, "balance_after_int"))
-        return steps.groupBy("card_number_var").agg(
+        return steps.groupBy(*timeline.keys).agg(
             *named(
                 active_days="count_if(NOT date(tap_time) <=> date(previous_tap_time))",
                 taps="count(*)",

@@ -7,7 +7,7 @@ solvers then run over that much smaller table, and only the final scoring sees e
 import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,10 +94,14 @@ def cluster_by_day_part(taps: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         return cards.withColumn("segment_id", F.lit(0))
 
     points = _with_features(patterns, *DAY_PARTS)
-    settings = {"k": segments, "weightCol": "cards", "predictionCol": "segment_id", "maxIter": 200}
-    models = in_parallel(
-        taps.sparkSession, lambda seed: KMeans(seed=seed, **settings).fit(points), SEGMENT_SEEDS
-    )
+
+    def fit(seed: int) -> KMeansModel:
+        # MLlib fails when it starts with fewer than k centres; each seeding step adds at least one.
+        k = min(segments, found["size"])
+        learner = KMeans(k=k, initSteps=k, maxIter=200, seed=seed, weightCol="cards")
+        return learner.setPredictionCol("segment_id").fit(points)
+
+    models = in_parallel(taps.sparkSession, fit, SEGMENT_SEEDS)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(_with_features(cards, *DAY_PARTS)).drop("features")
 

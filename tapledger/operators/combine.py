@@ -16,10 +16,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     """
     aliases = {key: f"_right_{key}" for key in keys}
     same = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
-    joined = rows.join(table.withColumnsRenamed(aliases), same, how)
-    if how == "full":
-        joined = joined.withColumns({key: F.coalesce(key, alias) for key, alias in aliases.items()})
-    return joined.drop(*aliases.values())
+    return rows.join(table.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -1,10 +1,13 @@
 """Communities of a weighted, undirected graph, by greedy gains in modularity.
 
 As in the Louvain method (Blondel et al., 2008), single nodes move between communities until none
-gains, and then whole communities move, which merges them. Many moves are made at once. They are
-chosen so that modularity rises with every step, which rules out oscillation.
+gains, and then whole communities move, which merges them. The nodes are first split into blocks of
+bounded size, and each task makes the moves within its block. The moves across blocks follow as
+joins, many at once, chosen so that modularity rises with every step and nothing can oscillate.
 """
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +15,56 @@ from tapledger.functions.expressions import named
 from tapledger.operators.dedup import keep_first
 from tapledger.operators.iteration import settle
 
+NODES_PER_BLOCK = 1000
+
 # What moves in a step, as the column that names it and the column that holds its degree.
 _NODES = ("node", "degree")
 _COMMUNITIES = ("community", "volume")
 
 
+def _within_blocks(ties: DataFrame, blocks: int, total: int, least: float) -> DataFrame:
+    """Each node with its degree and the community that it finds among the nodes of its block."""
+
+    def cluster(block: pd.DataFrame) -> pd.DataFrame:
+        degrees = block.groupby("node")["weight"].sum()
+        nodes, degree = degrees.index, degrees.to_numpy(dtype=float)
+        inner = block.dropna(subset="other")
+        weights = np.zeros((len(nodes), len(nodes)))
+        weights[nodes.get_indexer(inner["node"]), nodes.get_indexer(inner["other"])] = inner["weight"]
+        labels = np.arange(len(nodes))
+
+        def move(movers: np.ndarray) -> bool:
+            staying = ~movers
+            surplus = weights[movers].sum(axis=0) - degree[movers].sum() * degree / (2 * total)
+            appeal = np.bincount(labels[staying], surplus[staying], len(nodes)) / total
+            gains = appeal.max() - appeal[labels[movers.argmax()]] > least
+            if gains:
+                labels[movers] = appeal.argmax()
+            return gains
+
+        alone = np.eye(len(nodes), dtype=bool)
+        while sum(map(move, alone)) or sum(move(labels == label) for label in np.unique(labels)):
+            continue
+        return degrees.reset_index(name="degree").assign(community=nodes[labels])
+
+    def block_of(end: str) -> str:
+        return f"pmod(xxhash64({end}), {blocks})"
+
+    inside = named(block=block_of("node"), other=f"IF({block_of('node')} = {block_of('other')}, other, NULL)")
+    name = ties.schema["node"].dataType.simpleString()
+    return (
+        ties.select("node", "weight", *inside)
+        .groupBy("block", "node", "other")
+        .agg(*named(weight="sum(weight)"))
+        .groupBy("block")
+        .applyInPandas(cluster, f"node {name}, degree bigint, community {name}")
+    )
+
+
+def _with_volumes(members: DataFrame) -> DataFrame:
+    return members.selectExpr("*", "sum(degree) OVER (PARTITION BY community) AS volume")
+
+
 def _labelled(ties: DataFrame, members: DataFrame) -> DataFrame:
     """Each tie with the community of its ``node`` and, as ``target``, that of its other end."""
     others = members.selectExpr("node AS other", "community AS target", "volume AS target_volume")
@@ -57,13 +105,14 @@ def _compatible(moves: DataFrame, total: int) -> DataFrame:
 
 
 def _after(members: DataFrame, moves: DataFrame, unit: tuple[str, str]) -> DataFrame:
-    moved = members.join(moves, F.expr(f"{unit[0]} = mover"), "left").selectExpr(
+    return members.join(moves, F.expr(f"{unit[0]} = mover"), "left").selectExpr(
         "node", "degree", "coalesce(target, community) AS community", "target IS NOT NULL AS moved"
     )
-    return moved.selectExpr("*", "sum(degree) OVER (PARTITION BY community) AS volume")
 
 
-def find_communities(edges: DataFrame, min_gain: float = 1e-4) -> DataFrame:
+def find_communities(
+    edges: DataFrame, min_gain: float = 1e-4, nodes_per_block: int = NODES_PER_BLOCK
+) -> DataFrame:
     """Each ``node`` with its ``degree`` and its ``community``, named after its smallest node.
 
     ``edges`` has different ends ``a`` and ``b`` and a whole-number ``weight``; repeated and
@@ -74,18 +123,18 @@ def find_communities(edges: DataFrame, min_gain: float = 1e-4) -> DataFrame:
     ties, graph = settle(
         ends.groupBy("node", "other").agg(*named(weight="sum(weight)")),
         total="sum(weight) div 2",
+        nodes="approx_count_distinct(node)",
         first_node="min(node)",
     )
-    total = graph["total"]
-    alone = named(degree="sum(weight)", community="node", volume="sum(weight)")
-    members, _ = settle(ties.groupBy("node").agg(*alone))
+    total, blocks = graph["total"], graph["nodes"] // nodes_per_block + 1
     if not total:
-        return members.drop("volume")
+        return ties.selectExpr("node", "weight AS degree", "node AS community")
+    members, _ = settle(_with_volumes(_within_blocks(ties, blocks, total, min_gain / 2)))
 
     unit = _NODES
     while unit:
         moves = _compatible(_best_moves(_labelled(ties, members), unit, total, min_gain), total)
-        members, step = settle(_after(members, moves, unit), moved="count_if(moved)")
+        members, step = settle(_with_volumes(_after(members, moves, unit)), moved="count_if(moved)")
         if step["moved"]:
             unit = _NODES
         else:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.operators.combine import look_up
+from tapledger.operators.combine import look_up, union_all
 from tapledger.workspace import materialize, materialize_with
 
 MIN_CROWD = 10_000
@@ -128,8 +128,9 @@ def along_timelines(
 ) -> DataFrame:
     """Apply ``compute``, which must treat each key on its own, without overloading a task.
 
-    Keys must not be null. ``crowded`` lists the values of the first key to slice. A caller passes
-    it when a cheaper table than ``rows`` reveals them; otherwise the rows are written and sampled.
+    Keys must not be null. Grouping by the ``keys`` of the timeline that ``compute`` is given needs
+    no further shuffle. ``crowded`` lists the values of the first key to slice. A caller passes it
+    when a cheaper table than ``rows`` reveals them; otherwise the rows are written and sampled.
     """
     key = timeline.keys[0]
     if crowded is None:
@@ -137,12 +138,19 @@ def along_timelines(
         crowded = crowded_values(rows, key) if found["size"] >= MIN_CROWD else []
     elif crowded:
         rows = materialize(rows)
+
+    # Spark's sort is fast while the first eight bytes decide, and card numbers share theirs.
+    keys = ["_key_hash", *timeline.keys]
+    rows = rows.selectExpr("*", f"hash({', '.join(timeline.keys)}) AS _key_hash")
+    whole, sliced = Timeline(keys, timeline.order), SlicedTimeline(keys, timeline.order)
     if not crowded:
-        return compute(rows, timeline)
+        return compute(rows, whole).drop("_key_hash")
     is_crowded = F.col(key).isin(*crowded)
-    sliced = SlicedTimeline(timeline.keys, timeline.order)
-    ordinary = compute(rows.where(~is_crowded), timeline)
-    return ordinary.unionByName(compute(sliced.cut(rows.where(is_crowded)), sliced))
+    results = [
+        compute(rows.where(~is_crowded), whole),
+        compute(sliced.cut(rows.where(is_crowded)), sliced),
+    ]
+    return union_all(results).drop("_key_hash")
 
 
 def with_overall_rank(rows: DataFrame, name: str, score: str, tie_breaker: str) -> DataFrame:

@@ -5,6 +5,7 @@ method takes rows with ``source``, ``tanggal`` and ``site``. Callers pass totals
 taps where they can, which keeps the central shelter from weighing on the joins.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from tapledger.functions.body_numbers import standard_body_number
 from tapledger.functions.expressions import named
 from tapledger.functions.times import try_service_date
 from tapledger.operators.combine import look_up, union_all
+from tapledger.plans.cleaning import FEEDS
 from tapledger.plans.taps import customers
 from tapledger.sources.parquet import ParquetTables, Tables
 
@@ -120,12 +122,26 @@ class RouteLookup:
         coded = self.with_route_codes(rows).withColumn("route_code", F.explode("route_codes"))
         return coded.drop("route_codes", "matched")
 
+    def feed_by_feed(
+        self, method: Callable[["RouteLookup", DataFrame], DataFrame], taps: DataFrame
+    ) -> DataFrame:
+        """Apply one of the methods above to single taps, each feed with its own lookup rows.
+
+        Shelter taps then meet only the short corridor list, and are not shuffled along with the bus
+        taps once the assignments have outgrown a broadcast.
+        """
+        of_feeds = [f"source = '{feed.source}'" for feed in FEEDS]
+        return union_all(
+            method(RouteLookup(self.codes.where(own), self.routes), taps.where(own))
+            for own in of_feeds
+        )
+
 
 @query
 def routed_taps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer tap with its route, for drilling down from the route report."""
     tables = ParquetTables(spark, data_dir)
-    routed = RouteLookup.build(tables).route(customers(tables))
+    routed = RouteLookup.build(tables).feed_by_feed(RouteLookup.route, customers(tables))
     return routed.selectExpr(
         "source", "line_no", "uuid", "tanggal", "gate_in_boo", "fare_int",
         "lookup_code", "route_code", "route_name",

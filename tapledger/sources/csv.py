@@ -3,6 +3,7 @@
 import re
 from collections.abc import Mapping
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,7 +11,7 @@ from pyspark.sql import types as T
 from tapledger import files
 from tapledger.catalog import query
 from tapledger.errors import InputError
-from tapledger.functions.csv_values import null_if_marker, try_typed
+from tapledger.functions.csv_values import try_typed, without_markers
 from tapledger.operators.combine import union_all
 from tapledger.schemas import DOUBLE, FLAG, INT, SOURCES, TEXT, require_columns, without
 from tapledger.sinks.csv import write_csv_sources
@@ -46,18 +47,21 @@ def read_csv(
     options = {"header": True, "escape": '"', "multiLine": multiline, "enforceSchema": False}
     text = spark.read.csv(path, inferSchema=schema is None, **options)
     if schema is None:
-        strings = [field.name for field in text.schema if field.dataType == TEXT]
-        return text.withColumns({name: null_if_marker(f"`{name}`") for name in strings})
+        return _markers_as_null(text, [f.name for f in text.schema if f.dataType == TEXT])
 
     delivered = without(schema, "line_no")
     require_columns(text.columns, delivered, path)
     if "line_no" in schema.names:
         text = _in_file_order(text)
-    return (
-        text.withColumns({name: null_if_marker(name) for name in delivered.names})
-        .withColumns({f.name: _typed(f, path) for f in delivered if f.dataType != TEXT})
-        .selectExpr(*schema.names)
-    )
+    typed = {f.name: _typed(f, path) for f in delivered if f.dataType != TEXT}
+    text = _markers_as_null(text, [name for name in delivered.names if name not in typed])
+    return _markers_as_null(text, list(typed)).withColumns(typed).selectExpr(*schema.names)
+
+
+def _markers_as_null(rows: DataFrame, columns: list[str]) -> DataFrame:
+    cells = without_markers("array(" + ", ".join(f"`{name}`" for name in columns) + ")")
+    values = {name: F.expr(f"get(_cells, {place})") for place, name in enumerate(columns)}
+    return rows.withColumn("_cells", cells).withColumns(values).drop("_cells")
 
 
 def _typed(field: T.StructField, path: str) -> Column:
@@ -113,11 +117,27 @@ def read_csv_sources(
     return dict(zip(SOURCES, in_parallel(spark, open_source, SOURCES)))
 
 
+def check_sources(tables: Tables) -> dict[str, int]:
+    """Read every number and flag of the five sources, failing on a bad one; returns their rows."""
+
+    def count(name: str) -> DataFrame:
+        typed = [f.name for f in without(SOURCES[name], "line_no") if f.dataType != TEXT]
+        complete = f"count({', '.join(['1', *typed])}) AS complete_rows"
+        return tables[name].selectExpr(f"'{name}' AS source", "count(*) AS row_count", complete)
+
+    try:
+        return {row.source: row.row_count for row in union_all(map(count, SOURCES)).collect()}
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise InputError(error.getMessageParameters()["errorMessage"]) from None
+
+
 def control_totals(tables: Tables) -> DataFrame:
     """Rows, nulls and a checksum for every column of the five sources, in one scan of each.
 
     The checksum adds the lengths of text, the values of integers, the true booleans or the
-    negative doubles. Every value is read for it, so an unreadable one fails here.
+    negative doubles.
     """
 
     def totals(name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tapledger.functions.csv_values import null_if_marker, split_record, try_typed
+from tapledger.functions.csv_values import split_record, try_typed, without_markers
 from tapledger.functions.expressions import named
 from tapledger.operators.combine import look_up
 from tapledger.schemas import BUS_TAPS, DATE, SHELTER_TAPS, TEXT, layout, without
@@ -61,10 +61,10 @@ def parse_lines(source_lines: DataFrame, feeds: Collection[str]) -> DataFrame:
     lines = source_lines.where(F.col("feed").isin(*feeds))
     headers = materialize(_headers(lines, feeds, types))
 
-    texts = {
-        f"{name}_text" if name in converted else name: null_if_marker(f"get(fields, positions[{i}])")
-        for i, name in enumerate(types)
-    }
+    texts = [
+        f"get(cells, {place}) AS {name}{'_text' if name in converted else ''}"
+        for place, name in enumerate(types)
+    ]
     unreadable = " ".join(
         f"WHEN {name} IS NULL AND {name}_text IS NOT NULL THEN 'unreadable {name}'"
         for name in converted
@@ -81,7 +81,8 @@ def parse_lines(source_lines: DataFrame, feeds: Collection[str]) -> DataFrame:
     return (
         look_up(lines, headers, FILE, "inner")
         .withColumns({"is_data": is_data, "fields": split_record("line_text")})
-        .withColumns(texts)
+        .withColumn("cells", without_markers("transform(positions, place -> get(fields, place))"))
+        .selectExpr("*", *texts)
         .withColumns({name: try_typed(f"{name}_text", types[name]) for name in converted})
         .selectExpr(
             "line_no", *FILE, "line_text", "is_data", "missing_columns", f"{fault} AS fault", *types

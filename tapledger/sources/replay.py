@@ -7,7 +7,7 @@ deliveries hold every archived row exactly once, unchanged.
 import datetime as dt
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger import files
@@ -16,17 +16,15 @@ from tapledger.sources.parquet import Tables
 from tapledger.workspace import in_parallel, temporary_folder
 
 
-def _delivery_by_line(rows: DataFrame, deliveries: int) -> Column:
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    (ends,) = rows.agg(F.percentile_approx("line_no", shares, 100)).head()
-    later = [f"CAST(line_no > {end}L AS INT)" for end in (ends or [])[:-1]]
-    return F.expr(" + ".join(["0", *later]))
-
-
 def split_by_line(rows: DataFrame, deliveries: int) -> list[DataFrame]:
     """Consecutive ranges of ``line_no`` with about as many rows in each."""
-    delivery = _delivery_by_line(rows, deliveries)
-    return [rows.where(delivery == number) for number in range(deliveries)]
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    (ends,) = rows.agg(F.percentile_approx("line_no", shares, 100)).head()
+    split = []
+    for end in (ends or [0] * deliveries)[:-1]:
+        split.append(rows.where(f"line_no <= {end}L"))
+        rows = rows.where(f"line_no > {end}L")
+    return [*split, rows]
 
 
 def split_by_arrival(taps: DataFrame, cutoffs: Sequence[dt.datetime]) -> list[DataFrame]:
@@ -40,20 +38,20 @@ def split_by_arrival(taps: DataFrame, cutoffs: Sequence[dt.datetime]) -> list[Da
     return [delivery.drop("_inserted", "_delivery") for delivery in deliveries]
 
 
-def deliver_files(spark: SparkSession, tables: Tables, inbox: str, deliveries: int) -> Iterator[int]:
+def deliver_files(
+    spark: SparkSession, tables: Tables, inbox: str, deliveries: int
+) -> Iterator[int]:
     """Put each table into ``<inbox>/<table>`` in line order, pausing after every delivery."""
+    folders = [f"delivery-{number:05d}" for number in range(deliveries)]
     with temporary_folder(spark, inbox) as staging:
 
         def stage(name: str) -> None:
-            delivery = _delivery_by_line(tables[name], deliveries)
-            numbered = tables[name].withColumn("delivery", delivery)
-            numbered.write.parquet(f"{staging}/{name}", partitionBy="delivery")
+            parts = dict(zip(folders, split_by_line(tables[name], deliveries)))
+            in_parallel(spark, lambda part: parts[part].write.parquet(f"{staging}/{name}/{part}"), parts)
             files.make_folder(spark, f"{inbox}/{name}")
 
         in_parallel(spark, stage, tables)
-        for number in range(deliveries):
+        for number, folder in enumerate(folders):
             for name in tables:
-                staged = f"{staging}/{name}/delivery={number}"
-                if files.exists(spark, staged):
-                    files.move(spark, staged, f"{inbox}/{name}/delivery-{number:05d}")
+                files.move(spark, f"{staging}/{name}/{folder}", f"{inbox}/{name}/{folder}")
             yield number

@@ -6,6 +6,7 @@ keeps its results in versioned tables whose version is the batch number, which m
 that is replayed after a stop harmless.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -24,36 +25,41 @@ from tapledger.sinks.parquet import ParquetStore
 from tapledger.sinks.versioned import VersionedTable
 from tapledger.sources.parquet import Tables
 from tapledger.sources.replay import deliver_files
-from tapledger.workspace import scratch_scope
+from tapledger.workspace import is_local, scratch_scope
 
 REPLAY_DELIVERIES = 3
 
-# Applied when a stream starts, unless the session has chosen a state store itself.
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_SETTINGS = {
-    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 @contextmanager
-def _state_store(spark: SparkSession) -> Iterator[None]:
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    ours = unset if _PROVIDER in unset else []
-    try:
-        for key in ours:
-            spark.conf.set(key, _STATE_SETTINGS[key])
-        yield
-    finally:
-        for key in ours:
-            spark.conf.unset(key)
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, while a starting stream copies them."""
+    wanted = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _starting:
+        unset = [key for key in wanted if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, wanted[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def read_feed(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
     """The Parquet files that appear under ``<inbox>/<table>``, as a stream of raw taps."""
-    reader = spark.readStream.schema(feed.schema).option("recursiveFileLookup", True)
-    return reader.parquet(f"{inbox}/{feed.table}")
+    folder = f"{inbox}/{feed.table}"
+    files.make_folder(spark, folder)
+    return spark.readStream.schema(feed.schema).option("recursiveFileLookup", True).parquet(folder)
 
 
 def _with_tickets(rows: DataFrame) -> DataFrame:
@@ -97,6 +103,12 @@ class TapStream:
 
     def start(self, inbox: str, trigger: Mapping[str, object] | None = None) -> StreamingQuery:
         """Start or resume the job. Without a trigger it takes what has arrived and then ends."""
+        return self.launcher(inbox, trigger)()
+
+    def launcher(
+        self, inbox: str, trigger: Mapping[str, object] | None = None
+    ) -> Callable[[], StreamingQuery]:
+        """A function that does what :meth:`start` does, for starting a job again and again."""
         spark, checkpoint = self.result.spark, f"{self.result.path}/_checkpoint"
         if self.result.versions() and not files.exists(spark, checkpoint):
             raise ConfigurationError(f"{self.result.path} was not written by this stream")
@@ -108,8 +120,7 @@ class TapStream:
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True}))
         )
-        with _state_store(spark):
-            return writer.start()
+        return _stream_defaults(spark)(writer.start)
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         with scratch_scope(self.result.spark):
@@ -128,8 +139,9 @@ def replay(
     """Run jobs over archived feeds, delivered in line order, stopping and resuming in between."""
     inbox = store.path("_inbox")
     archived = {feed.table: tables[feed.table] for job in jobs for feed in job.feeds}
+    launchers = [job.launcher(inbox) for job in jobs]
     for _ in deliver_files(store.spark, archived, inbox, deliveries):
-        running = [job.start(inbox) for job in jobs]
+        running = [launch() for launch in launchers]
         try:
             for stream in running:
                 stream.awaitTermination()

@@ -64,10 +64,12 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
-    """The result has the columns, types and rows of the named SQL definition."""
+def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> int:
+    """The result has the columns, types and rows of a SQL definition; returns how many rows."""
     with connect(data_dir) as connection:
         defined = connection.sql(sql_definition(name))
         columns = [(c, SPARK_TYPES[str(t)]) for c, t in zip(defined.columns, defined.types)]
         assert result.dtypes == columns, f"{result.dtypes} != {columns}"
-        assert_same_rows(result.collect(), defined.fetchall())
+        rows = defined.fetchall()
+    assert_same_rows(result.collect(), rows)
+    return len(rows)
