@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.catalog import query
-from tapledger.functions.expressions import named
+from tapledger.functions.expressions import named, sums
 from tapledger.functions.geo import metres_between, usable_position
 from tapledger.functions.times import week_start
 from tapledger.operators.timeline import Timeline, along_timelines
@@ -95,7 +95,7 @@ def summarize_cards(taps: DataFrame) -> DataFrame:
     combined = {
         "first_seen": "min(first_seen)",
         "last_seen": "max(last_seen)",
-        **{c: f"sum({c})" for c in ("active_days", "bus_tap_count", "shelter_tap_count", "total_amount")},
+        **sums("active_days", "bus_tap_count", "shelter_tap_count", "total_amount"),
     }
     home = named(
         home_shelter="min(IF(start IS NULL, NULL, struct(-active_days, start))).start",

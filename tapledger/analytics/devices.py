@@ -61,7 +61,9 @@ def find_silences(shelter_taps: DataFrame, hours: int = SILENT_HOURS) -> DataFra
         )
         return (
             ends.join(instants, ["shelter_day", "tap_time"])
-            .groupBy(*named(shelter_name_var="site"), "terminal_name_var", "silent_from", "silent_until")
+            .groupBy(
+                *named(shelter_name_var="site"), "terminal_name_var", "silent_from", "silent_until"
+            )
             .agg(*named(other_taps="sum(IF(tap_time = silent_until, taps_before, -taps_through))"))
             .where("other_taps > 0")
         )

@@ -99,7 +99,10 @@ def estimate_route_overlaps(taps: DataFrame, lookup: RouteLookup) -> DataFrame:
         .join(sketches.toDF("route_b", "b"), "route_b")
         .selectExpr("*", "theta_sketch_estimate(theta_intersection(a, b)) AS shared_cards")
         .selectExpr(
-            "route_a", "route_b", "shared_cards", f"least(shared_cards / {either}, 1D) AS overlap_share"
+            "route_a",
+            "route_b",
+            "shared_cards",
+            f"least(shared_cards / {either}, 1D) AS overlap_share",
         )
     )
 
@@ -108,7 +111,7 @@ def estimate_route_overlaps(taps: DataFrame, lookup: RouteLookup) -> DataFrame:
 def approx_distinct_riders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a small sketch of the riders per day and route, and estimate daily and weekly riders."""
+    """Estimate daily and weekly riders per route from small stored sketches of each day."""
     tables, store = ParquetTables(spark, data_dir), ParquetStore.at(spark, output_dir)
     sketches = sketch_daily_riders(customers(tables), RouteLookup.build(tables, standardize=True))
     store.replace(RIDER_SKETCHES, sketches)

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.catalog import query
-from tapledger.functions.body_numbers import code_parts, hyphenate
+from tapledger.functions.body_numbers import code_parts, hyphenate, standard_body_number
 from tapledger.functions.expressions import named
+from tapledger.functions.times import parse_tap_time
 from tapledger.operators.combine import look_up, union_all
 from tapledger.operators.components import with_components
 from tapledger.operators.dedup import keep_first
@@ -19,13 +20,11 @@ from tapledger.operators.iteration import settle
 from tapledger.operators.timeline import Timeline, along_timelines, crowded_values
 from tapledger.plans.cleaning import BUS
 from tapledger.plans.routing import dated_assignments
-from tapledger.plans.taps import TOTAL_AMOUNT, customers, delivered_taps
+from tapledger.plans.taps import TOTAL_AMOUNT, customers
 from tapledger.sources.parquet import ParquetTables
 
 FALLBACK_DAYS = 7
 
-_BUS_DAY = "concat(site, tanggal) AS bus_day"
-
 # Filtering on the raw columns spares parsing them twice; they are null where the parsed ones are.
 _KEYED = "tanggal_realisasi IS NOT NULL AND bus_body_no IS NOT NULL"
 _COMPLETE = f"{_KEYED} AND rute_realisasi IS NOT NULL"
@@ -93,8 +92,12 @@ def daily_peak_loads(bus_taps: DataFrame, crowded: Sequence[str] | None = None)
 
     A tap-out from an empty bus is ignored. The load is therefore the running sum of entries less
     exits, lifted by the deepest that this sum has been below zero.
+    ``crowded`` names bus-days by body number and date, written together.
     """
-    taps = bus_taps.selectExpr(_BUS_DAY, "tanggal", "site", "tap_time", "line_no", "gate_in_boo")
+    day = Timeline(["bus_day"], ["tap_time", "line_no"])
+    taps = bus_taps.selectExpr(
+        "concat(site, tanggal) AS bus_day", "tanggal", "site", *day.order, "gate_in_boo"
+    )
 
     def peaks(rows: DataFrame, timeline: Timeline) -> DataFrame:
         summed = timeline.with_running(rows, "net", "sum", "IF(gate_in_boo, 1, -1)")
@@ -113,11 +116,11 @@ def daily_peak_loads(bus_taps: DataFrame, crowded: Sequence[str] | None = None)
             .drop("bus_day")
         )
 
-    return along_timelines(taps.dropna(), Timeline(["bus_day"], ["tap_time", "line_no"]), peaks, crowded)
+    return along_timelines(taps.dropna(), day, peaks, crowded)
 
 
 def group_vehicles(raw_bus_taps: DataFrame) -> DataFrame:
-    """Each body number with the group that shared fleet ids connect it to, by chains of any length."""
+    """Each body number with the group that chains of shared fleet ids connect it to."""
     body = hyphenate(*code_parts("no_body_var")).alias("body")
     sightings = raw_bus_taps.select("uuid", "line_no", "armada_id_var", body)
     links, _ = settle(
@@ -168,7 +171,8 @@ def assignment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def bus_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how full each bus got each day from its running balance of tap-ins and tap-outs."""
     tables = ParquetTables(spark, data_dir)
-    crowded = crowded_values(delivered_taps(tables, [BUS]).selectExpr(_BUS_DAY), "bus_day")
+    day = parse_tap_time("waktu_transaksi").cast("date").cast("string")
+    crowded = crowded_values(tables[BUS.table], F.concat(standard_body_number("no_body_var"), day))
     return daily_peak_loads(customers(tables, [BUS]), crowded)
 
 

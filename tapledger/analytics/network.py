@@ -54,7 +54,8 @@ def scale_to_gate_counts(
     start = (
         cells.join(entries, "origin")
         .join(exits, "destination")
-        .withColumns({"exits": F.col("exits") * factor, "estimated_trips": F.expr("double(observed_trips)")})
+        .withColumn("exits", F.col("exits") * factor)
+        .withColumn("estimated_trips", F.col("observed_trips").cast("double"))
     )
     targets = {"origin": "entries", "destination": "exits"}
     fitted = fit_margins(start, "estimated_trips", targets, sweeps)
@@ -96,4 +97,6 @@ def travel_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the shelters into zones whose riders mostly travel among them, as a basis for fares."""
     links = shelter_links(ParquetTables(spark, data_dir), weight="count(*)")
     zones = find_communities(links.selectExpr("origin AS a", "destination AS b", "weight"))
-    return zones.selectExpr("node AS shelter_name_var", "degree AS trip_ends", "community AS zone_name")
+    return zones.selectExpr(
+        "node AS shelter_name_var", "degree AS trip_ends", "community AS zone_name"
+    )

@@ -25,12 +25,13 @@ _FORWARD_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 def locate_shelters(shelter_taps: DataFrame, shelters: DataFrame) -> DataFrame:
     """Each listed shelter at the median of its taps' coordinates, which stray fixes cannot move."""
-    coordinates = shelter_taps.where(usable_position()).where("site IS NOT NULL")
-    values = coordinates.unpivot("site", ["latitude", "longitude"], "axis", "degrees")
+    axes = ["latitude", "longitude"]
+    located = shelter_taps.where(usable_position()).where("site IS NOT NULL")
+    values = located.unpivot("site", axes, "axis", "degrees")
     centres = (
         exact_medians(values, ["site", "axis"], "degrees")
         .groupBy("site", "size")
-        .agg(*named(**{a: f"max(IF(axis = '{a}', median, NULL))" for a in ("latitude", "longitude")}))
+        .agg(*named(**{axis: f"max(IF(axis = '{axis}', median, NULL))" for axis in axes}))
     )
     return shelters.join(centres, "site", "left").selectExpr(
         "site AS shelter_name_var", "coalesce(size, 0) AS position_count", "latitude", "longitude"
@@ -131,7 +132,7 @@ def shelter_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def nearest_shelter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach each bus tap to the nearest shelter within walking distance, to see where buses feed."""
+    """Attach bus taps to the nearest shelter on foot, to see where buses feed the corridors."""
     taps = customers(ParquetTables(spark, data_dir), [BUS])
     attached = with_nearest_shelter(taps, shelter_locations(spark, data_dir))
     return attached.select("line_no", "tanggal", "gate_in_boo", "shelter_name_var", "distance_m")

@@ -63,7 +63,8 @@ def hourly_boardings(taps: DataFrame, lookup: RouteLookup) -> DataFrame:
 def daily_boardings(taps: DataFrame, lookup: RouteLookup) -> DataFrame:
     """The ``boardings`` of every route and day that has some."""
     totals = taps.where(_BOARDS).groupBy("source", "tanggal", "site").agg(*named(taps="count(*)"))
-    return lookup.per_route(totals).groupBy("route_code", "tanggal").agg(*named(boardings="sum(taps)"))
+    routed = lookup.per_route(totals)
+    return routed.groupBy("route_code", "tanggal").agg(*named(boardings="sum(taps)"))
 
 
 def with_trend(daily: DataFrame) -> DataFrame:
@@ -120,7 +121,7 @@ def judge_shelter_days(
         .join(shelters, "site", "left_semi")
     )
     calendar = counted.agg(F.collect_set("tanggal")).scalar()
-    every_day = counted.select("site").distinct().select("site", F.explode(calendar).alias("tanggal"))
+    every_day = counted.select("site").distinct().withColumn("tanggal", F.explode(calendar))
     alike = "OVER (PARTITION BY site, is_weekend)"
     allowed = f"{deviations} * greatest(usual_deviation, 1)"
     return (
@@ -172,6 +173,6 @@ def top_shelters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def ridership_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag days on which a shelter was far from usual, pointing to events, closures or lost data."""
+    """Flag a shelter's unusual days, which point to events, closures or lost data."""
     tables = ParquetTables(spark, data_dir)
     return judge_shelter_days(customers(tables, [SHELTER]), listed_shelters(tables))

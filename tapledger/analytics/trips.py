@@ -127,7 +127,8 @@ def summarize_flows(trips: DataFrame) -> DataFrame:
 
 def build_journeys(taps: DataFrame, crowded: Sequence[str] | None = None) -> DataFrame:
     """One row per run of a card's trips in which each starts soon after the one before."""
-    ends = "struct(tap_time, source, line_no, origin, destination, coalesce(end_time, tap_time) AS last_time)"
+    last_time = "coalesce(end_time, tap_time) AS last_time"
+    ends = f"struct(tap_time, source, line_no, origin, destination, {last_time})"
 
     def journeys(rows: DataFrame, timeline: Timeline) -> DataFrame:
         starts = "IF(is_transfer, 0, 1)"
@@ -147,7 +148,9 @@ def build_journeys(taps: DataFrame, crowded: Sequence[str] | None = None) -> Dat
     return along_timelines(passages(taps), CARD_TIMELINE, journeys, crowded)
 
 
-def _with_trip_route(transfers: DataFrame, lookup: RouteLookup, boarding: str, name: str) -> DataFrame:
+def _with_trip_route(
+    transfers: DataFrame, lookup: RouteLookup, boarding: str, name: str
+) -> DataFrame:
     """Add the smallest known route of the tap-in that the struct column ``boarding`` describes."""
     smallest = F.expr(f"coalesce(array_min(array_remove(route_codes, '{UNKNOWN}')), '{UNKNOWN}')")
     coded = lookup.with_route_codes(transfers.select("*", f"{boarding}.*"))

@@ -40,8 +40,11 @@ def touch(spark: SparkSession, path: str) -> None:
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished file or folder its public name, so that readers never see half of it."""
     system, location = locate(spark, source)
+    destination = _hadoop(spark, "Path")(target)
+    if not system.exists(destination) and system.rename(location, destination):
+        return
     rename = _hadoop(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE
     context = _hadoop(spark, "FileContext").getFileContext(system.getUri(), system.getConf())
-    context.rename(location, _hadoop(spark, "Path")(target), options)
+    context.rename(location, destination, options)

@@ -9,6 +9,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
+def sums(*columns: str) -> dict[str, str]:
+    """Keywords for :func:`named` that add up each column under its own name."""
+    return {column: f"sum({column})" for column in columns}
+
+
 def as_column(value: Column | str) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value

@@ -51,7 +51,7 @@ def _visited_cells(bus_taps: DataFrame) -> DataFrame:
 
 
 def predict_routes(bus_taps: DataFrame, assigned: DataFrame, cutoff: dt.date) -> DataFrame:
-    """The likeliest route of every bus and day, learned from the assigned ones before ``cutoff``."""
+    """The likeliest route of every bus and day, learned from those assigned before ``cutoff``."""
     in_training = f"assigned_route IS NOT NULL AND tanggal < DATE '{cutoff}'"
     visits = materialize(look_up(_visited_cells(bus_taps), assigned, BUS_DAY))
     bus_days = (

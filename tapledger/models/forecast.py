@@ -19,6 +19,7 @@ from tapledger.sources.parquet import ParquetTables
 
 CUTOFF = dt.date(2026, 4, 6)
 HORIZON_DAYS = 7
+MEMORY_DAYS = 56
 HALF_LIFE_DAYS = 21
 SAME_WEEKDAY_WEIGHT = 3
 # A day further than this share from the median of its type is taken for a holiday or lost data.
@@ -37,9 +38,10 @@ def _day_factors(history: DataFrame, cutoff: dt.date) -> DataFrame:
     usual_days = (
         history.groupBy("tanggal", is_weekend("tanggal").alias("is_weekend"))
         .agg(*named(total="sum(boardings)"))
+        .selectExpr("*", f"datediff(max(tanggal) {alike}, tanggal) AS age")
+        .where(f"age < {MEMORY_DAYS}")
         .selectExpr("*", f"abs(total / {median} - 1) <= {USUAL_SPREAD} AS is_usual")
         .where("is_usual")
-        .selectExpr("*", f"datediff(max(tanggal) {alike}, tanggal) AS age")
     )
 
     def summed(value: str) -> str:

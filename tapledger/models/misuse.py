@@ -88,6 +88,6 @@ def rank_by_signs(counts: DataFrame) -> DataFrame:
 
 @query
 def score_card_misuse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank cards for inspectors by how unusual their travel, free rides, refusals and debits are."""
+    """Rank cards for inspectors by unusual travel, free rides, refusals and debits together."""
     tables = ParquetTables(spark, data_dir)
     return rank_by_signs(count_signs(transactions(tables), crowded_cards(tables)))

@@ -55,7 +55,7 @@ def score_lapse(taps: DataFrame, cutoff: dt.date) -> DataFrame:
     """Each card's risk of not riding in the two weeks from ``cutoff``, beside what happened.
 
     A logistic regression learns from the same question asked two weeks earlier, whose answers are
-    known at the cutoff. Where that history lacks either answer, the risk falls with recent activity.
+    known at the cutoff. If that history lacks either answer, the risk simply falls with activity.
     """
     card_days = materialize(taps.select("card_number_var", "tanggal").dropna().distinct())
     examples, found = settle(

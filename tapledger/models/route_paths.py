@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tapledger.analytics.places import with_cell
 from tapledger.analytics.trips import build_trips
 from tapledger.catalog import query
-from tapledger.functions.expressions import named
+from tapledger.functions.expressions import named, sums
 from tapledger.functions.geo import cartesian
 from tapledger.models.bus_routes import BUS_DAY, sole_assignments
 from tapledger.operators.combine import look_up
@@ -35,12 +35,13 @@ def find_stops(taps: DataFrame) -> DataFrame:
 
     A cell belongs to the busiest of the nine cells around it, if that one is a peak.
     """
-    sums = {name: f"sum({name})" for name in ("taps", "north", "east")}
     cells = taps.groupBy("route_code", "cell_lat", "cell_lon").agg(
         *named(taps="count(*)", north="sum(latitude)", east="sum(longitude)")
     )
     neighbours = (
-        cells.selectExpr("*", "struct(cell_lat, cell_lon) AS cell", "explode(sequence(0, 8)) AS step")
+        cells.selectExpr(
+            "*", "struct(cell_lat, cell_lon) AS cell", "explode(sequence(0, 8)) AS step"
+        )
         .groupBy("route_code", *named(y="cell_lat + step div 3", x="cell_lon + step % 3"))
         .agg(
             *named(
@@ -53,7 +54,7 @@ def find_stops(taps: DataFrame) -> DataFrame:
         neighbours.where("own IS NOT NULL")
         .select("route_code", "stop", "own.*")
         .groupBy("route_code", "stop")
-        .agg(*named(**sums, cells="collect_list(cell)"))
+        .agg(*named(**sums("taps", "north", "east"), cells="collect_list(cell)"))
         .where("array_contains(cells, stop)")
     )
     enough = f"""greatest({MIN_TAPS}, {MIN_SHARE_OF_ROUTE}D * sum(taps),
@@ -62,7 +63,12 @@ def find_stops(taps: DataFrame) -> DataFrame:
         peaks.join(peaks.groupBy("route_code").agg(*named(enough=enough)), "route_code")
         .where("taps >= enough")
         .selectExpr(
-            "route_code", "stop", "cells", "taps", "north / taps AS latitude", "east / taps AS longitude"
+            "route_code",
+            "stop",
+            "cells",
+            "taps",
+            "north / taps AS latitude",
+            "east / taps AS longitude",
         )
     )
 
@@ -105,18 +111,21 @@ def with_path_distance(stops: DataFrame) -> DataFrame:
 
 def _running(taps: DataFrame, stops: DataFrame, crowded: Sequence[str] | None) -> DataFrame:
     """Per route, the seconds per metre, and whether most morning rides go against its path."""
-    placed = taps.withColumn("site", F.expr("struct(route_code, struct(cell_lat, cell_lon) AS cell)"))
+    place = "struct(route_code, struct(cell_lat, cell_lon) AS cell) AS site"
     rides = (
-        build_trips(placed, crowded)
+        build_trips(taps.selectExpr("*", place), crowded)
         .where("origin.route_code = destination.route_code")
         .groupBy("origin", "destination")
         .agg(
             *named(
-                rides="count(*)", mornings="count_if(hour(start_time) < 12)", seconds="sum(duration_seconds)"
+                rides="count(*)",
+                mornings="count_if(hour(start_time) < 12)",
+                seconds="sum(duration_seconds)",
             )
         )
     )
-    places = stops.withColumn("cell", F.explode("cells")).selectExpr("struct(route_code, cell)", "metres")
+    covered = stops.withColumn("cell", F.explode("cells"))
+    places = covered.selectExpr("struct(route_code, cell)", "metres")
     return (
         rides.join(places.toDF("origin", "boarded_at"), "origin")
         .join(places.toDF("destination", "left_at"), "destination")
@@ -164,6 +173,7 @@ def trace_routes(
 
 @query
 def infer_route_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconstruct each bus route's ordered stops, with distances and running times, from its taps."""
+    """Reconstruct each bus route's ordered stops, distances and running times from its taps."""
     tables = ParquetTables(spark, data_dir)
-    return trace_routes(customers(tables, [BUS]), sole_assignments(tables), crowded_cards(tables, [BUS]))
+    taps, crowded = customers(tables, [BUS]), crowded_cards(tables, [BUS])
+    return trace_routes(taps, sole_assignments(tables), crowded)

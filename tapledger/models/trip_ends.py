@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tapledger.analytics.trips import trips_of
 from tapledger.catalog import query
-from tapledger.functions.expressions import named
+from tapledger.functions.expressions import named, sums
 from tapledger.operators.combine import look_up
 from tapledger.operators.dedup import keep_first
 from tapledger.operators.iteration import settle
@@ -36,7 +36,9 @@ def _split(trips: DataFrame, cutoff: dt.date, *columns: str) -> tuple[DataFrame,
     """The training trips and the trips to predict, paired only once."""
     from_shelters = trips.where("source = 'shelter' AND origin IS NOT NULL")
     kept = materialize(
-        from_shelters.selectExpr("line_no", "origin", "destination", "start_time", "end_time", *columns)
+        from_shelters.selectExpr(
+            "line_no", "origin", "destination", "start_time", "end_time", *columns
+        )
     )
     return (
         kept.where(f"destination IS NOT NULL AND end_time < TIMESTAMP_NTZ '{cutoff}'"),
@@ -47,13 +49,14 @@ def _split(trips: DataFrame, cutoff: dt.date, *columns: str) -> tuple[DataFrame,
 def predict_exits(trips: DataFrame, cutoff: dt.date) -> DataFrame:
     """The usual destination under the most telling of the :data:`HABITS` that has been seen.
 
-    Riders tend to come back, so a trip also counts half as its reverse in the other half of the day.
+    Riders tend to return, so a trip also counts half as its reverse in the other half of the day.
     """
     training, coming = _split(trips, cutoff, "card_number_var", _PERIOD)
     exits, _ = settle(training.groupBy("destination").agg(*named(trips="count(*)")))
     both_ways = """stack(2, origin, destination, period, 2, destination, origin, -period, 1)
         AS (origin, destination, period, votes)"""
-    votes = look_up(training.selectExpr("card_number_var", both_ways), exits, ["destination"], "left_semi")
+    votes = training.selectExpr("card_number_var", both_ways)
+    votes = look_up(votes, exits, ["destination"], "left_semi")
 
     guesses = []
     for habit in HABITS:
@@ -97,8 +100,9 @@ def predict_durations(trips: DataFrame, cutoff: dt.date) -> DataFrame:
     pairs, _ = settle(
         cells.withColumn("mean", mean)
         .join(hours, "hour", "left")
+        .selectExpr("*", "logs - trips * (mean + coalesce(hour_effect, 0)) AS excess")
         .groupBy("end_a", "end_b")
-        .agg(*named(trips="sum(trips)", excess="sum(logs - trips * (mean + coalesce(hour_effect, 0)))"))
+        .agg(*named(**sums("trips", "excess")))
     )
     shelters = (
         pairs.withColumn("shelter", F.explode(F.array("end_a", "end_b")))
@@ -106,8 +110,9 @@ def predict_durations(trips: DataFrame, cutoff: dt.date) -> DataFrame:
         .agg(*named(effect=f"sum(excess) / (sum(trips) + {SHELTER_PRIOR})"))
     )
 
-    effects = f"hour_effect + (excess + {PAIR_PRIOR}D * (effect_a + effect_b)) / (trips + {PAIR_PRIOR}D)"
-    seconds = F.round(F.expm1(mean + F.greatest(F.expr(effects), -mean)), 1)
+    pair_effect = f"(excess + {PAIR_PRIOR}D * (effect_a + effect_b)) / (trips + {PAIR_PRIOR}D)"
+    effects = F.expr(f"hour_effect + {pair_effect}")
+    seconds = F.round(F.expm1(mean + F.greatest(effects, -mean)), 1)
     return (
         look_up(coming.where("destination IS NOT NULL"), pairs, ["end_a", "end_b"])
         .join(shelters.toDF("end_a", "effect_a"), "end_a", "left")

@@ -30,7 +30,8 @@ def _within_blocks(ties: DataFrame, blocks: int, total: int, least: float) -> Da
         nodes, degree = degrees.index, degrees.to_numpy(dtype=float)
         inner = block.dropna(subset="other")
         weights = np.zeros((len(nodes), len(nodes)))
-        weights[nodes.get_indexer(inner["node"]), nodes.get_indexer(inner["other"])] = inner["weight"]
+        rows, columns = nodes.get_indexer(inner["node"]), nodes.get_indexer(inner["other"])
+        weights[rows, columns] = inner["weight"]
         labels = np.arange(len(nodes))
 
         def move(movers: np.ndarray) -> bool:
@@ -47,10 +48,8 @@ def _within_blocks(ties: DataFrame, blocks: int, total: int, least: float) -> Da
             continue
         return degrees.reset_index(name="degree").assign(community=nodes[labels])
 
-    def block_of(end: str) -> str:
-        return f"pmod(xxhash64({end}), {blocks})"
-
-    inside = named(block=block_of("node"), other=f"IF({block_of('node')} = {block_of('other')}, other, NULL)")
+    own_block, other_block = (f"pmod(xxhash64({end}), {blocks})" for end in ("node", "other"))
+    inside = named(block=own_block, other=f"IF({own_block} = {other_block}, other, NULL)")
     name = ties.schema["node"].dataType.simpleString()
     return (
         ties.select("node", "weight", *inside)
@@ -143,4 +142,5 @@ def find_communities(
     surplus = f"sum(weight * (CAST(community = target AS INT) - volume / {2 * total}D))"
     if _labelled(ties, members).selectExpr(surplus).head()[0] < 0:
         return members.select("node", "degree", F.lit(graph["first_node"]).alias("community"))
-    return members.selectExpr("node", "degree", "min(node) OVER (PARTITION BY community) AS community")
+    smallest = "min(node) OVER (PARTITION BY community)"
+    return members.selectExpr("node", "degree", f"{smallest} AS community")

@@ -26,7 +26,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     below = links.groupBy("high").agg(*named(smallest="min(low)"))
     relinked = look_up(links, below, ["high"], "inner")
-    return relinked.selectExpr("IF(low = smallest, high, low) AS high", "smallest AS low").distinct()
+    moved = "IF(low = smallest, high, low)"
+    return relinked.selectExpr(f"{moved} AS high", "smallest AS low").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -11,7 +11,8 @@ HOPS_PER_STEP = 6
 
 def _extend(paths: DataFrame, hops: DataFrame) -> DataFrame:
     """Try one more link after each path that has just improved, and keep the best of each pair."""
-    tried = paths.join(hops, F.expr("IF(improved, destination, NULL) = hop_from"), "left").selectExpr(
+    leads_on = F.expr("IF(improved, destination, NULL) = hop_from")
+    tried = paths.join(hops, leads_on, "left").selectExpr(
         "origin",
         "coalesce(hop_to, destination) AS destination",
         "cost + coalesce(hop_cost, 0) AS cost",

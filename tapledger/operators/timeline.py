@@ -10,7 +10,7 @@ affects speed only.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.operators.combine import look_up, union_all
@@ -53,7 +53,8 @@ class Timeline:
         return rows.selectExpr("*", f"{function}({value}) {window} AS {name}")
 
     def _over(self, partition: Sequence[str], frame: str = "") -> str:
-        return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(self.order)} {frame})"
+        keys, order = ", ".join(partition), ", ".join(self.order)
+        return f"OVER (PARTITION BY {keys} ORDER BY {order} {frame})"
 
     def _shifted(self, partition: Sequence[str], side: str, columns: Sequence[str]) -> list[str]:
         return [f"{_TOWARDS[side]}({c}) {self._over(partition)} AS {side}_{c}" for c in columns]
@@ -70,10 +71,10 @@ class SlicedTimeline(Timeline):
         return [*super().columns, "_slice"]
 
     def cut(self, rows: DataFrame) -> DataFrame:
-        """Number the slices. Their bounds are sampled, so the result is written to fix them."""
+        """Number the slices. Their bounds are sampled, so every step writes its result once."""
         slices = SLICES_PER_PARTITION * _shuffle_partitions(rows)
         ranges = rows.repartitionByRange(slices, *self.keys, *self.order)
-        return materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+        return ranges.withColumn("_slice", F.spark_partition_id())
 
     def with_running(self, rows: DataFrame, name: str, function: str, value: str) -> DataFrame:
         slices = [*self.keys, "_slice"]
@@ -107,14 +108,14 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def crowded_values(rows: DataFrame, column: str) -> list:
+def crowded_values(rows: DataFrame, key: Column | str) -> list:
     """The values that would each fill half a shuffle partition, judged from a sample.
 
     There can be at most two of them per partition, whatever the size of the table.
     """
     most = 2 * _shuffle_partitions(rows)
-    sampled = rows.select(column).sample(SAMPLE_RATE, seed=0).dropna()
-    counted = sampled.rollup(column).count().where(f"count >= {MIN_CROWD * SAMPLE_RATE}")
+    sampled = rows.sample(SAMPLE_RATE, seed=0).select(key).toDF("value").dropna()
+    counted = sampled.rollup("value").count().where(f"count >= {MIN_CROWD * SAMPLE_RATE}")
     counts = dict(counted.orderBy(F.desc("count")).limit(most + 1).collect())
     total = counts.pop(None, 0)
     return [value for value, count in counts.items() if count * most >= total]

@@ -79,7 +79,14 @@ def stored_tap_listing(store: ParquetStore) -> DataFrame:
     """The main columns of both stored tap tables, in the common layout."""
     taps = union_all(as_taps(tap_table(store, feed).read(), feed) for feed in FEEDS)
     return taps.selectExpr(
-        "source", "line_no", "uuid", "tap_time", "site", "card_number_var", "fare_int", "is_pelanggan"
+        "source",
+        "line_no",
+        "uuid",
+        "tap_time",
+        "site",
+        "card_number_var",
+        "fare_int",
+        "is_pelanggan",
     )
 
 

@@ -82,13 +82,19 @@ def _measures_as(report: DataFrame, prefix: str) -> DataFrame:
 
 def route_report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that turn one route report into another."""
-    kind = "CASE WHEN old_taps IS NULL THEN 'insert' WHEN new_taps IS NULL THEN 'delete' ELSE 'update' END"
+    kind = """CASE WHEN old_taps IS NULL THEN 'insert'
+                   WHEN new_taps IS NULL THEN 'delete' ELSE 'update' END"""
     return (
         _measures_as(old, "old")
         .join(_measures_as(new, "new"), ROUTE.keys, "full")
         .where("NOT (old_taps <=> new_taps AND old_amount <=> new_amount)")
         .selectExpr(
-            *ROUTE.keys, f"{kind} AS change_kind", "old_taps", "old_amount", "new_taps", "new_amount"
+            *ROUTE.keys,
+            f"{kind} AS change_kind",
+            "old_taps",
+            "old_amount",
+            "new_taps",
+            "new_amount",
         )
     )
 

@@ -53,9 +53,8 @@ def explain_unknown_routes(tables: Tables) -> DataFrame:
         .groupBy("tanggal", "source", "site")
         .agg(*named(taps="count(*)", total_amount=TOTAL_AMOUNT))
     )
-    unrouted = (
-        RouteLookup.build(tables).with_route_codes(totals).where(f"route_codes = array('{UNKNOWN}')")
-    )
+    routed = RouteLookup.build(tables).with_route_codes(totals)
+    unrouted = routed.where(f"route_codes = array('{UNKNOWN}')")
     standardized = (
         dated_assignments(tables["bus_assignments"])
         .selectExpr("tanggal", "site", "true AS matches_once_standardized")
@@ -70,7 +69,7 @@ def explain_unknown_routes(tables: Tables) -> DataFrame:
 
 
 def find_key_conflicts(tables: Tables) -> DataFrame:
-    """The keys that several rows of a lookup table share, with their number of different targets."""
+    """The keys that several rows of a lookup table share, with their number of targets."""
     entries = union_all([
         dated_assignments(tables["bus_assignments"]).selectExpr(
             "'bus_assignments' AS table_name",

@@ -4,12 +4,21 @@ import datetime as dt
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tapledger.schemas import empty_table
 from tapledger.workspace import observed, scratch_folder
 
+# These hardly ever repeat, so building a dictionary for them only slows a write down.
+_NEARLY_UNIQUE = ("line_no", "uuid", "waktu_transaksi", "insert_on_dtm", "transcode_txt")
+
+
+def table_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer for a lasting table, whose overwrite replaces all of the table."""
+    plain = {f"parquet.enable.dictionary#{column}": False for column in _NEARLY_UNIQUE}
+    return rows.write.format("parquet").options(partitionOverwriteMode="static", **plain)
+
 
 @dataclass(frozen=True)
 class ParquetStore:
@@ -73,13 +82,12 @@ class ParquetStore:
 
         This sends accepted and rejected rows to folders of their own in a single pass.
         """
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(table), mode="overwrite", partitionBy=list(by))
+        table_writer(rows).save(self.path(table), mode="overwrite", partitionBy=list(by))
         return self.read(table, rows.schema)
 
     def _save(self, table: str, rows: DataFrame, mode: str) -> int:
         def save(watched: DataFrame) -> None:
-            writer = watched.write.format("parquet").mode(mode).option("path", self.path(table))
+            writer = table_writer(watched).mode(mode).option("path", self.path(table))
             if self.catalog_database:
                 writer.saveAsTable(f"{self.catalog_database}.{table}")
             else:

@@ -21,6 +21,7 @@ from tapledger import files
 from tapledger.functions.expressions import named
 from tapledger.operators.combine import look_up, union_all
 from tapledger.schemas import LONG, empty_table
+from tapledger.sinks.parquet import table_writer
 from tapledger.workspace import Metrics, observed
 
 ADDED, REMOVED = "added", "removed"
@@ -29,14 +30,18 @@ _COMMITTED, _COMPACTED = "_committed", "_compacted"
 
 
 def as_changes(rows: DataFrame, added: str = "true", removed: str = "false") -> DataFrame:
-    """Label rows by two SQL conditions; a row that meets both replaces the stored row of its key."""
+    """Label rows by two SQL conditions; one that meets both replaces its key's stored row."""
     labels = f"array(IF({added}, '{ADDED}', NULL), IF({removed}, '{REMOVED}', NULL))"
     return rows.selectExpr("*", f"explode({labels}) AS change").where("change IS NOT NULL")
 
 
+def _discard(rows: DataFrame) -> None:
+    rows.write.save(format="noop", mode="append")
+
+
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table with one row per key. Files are sorted by ``cluster_by``, so filters on it skip data."""
+    """One row per key. Files are sorted by ``cluster_by``, so that filters on it skip data."""
 
     spark: SparkSession
     path: str
@@ -89,12 +94,11 @@ class VersionedTable:
         if version < latest:
             raise ValueError(f"{self.path} is already past version {version}")
         if version == latest:
-            return observed(changes, lambda rows: rows.write.save(format="noop", mode="append"), **metrics)
+            return observed(changes, _discard, **metrics)
 
         def write(rows: DataFrame) -> None:
-            writer = rows.selectExpr("change", *self.schema.names).write.partitionBy("change")
-            writer.option("partitionOverwriteMode", "static")
-            writer.parquet(self._folder(version), mode="overwrite")
+            writer = table_writer(rows.selectExpr("change", *self.schema.names))
+            writer.save(self._folder(version), mode="overwrite", partitionBy="change")
 
         found = observed(changes.sortWithinPartitions("change", *self.cluster_by), write, **metrics)
         self.mark(version, _COMMITTED)

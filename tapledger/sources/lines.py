@@ -38,7 +38,8 @@ def _headers(lines: DataFrame, feeds: Collection[str], columns: Collection[str])
         lines.groupBy(*FILE)
         .agg(*named(header_line="min(line_no)", header="min_by(line_text, line_no)"))
         .withColumn("header", F.regexp_replace("header", _BYTE_ORDER_MARK, ""))
-        .withColumns({"names": split_record("header"), "required": F.expr(f"CASE feed {required} END")})
+        .withColumn("names", split_record("header"))
+        .withColumn("required", F.expr(f"CASE feed {required} END"))
         .selectExpr(
             *FILE,
             "header_line",

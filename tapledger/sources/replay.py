@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tapledger import files
 from tapledger.functions.times import parse_tap_time
 from tapledger.sources.parquet import Tables
-from tapledger.workspace import in_parallel, temporary_folder
+from tapledger.workspace import in_parallel, temporary_folder, write_scratch
 
 
 def split_by_line(rows: DataFrame, deliveries: int) -> list[DataFrame]:
@@ -46,8 +46,9 @@ def deliver_files(
     with temporary_folder(spark, inbox) as staging:
 
         def stage(name: str) -> None:
-            parts = dict(zip(folders, split_by_line(tables[name], deliveries)))
-            in_parallel(spark, lambda part: parts[part].write.parquet(f"{staging}/{name}/{part}"), parts)
+            paths = [f"{staging}/{name}/{folder}" for folder in folders]
+            parts = zip(split_by_line(tables[name], deliveries), paths)
+            in_parallel(spark, lambda part: write_scratch(*part), parts)
             files.make_folder(spark, f"{inbox}/{name}")
 
         in_parallel(spark, stage, tables)

@@ -55,7 +55,9 @@ def session_changes(stored: DataFrame, pieces: DataFrame) -> DataFrame:
     reached = f"max(session_end) OVER ({bus} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     continues = f"session_start - {reached} <= INTERVAL {SILENCE_MINUTES} MINUTES"
     absorbed = "IF(is_new, NULL, struct(session_start, session_end, false AS is_current))"
-    current = "struct(min(session_start) AS session_start, max(session_end) AS session_end, true AS is_current)"
+    current = """struct(
+        min(session_start) AS session_start, max(session_end) AS session_end, true AS is_current
+    )"""
     sessions = (
         union_all([stored, pieces.withColumn("is_new", F.lit(True))])
         .selectExpr("*", f"IF({continues}, 0, 1) AS opens")
@@ -83,8 +85,8 @@ def bus_sessions_job(store: ParquetStore) -> TapStream:
         pieces, found = materialize_with(
             session_pieces(only_customers(arrived)), days="collect_set(date(session_start))"
         )
-        recent = table.read(near_days("session_start", "session_end", found["days"], SILENCE_MINUTES))
-        stored = recent.join(pieces, "no_body_var_std", "left_semi")
+        in_reach = near_days("session_start", "session_end", found["days"], SILENCE_MINUTES)
+        stored = table.read(in_reach).join(pieces, "no_body_var_std", "left_semi")
         table.commit(version, session_changes(stored, pieces))
 
     return TapStream([BUS], tap_columns("tap_time", "site", "fare_int"), merge, table)

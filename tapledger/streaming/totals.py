@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.catalog import query
-from tapledger.functions.expressions import named
+from tapledger.functions.expressions import named, sums
 from tapledger.functions.times import during_days, on_days
 from tapledger.plans.cleaning import FEEDS, SHELTER
 from tapledger.plans.reports import MEASURES, STACKED_KEYS, stacked_reports
@@ -36,10 +36,6 @@ CARD_STATES = layout(
 )
 
 
-def _sums(*columns: str) -> dict[str, str]:
-    return {column: f"sum({column})" for column in columns}
-
-
 def reports_job(store: ParquetStore, lookup: RouteLookup) -> TapStream:
     """The job that keeps the three reports, stacked in one table so that they change together."""
     path = store.path("live_reports")
@@ -48,7 +44,7 @@ def reports_job(store: ParquetStore, lookup: RouteLookup) -> TapStream:
     def add(arrived: DataFrame, version: int) -> None:
         gains = stacked_reports(only_customers(arrived), lookup)
         rows, found = materialize_with(gains, days="collect_set(tanggal)")
-        table.upsert(version, rows, on_days("tanggal", found["days"]), **_sums(*MEASURES))
+        table.upsert(version, rows, on_days("tanggal", found["days"]), **sums(*MEASURES))
 
     columns = tap_columns("tanggal", "site", "card_type_var", "fare_int", "gate_in_boo")
     return TapStream(FEEDS, columns, add, table)
@@ -74,7 +70,7 @@ def shelter_load_job(store: ParquetStore) -> TapStream:
         gains = count_gate_passages(only_customers(arrived))
         rows, found = materialize_with(gains, days="collect_set(date(window_start))")
         touched = during_days("window_start", found["days"])
-        table.upsert(version, rows, touched, **_sums("entries", "exits"))
+        table.upsert(version, rows, touched, **sums("entries", "exits"))
 
     return TapStream([SHELTER], tap_columns("tap_time", "site", "gate_in_boo"), add, table)
 
@@ -94,7 +90,7 @@ def card_balances_job(store: ParquetStore) -> TapStream:
             .agg(*named(taps="count(*)", total_amount=TOTAL_AMOUNT, latest=latest))
         )
         rows = materialize(gains)
-        table.upsert(version, rows, latest="max(latest)", **_sums("taps", "total_amount"))
+        table.upsert(version, rows, latest="max(latest)", **sums("taps", "total_amount"))
 
     columns = tap_columns("card_number_var", "tap_time", "fare_int", "balance_after_int")
     return TapStream(FEEDS, columns, add, table)
@@ -103,7 +99,9 @@ def card_balances_job(store: ParquetStore) -> TapStream:
 def current_balances(card_states: DataFrame) -> DataFrame:
     """The stored card states as flat rows, with the last known balance and its time."""
     return card_states.selectExpr(
-        "* EXCEPT (latest)", "latest.balance_after_int AS balance", "latest.tap_time AS balance_time"
+        "* EXCEPT (latest)",
+        "latest.balance_after_int AS balance",
+        "latest.tap_time AS balance_time",
     )
 
 

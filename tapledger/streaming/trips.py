@@ -40,14 +40,15 @@ def _revisions(rows: DataFrame, timeline: Timeline) -> DataFrame:
 
 def trips_job(store: ParquetStore) -> TapStream:
     """The job that keeps the table of trips, and beside it the taps that they are made of."""
-    spark = store.spark
-    seen = VersionedTable(spark, store.path("passages"), PASSAGES, CARD_TIMELINE.columns, ["tap_time"])
+    spark, keys = store.spark, CARD_TIMELINE.columns
+    seen = VersionedTable(spark, store.path("passages"), PASSAGES, keys, ["tap_time"])
     trips = VersionedTable(spark, store.path("trips"), TRIPS, ["line_no", "source"], ["start_time"])
 
     def revise(arrived: DataFrame, version: int) -> None:
         new = as_changes(passages(only_customers(arrived)))
         days = seen.commit(version, new, days="collect_set(date(tap_time))")["days"]
-        recent = seen.read_with_versions(near_days("tap_time", "tap_time", days, 60 * MAX_TRIP_HOURS))
+        in_reach = near_days("tap_time", "tap_time", days, minutes=60 * MAX_TRIP_HOURS)
+        recent = seen.read_with_versions(in_reach)
         around = seen.touched([version]).selectExpr(
             "card_number_var", f"explode(sequence({_BLOCK} - 1, {_BLOCK} + 1)) AS block"
         )

@@ -35,12 +35,12 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach; only a local session may leave it unset."""
+    """The folder that all executors can reach; only a single machine may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not is_local(spark):
+    if not context.master.startswith("local"):
         raise ConfigurationError(f"set {SHARED_FOLDER_SETTING} to a folder shared by the cluster")
     own = f"file://{tempfile.mkdtemp(prefix='tapledger-')}"
     _remove_at_exit(spark, own)
@@ -77,14 +77,16 @@ def observed(rows: DataFrame, write: Callable[[DataFrame], None], **metrics: str
     return observation.get
 
 
-def _write(rows: DataFrame, path: str, metrics: dict[str, str]) -> tuple[DataFrame, Metrics]:
-    found = observed(rows, lambda watched: watched.write.parquet(path), **metrics)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), found
+def write_scratch(rows: DataFrame, path: str) -> None:
+    """Write short-lived Parquet; dictionaries would cost more time than they save space."""
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
 
 
 def materialize_with(rows: DataFrame, **metrics: str) -> tuple[DataFrame, Metrics]:
     """Compute the rows once; returns the written table and the SQL aggregates asked for."""
-    return _write(rows, scratch_folder(rows.sparkSession, "table"), metrics)
+    path = scratch_folder(rows.sparkSession, "table")
+    found = observed(rows, lambda watched: write_scratch(watched, path), **metrics)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), found
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -24,14 +24,17 @@ SHELTERS = {
     "\U0001f68c Depot": (-0.0005, -0.0005),
     "\uff21 Wide": (-4.5, 111.5),
 }
-UNLISTED = [None, "", " ", "central", " CENTRAL\u00a0", "Centrl", "Marche", "Poles!", "Y", "Elsewhere"]
+UNLISTED = [
+    None, "", " ", "central", " CENTRAL\u00a0", "Centrl", "Marche", "Poles!", "Y", "Elsewhere"
+]
 STRAY_POSITIONS = [
     (None, 111.0), (0.0, 0.0), (-0.0, 0.0), (float("nan"), 1.0), (111.37, -4.62), (90.0, 180.0),
     (10.0, -179.9995), (89.9995, -160.0), (4.62, 111.37), (1.0, float("inf")),
 ]
 BODIES = [
-    "QHF-057", "QHF57", " qhf 57 ", "QHF57_B", "qhf\u00a057", "QHF\u201357", "ZRX-1234", "\tzrx1234",
-    "A-B_12", "bus VQD 5", "VQD-005", "LONGPREFIX-123456", "straße 4", "12-34", "  ", "x" * 60, None,
+    "QHF-057", "QHF57", " qhf 57 ", "QHF57_B", "qhf\u00a057", "QHF\u201357",
+    "ZRX-1234", "\tzrx1234", "A-B_12", "bus VQD 5", "VQD-005", "LONGPREFIX-123456", "straße 4",
+    "12-34", "  ", "x" * 60, None,
 ]
 CARDS = ["0001", "001", "0001 ", "", "0002", "0003", "0004", "0005", "9" * 51, None]
 BAD_TIMES = [
@@ -89,7 +92,9 @@ def _tap(random: Random, card: str | None, time: dt.datetime, entering: bool) ->
         "armada_id_var": _mostly(random, f"U{random.randrange(4000)}", "QHF-057", None, share=0.01),
         "no_body_var": random.choice(BODIES),
         "card_number_var": card,
-        "card_type_var": _mostly(random, "Blue", "blue ", "", 'a,"b"', "r\rn", "10", None, share=0.4),
+        "card_type_var": _mostly(
+            random, "Blue", "blue ", "", 'a,"b"', "r\rn", "10", None, share=0.4
+        ),
         "balance_before_int": random.choice([500, 500, 400, INT_MAX, INT_MIN, None]),
         "fare_int": random.choice([100, 100, 100, 0, 20, -100, INT_MAX, None]),
         "balance_after_int": random.choice([400, 400, 500, INT_MAX, INT_MIN, None]),
@@ -97,7 +102,9 @@ def _tap(random: Random, card: str | None, time: dt.datetime, entering: bool) ->
         "gate_in_boo": _mostly(random, entering, not entering, None, share=0.25),
         "p_latitude_flo": position[0],
         "p_longitude_flo": position[1],
-        "status_var": _mostly(random, "S", "s", "\u017f", " S", "F", "PENDING_CHECK", None, share=0.2),
+        "status_var": _mostly(
+            random, "S", "s", "\u017f", " S", "F", "PENDING_CHECK", None, share=0.2
+        ),
         "free_service_boo": random.choice([True, False, None]),
         "insert_on_dtm": _time_text(random, time + random.choice(DELAYS)),
     }
@@ -125,9 +132,13 @@ def _taps(random: Random) -> dict[str, list[dict]]:
 def _assignment(random: Random) -> dict:
     day = random.choice(STARTS) + dt.timedelta(days=random.choice([-8, -7, -1, 0, 0, 0, 1]))
     return {
-        "tanggal_realisasi": _mostly(random, f"{day.month}/{day.day}/2026", f"{day:%m/%d/%Y}", None),
+        "tanggal_realisasi": _mostly(
+            random, f"{day.month}/{day.day}/2026", f"{day:%m/%d/%Y}", None
+        ),
         "bus_body_no": random.choice(BODIES),
-        "rute_realisasi": random.choice(["N1", "N1", "N1", "R2", "n1", "GONE", "UNKNOWN", "2", None]),
+        "rute_realisasi": random.choice(
+            ["N1", "N1", "N1", "R2", "n1", "GONE", "UNKNOWN", "2", None]
+        ),
     }
 
 
@@ -163,10 +174,13 @@ def messy_tables(seed: int) -> dict[str, list]:
     return {
         **_taps(random),
         "bus_assignments": _numbered(random, [_assignment(random) for _ in range(150)]),
-        "shelter_corridors": [(name, random.choice([1, 2, 10, 99, None]), "old") for name in listed],
+        "shelter_corridors": [
+            (name, random.choice([1, 2, 10, 99, None]), "old") for name in listed
+        ],
         "routes": [
             ("1", "One"), ("1", "One"), ("2", 'Two, "fast"'), ("2", " Two\nagain "), ("10", None),
             ("N1", "Nord é"), ("R2", ""), ("UNKNOWN", "Listed as unknown"), (None, "No code"),
+            (None, None),
         ],
         "source_lines": _source_lines(random),
     }

@@ -21,7 +21,9 @@ NUMBERED = layout(line_no=LONG, n=INT)
 
 def test_any_text_and_the_order_of_lines_survive_the_round_trip(spark, tmp_path):
     random = Random(0)
-    texts = ["".join(random.choices('a ,"\\#\t\n\ré\ufeff', k=random.randint(1, 6))) for _ in range(3000)]
+    texts = [
+        "".join(random.choices('a ,"\\#\t\n\ré\ufeff', k=random.randint(1, 6))) for _ in range(3000)
+    ]
     rows = [(n * 3, text, random.uniform(-1, 1) ** 9) for n, text in enumerate([None, *texts])]
     schema = layout(line_no=LONG, text=TEXT, number=DOUBLE)
     write_csv_parts(spark.createDataFrame(random.sample(rows, len(rows)), schema), str(tmp_path))
@@ -72,13 +74,16 @@ def test_parts_with_another_column_order_are_refused_not_misread(spark, tmp_path
 
 def source_lines(tables_of, feed: str, **files: list[str]):
     lines = [(name, text) for name, texts in files.items() for text in texts]
-    return tables_of(source_lines=[(n, feed, *line) for n, line in enumerate(lines)])["source_lines"]
+    numbered = [(n, feed, *line) for n, line in enumerate(lines)]
+    return tables_of(source_lines=numbered)["source_lines"]
 
 
 def test_rejected_tap_lines_are_quarantined_with_their_reason(spark, tables_of, store):
     header = ",".join(FILE_LAYOUTS["bus_taps"].names)
     faulty = ['"open', "," * 16, ",,,,,,,many"]
-    lines = source_lines(tables_of, "bus_taps", a=[header, "short", "", *faulty], b=["uuid", "lost"])
+    lines = source_lines(
+        tables_of, "bus_taps", a=[header, "short", "", *faulty], b=["uuid", "lost"]
+    )
     assert rows_of(load_tap_files(lines, store).select("line_no", "uuid")) == [(1, "short")]
     quarantine = spark.read.parquet(store.path("tap_lines/outcome=quarantined"))
     assert rows_of(quarantine.select("line_no", "file_name", "reason", "line_text")) == [

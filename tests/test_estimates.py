@@ -25,7 +25,9 @@ def grouped(rows: list[dict], value: str, *keys: str) -> dict[tuple, list]:
 
 
 def test_daily_and_weekly_riders_are_close(spark, any_dir):
-    cards = grouped(defined_rows("taps_per_route", any_dir), "card_number_var", "tanggal", "route_code")
+    cards = grouped(
+        defined_rows("taps_per_route", any_dir), "card_number_var", "tanggal", "route_code"
+    )
     rows = estimates.approx_distinct_riders(spark, any_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted(cards)
     for day, route, taps, daily, weekly in rows:
@@ -47,7 +49,9 @@ def test_route_overlaps_are_close_for_every_pair(spark, any_dir):
 
 
 def test_sketches_stay_small_and_close_with_far_more_cards_than_they_hold(spark, tables_of):
-    tables = tables_of(shelter_corridors=[("0", 1, ""), ("1", 2, "")], routes=[("1", ""), ("2", "")])
+    tables = tables_of(
+        shelter_corridors=[("0", 1, ""), ("1", 2, "")], routes=[("1", ""), ("2", "")]
+    )
     taps = spark.range(600_000).selectExpr(
         "'shelter' AS source",
         "string(id % 2) AS site",
@@ -66,7 +70,11 @@ def test_sketches_stay_small_and_close_with_far_more_cards_than_they_hold(spark,
 
 
 def test_arrival_lag_quantiles_are_real_lags_of_nearly_the_right_rank(spark, any_dir):
-    timed = [row for row in defined_rows("transactions", any_dir) if row["tap_time"] and row["insert_on_dtm"]]
+    timed = [
+        row
+        for row in defined_rows("transactions", any_dir)
+        if row["tap_time"] and row["insert_on_dtm"]
+    ]
     for row in timed:
         row["lag"] = (row["insert_on_dtm"] - row["tap_time"]) // dt.timedelta(seconds=1)
     groups = grouped(timed, "lag", "source", "tanggal")

@@ -93,7 +93,8 @@ def test_any_other_tap_time_is_null(evaluate):
 
 
 def test_service_dates_are_month_first_and_strict(evaluate):
-    assert evaluate(try_service_date("text"), ["7/1/2025", "07/01/2025"]) == [dt.date(2025, 7, 1)] * 2
+    good = ["7/1/2025", "07/01/2025"]
+    assert evaluate(try_service_date("text"), good) == [dt.date(2025, 7, 1)] * 2
     bad = ["2/29/2025", "13/1/2025", "7/1/25", "2025-07-01", " 7/1/2025", "7/1/2025\n", "", None]
     assert set(evaluate(try_service_date("text"), bad)) == {None}
 

@@ -66,7 +66,12 @@ def test_a_version_counts_only_once_and_only_when_complete(counts, stop_at):
 def test_a_merge_reports_what_became_of_each_row(tables_of, store):
     first = tables_of(bus_taps=[tap(10), tap(20), tap(30, uuid=None), tap(31, uuid=None)])
     second = tables_of(
-        bus_taps=[tap(5, "no clock", uuid="id10"), tap(25, uuid="id20"), tap(6, uuid=None), tap(7, uuid="")]
+        bus_taps=[
+            tap(5, "no clock", uuid="id10"),
+            tap(25, uuid="id20"),
+            tap(6, uuid=None),
+            tap(7, uuid=""),
+        ]
     )
     assert merge_delivery(store, BUS, first["bus_taps"]) == (3, 0, 1)
     assert merge_delivery(store, BUS, second["bus_taps"]) == (1, 2, 1)
@@ -91,14 +96,18 @@ def test_assignments_come_out_the_same_in_any_order_with_repeats(spark, messy_di
 
 
 def test_a_delivery_with_a_bad_date_changes_nothing(tables_of, store):
-    delivery = tables_of(bus_assignments=[(1, "3/2/2026", "QHF57", "N1"), (2, "31/3/2026", None, "N1")])
+    delivery = tables_of(
+        bus_assignments=[(1, "3/2/2026", "QHF57", "N1"), (2, "31/3/2026", None, "N1")]
+    )
     with pytest.raises(InputError, match="31/3/2026"):
         upsert_assignments(store, delivery["bus_assignments"])
     assert files_under(store.root) == {}
 
 
 EARLY = [tap(10, f"{MONDAY} 08:00:00"), tap(20, f"{TUESDAY} 08:00:00")]
-DISPLACING = [tap(15, f"{WEDNESDAY} 08:00:00", uuid="id20"), tap(30, f"{MONDAY} 09:00:00", uuid="id10")]
+DISPLACING = [
+    tap(15, f"{WEDNESDAY} 08:00:00", uuid="id20"), tap(30, f"{MONDAY} 09:00:00", uuid="id10")
+]
 
 
 def update(store: ParquetStore, tables) -> list[dt.date]:

@@ -29,22 +29,31 @@ LAST_WEEK_START = dt.datetime(2026, 4, 6)
 def held_out_trips(data_dir: str) -> tuple[list[dict], list[dict]]:
     trips = defined_rows("pair_trips", data_dir)
     trips = [t for t in trips if t["source"] == "shelter" and t["origin"] is not None]
-    training = [t for t in trips if t["destination"] is not None and t["end_time"] < LAST_WEEK_START]
+    training = [
+        t for t in trips if t["destination"] is not None and t["end_time"] < LAST_WEEK_START
+    ]
     return training, [trip for trip in trips if trip["start_time"] >= LAST_WEEK_START]
 
 
 def test_the_forecast_beats_repeating_last_week_without_seeing_the_future(spark, sample_dir):
-    real = {(r["route_code"], r["tanggal"]): r["boardings"] for r in defined_rows("route_trend", sample_dir)}
+    real = {
+        (r["route_code"], r["tanggal"]): r["boardings"]
+        for r in defined_rows("route_trend", sample_dir)
+    }
     routes = sorted({route for route, day in real if day < LAST_WEEK})
     week = [LAST_WEEK + dt.timedelta(days=n) for n in range(7)]
     rows = rows_of(forecast.forecast_route_ridership(spark, sample_dir))
     assert [row[:2] for row in rows] == list(itertools.product(routes, week))
     assert all(row[2] >= 0 and row[3] == real.get(row[:2], 0) for row in rows)
-    repeated = sum(abs(n - real.get((route, day - dt.timedelta(days=7)), 0)) for route, day, _, n in rows)
+    repeated = sum(
+        abs(n - real.get((route, day - dt.timedelta(days=7)), 0)) for route, day, _, n in rows
+    )
     assert sum(abs(guess - actual) for *_, guess, actual in rows) < 0.9 * repeated
 
     past = route_trend(spark, sample_dir).where(F.col("tanggal") < LAST_WEEK)
-    blind = forecast.forecast_boardings(past.select("route_code", "tanggal", "boardings"), LAST_WEEK)
+    blind = forecast.forecast_boardings(
+        past.select("route_code", "tanggal", "boardings"), LAST_WEEK
+    )
     assert [row[:3] for row in rows_of(blind)] == [row[:3] for row in rows]
 
 
@@ -89,13 +98,16 @@ def test_exits_are_predicted_far_better_than_by_origin_alone(spark, sample_dir):
     training, coming = held_out_trips(sample_dir)
     result = trip_ends.predict_exit_shelter(spark, sample_dir)
     rows = result.collect()
-    assert_same_rows([row[:4] for row in rows], [[t[c] for c in result.columns[:4]] for t in coming])
+    assert_same_rows(
+        [row[:4] for row in rows], [[t[c] for c in result.columns[:4]] for t in coming]
+    )
     assert {row.predicted_destination for row in rows} <= {t["destination"] for t in training}
     flows = Counter((trip["origin"], trip["destination"]) for trip in training)
     usual = dict(sorted(flows, key=lambda pair: (-flows[pair], pair), reverse=True))
     ended = [row for row in rows if row.destination is not None]
     by_origin = np.mean([usual.get(row.origin) == row.destination for row in ended])
-    assert np.mean([row.predicted_destination == row.destination for row in ended]) > by_origin + 0.2
+    by_model = np.mean([row.predicted_destination == row.destination for row in ended])
+    assert by_model > by_origin + 0.2
 
 
 def test_durations_are_predicted_far_better_than_by_the_median(spark, sample_dir):
@@ -112,9 +124,14 @@ def test_durations_are_predicted_far_better_than_by_the_median(spark, sample_dir
 
 @pytest.mark.parametrize(
     ("predict", "outcome", "altered"),
-    [(trip_ends.predict_exits, "destination", "origin"), (trip_ends.predict_durations, "duration_seconds", "1")],
+    [
+        (trip_ends.predict_exits, "destination", "origin"),
+        (trip_ends.predict_durations, "duration_seconds", "1"),
+    ],
 )
-def test_trip_predictions_ignore_how_later_trips_ended(spark, sample_dir, predict, outcome, altered):
+def test_trip_predictions_ignore_how_later_trips_ended(
+    spark, sample_dir, predict, outcome, altered
+):
     trips = pair_trips(spark, sample_dir)
     is_later = f"end_time >= TIMESTAMP_NTZ '{LAST_WEEK}'"
     forged = trips.withColumn(outcome, F.expr(f"IF({is_later}, {altered}, {outcome})"))
@@ -122,11 +139,16 @@ def test_trip_predictions_ignore_how_later_trips_ended(spark, sample_dir, predic
     assert rows_of(predict(forged, LAST_WEEK).drop(outcome)) == expected
 
 
-@pytest.mark.parametrize("predict", [trip_ends.predict_exit_shelter, trip_ends.predict_trip_duration])
+@pytest.mark.parametrize(
+    "predict", [trip_ends.predict_exit_shelter, trip_ends.predict_trip_duration]
+)
 def test_a_trip_prediction_is_null_only_without_any_training(spark, folder_of, predict):
     def trip(line: int, day: str, card: str, shelter: str) -> list[dict]:
         place = {"card_number_var": card, "shelter_name_var": shelter}
-        return [tap(line, f"{day} 08:00:00", **place), tap(line + 1, f"{day} 08:00:00", gate_in_boo=False, **place)]
+        return [
+            tap(line, f"{day} 08:00:00", **place),
+            tap(line + 1, f"{day} 08:00:00", gate_in_boo=False, **place),
+        ]
 
     known, strange = trip(1, "2026-03-02", "1", "North"), trip(3, "2026-04-11", "2", "South")
     assert predict(spark, folder_of(shelter_taps=strange)).head()[-1] is None
@@ -145,11 +167,14 @@ def test_lapsed_cards_rank_higher_and_the_outcome_is_not_learned_from(spark, sam
             expected.append((card, len(before), max(before), lapsed))
     assert sorted(row[:4] for row in rows) == expected
     assert all(0 <= row.lapse_risk <= 1 for row in rows)
-    gone, stayed = ([row.lapse_risk for row in rows if row.lapsed is flag] for flag in (True, False))
+    gone, stayed = (
+        [row.lapse_risk for row in rows if row.lapsed is flag] for flag in (True, False)
+    )
     assert (np.sign(np.subtract.outer(gone, stayed)).mean() + 1) / 2 >= 0.75
 
     past = customers(ParquetTables(spark, sample_dir)).where(F.col("tanggal") < cutoff)
-    assert rows_of(riders.score_lapse(past, cutoff).drop("lapsed")) == rows_of(result.drop("lapsed"))
+    blind = riders.score_lapse(past, cutoff)
+    assert rows_of(blind.drop("lapsed")) == rows_of(result.drop("lapsed"))
 
 
 def test_segments_are_tight_and_each_card_is_nearest_to_its_own(spark, sample_dir):
@@ -164,12 +189,16 @@ def test_segments_are_tight_and_each_card_is_nearest_to_its_own(spark, sample_di
     means = np.array([shares[segment == one].mean(axis=0) for one in range(5)])
     nearest = ((shares[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
     assert np.mean(nearest == segment) >= 0.99
-    assert ((shares - means[segment]) ** 2).sum() <= 0.3 * ((shares - shares.mean(axis=0)) ** 2).sum()
+    within, overall = shares - means[segment], shares - shares.mean(axis=0)
+    assert (within**2).sum() <= 0.3 * (overall**2).sum()
 
 
 def test_fewer_kinds_of_rider_than_segments_are_kept_apart(spark, folder_of):
-    taps = [tap(n, f"2026-03-02 {8 + n % 2 * 10:02d}:00:00", card_number_var=str(n)) for n in range(4)]
-    first, second, third, fourth = (row[-1] for row in rows_of(riders.segment_riders(spark, folder_of(bus_taps=taps))))
+    taps = [
+        tap(n, f"2026-03-02 {8 + n % 2 * 10:02d}:00:00", card_number_var=str(n)) for n in range(4)
+    ]
+    cards = rows_of(riders.segment_riders(spark, folder_of(bus_taps=taps)))
+    first, second, third, fourth = (card[-1] for card in cards)
     assert first == third != second == fourth
 
 
@@ -181,10 +210,9 @@ def test_planted_misuse_leads_the_ranking_for_the_right_reason(spark, folder_of)
         **{f"plain{card}": lambda n: {} for card in range(40)},
         "unlucky": lambda n: {"status_var": "S" if n else "F"},
     }
-    lines = itertools.count()
+    lines, place = itertools.count(), {"p_latitude_flo": 1.0, "p_longitude_flo": 1.0}
     taps = [
-        tap(next(lines), f"2026-03-02 {n + 10}:00:00", card_number_var=card, p_latitude_flo=1.0, p_longitude_flo=1.0)
-        | habit(n)
+        tap(next(lines), f"2026-03-02 {n + 10}:00:00", card_number_var=card, **place) | habit(n)
         for card, habit in habits.items()
         for n in range(10)
     ]
@@ -206,9 +234,15 @@ def test_a_hairpin_route_is_traced_in_running_order_despite_stray_taps(spark, fo
         for entering, stop in zip((True, False), sorted(random.sample(range(len(stops)), 2))):
             noise = 0.05 if ride % 30 == 0 else 0.0001
             north, east = (random.gauss(degrees, noise) for degrees in stops[stop])
-            values = {"card_number_var": str(ride), "p_latitude_flo": north, "p_longitude_flo": east}
-            taps.append(tap(len(taps), f"2026-03-02 08:{2 * stop:02d}:00", gate_in_boo=entering, **values))
-    folder = folder_of(bus_taps=taps, routes=[("N1", "")], bus_assignments=[(1, "3/2/2026", "qhf57", "N1")])
+            values = {
+                "card_number_var": str(ride), "p_latitude_flo": north, "p_longitude_flo": east
+            }
+            taps.append(
+                tap(len(taps), f"2026-03-02 08:{2 * stop:02d}:00", gate_in_boo=entering, **values)
+            )
+    folder = folder_of(
+        bus_taps=taps, routes=[("N1", "")], bus_assignments=[(1, "3/2/2026", "qhf57", "N1")]
+    )
     path = infer_route_paths(spark, folder).orderBy("stop_no").toPandas()
     assert list(path["stop_no"]) == list(range(1, 11))
     assert path[["latitude", "longitude"]].to_numpy() == pytest.approx(np.array(stops), abs=1e-4)

@@ -17,7 +17,12 @@ from tapledger.operators.fuzzy import within_edits
 from tapledger.operators.medians import exact_medians
 from tapledger.operators.pagerank import page_rank
 from tapledger.operators.paths import shortest_paths
-from tapledger.operators.timeline import Timeline, along_timelines, crowded_values, with_overall_rank
+from tapledger.operators.timeline import (
+    Timeline,
+    along_timelines,
+    crowded_values,
+    with_overall_rank,
+)
 from tests.comparing import assert_same_rows, rows_of
 from tests.graphs import all_shortest_paths, best_gain, modularity, walker_shares
 
@@ -31,7 +36,9 @@ def everything_is_large(monkeypatch):
 
 
 def test_keep_first_follows_the_order_and_takes_null_for_a_key(spark):
-    rows = spark.createDataFrame([("a", 9), (None, 4), ("a", 2), (None, 3), ("A", 5)], "id string, n int")
+    rows = spark.createDataFrame(
+        [("a", 9), (None, 4), ("a", 2), (None, 3), ("A", 5)], "id string, n int"
+    )
     assert rows_of(keep_first(rows, ["id"], ["n"])) == [(None, 3), ("A", 5), ("a", 2)]
 
 
@@ -45,18 +52,27 @@ def test_look_up_matches_nulls_and_multiplies_repeats(spark):
 def test_timelines_are_exact_whichever_keys_are_sliced(spark, crowded):
     random = Random(0)
     rows = [
-        (random.choice(["hot", f"k{random.randrange(40)}"]), random.randrange(3), n, random.randint(-5, 5))
+        (
+            random.choice(["hot", f"k{random.randrange(40)}"]),
+            random.randrange(3),
+            n,
+            random.randint(-5, 5),
+        )
         for n in range(400)
     ]
     expected = []
     for _, group in itertools.groupby(sorted(rows), key=lambda row: row[0]):
         _, _, lines, values = zip(*group)
         sums = list(itertools.accumulate(values))
-        expected += zip(lines, [None, *values], [*lines[1:], None], sums, itertools.accumulate(sums, min))
+        expected += zip(
+            lines, [None, *values], [*lines[1:], None], sums, itertools.accumulate(sums, min)
+        )
 
     def compute(part, along):
         part = along.with_next(along.with_previous(part, "value"), "line")
-        part = along.with_running(along.with_running(part, "total", "sum", "value"), "low", "min", "total")
+        part = along.with_running(
+            along.with_running(part, "total", "sum", "value"), "low", "min", "total"
+        )
         return part.select("line", "previous_value", "next_line", "total", "low")
 
     table = spark.createDataFrame(rows, "key string, time int, line int, value int")
@@ -65,7 +81,9 @@ def test_timelines_are_exact_whichever_keys_are_sliced(spark, crowded):
 
 
 def test_a_key_with_a_third_of_the_rows_is_found_and_sliced_evenly_despite_equal_times(spark):
-    rows = spark.range(90_000).selectExpr("IF(id % 3 = 0, 'hot', string(id)) AS key", "0 AS time", "id")
+    rows = spark.range(90_000).selectExpr(
+        "IF(id % 3 = 0, 'hot', string(id)) AS key", "0 AS time", "id"
+    )
     assert crowded_values(rows, "key") == ["hot"]
     cut = timeline.SlicedTimeline(["key"], ["time", "id"]).cut(rows.where("key = 'hot'"))
     assert max(size for _, size in cut.groupBy("_slice").count().collect()) < 3000
@@ -81,10 +99,14 @@ def test_overall_ranks_have_no_gaps_across_slices(spark, everything_is_large):
 
 def test_medians_are_exact_for_even_odd_and_repeated_values(spark, everything_is_large):
     random = Random(0)
-    groups = {f"g{size}": [float(random.randrange(5)) for _ in range(size)] for size in range(1, 20)}
+    groups = {
+        f"g{size}": [float(random.randrange(5)) for _ in range(size)] for size in range(1, 20)
+    }
     groups["hot"] = [random.gauss(0, 1) for _ in range(300)]
     rows = [(key, value) for key, values in groups.items() for value in values]
-    medians = exact_medians(spark.createDataFrame(rows, "key string, value double"), ["key"], "value")
+    medians = exact_medians(
+        spark.createDataFrame(rows, "key string, value double"), ["key"], "value"
+    )
     expected = [(key, len(values), statistics.median(values)) for key, values in groups.items()]
     assert_same_rows(medians.collect(), expected)
 
@@ -110,7 +132,9 @@ def test_the_fuzzy_join_misses_no_pair(spark, edits):
 
 def test_components_span_long_chains_hubs_and_lone_nodes(spark, everything_is_large):
     nodes = Random(0).sample(range(1000), 700)
-    winding, straight, star, alone = nodes[:300], sorted(nodes[300:500]), nodes[500:695], nodes[695:]
+    winding, straight, star, alone = nodes[:300], sorted(
+        nodes[300:500]
+    ), nodes[500:695], nodes[695:]
     edges = [*itertools.pairwise(winding), *itertools.pairwise(straight), (alone[0], alone[0])]
     edges += [(star[0], leaf) for leaf in star] * 2
     found = with_components(
@@ -129,15 +153,23 @@ def _random_links(nodes: int, links: int) -> list[tuple[str, str, int]]:
 def test_shortest_paths_follow_long_chains_and_free_links(spark):
     chain = [(f"c{n}", f"c{n + 1}", n % 2 / 2) for n in range(20)]
     links = [*chain, ("c0", "c20", 99.0), *[(a, b, w - 1.0) for a, b, w in _random_links(20, 35)]]
-    found = shortest_paths(spark.createDataFrame(links, "origin string, destination string, cost double"))
+    found = shortest_paths(
+        spark.createDataFrame(links, "origin string, destination string, cost double")
+    )
     assert {(a, b): cost for a, b, cost in found.collect()} == all_shortest_paths(links)
 
 
 def test_page_rank_copes_with_dead_ends_unreachable_nodes_and_cycles(spark):
-    links = [*_random_links(15, 25), ("source", "ping", 1), ("ping", "pong", 1), ("pong", "ping", 1)]
+    links = [
+        *_random_links(15, 25), ("source", "ping", 1), ("ping", "pong", 1), ("pong", "ping", 1)
+    ]
     links.append(("n1", "dead end", 5))
-    ranked = page_rank(spark.createDataFrame(links, "origin string, destination string, weight long"))
-    assert dict(ranked.select("node", "score").collect()) == pytest.approx(walker_shares(links), abs=1e-9)
+    ranked = page_rank(
+        spark.createDataFrame(links, "origin string, destination string, weight long")
+    )
+    assert dict(ranked.select("node", "score").collect()) == pytest.approx(
+        walker_shares(links), abs=1e-9
+    )
 
 
 @pytest.mark.parametrize("nodes_per_block", [1000, 8])
@@ -160,7 +192,9 @@ def test_a_graph_without_structure_is_one_community(spark):
 def test_fitting_scales_rows_and_then_columns(spark, everything_is_large):
     matrix = np.array([[1.0, 2.0, 0.0], [3.0, 0.0, 4.0], [5.0, 6.0, 7.0]])
     across, down = np.array([10.0, 20.0, 30.0]), np.array([25.0, 15.0, 20.0])
-    cells = [(*cell, matrix[cell], across[cell[0]], down[cell[1]]) for cell in zip(*matrix.nonzero())]
+    cells = [
+        (*cell, matrix[cell], across[cell[0]], down[cell[1]]) for cell in zip(*matrix.nonzero())
+    ]
     table = spark.createDataFrame(np.array(cells).tolist(), ["i", "j", "value", "across", "down"])
     for _ in range(3):
         matrix *= (across / matrix.sum(axis=1))[:, None]

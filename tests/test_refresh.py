@@ -8,6 +8,7 @@ import pytest
 
 from tapledger.cli import main
 from tapledger.errors import InputError
+from tapledger.functions.csv_values import NULL_MARKERS
 from tapledger.plans.cleaning import BUS, clean, clean_bus_taps
 from tapledger.plans.refresh import (
     OUTPUT_TABLES,
@@ -23,16 +24,23 @@ from tapledger.sinks.database import URL_VARIABLE, Database, trial_database
 from tapledger.sinks.parquet import ParquetStore
 from tests.building import files_under, tap
 from tests.comparing import assert_matches_definition, rows_of
+from tests.messy import messy_tables
 
 DAY_TWO = "2026-03-03 00:00:00"
 
 ROWS = {
     "routes": [("1", "Alpha"), ("5", "Echo"), ("B21", "Bravo"), ("C12", 'Charlie, "C"')],
     "shelter_corridors": [
-        ("North", 1, "Alpha"), ("South", 5, "Stale"), ("Twin", 1, ""), ("Twin", 5, ""), ("Orphan", 99, ""),
+        ("North", 1, "Alpha"),
+        ("South", 5, "Stale"),
+        ("Twin", 1, ""),
+        ("Twin", 5, ""),
+        ("Orphan", 99, ""),
     ],
     "bus_assignments": [
-        ("3/2/2026", "QHF4590", "B21"), ("3/2/2026", "ZRX-053", "C12"), ("3/3/2026", "ZRX-053", "Z99"),
+        ("3/2/2026", "QHF4590", "B21"),
+        ("3/2/2026", "ZRX-053", "C12"),
+        ("3/3/2026", "ZRX-053", "Z99"),
     ],
     "bus_taps": [
         tap(1, no_body_var="QHF4590", fare_int=3500),
@@ -40,7 +48,9 @@ ROWS = {
         tap(3, no_body_var="zrx53_A", card_type_var="Red", fare_int="2000.0", status_var="s"),
         tap(4, status_var="F"),
         tap(5, uuid="id4"),
-        tap(6, DAY_TWO, no_body_var="ZRX53", card_type_var="Red", fare_int=20000, gate_in_boo=False),
+        tap(
+            6, DAY_TWO, no_body_var="ZRX53", card_type_var="Red", fare_int=20000, gate_in_boo=False
+        ),
         tap(7, "no clock"),
         tap(8, uuid=None, no_body_var="NaN", fare_int=2000),
         tap(9, uuid="NULL", fare_int=20000),
@@ -122,10 +132,12 @@ def test_the_job_writes_typed_tables_sorted_files_and_an_audit_record(spark, sou
     assert refresh(spark, str(sources), store.root, catalog_database="default") == AUDIT
     assert report_files(store) == REPORT_FILES
     assert {table: spark.table(table).schema for table in OUTPUT_TABLES} == OUTPUT_TABLES
-    assert rows_of(spark.table("clean_bus_taps").select("card_number_var").distinct()) == [("0001",)]
+    assert {row.card_number_var for row in spark.table("clean_bus_taps").collect()} == {"0001"}
 
 
-def test_a_rerun_after_a_stop_leaves_complete_outputs_without_doubles(spark, sources, store, stop_at):
+def test_a_rerun_after_a_stop_leaves_complete_outputs_without_doubles(
+    spark, sources, store, stop_at
+):
     with stop_at(ParquetStore, "replace", lambda _, table, rows: table == "report_fare"):
         refresh(spark, str(sources), store.root)
     for _ in range(2):
@@ -139,9 +151,15 @@ def test_a_rerun_after_a_stop_leaves_complete_outputs_without_doubles(spark, sou
     [
         (lambda folder: (folder / "routes.csv").unlink(), "source routes: .* does not exist"),
         (lambda folder: (folder / "routes.csv").write_text(""), "source routes: .* route_code"),
-        (lambda folder: edit(folder / "bus_taps.csv", "fare_int", "x"), "source bus_taps: .* fare_int"),
+        (
+            lambda folder: edit(folder / "bus_taps.csv", "fare_int", "x"),
+            "source bus_taps: .* fare_int",
+        ),
         (lambda folder: edit(folder / "bus_assignments.csv", "3/3/", "2/30/"), "'2/30/2026'"),
-        (lambda folder: edit(folder / "shelter_taps.csv", "3500", "35k"), "unreadable fare_int: 35k"),
+        (
+            lambda folder: edit(folder / "shelter_taps.csv", "3500", "35k"),
+            "unreadable fare_int: 35k",
+        ),
     ],
     ids=["missing file", "empty file", "missing column", "bad date", "bad number"],
 )
@@ -166,14 +184,28 @@ def test_the_sample_tables_give_the_same_reports_by_way_of_csv(spark, sample_dir
     assert_matches_definition(full_refresh(spark, sample_dir), "build_reports", sample_dir)
 
 
+def test_messy_tables_lose_nothing_but_their_null_markers_by_way_of_csv(spark, folder_of):
+    def as_read(row: dict | tuple) -> dict | tuple:
+        if isinstance(row, dict):
+            return dict(zip(row, as_read(tuple(row.values()))))
+        return tuple(None if value in NULL_MARKERS else value for value in row)
+
+    messy = messy_tables(seed=2)
+    unmarked = folder_of(**{name: map(as_read, messy[name]) for name in SOURCES})
+    assert_matches_definition(full_refresh(spark, folder_of(**messy)), "build_reports", unmarked)
+
+
 def test_cleaning_drops_extra_columns_and_fails_on_a_missing_one(tables_of):
     raw = tables_of(bus_taps=[tap(1)])["bus_taps"]
-    assert clean(raw.selectExpr("1 AS extra", *raw.columns[::-1]), BUS).columns == BUS.clean_schema.names
+    shuffled = raw.selectExpr("1 AS extra", *raw.columns[::-1])
+    assert clean(shuffled, BUS).columns == BUS.clean_schema.names
     with pytest.raises(InputError, match="bus_taps lacks .* status_var"):
         clean(raw.drop("status_var"), BUS)
 
 
-def test_storing_cleaned_taps_replaces_the_table_and_reports_duplicates(spark, folder_of, store, caplog):
+def test_storing_cleaned_taps_replaces_the_table_and_reports_duplicates(
+    spark, folder_of, store, caplog
+):
     caplog.set_level("INFO", "tapledger")
     clean_bus_taps(spark, folder_of(bus_taps=[tap(7)]), store.root)
     stored = clean_bus_taps(spark, folder_of(bus_taps=[tap(2, uuid="id1"), tap(1)]), store.root)
@@ -192,7 +224,9 @@ def test_values_reach_the_database_unchanged_whatever_it_held(spark, tables_of,
     assert held[0][2] == dt.datetime(2026, 3, 8, 2, 30, 0, 1)
 
 
-def test_rows_that_a_retried_task_inserted_twice_are_loaded_afresh(spark, tables_of, store, monkeypatch):
+def test_rows_that_a_retried_task_inserted_twice_are_loaded_afresh(
+    spark, tables_of, store, monkeypatch
+):
     rebuild_tables(tables_of(bus_taps=[tap(1)], shelter_taps=[tap(1)]), store)
     append, retries = Database.append, {BUS.clean_table: 1}
 
@@ -207,7 +241,9 @@ def test_rows_that_a_retried_task_inserted_twice_are_loaded_afresh(spark, tables
     assert not retries
 
 
-def test_the_database_of_the_environment_is_kept_when_an_input_is_bad(spark, folder_of, monkeypatch):
+def test_the_database_of_the_environment_is_kept_when_an_input_is_bad(
+    spark, folder_of, monkeypatch
+):
     with trial_database(spark) as database:
         monkeypatch.setenv(URL_VARIABLE, database.url)
         totals = rows_of(publish_to_database(spark, folder_of(bus_taps=[tap(1)])))

@@ -10,7 +10,7 @@ from tapledger import workspace
 from tapledger.catalog import all_queries
 from tapledger.errors import ConfigurationError, InputError
 from tapledger.operators.combine import look_up
-from tapledger.sinks import database
+from tapledger.sinks.database import URL_VARIABLE
 from tapledger.workspace import materialize, scratch_scope
 
 QUERIES = all_queries()
@@ -63,7 +63,9 @@ def test_a_hot_key_is_split_even_when_joined_with_its_own_aggregate(spark):
     session.conf.set("spark.sql.shuffle.partitions", "64")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = session.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id))")
+    rows = session.range(0, 60_000, 1, 8).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS key", "md5(string(id))"
+    )
     assert "skew=true" in final_plan(look_up(rows, rows.groupBy("key").count(), ["key"]))
 
 
@@ -95,5 +97,5 @@ def test_a_cluster_gets_neither_a_local_folder_nor_an_embedded_database(spark, m
     monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
         workspace.shared_folder(spark)
-    with pytest.raises(ConfigurationError, match=database.URL_VARIABLE), database.trial_database(spark):
-        pass
+    with pytest.raises(ConfigurationError, match=URL_VARIABLE):
+        QUERIES["publish_to_database"](spark, "unused")
