@@ -15,6 +15,7 @@ from tapledger.sources.parquet import ParquetTables
 
 MIN_JUMP_KM = 2
 MAX_SPEED_KMH = 120
+BALANCE_LIMIT = 2**31 - 1
 
 
 def find_balance_breaks(taps: DataFrame, crowded: Sequence[str] | None = None) -> DataFrame:
@@ -40,6 +41,41 @@ def find_balance_breaks(taps: DataFrame, crowded: Sequence[str] | None = None) -
     return along_timelines(balances.dropna(), CARD_TIMELINE, breaks, crowded)
 
 
+def daily_stored_value(taps: DataFrame) -> DataFrame:
+    """The cards of each type and their summed last known balances, on each day that changes them.
+
+    A card books the change since its previous day of use, so no card is copied onto idle days. A
+    balance at a limit of the reader's integers is a fault and is ignored.
+    """
+    reading = f"struct({', '.join(CARD_TIMELINE.order)}, card_type_var, balance_after_int)"
+    closing = (
+        taps.dropna(subset=["card_number_var", "tap_time", "card_type_var"])
+        .where(f"abs(bigint(balance_after_int)) < {BALANCE_LIMIT}")
+        .groupBy("card_number_var", "tanggal")
+        .agg(*named(reading=f"max({reading})"))
+    )
+    bookings = """stack(2,
+        reading.card_type_var, 1L, reading.balance_after_int,
+        previous_reading.card_type_var, -1L, previous_reading.balance_after_int
+    ) AS (card_type_var, direction, balance)"""
+    so_far = "OVER (PARTITION BY card_type_var ORDER BY tanggal)"
+    return (
+        Timeline(["card_number_var"], ["tanggal"])
+        .with_previous(closing, "reading")
+        .selectExpr("tanggal", bookings)
+        .where("balance IS NOT NULL")
+        .groupBy("tanggal", "card_type_var")
+        .agg(*named(added="sum(direction)", value_change="sum(direction * balance)"))
+        .selectExpr(
+            "tanggal",
+            "card_type_var",
+            f"sum(added) {so_far} AS cards",
+            f"sum(value_change) {so_far} AS stored_value",
+            "value_change",
+        )
+    )
+
+
 def with_jumps(steps: DataFrame) -> DataFrame:
     """Add ``km`` from the previous tap's position, and ``is_jump`` if no rider could be so fast."""
     metres = metres_between("previous_latitude", "previous_longitude", "latitude", "longitude")
@@ -138,6 +174,12 @@ def card_balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_balance_breaks(customers(tables), crowded_cards(tables))
 
 
+@query
+def stored_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The money left on cards at the end of each day, by card type: what the issuers owe riders."""
+    return daily_stored_value(customers(ParquetTables(spark, data_dir)))
+
+
 @query
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag cloned or shared cards by consecutive taps too far apart for the time between them."""

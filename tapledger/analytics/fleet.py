@@ -19,7 +19,7 @@ from tapledger.operators.dedup import keep_first
 from tapledger.operators.iteration import settle
 from tapledger.operators.timeline import Timeline, along_timelines, crowded_values
 from tapledger.plans.cleaning import BUS
-from tapledger.plans.routing import dated_assignments
+from tapledger.plans.routing import BUS_DAY, dated_assignments, sole_assignments
 from tapledger.plans.taps import TOTAL_AMOUNT, customers
 from tapledger.sources.parquet import ParquetTables
 
@@ -30,17 +30,15 @@ _KEYED = "tanggal_realisasi IS NOT NULL AND bus_body_no IS NOT NULL"
 _COMPLETE = f"{_KEYED} AND rute_realisasi IS NOT NULL"
 
 
-def latest_assignment(
-    bus_taps: DataFrame, assignments: DataFrame, days: int = FALLBACK_DAYS
-) -> DataFrame:
-    """Each dated tap with its bus's latest assignment from that day or up to ``days`` before.
+def assignments_in_force(assignments: DataFrame, days: int = FALLBACK_DAYS) -> DataFrame:
+    """One row per bus and day, with its latest assignment from that day or up to ``days`` before.
 
     An assignment is copied onto the days for which it is the latest, which turns the search back in
     time into a join on equal keys that cannot multiply a tap.
     """
-    daily = keep_first(assignments.where(_COMPLETE), ["site", "tanggal"], ["line_no DESC"])
+    daily = keep_first(assignments.where(_COMPLETE), BUS_DAY, ["line_no DESC"])
     lasts = f"least({days}, datediff(next_tanggal, tanggal) - 1)"
-    in_force = (
+    return (
         Timeline(["site"], ["tanggal"])
         .with_next(daily, "tanggal")
         .selectExpr("*", f"explode(sequence(0, {lasts})) AS age")
@@ -48,8 +46,6 @@ def latest_assignment(
             "site", "date_add(tanggal, age) AS tanggal", "tanggal AS assigned_on", "rute_realisasi"
         )
     )
-    dated = bus_taps.where("tanggal IS NOT NULL").select("line_no", "tanggal", "site")
-    return look_up(dated, in_force, ["site", "tanggal"])
 
 
 def compare_with_dispatch(bus_taps: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -71,6 +67,27 @@ def compare_with_dispatch(bus_taps: DataFrame, assignments: DataFrame) -> DataFr
     )
 
 
+def earnings_per_bus(bus_taps: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Per day and route, the buses that had only this route, and what they carried and earned."""
+    earned = bus_taps.groupBy(*BUS_DAY).agg(
+        *named(boardings="count_if(gate_in_boo)", total_amount=TOTAL_AMOUNT)
+    )
+    return (
+        assigned.join(earned, BUS_DAY, "left")
+        .dropna(subset=BUS_DAY)
+        .groupBy("tanggal", *named(route_code="assigned_route"))
+        .agg(
+            *named(
+                buses="count(*)",
+                buses_without_taps="count_if(boardings IS NULL)",
+                boardings="coalesce(sum(boardings), 0)",
+                total_amount="coalesce(sum(total_amount), 0)",
+            )
+        )
+        .selectExpr("*", "boardings / buses AS boardings_per_bus")
+    )
+
+
 def route_spells(assignments: DataFrame) -> DataFrame:
     """The longest runs of consecutive days on which a bus had a route.
 
@@ -150,7 +167,9 @@ def group_vehicles(raw_bus_taps: DataFrame) -> DataFrame:
 def route_by_last_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each bus tap one route, from the bus's latest assignment if the day's is missing."""
     tables = ParquetTables(spark, data_dir)
-    return latest_assignment(customers(tables, [BUS]), dated_assignments(tables["bus_assignments"]))
+    in_force = assignments_in_force(dated_assignments(tables["bus_assignments"]))
+    dated = customers(tables, [BUS]).where("tanggal IS NOT NULL")
+    return look_up(dated.select("line_no", "tanggal", "site"), in_force, BUS_DAY)
 
 
 @query
@@ -161,6 +180,13 @@ def fleet_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_with_dispatch(customers(tables, [BUS]), assignments)
 
 
+@query
+def route_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boardings and fares per assigned bus, by day and route, to move buses to where riders are."""
+    tables = ParquetTables(spark, data_dir)
+    return earnings_per_bus(customers(tables, [BUS]), sole_assignments(tables))
+
+
 @query
 def assignment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compress the daily assignments into the periods for which each bus stayed on a route."""

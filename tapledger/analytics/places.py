@@ -84,15 +84,11 @@ def with_cell(taps: DataFrame, cells_per_degree: float = CELLS_PER_DEGREE) -> Da
     )
 
 
-def with_patches(cells: DataFrame, *within: str) -> DataFrame:
-    """Add ``component``: the smallest cell among those connected by sides or corners.
-
-    Only cells that agree in the ``within`` columns can touch.
-    """
+def with_patches(cells: DataFrame) -> DataFrame:
+    """Add ``component``: the smallest cell among those connected by sides or corners."""
 
     def cell(north: int, east: int) -> str:
-        fields = [*within, f"cell_lat + {north} AS cell_lat", f"cell_lon + {east} AS cell_lon"]
-        return f"struct({', '.join(fields)})"
+        return f"struct(cell_lat + {north} AS cell_lat, cell_lon + {east} AS cell_lon)"
 
     nodes = cells.selectExpr("*", f"{cell(0, 0)} AS node")
     around = ", ".join(cell(*step) for step in _FORWARD_NEIGHBOURS)

@@ -148,6 +148,35 @@ def build_journeys(taps: DataFrame, crowded: Sequence[str] | None = None) -> Dat
     return along_timelines(passages(taps), CARD_TIMELINE, journeys, crowded)
 
 
+def chain_exits(taps: DataFrame, crowded: Sequence[str] | None = None) -> DataFrame:
+    """Each trip from a named shelter with the ``chained_destination`` that the card's day implies.
+
+    Riders mostly enter where they last left, and end the day where they began it (Barry et al.,
+    2002). The guess is null where that would be the trip's own origin. Complete trips get one too,
+    which shows how often it is right.
+    """
+    day_start = "struct(-unix_date(date(tap_time)) AS day, tap_time, line_no, origin)"
+    implied = "IF(date(next_tap_time) = date(tap_time), next_origin, day_start.origin)"
+
+    def chained(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        trips = (
+            pair_passages(rows, timeline)
+            .where("source = 'shelter' AND origin IS NOT NULL")
+            .selectExpr(*timeline.columns, "origin", "destination")
+        )
+        trips = timeline.with_next(trips, "tap_time", "origin")
+        return timeline.with_running(trips, "day_start", "min", day_start).selectExpr(
+            "line_no",
+            "card_number_var",
+            "tap_time AS start_time",
+            "origin",
+            "destination",
+            f"nullif({implied}, origin) AS chained_destination",
+        )
+
+    return along_timelines(passages(taps), CARD_TIMELINE, chained, crowded)
+
+
 def _with_trip_route(
     transfers: DataFrame, lookup: RouteLookup, boarding: str, name: str
 ) -> DataFrame:
@@ -205,6 +234,13 @@ def link_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_journeys(customers(tables), crowded_cards(tables))
 
 
+@query
+def chain_trip_exits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer where shelter trips ended from the card's next entry, to fill in missing tap-outs."""
+    tables = ParquetTables(spark, data_dir)
+    return chain_exits(customers(tables), crowded_cards(tables))
+
+
 @query
 def route_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count transfers from route to route with the mean wait, to find connections to coordinate."""

@@ -1,6 +1,7 @@
 """The command line: the daily job, its incremental and streaming forms, and every named query."""
 
 import argparse
+import datetime as dt
 import inspect
 import logging
 import sys
@@ -8,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tapledger.catalog import all_queries
+from tapledger.catalog import Query, all_queries
 from tapledger.errors import ConfigurationError, InputError
 from tapledger.plans.cleaning import BUS, FEEDS, SHELTER
 from tapledger.plans.refresh import refresh
@@ -71,11 +72,21 @@ def _stream(args: argparse.Namespace) -> None:
     job.start(args.inbox, {"processingTime": args.every} if args.every else None).awaitTermination()
 
 
+def _option(function: Query, name: str, text: str) -> object:
+    """The value of one of a query's optional parameters, read as the type of its default."""
+    parameter = inspect.signature(function).parameters.get(name)
+    if name == "output_dir" and parameter:
+        return text
+    if parameter and isinstance(parameter.default, int):
+        return int(text)
+    if parameter and isinstance(parameter.default, dt.date):
+        return parameter.default.fromisoformat(text)
+    raise ConfigurationError(f"{function.__name__} has no option {name}")
+
+
 def _run(args: argparse.Namespace) -> None:
     function = all_queries()[args.name]
-    options = {"output_dir": args.output_dir} if args.output_dir else {}
-    if options and "output_dir" not in inspect.signature(function).parameters:
-        raise ConfigurationError(f"{args.name} keeps no tables of its own; use --save")
+    options = {name: _option(function, name, text) for name, text in args.set}
     result = function(_session(args), args.data_dir, **options)
     if args.save:
         result.write.parquet(args.save)
@@ -124,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "run one query on a folder of Parquet tables")
     run.add_argument("name", choices=all_queries(), metavar="name")
     run.add_argument("data_dir")
-    run.add_argument("--output-dir", help="where a query that stores tables keeps them")
+    run.add_argument("--set", metavar="NAME=VALUE", help="output_dir, cutoff or seed", **pairs)
     run.add_argument("--save", help="write the result to this new folder instead of showing it")
     return parser
 

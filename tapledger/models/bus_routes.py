@@ -14,9 +14,9 @@ from tapledger.functions.expressions import named
 from tapledger.functions.geo import usable_position
 from tapledger.operators.combine import look_up
 from tapledger.plans.cleaning import BUS
-from tapledger.plans.routing import dated_assignments
+from tapledger.plans.routing import BUS_DAY, sole_assignments
 from tapledger.plans.taps import customers
-from tapledger.sources.parquet import ParquetTables, Tables
+from tapledger.sources.parquet import ParquetTables
 from tapledger.workspace import materialize
 
 CUTOFF = dt.date(2026, 4, 6)
@@ -25,20 +25,9 @@ GRIDS = (1000, 250, 50)
 # The share of a route's bus-days assumed to stray into any cell.
 STRAY_SHARE = 0.01
 
-BUS_DAY = ["site", "tanggal"]
 _CELL = ["cell_lat", "cell_lon", "grid"]
 
 
-def sole_assignments(tables: Tables) -> DataFrame:
-    """The ``assigned_route`` of each bus and day that was given exactly one listed route."""
-    listed = dated_assignments(tables["bus_assignments"]).join(
-        tables["routes"], F.expr("rute_realisasi = route_code"), "left_semi"
-    )
-    routes = named(assigned_route="min(rute_realisasi)", last_route="max(rute_realisasi)")
-    bus_days = listed.groupBy(*BUS_DAY).agg(*routes)
-    return bus_days.where("assigned_route = last_route").drop("last_route")
-
-
 def _visited_cells(bus_taps: DataFrame) -> DataFrame:
     cell = named(cell_lat="floor(latitude * grid)", cell_lon="floor(longitude * grid)")
     return (

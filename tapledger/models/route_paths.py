@@ -16,9 +16,9 @@ from tapledger.analytics.trips import build_trips
 from tapledger.catalog import query
 from tapledger.functions.expressions import named, sums
 from tapledger.functions.geo import cartesian
-from tapledger.models.bus_routes import BUS_DAY, sole_assignments
 from tapledger.operators.combine import look_up
 from tapledger.plans.cleaning import BUS
+from tapledger.plans.routing import BUS_DAY, sole_assignments
 from tapledger.plans.taps import CARD_TIMELINE, crowded_cards, customers
 from tapledger.sources.parquet import ParquetTables
 from tapledger.workspace import materialize

@@ -22,6 +22,7 @@ from tapledger.plans.taps import customers
 from tapledger.sources.parquet import ParquetTables, Tables
 
 UNKNOWN = "UNKNOWN"
+BUS_DAY = ["site", "tanggal"]
 
 # A bus is looked up by day. A shelter keeps its corridor, so its lookup day is null.
 _PLACE = ["site", "lookup_day", "source"]
@@ -40,6 +41,19 @@ def dated_assignments(assignments: DataFrame) -> DataFrame:
     return dated.withColumn("site", standard_body_number("bus_body_no"))
 
 
+def listed_assignments(tables: Tables) -> DataFrame:
+    """The :func:`dated_assignments` to a route that is in the route list."""
+    dated = dated_assignments(tables["bus_assignments"])
+    return dated.join(tables["routes"], F.expr("rute_realisasi = route_code"), "left_semi")
+
+
+def sole_assignments(tables: Tables) -> DataFrame:
+    """The ``assigned_route`` of each bus and day that was given exactly one listed route."""
+    routes = named(assigned_route="min(rute_realisasi)", last_route="max(rute_realisasi)")
+    bus_days = listed_assignments(tables).groupBy(*BUS_DAY).agg(*routes)
+    return bus_days.where("assigned_route = last_route").drop("last_route")
+
+
 def listed_shelters(tables: Tables) -> DataFrame:
     """The different names in the shelter list, as ``site``."""
     return tables["shelter_corridors"].selectExpr("shelter_name_var AS site").dropna().distinct()
@@ -99,10 +113,15 @@ class RouteLookup:
         return mark_unknown(self.with_listed_route(self.with_lookup_code(rows)))
 
     def route_totals(self, totals: DataFrame) -> DataFrame:
-        """As :meth:`route`, but equal lookup rows give one row and their number in ``copies``."""
+        """As :meth:`route`, but equal lookup rows give one row and their number in ``copies``.
+
+        A total without a ``source`` belongs to no route. It matches nothing and so stays one row.
+        """
         counted = self.codes.groupBy(*_PLACE, "lookup_code").agg(*named(copies="count(*)"))
-        coded = _by_place(totals, counted).fillna(1, ["copies"])
-        return mark_unknown(self.with_listed_route(coded))
+        coded = _by_place(totals, counted).withColumn("has_source", F.isnotnull("source"))
+        routes = self.routes.withColumn("has_source", F.lit(True))
+        routed = look_up(coded, routes, ["lookup_code", "has_source"])
+        return mark_unknown(routed).fillna(1, ["copies"])
 
     def with_route_codes(self, rows: DataFrame) -> DataFrame:
         """Add the array of different ``route_codes``, and whether a lookup row ``matched``.

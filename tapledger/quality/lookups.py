@@ -3,14 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapledger.analytics.fleet import assignments_in_force
 from tapledger.catalog import query
 from tapledger.functions.body_numbers import code_parts, standard_body_number
-from tapledger.functions.expressions import named
+from tapledger.functions.expressions import named, sums
 from tapledger.functions.text import fold
 from tapledger.operators.combine import look_up, union_all
 from tapledger.operators.fuzzy import within_edits
-from tapledger.plans.reports import DAY_AND_GATE
-from tapledger.plans.routing import UNKNOWN, RouteLookup, dated_assignments, listed_shelters
+from tapledger.plans.cleaning import BUS, SHELTER
+from tapledger.plans.reports import DAY_AND_GATE, MEASURES, site_totals
+from tapledger.plans.routing import (
+    BUS_DAY,
+    UNKNOWN,
+    RouteLookup,
+    dated_assignments,
+    listed_assignments,
+    listed_shelters,
+)
 from tapledger.plans.taps import TOTAL_AMOUNT, customers
 from tapledger.sources.parquet import ParquetTables, Tables
 from tapledger.workspace import materialize
@@ -62,7 +71,7 @@ def explain_unknown_routes(tables: Tables) -> DataFrame:
     )
     rules = " ".join(f"WHEN {condition} THEN '{cause}'" for cause, condition in CAUSES.items())
     return (
-        look_up(unrouted, standardized, ["site", "tanggal"])
+        look_up(unrouted, standardized, BUS_DAY)
         .groupBy("tanggal", "source", *named(cause=f"CASE {rules} ELSE 'no_assignment' END"))
         .agg(*named(taps="sum(taps)", total_amount="sum(total_amount)"))
     )
@@ -116,6 +125,40 @@ def suggest_shelters(tables: Tables, max_typos: int = MAX_TYPOS) -> DataFrame:
     )
 
 
+def repair_routes(tables: Tables) -> DataFrame:
+    """Taps and fares per day, route and direction, with exactly one route for every tap.
+
+    ``basis`` says what the route rests on: the day's assignment or the shelter as ``listed``, an
+    ``earlier_assignment`` of the bus, a ``corrected_name`` of the shelter, or ``nothing``. A
+    shelter in several corridors counts under the one with the lowest number.
+    """
+    buses = assignments_in_force(listed_assignments(tables)).selectExpr(
+        *BUS_DAY,
+        "rute_realisasi AS route_code",
+        "IF(assigned_on = tanggal, 'listed', 'earlier_assignment') AS basis",
+    )
+    corridors = (
+        tables["shelter_corridors"]
+        .join(tables["routes"], F.expr("string(corridor_code) = route_code"), "left_semi")
+        .groupBy(*named(name="shelter_name_var"))
+        .agg(*named(route_code="string(min(corridor_code))"))
+    )
+    exact = listed_shelters(tables).selectExpr("site", "site AS name", "'listed' AS basis")
+    corrected = suggest_shelters(tables).selectExpr(
+        "shelter_name_var AS site", "suggested_name AS name", "'corrected_name' AS basis"
+    )
+    shelters = exact.unionByName(corrected).join(corridors, "name")
+    routed = union_all([
+        look_up(site_totals(customers(tables, [BUS])), buses, BUS_DAY),
+        look_up(site_totals(customers(tables, [SHELTER])), shelters, ["site"]),
+    ])
+    return (
+        routed.fillna({"route_code": UNKNOWN, "basis": "nothing"})
+        .groupBy("tanggal", "route_code", "gate_in_boo", "basis")
+        .agg(*named(**sums(*MEASURES)))
+    )
+
+
 @query
 def normalize_body_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crosswalk from every typed bus body number to its standard form."""
@@ -138,3 +181,9 @@ def lookup_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_unknown_shelters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the listed shelter behind each misspelled shelter name in the taps."""
     return suggest_shelters(ParquetTables(spark, data_dir))
+
+
+@query
+def report_route_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The route report with missing assignments and misspelled shelters made good, and marked."""
+    return repair_routes(ParquetTables(spark, data_dir))

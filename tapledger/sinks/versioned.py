@@ -97,10 +97,11 @@ class VersionedTable:
             return observed(changes, _discard, **metrics)
 
         def write(rows: DataFrame) -> None:
-            writer = table_writer(rows.selectExpr("change", *self.schema.names))
+            stored = rows.selectExpr("change", *self.schema.names)
+            writer = table_writer(stored.sortWithinPartitions("change", *self.cluster_by))
             writer.save(self._folder(version), mode="overwrite", partitionBy="change")
 
-        found = observed(changes.sortWithinPartitions("change", *self.cluster_by), write, **metrics)
+        found = observed(changes, write, **metrics)
         self.mark(version, _COMMITTED)
         return found
 

@@ -1,7 +1,7 @@
 """Replaying an archived feed as the successive deliveries in which it could have arrived.
 
-This is how the incremental and streaming jobs are loaded with history, or tried out on it. The
-deliveries hold every archived row exactly once, unchanged.
+This is how the incremental and streaming jobs are run over history. The deliveries hold every
+archived row exactly once, unchanged.
 """
 
 import datetime as dt

@@ -2,8 +2,8 @@
 
 A copy of a transaction may come any time later and a tap counts however late it is, so there is no
 watermark. The only streaming state is one small entry per transaction id, kept in RocksDB. Each job
-keeps its results in versioned tables whose version is the batch number, which makes a batch
-that is replayed after a stop harmless.
+keeps its results in versioned tables whose version is the batch number, which makes a batch that is
+replayed after a stop harmless.
 """
 
 import threading
@@ -21,11 +21,10 @@ from tapledger.functions.expressions import named
 from tapledger.operators.combine import union_all
 from tapledger.plans.cleaning import Feed, prepare
 from tapledger.plans.taps import as_taps
-from tapledger.sinks.parquet import ParquetStore
 from tapledger.sinks.versioned import VersionedTable
 from tapledger.sources.parquet import Tables
 from tapledger.sources.replay import deliver_files
-from tapledger.workspace import is_local, scratch_scope
+from tapledger.workspace import is_local, scratch_scope, temporary_folder
 
 REPLAY_DELIVERIES = 3
 
@@ -132,18 +131,20 @@ def tap_columns(*columns: str) -> Callable[[DataFrame, Feed], DataFrame]:
     return lambda prepared, feed: as_taps(prepared, feed).selectExpr(*kept)
 
 
-def replay(
-    tables: Tables, store: ParquetStore, *jobs: TapStream, deliveries: int = REPLAY_DELIVERIES
-) -> None:
+def _await_all(streams: Sequence[StreamingQuery]) -> None:
+    try:
+        for stream in streams:
+            stream.awaitTermination()
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
+def replay(tables: Tables, *jobs: TapStream, deliveries: int = REPLAY_DELIVERIES) -> None:
     """Run jobs over archived feeds, delivered in line order, stopping and resuming in between."""
-    inbox = store.path("_inbox")
+    spark = jobs[0].result.spark
     archived = {feed.table: tables[feed.table] for job in jobs for feed in job.feeds}
-    launchers = [job.launcher(inbox) for job in jobs]
-    for _ in deliver_files(store.spark, archived, inbox, deliveries):
-        running = [launch() for launch in launchers]
-        try:
-            for stream in running:
-                stream.awaitTermination()
-        finally:
-            for stream in running:
-                stream.stop()
+    with temporary_folder(spark) as inbox:
+        launchers = [job.launcher(inbox) for job in jobs]
+        for _ in deliver_files(spark, archived, inbox, deliveries):
+            _await_all([launch() for launch in launchers])

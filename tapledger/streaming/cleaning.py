@@ -30,5 +30,5 @@ def cleaning_job(store: ParquetStore, feed: Feed) -> TapStream:
 def stream_clean_taps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean both tap feeds as their files arrive, passing each transaction on exactly once."""
     store = ParquetStore.at(spark, None)
-    replay(ParquetTables(spark, data_dir), store, *[cleaning_job(store, feed) for feed in FEEDS])
+    replay(ParquetTables(spark, data_dir), *[cleaning_job(store, feed) for feed in FEEDS])
     return stored_tap_listing(store)

@@ -97,5 +97,5 @@ def stream_bus_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track live when each bus is in service, as spells of taps between hours of silence."""
     store = ParquetStore.at(spark, None)
     job = bus_sessions_job(store)
-    replay(ParquetTables(spark, data_dir), store, job)
+    replay(ParquetTables(spark, data_dir), job)
     return job.result.read()

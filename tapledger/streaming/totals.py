@@ -110,7 +110,7 @@ def stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the card type, fare and route reports current during the day as taps stream in."""
     tables, store = ParquetTables(spark, data_dir), ParquetStore.at(spark, None)
     job = reports_job(store, RouteLookup.build(tables))
-    replay(tables, store, job)
+    replay(tables, job)
     return job.result.read()
 
 
@@ -119,7 +119,7 @@ def stream_shelter_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch crowding live: entries and exits per shelter over 15 minutes, every 5 minutes."""
     store = ParquetStore.at(spark, None)
     job = shelter_load_job(store)
-    replay(ParquetTables(spark, data_dir), store, job)
+    replay(ParquetTables(spark, data_dir), job)
     return job.result.read()
 
 
@@ -128,5 +128,5 @@ def stream_card_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every card's last known balance and total spending current from both tap streams."""
     store = ParquetStore.at(spark, None)
     job = card_balances_job(store)
-    replay(ParquetTables(spark, data_dir), store, job)
+    replay(ParquetTables(spark, data_dir), job)
     return current_balances(job.result.read())

@@ -66,5 +66,5 @@ def stream_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair tap-ins with tap-outs as they stream in, revising trips when a delayed tap arrives."""
     store = ParquetStore.at(spark, None)
     job = trips_job(store)
-    replay(ParquetTables(spark, data_dir), store, job)
+    replay(ParquetTables(spark, data_dir), job)
     return job.result.read()

@@ -14,11 +14,18 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 
 def test_a_query_keeps_its_table_and_saves_its_result(spark, folder_of, store):
     folder, saved = folder_of(bus_taps=[tap(1), tap(2)]), store.path("saved")
-    assert main(["run", "report_fare", folder, "--output-dir", store.root, "--save", saved]) == 0
+    options = ["--set", f"output_dir={store.root}", "--save", saved]
+    assert main(["run", "report_fare", folder, *options]) == 0
     for path in (saved, store.path("report_fare")):
         assert spark.read.parquet(path).head()[1:] == (100, True, 2, 200)
 
 
-def test_an_output_folder_is_refused_for_a_query_that_stores_nothing(capsys):
-    assert main(["run", "top_shelters", "tables", "--output-dir", "output"]) == 1
-    assert "--save" in capsys.readouterr().err
+def test_a_model_takes_its_cutoff_from_the_command_line(spark, folder_of, capsys):
+    folder = folder_of(bus_taps=[tap(1)])
+    assert main(["run", "forecast_route_ridership", folder, "--set", "cutoff=2026-03-03"]) == 0
+    assert "2026-03-09" in capsys.readouterr().out
+
+
+def test_an_option_that_the_query_lacks_is_refused(capsys):
+    assert main(["run", "top_shelters", "tables", "--set", "output_dir=output"]) == 1
+    assert "no option output_dir" in capsys.readouterr().err

@@ -17,6 +17,7 @@ from tapledger.models import bus_routes, forecast, riders, trip_ends
 from tapledger.models.misuse import score_card_misuse
 from tapledger.models.route_paths import infer_route_paths
 from tapledger.plans.cleaning import BUS
+from tapledger.plans.routing import sole_assignments
 from tapledger.plans.taps import customers
 from tapledger.sources.parquet import ParquetTables
 from tests.building import tap
@@ -73,7 +74,7 @@ def test_bus_routes_are_recognized_without_later_assignments(spark, sample_dir):
     assert np.mean([row.predicted_route == row.assigned_route for row in held_out]) >= 0.7
 
     tables = ParquetTables(spark, sample_dir)
-    earlier = bus_routes.sole_assignments(tables).where(F.col("tanggal") < LAST_WEEK)
+    earlier = sole_assignments(tables).where(F.col("tanggal") < LAST_WEEK)
     blind = bus_routes.predict_routes(customers(tables, [BUS]), earlier, LAST_WEEK)
     assert rows_of(blind.drop("assigned_route")) == rows_of(result.drop("assigned_route"))
 

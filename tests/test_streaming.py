@@ -50,7 +50,7 @@ def deliver(inbox, folder_of):
 
 
 def test_streamed_taps_equal_the_cleaned_table_in_every_column(spark, messy_dir, store):
-    replay(ParquetTables(spark, messy_dir), store, cleaning_job(store, BUS), deliveries=4)
+    replay(ParquetTables(spark, messy_dir), cleaning_job(store, BUS), deliveries=4)
     assert tap_table(store, BUS).versions() == [0, 1, 2, 3]
     assert_matches_definition(tap_table(store, BUS).read(), "clean_bus_taps", messy_dir)
 
