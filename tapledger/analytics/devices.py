@@ -6,10 +6,11 @@ from tapledger.catalog import query
 from tapledger.functions.expressions import named
 from tapledger.functions.times import week_start
 from tapledger.operators.combine import look_up
-from tapledger.operators.timeline import Timeline, along_timelines
+from tapledger.operators.timeline import Timeline, along_timelines, crowded_values
 from tapledger.plans.cleaning import SHELTER
 from tapledger.plans.taps import transactions
 from tapledger.sources.parquet import ParquetTables
+from tapledger.workspace import materialize
 
 SILENT_HOURS = 2
 
@@ -44,31 +45,35 @@ def find_silences(shelter_taps: DataFrame, hours: int = SILENT_HOURS) -> DataFra
     """The pauses of at least ``hours`` whole hours at a gate while its shelter had other taps.
 
     Those taps are the difference of the shelter's running count at the two ends of the pause, so
-    no tap is ever compared with a pause.
+    no tap is ever compared with a pause. Only the hours that a pause touches are counted at all.
     """
-    taps = shelter_taps.selectExpr(
-        "concat(site, tanggal) AS shelter_day", "site", "terminal_name_var", "tap_time", "line_no"
-    ).dropna()
+    columns = ["site", "terminal_name_var", "tap_time", "line_no"]
+    complete = shelter_taps.dropna(subset=columns)
+    taps = materialize(complete.selectExpr("concat(site, tanggal) AS shelter_day", *columns))
+    gaps = materialize(_gaps(taps, hours))
+    touched = gaps.selectExpr(
+        "shelter_day", "explode(sequence(hour(silent_from), hour(silent_until))) AS hour"
+    )
+    timed = taps.selectExpr("shelter_day", "hour(tap_time) AS hour", "tap_time", "line_no")
+    counted = look_up(timed, touched.distinct(), ["shelter_day", "hour"], "left_semi")
 
-    def silences(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        instants = (
+    def running_counts(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return (
             timeline.with_running(rows, "position", "sum", "1")
             .groupBy(*timeline.keys, "tap_time")
             .agg(*named(taps_before="min(position) - 1", taps_through="max(position)"))
         )
-        ends = _gaps(rows, hours).selectExpr(
-            "*", "explode(array(silent_from, silent_until)) AS tap_time"
-        )
-        return (
-            ends.join(instants, ["shelter_day", "tap_time"])
-            .groupBy(
-                *named(shelter_name_var="site"), "terminal_name_var", "silent_from", "silent_until"
-            )
-            .agg(*named(other_taps="sum(IF(tap_time = silent_until, taps_before, -taps_through))"))
-            .where("other_taps > 0")
-        )
 
-    return along_timelines(taps, Timeline(["shelter_day"], ["tap_time", "line_no"]), silences)
+    day = Timeline(["shelter_day"], ["tap_time", "line_no"])
+    instants = along_timelines(counted, day, running_counts, crowded_values(taps, "shelter_day"))
+    silence = [*named(shelter_name_var="site"), "terminal_name_var", "silent_from", "silent_until"]
+    return (
+        gaps.selectExpr("*", "explode(array(silent_from, silent_until)) AS tap_time")
+        .join(instants, ["tap_time", "shelter_day"])
+        .groupBy(*silence)
+        .agg(*named(other_taps="sum(IF(tap_time = silent_until, taps_before, -taps_through))"))
+        .where("other_taps > 0")
+    )
 
 
 @query

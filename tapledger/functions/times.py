@@ -49,13 +49,26 @@ def is_weekend(day: Column | str) -> Column:
     return F.weekday(day) >= 5
 
 
-def on_days(day: str, days: Collection[dt.date]) -> Column:
+def day_set(time: str) -> str:
+    """The SQL aggregate for the different days in a date or wall-clock column.
+
+    Days come back as numbers counted from 1970, which no conversion between calendars can shift.
+    """
+    return f"collect_set(unix_date(date({time})))"
+
+
+def to_date(day: int) -> dt.date:
+    """The date of a day number."""
+    return dt.date(1970, 1, 1) + dt.timedelta(days=day)
+
+
+def on_days(date: str, days: Collection[int]) -> Column:
     """Whether a date column holds one of the days, in a form that a Parquet scan can skip by."""
-    listed = ", ".join(f"DATE '{one}'" for one in sorted(days))
-    return F.expr(f"{day} IN ({listed})" if days else "false")
+    listed = ", ".join(f"date_from_unix_date({day})" for day in sorted(days))
+    return F.expr(f"{date} IN ({listed})" if days else "false")
 
 
-def near_days(start: str, end: str, days: Collection[dt.date], minutes: int = 0) -> Column:
+def near_days(start: str, end: str, days: Collection[int], minutes: int = 0) -> Column:
     """True at least for the periods, given by two columns, within ``minutes`` of one of the days.
 
     It is a few plain ranges, split at the widest gaps between the days, so a scan can skip by it.
@@ -63,17 +76,19 @@ def near_days(start: str, end: str, days: Collection[dt.date], minutes: int = 0)
     if not days:
         return F.lit(False)
     ordered = sorted(days)
-    gaps = [(after - before, before, after) for before, after in itertools.pairwise(ordered)]
-    splits = sorted(gap[1:] for gap in heapq.nlargest(MAX_RANGES - 1, gaps) if gap[0].days > 1)
-    bounds = [ordered[0], *itertools.chain(*splits), ordered[-1]]
+    gaps = [(before, after) for before, after in itertools.pairwise(ordered) if after > before + 1]
+    widest = heapq.nlargest(MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    bounds = [ordered[0], *itertools.chain(*sorted(widest)), ordered[-1]]
+    midnight = "CAST(date_from_unix_date({}) AS TIMESTAMP_NTZ)"
+    margin = f"INTERVAL {minutes} MINUTES"
     ranges = [
-        f"{end} >= TIMESTAMP_NTZ '{first}' - INTERVAL {minutes} MINUTES"
-        f" AND {start} < TIMESTAMP_NTZ '{last}' + INTERVAL {24 * 60 + minutes} MINUTES"
+        f"{end} >= {midnight.format(first)} - {margin}"
+        f" AND {start} < {midnight.format(last + 1)} + {margin}"
         for first, last in zip(bounds[::2], bounds[1::2])
     ]
     return F.expr(" OR ".join(ranges))
 
 
-def during_days(time: str, days: Collection[dt.date]) -> Column:
+def during_days(time: str, days: Collection[int]) -> Column:
     """As :func:`on_days`, for a wall-clock column."""
     return near_days(time, time, days) & on_days(f"CAST({time} AS DATE)", days)

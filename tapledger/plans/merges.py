@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tapledger.catalog import query
 from tapledger.functions.expressions import named
-from tapledger.functions.times import on_days
+from tapledger.functions.times import day_set, on_days
 from tapledger.operators.combine import union_all
 from tapledger.operators.dedup import keep_first
 from tapledger.plans.cleaning import FEEDS, Feed, prepare
@@ -105,7 +105,7 @@ def set_aside_table(store: ParquetStore) -> VersionedTable:
 def upsert_assignments(store: ParquetStore, delivery: DataFrame) -> None:
     """Merge dispatch lines; the highest line of a bus and day corrects the others."""
     incomplete = "tanggal IS NULL OR site IS NULL"
-    summary = {"days": "collect_set(tanggal)", "incomplete": f"count_if({incomplete})"}
+    summary = {"days": day_set("tanggal"), "incomplete": f"count_if({incomplete})"}
     lines, found = materialize_with(dated_assignments(delivery), **summary)
     if found["incomplete"]:
         aside = set_aside_table(store)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapledger.catalog import query
-from tapledger.functions.times import during_days, on_days
+from tapledger.functions.times import day_set, during_days, on_days, to_date
 from tapledger.operators.combine import look_up, union_all
 from tapledger.plans.cleaning import FEEDS
 from tapledger.plans.merges import merge_delivery, tap_table
@@ -57,7 +57,7 @@ def update_reports(
     tables = [tap_table(store, feed) for feed in FEEDS]
     unreported = [sorted(set(t.versions()) - set(t.versions(_REPORTED))) for t in tables]
     touched = union_all(table.touched(versions) for table, versions in zip(tables, unreported))
-    (days,) = touched.selectExpr("sort_array(collect_set(CAST(waktu_transaksi AS DATE)))").head()
+    (days,) = touched.selectExpr(day_set("waktu_transaksi")).head()
 
     affected = during_days("waktu_transaksi", days)
     taps = union_all(as_taps(table.read(affected), feed) for table, feed in zip(tables, FEEDS))
@@ -72,7 +72,7 @@ def update_reports(
         for version in versions:
             table.mark(version, _REPORTED)
     log.info("reports rebuilt for %d days", len(days))
-    return days
+    return sorted(map(to_date, days))
 
 
 def _measures_as(report: DataFrame, prefix: str) -> DataFrame:
@@ -106,7 +106,7 @@ def correct_route_report(store: ParquetStore, corrected: DataFrame) -> DataFrame
     """
     stored = by_day(store).read(ROUTE.table, ROUTE.schema)
     changes, found = materialize_with(
-        route_report_changes(stored, corrected), days="collect_set(tanggal)"
+        route_report_changes(stored, corrected), days=day_set("tanggal")
     )
     store.append(CHANGE_LOG, changes)
 

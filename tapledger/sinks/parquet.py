@@ -1,12 +1,12 @@
 """Output tables as plain Parquet, which any engine can read."""
 
-import datetime as dt
 from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from tapledger.functions.times import day_set, to_date
 from tapledger.schemas import empty_table
 from tapledger.workspace import observed, scratch_folder
 
@@ -60,10 +60,10 @@ class ParquetStore:
         """Recreate a table, schema and rows, and return the number of rows."""
         return self._save(table, rows, "overwrite")
 
-    def replace_days(self, table: str, rows: DataFrame, days: Collection[dt.date] = ()) -> None:
+    def replace_days(self, table: str, rows: DataFrame, days: Collection[int] = ()) -> None:
         """Rewrite the days found in ``rows`` of a table partitioned by ``tanggal``.
 
-        Those of ``days`` for which there are no rows are emptied; all other days stay untouched.
+        Those of the numbered ``days`` that have no rows are emptied; all others stay untouched.
         """
 
         def overwrite(watched: DataFrame) -> None:
@@ -72,10 +72,10 @@ class ParquetStore:
 
         tasks = self.spark.sparkContext.defaultParallelism
         by_day = rows.repartition(tasks, "tanggal")
-        written = observed(by_day, overwrite, days="collect_set(tanggal)")["days"]
+        written = observed(by_day, overwrite, days=day_set("tanggal"))["days"]
         for day in set(days).difference(written):
             nothing = rows.drop("tanggal").limit(0)
-            nothing.write.parquet(f"{self.path(table)}/tanggal={day}", mode="overwrite")
+            nothing.write.parquet(f"{self.path(table)}/tanggal={to_date(day)}", mode="overwrite")
 
     def replace_split(self, table: str, rows: DataFrame, *by: str) -> DataFrame:
         """Recreate a table with one subfolder per value of the ``by`` columns, and read it back.

@@ -25,6 +25,7 @@ from tapledger.sinks.parquet import table_writer
 from tapledger.workspace import Metrics, observed
 
 ADDED, REMOVED = "added", "removed"
+UPSERTS_PER_COMPACTION = 32
 
 _COMMITTED, _COMPACTED = "_committed", "_compacted"
 
@@ -111,6 +112,7 @@ class VersionedTable:
         """Merge rows into the stored rows of their keys, with one SQL aggregate per other column.
 
         ``where`` is a condition that all of ``rows`` meet; it spares reading the rest of the table.
+        Updates leave superseded rows behind, so every so many versions the table is compacted.
         """
         stored = look_up(self.read(where), rows.select(*self.keys), self.keys, "left_semi")
         merged = (
@@ -119,6 +121,8 @@ class VersionedTable:
             .agg(*named(**combine, was_stored="bool_or(is_stored)"))
         )
         self.commit(version, as_changes(merged, removed="was_stored"))
+        if (version + 1) % UPSERTS_PER_COMPACTION == 0:
+            self.compact()
 
     def compact(self) -> list[str]:
         """Write the current rows as one snapshot from which later reads start.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tapledger.catalog import query
 from tapledger.functions.expressions import named
-from tapledger.functions.times import near_days
+from tapledger.functions.times import day_set, near_days
 from tapledger.operators.combine import union_all
 from tapledger.plans.cleaning import BUS
 from tapledger.plans.taps import TOTAL_AMOUNT, only_customers
@@ -83,7 +83,7 @@ def bus_sessions_job(store: ParquetStore) -> TapStream:
 
     def merge(arrived: DataFrame, version: int) -> None:
         pieces, found = materialize_with(
-            session_pieces(only_customers(arrived)), days="collect_set(date(session_start))"
+            session_pieces(only_customers(arrived)), days=day_set("session_start")
         )
         in_reach = near_days("session_start", "session_end", found["days"], SILENCE_MINUTES)
         stored = table.read(in_reach).join(pieces, "no_body_var_std", "left_semi")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tapledger.catalog import query
 from tapledger.functions.expressions import named, sums
-from tapledger.functions.times import during_days, on_days
+from tapledger.functions.times import day_set, during_days, on_days
 from tapledger.plans.cleaning import FEEDS, SHELTER
 from tapledger.plans.reports import MEASURES, STACKED_KEYS, stacked_reports
 from tapledger.plans.routing import RouteLookup
@@ -43,7 +43,7 @@ def reports_job(store: ParquetStore, lookup: RouteLookup) -> TapStream:
 
     def add(arrived: DataFrame, version: int) -> None:
         gains = stacked_reports(only_customers(arrived), lookup)
-        rows, found = materialize_with(gains, days="collect_set(tanggal)")
+        rows, found = materialize_with(gains, days=day_set("tanggal"))
         table.upsert(version, rows, on_days("tanggal", found["days"]), **sums(*MEASURES))
 
     columns = tap_columns("tanggal", "site", "card_type_var", "fare_int", "gate_in_boo")
@@ -68,7 +68,7 @@ def shelter_load_job(store: ParquetStore) -> TapStream:
 
     def add(arrived: DataFrame, version: int) -> None:
         gains = count_gate_passages(only_customers(arrived))
-        rows, found = materialize_with(gains, days="collect_set(date(window_start))")
+        rows, found = materialize_with(gains, days=day_set("window_start"))
         touched = during_days("window_start", found["days"])
         table.upsert(version, rows, touched, **sums("entries", "exits"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapledger.analytics.trips import MAX_TRIP_HOURS, TRIPS, pair_passages, passages
 from tapledger.catalog import query
-from tapledger.functions.times import near_days
+from tapledger.functions.times import day_set, near_days
 from tapledger.operators.combine import look_up
 from tapledger.operators.timeline import Timeline, along_timelines, crowded_values
 from tapledger.plans.cleaning import FEEDS
@@ -46,7 +46,7 @@ def trips_job(store: ParquetStore) -> TapStream:
 
     def revise(arrived: DataFrame, version: int) -> None:
         new = as_changes(passages(only_customers(arrived)))
-        days = seen.commit(version, new, days="collect_set(date(tap_time))")["days"]
+        days = seen.commit(version, new, days=day_set("tap_time"))["days"]
         in_reach = near_days("tap_time", "tap_time", days, minutes=60 * MAX_TRIP_HOURS)
         recent = seen.read_with_versions(in_reach)
         around = seen.touched([version]).selectExpr(

@@ -43,7 +43,10 @@ BAD_TIMES = [
     "2026-03-08 10:00:00\n", "2026-03-08 10:00:00Z", "2026-03-08 10:00:00.1234567",
     "2026-03-08 10:00:00.", "0000-01-01 00:00:00", "\u0662026-03-08 10:00:00",
 ]
-FAR_TIMES = ["2000-01-01 00:00:00", "1969-12-31 23:59:59.5", "2999-12-31T23:59:59.999999"]
+FAR_TIMES = [
+    "1500-03-01 10:00:00", "1582-10-10 10:00:00", "1969-12-31 23:59:59.5", "2000-01-01 00:00:00",
+    "2999-12-31T23:59:59.999999",
+]
 
 # The first of these starts just before an hour that the clocks of the test session's zone skip.
 STARTS = [

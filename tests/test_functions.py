@@ -19,6 +19,7 @@ from tapledger.functions.times import (
     near_days,
     parse_tap_time,
     seconds_between,
+    to_date,
     try_service_date,
 )
 from tapledger.plans.cleaning import IS_CUSTOMER
@@ -106,13 +107,13 @@ def test_durations_round_down_and_ignore_daylight_saving(evaluate):
 
 
 def test_day_filters_hold_for_more_gaps_than_they_have_ranges(evaluate):
-    calendar = [dt.date(2026, 1, 1) + dt.timedelta(days=n) for n in range(200)]
+    calendar = range(-100, 100)
     days = set(Random(0).sample(calendar, 60))
-    texts = [f"{day} 23:30:00" for day in calendar]
+    texts = [f"{to_date(day)} 23:30:00" for day in calendar]
     time = "to_timestamp_ntz(text)"
     assert evaluate(during_days(time, days), texts) == [day in days for day in calendar]
     near = dict(zip(calendar, evaluate(near_days(time, time, days, minutes=30), texts)))
-    assert all(near[day] for day in calendar if {day, day + dt.timedelta(days=1)} & days)
+    assert all(near[day] for day in calendar if {day, day + 1} & days)
     assert not all(near.values())
 
 

@@ -19,7 +19,7 @@ from tapledger.plans.restatement import CHANGE_LOG, by_day, correct_route_report
 from tapledger.plans.routing import RouteLookup
 from tapledger.schemas import LONG, TEXT, layout
 from tapledger.sinks.parquet import ParquetStore
-from tapledger.sinks.versioned import VersionedTable, as_changes
+from tapledger.sinks.versioned import UPSERTS_PER_COMPACTION, VersionedTable, as_changes
 from tapledger.sources.parquet import ParquetTables
 from tests.building import files_under, tap
 from tests.comparing import assert_matches_definition, rows_of
@@ -51,6 +51,13 @@ def test_versions_insert_update_remove_and_survive_compaction(spark, counts):
     assert not any(folder in file for folder in unused for file in counts.read().inputFiles())
 
 
+def test_repeated_upserts_compact_the_table_by_themselves(counts):
+    add(counts, 0, ("a", 1))
+    add(counts, UPSERTS_PER_COMPACTION - 1, ("a", 1))
+    assert rows_of(counts.read()) == [("a", 2)]
+    assert all("snapshot" in file for file in counts.read().inputFiles())
+
+
 def test_a_version_counts_only_once_and_only_when_complete(counts, stop_at):
     add(counts, 0, ("a", 1))
     with stop_at(VersionedTable, "mark"):

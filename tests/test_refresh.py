@@ -1,7 +1,6 @@
 """The daily job from CSV files to CSV files, on made-up rows whose reports were worked by hand."""
 
 import csv
-import datetime as dt
 from pathlib import Path
 
 import pytest
@@ -9,7 +8,7 @@ import pytest
 from tapledger.cli import main
 from tapledger.errors import InputError
 from tapledger.functions.csv_values import NULL_MARKERS
-from tapledger.plans.cleaning import BUS, clean, clean_bus_taps
+from tapledger.plans.cleaning import BUS, TIME_COLUMNS, clean, clean_bus_taps
 from tapledger.plans.refresh import (
     OUTPUT_TABLES,
     database_totals,
@@ -219,9 +218,10 @@ def test_values_reach_the_database_unchanged_whatever_it_held(spark, tables_of,
     with trial_database(spark) as database:
         database.replace(BUS.clean_table, spark.range(3))
         load_database(store, database)
-        held = rows_of(database.select(f"SELECT * FROM {BUS.clean_table}"))
-    assert held == rows_of(store.read(BUS.clean_table, BUS.clean_schema))
-    assert held[0][2] == dt.datetime(2026, 3, 8, 2, 30, 0, 1)
+        held = rows_of(database.select(f"SELECT * FROM {BUS.clean_table}").drop(*TIME_COLUMNS))
+        spelled = f'SELECT CAST("waktu_transaksi" AS VARCHAR(40)) AS text FROM {BUS.clean_table}'
+        assert rows_of(database.select(spelled)) == [(None,), (odd["waktu_transaksi"],)]
+    assert held == rows_of(store.read(BUS.clean_table, BUS.clean_schema).drop(*TIME_COLUMNS))
 
 
 def test_rows_that_a_retried_task_inserted_twice_are_loaded_afresh(
