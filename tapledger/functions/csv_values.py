@@ -15,20 +15,17 @@ NULL_MARKERS = (
 # A field is wholly quoted, with inner quotes doubled, or holds no quote at all.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
-# The accepted spellings of typed values.
-_INTEGER = r"\A[+-]?[0-9]++(\.0)?\z"
-_BOOLEAN = r"\A(?i:true|false)\z"
-_PLAIN_DECIMAL = r"\A[+-]?[0-9]++(\.[0-9]++)?\z"
+_PLAIN_SPELLINGS = {
+    T.IntegerType(): r"\A[+-]?[0-9]++(\.0)?\z",
+    T.BooleanType(): r"\A(?i:true|false)\z",
+    T.DoubleType(): r"\A[+-]?[0-9]++(\.[0-9]++)?\z",
+}
 
 
-def without_markers(fields: str) -> Column:
-    """A SQL array of texts, with null in place of each that is empty or a null marker.
-
-    One loop over an array, unlike a test per column, keeps Spark's generated code for a wide table
-    below the size at which the JVM stops compiling it.
-    """
+def unless_marker(text: str) -> str:
+    """SQL for a text expression that is null where the text is empty or a null marker."""
     markers = ", ".join(f"'{marker}'" for marker in NULL_MARKERS)
-    return F.expr(f"transform({fields}, text -> IF(text IN ({markers}), NULL, text))")
+    return f"IF({text} IN ({markers}), NULL, {text})"
 
 
 def split_record(line: str) -> Column:
@@ -51,24 +48,19 @@ def split_record(line: str) -> Column:
     """)
 
 
-def try_typed(column: str, kind: T.DataType, exponents: bool = False) -> Column:
-    """A text column as the given type, or null where it cannot be read.
+def try_cast(column: str, kind: T.DataType) -> Column:
+    """A text column as the given type by Spark's rules, or null; an integer may end in ``.0``."""
+    value = column
+    if isinstance(kind, T.IntegerType):
+        value = f"IF(endswith({column}, '.0'), left({column}, length({column}) - 2), {column})"
+    return F.expr(f"try_cast({value} AS {kind.simpleString()})")
+
 
-    Integers may end in ``.0`` and booleans come in any case. Doubles are plain decimals unless
-    ``exponents`` allows every spelling that Spark can cast.
-    """
+def try_typed(column: str, kind: T.DataType) -> Column:
+    """As :func:`try_cast`, but null for anything other than the plain spelling of the type."""
     if isinstance(kind, T.DateType):
         return try_service_date(column)
-    if isinstance(kind, T.IntegerType):
-        spelling, value = _INTEGER, f"substring_index({column}, '.', 1)"
-    elif isinstance(kind, T.BooleanType):
-        spelling, value = _BOOLEAN, column
-    elif isinstance(kind, T.DoubleType) and not exponents:
-        spelling, value = _PLAIN_DECIMAL, column
-    else:
-        return F.expr(f"try_cast({column} AS {kind.simpleString()})")
-    cast = f"try_cast({value} AS {kind.simpleString()})"
-    return F.expr(f"IF({column} RLIKE r'{spelling}', {cast}, NULL)")
+    return F.when(F.rlike(column, F.lit(_PLAIN_SPELLINGS[kind])), try_cast(column, kind))
 
 
 def format_record(schema: T.StructType) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from tapledger import files
 from tapledger.catalog import query
 from tapledger.errors import InputError
-from tapledger.functions.csv_values import try_typed, without_markers
+from tapledger.functions.csv_values import try_cast, unless_marker
 from tapledger.operators.combine import union_all
 from tapledger.schemas import DOUBLE, FLAG, INT, SOURCES, TEXT, require_columns, without
 from tapledger.sinks.csv import write_csv_sources
@@ -54,20 +54,17 @@ def read_csv(
     if "line_no" in schema.names:
         text = _in_file_order(text)
     typed = {f.name: _typed(f, path) for f in delivered if f.dataType != TEXT}
-    text = _markers_as_null(text, [name for name in delivered.names if name not in typed])
-    return _markers_as_null(text, list(typed)).withColumns(typed).selectExpr(*schema.names)
+    return _markers_as_null(text, delivered.names).withColumns(typed).selectExpr(*schema.names)
 
 
 def _markers_as_null(rows: DataFrame, columns: list[str]) -> DataFrame:
-    cells = without_markers("array(" + ", ".join(f"`{name}`" for name in columns) + ")")
-    values = {name: F.expr(f"get(_cells, {place})") for place, name in enumerate(columns)}
-    return rows.withColumn("_cells", cells).withColumns(values).drop("_cells")
+    return rows.withColumns({name: F.expr(unless_marker(f"`{name}`")) for name in columns})
 
 
 def _typed(field: T.StructField, path: str) -> Column:
     complaint = F.concat(F.lit(f"{path} holds an unreadable {field.name}: "), field.name)
     return F.coalesce(
-        try_typed(field.name, field.dataType, exponents=True),
+        try_cast(field.name, field.dataType),
         F.when(F.isnotnull(field.name), F.raise_error(complaint)),
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tapledger.functions.csv_values import split_record, try_typed, without_markers
+from tapledger.functions.csv_values import split_record, try_typed, unless_marker
 from tapledger.functions.expressions import named
 from tapledger.operators.combine import look_up
 from tapledger.schemas import BUS_TAPS, DATE, SHELTER_TAPS, TEXT, layout, without
@@ -62,6 +62,8 @@ def parse_lines(source_lines: DataFrame, feeds: Collection[str]) -> DataFrame:
     lines = source_lines.where(F.col("feed").isin(*feeds))
     headers = materialize(_headers(lines, feeds, types))
 
+    # One loop, unlike a test per column, keeps the generated code small enough to be compiled.
+    cells = f"transform(positions, place -> {unless_marker('get(fields, place)')})"
     texts = [
         f"get(cells, {place}) AS {name}{'_text' if name in converted else ''}"
         for place, name in enumerate(types)
@@ -82,7 +84,7 @@ def parse_lines(source_lines: DataFrame, feeds: Collection[str]) -> DataFrame:
     return (
         look_up(lines, headers, FILE, "inner")
         .withColumns({"is_data": is_data, "fields": split_record("line_text")})
-        .withColumn("cells", without_markers("transform(positions, place -> get(fields, place))"))
+        .withColumn("cells", F.expr(cells))
         .selectExpr("*", *texts)
         .withColumns({name: try_typed(f"{name}_text", types[name]) for name in converted})
         .selectExpr(

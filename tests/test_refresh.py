@@ -224,6 +224,14 @@ def test_values_reach_the_database_unchanged_whatever_it_held(spark, tables_of,
     assert held == rows_of(store.read(BUS.clean_table, BUS.clean_schema).drop(*TIME_COLUMNS))
 
 
+def test_the_database_totals_of_messy_taps_are_right_on_days_that_jdbc_has(spark, folder_of):
+    messy = messy_tables(seed=1)
+    for table in ("bus_taps", "shelter_taps"):
+        messy[table] = [row for row in messy[table] if "1582-10" not in str(row["waktu_transaksi"])]
+    folder = folder_of(**messy)
+    assert_matches_definition(publish_to_database(spark, folder), "publish_to_database", folder)
+
+
 def test_rows_that_a_retried_task_inserted_twice_are_loaded_afresh(
     spark, tables_of, store, monkeypatch
 ):
