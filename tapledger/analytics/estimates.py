@@ -30,10 +30,11 @@ _CARD = "xxhash64(card_number_var)"
 def sketch_daily_riders(taps: DataFrame, lookup: RouteLookup) -> DataFrame:
     """Per day and route, the exact ``taps`` and a sketch of the different cards in ``riders``."""
     carded = taps.dropna(subset=["tanggal", "card_number_var"])
+    sketch = f"hll_sketch_agg({_CARD}, {HLL_BITS})"
     return (
-        lookup.feed_by_feed(RouteLookup.per_route, carded)
+        lookup.subtotals(carded, "tanggal", taps="count(*)", riders=sketch)
         .groupBy("tanggal", "route_code")
-        .agg(*named(taps="count(*)", riders=f"hll_sketch_agg({_CARD}, {HLL_BITS})"))
+        .agg(*named(taps="sum(taps)", riders="hll_union_agg(riders)"))
     )
 
 
@@ -84,11 +85,12 @@ def estimate_route_overlaps(taps: DataFrame, lookup: RouteLookup) -> DataFrame:
     Cards are reduced to one sketch per route first. Only sketches are paired, so the work for the
     pairs depends on the route list and not on the taps.
     """
+    carded = taps.where("card_number_var IS NOT NULL")
     sketches = materialize(
-        lookup.feed_by_feed(RouteLookup.per_route, taps.where("card_number_var IS NOT NULL"))
+        lookup.subtotals(carded, riders=f"theta_sketch_agg({_CARD}, {THETA_BITS})")
         .where(f"route_code != '{UNKNOWN}'")
         .groupBy("route_code")
-        .agg(*named(riders=f"theta_sketch_agg({_CARD}, {THETA_BITS})"))
+        .agg(*named(riders=f"theta_union_agg(riders, {THETA_BITS})"))
     )
     routes = sketches.agg(F.collect_set("route_code")).scalar()
     either = f"theta_sketch_estimate(theta_union(a, b, {THETA_BITS}))"

@@ -26,16 +26,18 @@ _BOARDS = "gate_in_boo AND tanggal IS NOT NULL"
 def count_riders(taps: DataFrame, lookup: RouteLookup) -> DataFrame:
     """Taps, different cards and cards new to the route, per day and route."""
     carded = taps.dropna(subset=["tanggal", "card_number_var"])
-    visits = (
-        lookup.feed_by_feed(RouteLookup.per_route, carded)
-        .groupBy("card_number_var", "route_code", "tanggal")
-        .agg(*named(taps="count(*)"))
-    )
-    first_day = "min(tanggal) OVER (PARTITION BY card_number_var, route_code)"
+    visits = lookup.subtotals(carded, "card_number_var", "tanggal", taps="count(*)")
+    rider = "PARTITION BY hash(card_number_var), card_number_var, route_code ORDER BY tanggal"
     return (
-        visits.selectExpr("*", f"tanggal = {first_day} AS is_new")
+        visits.selectExpr("*", f"lag(tanggal) OVER ({rider}) AS last_day")
         .groupBy("tanggal", "route_code")
-        .agg(*named(taps="sum(taps)", cards="count(*)", new_cards="count_if(is_new)"))
+        .agg(
+            *named(
+                taps="sum(taps)",
+                cards="count_if(NOT last_day <=> tanggal)",
+                new_cards="count_if(last_day IS NULL)",
+            )
+        )
     )
 
 

@@ -1,7 +1,7 @@
 """Each bus route's stops in running order, reconstructed from the taps made on it.
 
-Stops are the peaks in the density of a route's taps. They are strung into the shortest open path,
-and the rides between them tell in which direction it runs and how fast.
+Stops are the peaks in the density of a route's taps. They are strung into a short open path, and
+the rides between them tell in which direction it runs and how fast.
 """
 
 from collections.abc import Sequence
@@ -39,14 +39,15 @@ def find_stops(taps: DataFrame) -> DataFrame:
         *named(taps="count(*)", north="sum(latitude)", east="sum(longitude)")
     )
     neighbours = (
-        cells.selectExpr(
-            "*", "struct(cell_lat, cell_lon) AS cell", "explode(sequence(0, 8)) AS step"
-        )
-        .groupBy("route_code", *named(y="cell_lat + step div 3", x="cell_lon + step % 3"))
+        cells.selectExpr("*", "struct(cell_lat, cell_lon) AS cell")
+        .selectExpr("*", "explode(sequence(cell_lat - 1, cell_lat + 1)) AS middle_lat")
+        .selectExpr("*", "explode(sequence(cell_lon - 1, cell_lon + 1)) AS middle_lon")
+        .selectExpr("*", "cell_lat = middle_lat AND cell_lon = middle_lon AS is_middle")
+        .groupBy("route_code", "middle_lat", "middle_lon")
         .agg(
             *named(
                 stop="max(struct(taps, cell)).cell",
-                own="max(struct(cell, taps, north, east)) FILTER (WHERE step = 4)",
+                own="max(struct(cell, taps, north, east)) FILTER (WHERE is_middle)",
             )
         )
     )

@@ -35,17 +35,19 @@ def _within_blocks(ties: DataFrame, blocks: int, total: int, least: float) -> Da
         labels = np.arange(len(nodes))
 
         def move(movers: np.ndarray) -> bool:
-            staying = ~movers
+            """Move some nodes of one community to where modularity gains most, if it is enough."""
+            staying, own = ~movers, labels[movers][0]
             surplus = weights[movers].sum(axis=0) - degree[movers].sum() * degree / (2 * total)
-            appeal = np.bincount(labels[staying], surplus[staying], len(nodes)) / total
-            gains = appeal.max() - appeal[labels[movers.argmax()]] > least
-            if gains:
+            appeal = np.bincount(labels[staying], surplus[staying], minlength=len(nodes)) / total
+            is_worth_it = appeal.max() - appeal[own] > least
+            if is_worth_it:
                 labels[movers] = appeal.argmax()
-            return gains
+            return is_worth_it
 
-        alone = np.eye(len(nodes), dtype=bool)
-        while sum(map(move, alone)) or sum(move(labels == label) for label in np.unique(labels)):
-            continue
+        while True:
+            moves = sum(move(single) for single in np.eye(len(nodes), dtype=bool))
+            if not moves and not sum(move(labels == label) for label in np.unique(labels)):
+                break
         return degrees.reset_index(name="degree").assign(community=nodes[labels])
 
     own_block, other_block = (f"pmod(xxhash64({end}), {blocks})" for end in ("node", "other"))

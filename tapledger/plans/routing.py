@@ -5,7 +5,7 @@ method takes rows with ``source``, ``tanggal`` and ``site``. Callers pass totals
 taps where they can, which keeps the central shelter from weighing on the joins.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -143,18 +143,21 @@ class RouteLookup:
         coded = self.with_route_codes(rows).withColumn("route_code", F.explode("route_codes"))
         return coded.drop("route_codes", "matched")
 
-    def feed_by_feed(
-        self, method: Callable[["RouteLookup", DataFrame], DataFrame], taps: DataFrame
-    ) -> DataFrame:
-        """Apply one of the methods above to single taps, each feed with its own lookup rows.
+    def by_feed(self, taps: DataFrame) -> Iterator[tuple["RouteLookup", DataFrame]]:
+        """Each feed's own lookup rows and taps, for joins that have to see single taps.
 
         Shelter taps then meet only the short corridor list, and are not shuffled along with the bus
         taps once the assignments have outgrown a broadcast.
         """
-        of_feeds = [f"source = '{feed.source}'" for feed in FEEDS]
+        for feed in FEEDS:
+            own = f"source = '{feed.source}'"
+            yield RouteLookup(self.codes.where(own), self.routes), taps.where(own)
+
+    def subtotals(self, taps: DataFrame, /, *keys: str, **aggregates: str) -> DataFrame:
+        """SQL aggregates of the taps by ``keys`` and ``route_code``, one row for each feed."""
         return union_all(
-            method(RouteLookup(self.codes.where(own), self.routes), taps.where(own))
-            for own in of_feeds
+            lookup.per_route(own).groupBy(*keys, "route_code").agg(*named(**aggregates))
+            for lookup, own in self.by_feed(taps)
         )
 
 
@@ -162,7 +165,8 @@ class RouteLookup:
 def routed_taps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer tap with its route, for drilling down from the route report."""
     tables = ParquetTables(spark, data_dir)
-    routed = RouteLookup.build(tables).feed_by_feed(RouteLookup.route, customers(tables))
+    feeds = RouteLookup.build(tables).by_feed(customers(tables))
+    routed = union_all(lookup.route(taps) for lookup, taps in feeds)
     return routed.selectExpr(
         "source", "line_no", "uuid", "tanggal", "gate_in_boo", "fare_int",
         "lookup_code", "route_code", "route_name",
