@@ -30,6 +30,7 @@ from tapledger.workspace import in_parallel, materialize_with
 log = logging.getLogger(__name__)
 
 DELIVERY_CUTOFFS = (dt.datetime(2026, 3, 30), dt.datetime(2026, 4, 6))
+MAX_BROADCAST_IDS = 5_000_000
 
 CURRENT_ASSIGNMENTS = layout(
     tanggal=DATE, no_body_var_std=TEXT, rute_realisasi=TEXT, line_no=LONG, first_line_no=LONG
@@ -53,15 +54,27 @@ def tap_table(store: ParquetStore, feed: Feed) -> VersionedTable:
     return VersionedTable(store.spark, path, feed.clean_schema, ["line_no", time], [time])
 
 
+def _stored_rivals(table: VersionedTable, delivery: DataFrame, delivered: int) -> DataFrame:
+    """The ids and keys of the stored rows that a delivery of so many rows may repeat.
+
+    A small delivery's ids filter the scan, so that the history does not have to be shuffled.
+    """
+    stored = table.read()
+    if delivered <= MAX_BROADCAST_IDS:
+        ids = F.broadcast(delivery.select(F.xxhash64("uuid").alias("id_hash")))
+        stored = stored.join(ids, F.expr("xxhash64(uuid) = id_hash"), "left_semi")
+    return stored.selectExpr(_TAP_ID, *[f"{key} AS stored_{key}" for key in table.keys])
+
+
 def merge_delivery(store: ParquetStore, feed: Feed, delivery: DataFrame) -> MergeCount:
     """Insert a delivery's unseen ids, and replace a stored id where it brings a lower line.
 
     Of the stored table only the ids and keys are read, and none of it is rewritten.
     """
-    table = tap_table(store, feed)
-    prepared = prepare(conform(delivery, feed.schema, feed.table), feed)
-    offered = keep_first(prepared.selectExpr("*", _TAP_ID), ["tap_id"], ["line_no"])
-    stored = table.read().selectExpr(_TAP_ID, *[f"{key} AS stored_{key}" for key in table.keys])
+    table, raw = tap_table(store, feed), conform(delivery, feed.schema, feed.table)
+    delivered = raw.count()
+    offered = keep_first(prepare(raw, feed).selectExpr("*", _TAP_ID), ["tap_id"], ["line_no"])
+    stored = _stored_rivals(table, raw, delivered)
     winners = offered.join(stored, "tap_id", "left").where(
         "stored_line_no IS NULL OR line_no < stored_line_no"
     )
@@ -70,7 +83,7 @@ def merge_delivery(store: ParquetStore, feed: Feed, delivery: DataFrame) -> Merg
     )
     counted = {change: f"count_if(change = '{change}')" for change in (ADDED, REMOVED)}
     rows = table.commit(table.next_version(), changes, **counted)
-    count = MergeCount(rows[ADDED] - rows[REMOVED], rows[REMOVED], delivery.count() - rows[ADDED])
+    count = MergeCount(rows[ADDED] - rows[REMOVED], rows[REMOVED], delivered - rows[ADDED])
     log.info("%s: %d inserted, %d replaced, %d ignored", feed.clean_table, *count)
     return count
 

@@ -28,14 +28,18 @@ def split_by_line(rows: DataFrame, deliveries: int) -> list[DataFrame]:
 
 
 def split_by_arrival(taps: DataFrame, cutoffs: Sequence[dt.datetime]) -> list[DataFrame]:
-    """The raw taps inserted before each ascending cutoff, then all others, undated ones too."""
-    inserted = parse_tap_time("insert_on_dtm")
-    before = [f"WHEN _inserted < TIMESTAMP_NTZ '{c}' THEN {n}" for n, c in enumerate(cutoffs)]
-    numbered = taps.withColumn("_inserted", inserted).withColumn(
-        "_delivery", F.expr(f"CASE {' '.join(before)} ELSE {len(cutoffs)} END")
-    )
-    deliveries = [numbered.where(f"_delivery = {number}") for number in range(len(cutoffs) + 1)]
-    return [delivery.drop("_inserted", "_delivery") for delivery in deliveries]
+    """The raw taps inserted before each ascending cutoff, then all others, undated ones too.
+
+    Valid text sorts by its date, so bounds on the text itself let a scan skip other deliveries.
+    """
+    text, inserted = F.col("insert_on_dtm"), parse_tap_time("insert_on_dtm")
+    deliveries, undelivered, first_day = [], F.lit(True), dt.date.min
+    for cutoff in cutoffs:
+        due = inserted < F.expr(f"TIMESTAMP_NTZ '{cutoff}'")
+        in_days = text.between(str(first_day), str(cutoff.date() + dt.timedelta(days=1)))
+        deliveries.append(taps.where(in_days & undelivered & due))
+        undelivered, first_day = ~due.eqNullSafe(True), cutoff.date()
+    return [*deliveries, taps.where(undelivered)]
 
 
 def deliver_files(

@@ -6,6 +6,7 @@ import pytest
 
 from tapledger.cli import main
 from tapledger.errors import InputError
+from tapledger.functions.times import during_days
 from tapledger.plans.cleaning import BUS
 from tapledger.plans.merges import (
     assignment_table,
@@ -21,6 +22,7 @@ from tapledger.schemas import LONG, TEXT, layout
 from tapledger.sinks.parquet import ParquetStore
 from tapledger.sinks.versioned import UPSERTS_PER_COMPACTION, VersionedTable, as_changes
 from tapledger.sources.parquet import ParquetTables
+from tapledger.sources.replay import split_by_arrival
 from tests.building import files_under, tap
 from tests.comparing import assert_matches_definition, rows_of
 
@@ -51,6 +53,15 @@ def test_versions_insert_update_remove_and_survive_compaction(spark, counts):
     assert not any(folder in file for folder in unused for file in counts.read().inputFiles())
 
 
+def test_a_day_filter_reaches_the_files_of_a_versioned_table(tables_of, store, capsys):
+    rows = [tap(line, f"2026-03-{9 - line:02d} 08:00:00") for line in range(5)]
+    merge_delivery(store, BUS, tables_of(bus_taps=rows)["bus_taps"])
+    table = tap_table(store, BUS)
+    assert [row.line_no for row in table.read().collect()] == [4, 3, 2, 1, 0]
+    table.read(during_days("waktu_transaksi", [0])).explain("formatted")
+    assert "LessThan(waktu_transaksi,1970-01-02T00:00)" in capsys.readouterr().out
+
+
 def test_repeated_upserts_compact_the_table_by_themselves(counts):
     add(counts, 0, ("a", 1))
     add(counts, UPSERTS_PER_COMPACTION - 1, ("a", 1))
@@ -70,7 +81,18 @@ def test_a_version_counts_only_once_and_only_when_complete(counts, stop_at):
         add(counts, 0, ("a", 1))
 
 
-def test_a_merge_reports_what_became_of_each_row(tables_of, store):
+def test_an_archive_splits_into_deliveries_exactly_at_the_cutoffs(tables_of):
+    times = ["03-02T06:59:59.999999", "03-02 07:00:00", "03-03 23:59:59", "03-04 00:00:00", "02-30"]
+    rows = [tap(line, f"2026-{time}") for line, time in enumerate(times)] + [tap(5, None)]
+    cutoffs = [dt.datetime(2026, 3, 2, 7), dt.datetime(2026, 3, 4)]
+    deliveries = split_by_arrival(tables_of(bus_taps=rows)["bus_taps"], cutoffs)
+    lines = [[row.line_no for row in delivery.collect()] for delivery in deliveries]
+    assert lines == [[0], [1, 2], [3, 4, 5]]
+
+
+@pytest.mark.parametrize("broadcast_ids", [0, 100])
+def test_a_merge_reports_what_became_of_each_row(tables_of, store, monkeypatch, broadcast_ids):
+    monkeypatch.setattr("tapledger.plans.merges.MAX_BROADCAST_IDS", broadcast_ids)
     first = tables_of(bus_taps=[tap(10), tap(20), tap(30, uuid=None), tap(31, uuid=None)])
     second = tables_of(
         bus_taps=[
