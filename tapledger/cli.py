@@ -60,14 +60,14 @@ def _refresh(args: argparse.Namespace) -> None:
 
 def _update(args: argparse.Namespace) -> None:
     spark = _session(args)
-    tables = ParquetTables(spark, args.delivery_dir, verify=True)
+    tables = ParquetTables(spark, args.delivery_dir)
     delivery = {feed.table: tables[feed.table] for feed in FEEDS}
     update_reports(ParquetStore(spark, args.output_dir), delivery, RouteLookup.build(tables))
 
 
 def _stream(args: argparse.Namespace) -> None:
     spark = _session(args)
-    lookups = ParquetTables(spark, args.lookup_dir or args.inbox, verify=True)
+    lookups = ParquetTables(spark, args.lookup_dir or args.inbox)
     job = STREAMS[args.job](ParquetStore(spark, args.output_dir), lookups)
     job.start(args.inbox, {"processingTime": args.every} if args.every else None).awaitTermination()
 

@@ -80,7 +80,7 @@ def clean(raw: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _store_clean(spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed):
-    raw = ParquetTables(spark, data_dir, verify=True)[feed.table]
+    raw = ParquetTables(spark, data_dir)[feed.table]
     store = ParquetStore.at(spark, output_dir)
     written = store.replace(feed.clean_table, clean(raw, feed))
     log.info("%s: %d rows, %d duplicates removed", feed.clean_table, written, raw.count() - written)

@@ -4,6 +4,7 @@
 the reports that group by that key, and of no other.
 """
 
+import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,12 +103,13 @@ def by_route(totals: DataFrame, lookup: RouteLookup) -> DataFrame:
 def stacked_reports(taps: DataFrame, lookup: RouteLookup) -> DataFrame:
     """All three reports in the stacked layout, from a single pass over the customer taps."""
     groups = [["card_type_var"], ["tarif"], ["source", "site"]]
+    columns = itertools.chain(DAY_AND_GATE, *groups)
     report = """CASE WHEN grouping(card_type_var) = 0 THEN 'card_type'
                      WHEN grouping(tarif) = 0 THEN 'fare' ELSE 'route' END"""
     totals = (
         taps.dropna(subset=DAY_AND_GATE)
         .selectExpr("*", "fare_int AS tarif")
-        .groupingSets([DAY_AND_GATE + group for group in groups], *sum(groups, DAY_AND_GATE))
+        .groupingSets([DAY_AND_GATE + group for group in groups], *columns)
         .agg(*named(report=report, **MEASURES))
     )
     group_key = "IF(report = 'route', route_code, coalesce(card_type_var, CAST(tarif AS STRING)))"

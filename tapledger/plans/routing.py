@@ -96,9 +96,8 @@ class RouteLookup:
             "CAST(corridor_code AS STRING) AS lookup_code",
         )
         routes = tables["routes"].select("route_code", "route_name")
-        return cls(
-            union_all([buses, shelters]), routes.selectExpr("*", "route_code AS lookup_code")
-        )
+        codes = union_all([buses, shelters])
+        return cls(codes, routes.selectExpr("*", "route_code AS lookup_code"))
 
     def with_lookup_code(self, rows: DataFrame) -> DataFrame:
         """One row per matching assignment or corridor, with its code; null without a match."""

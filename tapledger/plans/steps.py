@@ -121,7 +121,7 @@ def filter_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw bus tap, repeats included, in the columns and types of the stored table."""
-    prepared = prepare(ParquetTables(spark, data_dir, verify=True)[BUS.table], BUS)
+    prepared = prepare(ParquetTables(spark, data_dir)[BUS.table], BUS)
     return conform(prepared, BUS.clean_schema, BUS.clean_table)
 
 
@@ -236,7 +236,7 @@ def sink_table_append(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append the cleaned bus taps, non-customers included, to their emptied table and read it."""
-    cleaned = clean(ParquetTables(spark, data_dir, verify=True)[BUS.table], BUS)
+    cleaned = clean(ParquetTables(spark, data_dir)[BUS.table], BUS)
     store = ParquetStore.at(spark, output_dir)
     store.reset(BUS.clean_table, BUS.clean_schema)
     store.append(BUS.clean_table, cleaned)

@@ -94,6 +94,8 @@ def require_columns(found: list[str], schema: T.StructType, table: str) -> None:
 
 def conform(rows: DataFrame, schema: T.StructType, table: str) -> DataFrame:
     """The declared columns in order and type; extra ones are dropped and a missing one fails."""
+    if rows.schema == schema:
+        return rows
     require_columns(rows.columns, schema, table)
     return rows.selectExpr(
         *[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]

@@ -3,7 +3,8 @@
 import re
 from collections.abc import Mapping
 
-from pyspark.errors import SparkRuntimeException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +24,8 @@ _POSITION_BITS = 33
 _BLOCKS = 1 << 30
 MAX_FILES = 1 << 20
 
+_READ_FAULT = r"\[(?:USER_RAISED_EXCEPTION|FAILED_READ_FILE\.\w+)\] (.*?)\s*SQLSTATE"
+
 # What a column's control total adds up, by its type.
 _CONTROL_VALUE = {
     TEXT: "length({})",
@@ -37,10 +40,10 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV with a header, binding columns by name; without a schema, types are inferred.
 
-    Null markers become null, nothing is trimmed, and a value that cannot be read as its declared
-    type fails the job. A declared ``line_no`` is not read but follows file order. ``multiline``
-    lets quoted values hold line breaks at the price of one task per file; turn it off to split
-    large files whose values hold none.
+    Null markers become null, short lines are padded and nothing is trimmed. With a schema, a line
+    with surplus fields or a value that is not of its type fails the job, and a declared ``line_no``
+    is not read but follows file order. ``multiline`` lets quoted values hold line breaks at the
+    price of one task per file; turn it off to split large files whose values hold none.
     """
     if not files.exists(spark, path):
         raise InputError(f"{path} does not exist")
@@ -51,6 +54,7 @@ def read_csv(
 
     delivered = without(schema, "line_no")
     require_columns(text.columns, delivered, path)
+    text = spark.read.csv(path, text.schema, maxColumns=len(text.columns), **options)
     if "line_no" in schema.names:
         text = _in_file_order(text)
     typed = {f.name: _typed(f, path) for f in delivered if f.dataType != TEXT}
@@ -115,19 +119,24 @@ def read_csv_sources(
 
 
 def check_sources(tables: Tables) -> dict[str, int]:
-    """Read every number and flag of the five sources, failing on a bad one; returns their rows."""
+    """Parse every line, number and flag of the five CSV sources and return their row counts.
+
+    What cannot be read raises an :class:`InputError`.
+    """
 
     def count(name: str) -> DataFrame:
-        typed = [f.name for f in without(SOURCES[name], "line_no") if f.dataType != TEXT]
-        complete = f"count({', '.join(['1', *typed])}) AS complete_rows"
-        return tables[name].selectExpr(f"'{name}' AS source", "count(*) AS row_count", complete)
+        first, *others = without(SOURCES[name], "line_no")
+        parsed = [first.name, *(field.name for field in others if field.dataType != TEXT)]
+        return tables[name].selectExpr(
+            f"'{name}' AS source", "count(*) AS row_count", f"count({', '.join(parsed)}) AS parsed"
+        )
 
     try:
         return {row.source: row.row_count for row in union_all(map(count, SOURCES)).collect()}
-    except SparkRuntimeException as error:
-        if error.getCondition() != "USER_RAISED_EXCEPTION":
-            raise
-        raise InputError(error.getMessageParameters()["errorMessage"]) from None
+    except (PySparkException, Py4JJavaError) as error:
+        if fault := re.search(_READ_FAULT, str(error)):
+            raise InputError(fault.group(1)) from error
+        raise
 
 
 def control_totals(tables: Tables) -> DataFrame:
@@ -155,5 +164,5 @@ def control_totals(tables: Tables) -> DataFrame:
 def load_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the five tables as CSV, read them back and give control totals per column."""
     folder = scratch_folder(spark, "delivery")
-    write_csv_sources(spark, ParquetTables(spark, data_dir, verify=True), folder)
+    write_csv_sources(spark, ParquetTables(spark, data_dir), folder)
     return control_totals(read_csv_sources(spark, folder))

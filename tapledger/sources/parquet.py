@@ -12,18 +12,15 @@ Tables = Mapping[str, DataFrame]
 class ParquetTables(dict):
     """Input tables by name, opened on first use so that a job needs only those it reads.
 
-    They are read with their declared schemas. ``verify`` first looks at the stored schema and fails
-    on a missing column, which would otherwise read as null.
+    Each has its declared columns and types. A table that lacks a column is refused, because reading
+    it as null would give empty reports without any sign of a fault.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, verify: bool = False):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__()
-        self._spark, self._folder, self._verify = spark, folder, verify
+        self._spark, self._folder = spark, folder
 
     def __missing__(self, name: str) -> DataFrame:
-        path = f"{self._folder}/{name}.parquet"
-        if self._verify:
-            self[name] = conform(self._spark.read.parquet(path), INPUTS[name], name)
-        else:
-            self[name] = self._spark.read.schema(INPUTS[name]).parquet(path)
+        stored = self._spark.read.parquet(f"{self._folder}/{name}.parquet")
+        self[name] = conform(stored, INPUTS[name], name)
         return self[name]

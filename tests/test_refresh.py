@@ -159,8 +159,9 @@ def test_a_rerun_after_a_stop_leaves_complete_outputs_without_doubles(
             lambda folder: edit(folder / "shelter_taps.csv", "3500", "35k"),
             "unreadable fare_int: 35k",
         ),
+        (lambda folder: edit(folder / "routes.csv", "Echo", "Echo, East"), "routes.csv"),
     ],
-    ids=["missing file", "empty file", "missing column", "bad date", "bad number"],
+    ids=["missing file", "empty file", "missing column", "bad date", "bad number", "surplus field"],
 )
 def test_a_bad_source_stops_the_job_before_any_write(spark, sources, store, damage, message):
     store.reset(BUS.clean_table, BUS.clean_schema)

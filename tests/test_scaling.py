@@ -78,6 +78,13 @@ def test_a_bad_assignment_date_fails_even_where_no_tap_needs_it(spark, folder_of
         QUERIES[name](spark, folder_of(bus_assignments=[(1, "2/30/2026", None, None)]))
 
 
+def test_a_table_without_a_declared_column_is_refused(spark, folder_of):
+    folder = folder_of()
+    spark.range(1).toDF("line_no").write.parquet(f"{folder}/bus_taps.parquet", mode="overwrite")
+    with pytest.raises(InputError, match="bus_taps lacks the column.* uuid"):
+        QUERIES["report_fare"](spark, folder)
+
+
 def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     def files_of(table: DataFrame) -> list[Path]:
         return [Path(file.removeprefix("file://")) for file in table.inputFiles()]
