@@ -1,4 +1,4 @@
-"""The health of gates and bus readers, judged from all their transactions, refused ones too."""
+"""The health of gates and bus readers, seen from all their transactions, refused ones too."""
 
 from pyspark.sql import DataFrame, SparkSession
 

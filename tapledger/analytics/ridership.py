@@ -109,7 +109,7 @@ def busiest_shelters(shelter_taps: DataFrame, top: int = TOP_SHELTERS) -> DataFr
     )
 
 
-def judge_shelter_days(
+def flag_unusual_days(
     shelter_taps: DataFrame, shelters: DataFrame, deviations: float = UNUSUAL_DEVIATIONS
 ) -> DataFrame:
     """Each listed shelter's boardings on every day, against its median for that type of day.
@@ -177,4 +177,4 @@ def top_shelters(spark: SparkSession, data_dir: str) -> DataFrame:
 def ridership_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag a shelter's unusual days, which point to events, closures or lost data."""
     tables = ParquetTables(spark, data_dir)
-    return judge_shelter_days(customers(tables, [SHELTER]), listed_shelters(tables))
+    return flag_unusual_days(customers(tables, [SHELTER]), listed_shelters(tables))

@@ -109,7 +109,7 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 
 
 def crowded_values(rows: DataFrame, key: Column | str) -> list:
-    """The values that would each fill half a shuffle partition, judged from a sample.
+    """The values that would each fill half a shuffle partition, estimated from a sample.
 
     There can be at most two of them per partition, whatever the size of the table.
     """

@@ -68,7 +68,7 @@ def load_assignment_files(source_lines: DataFrame, store: ParquetStore) -> DataF
 
 
 def check_files(source_lines: DataFrame) -> DataFrame:
-    """One row per file with its faults; lines are not judged under a header that lacks columns."""
+    """One row per file with its faults; lines go unchecked under a header that lacks columns."""
     unreadable = "startswith(fault, 'unreadable')"
     parsed = parse_lines(source_lines, list(FILE_LAYOUTS))
     counted = parsed.groupBy(*FILE, F.array_join("missing_columns", ",").alias("missing")).agg(
@@ -79,12 +79,12 @@ def check_files(source_lines: DataFrame) -> DataFrame:
             first_bad_line="min(IF(fault IS NULL, NULL, line_no))",
         )
     )
-    judged = ["malformed_lines", "bad_value_lines", "first_bad_line"]
+    findings = ["malformed_lines", "bad_value_lines", "first_bad_line"]
     return counted.selectExpr(
         *FILE,
         "data_lines",
         "missing AS missing_columns",
-        *[f"IF(missing = '', {name}, NULL) AS {name}" for name in judged],
+        *[f"IF(missing = '', {name}, NULL) AS {name}" for name in findings],
         "missing = '' AND first_bad_line IS NULL AS loadable",
     )
 
