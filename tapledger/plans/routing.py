@@ -17,7 +17,7 @@ from tapledger.functions.body_numbers import standard_body_number
 from tapledger.functions.expressions import named
 from tapledger.functions.times import try_service_date
 from tapledger.operators.combine import look_up, union_all
-from tapledger.plans.cleaning import FEEDS
+from tapledger.plans.cleaning import FEEDS, Feed
 from tapledger.plans.taps import customers
 from tapledger.sources.parquet import ParquetTables, Tables
 
@@ -99,6 +99,10 @@ class RouteLookup:
         codes = union_all([buses, shelters])
         return cls(codes, routes.selectExpr("*", "route_code AS lookup_code"))
 
+    def only(self, feed: Feed) -> "RouteLookup":
+        """The lookup without the rows that belong to the other feed."""
+        return RouteLookup(self.codes.where(f"source = '{feed.source}'"), self.routes)
+
     def with_lookup_code(self, rows: DataFrame) -> DataFrame:
         """One row per matching assignment or corridor, with its code; null without a match."""
         return _by_place(rows, self.codes)
@@ -149,8 +153,7 @@ class RouteLookup:
         taps once the assignments have outgrown a broadcast.
         """
         for feed in FEEDS:
-            own = f"source = '{feed.source}'"
-            yield RouteLookup(self.codes.where(own), self.routes), taps.where(own)
+            yield self.only(feed), taps.where(f"source = '{feed.source}'")
 
     def subtotals(self, taps: DataFrame, /, *keys: str, **aggregates: str) -> DataFrame:
         """SQL aggregates of the taps by ``keys`` and ``route_code``, one row for each feed."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapledger.catalog import query
 from tapledger.functions.body_numbers import code_parts, hyphenate, tidy, unpunctuated
 from tapledger.operators.combine import union_all
-from tapledger.plans.cleaning import BUS, FEEDS, SHELTER, clean, prepare, with_standard_body
+from tapledger.plans.cleaning import BUS, SHELTER, Feed, clean, prepare, with_standard_body
 from tapledger.plans.refresh import OUTPUT_TABLES, rebuild_tables
 from tapledger.plans.reports import (
     CARD_TYPE,
@@ -144,10 +144,10 @@ def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_taps(spark, data_dir).withColumnRenamed("fare_int", FARE.group_column)
 
 
-def _coded(spark: SparkSession, data_dir: str, *feeds) -> tuple[DataFrame, RouteLookup]:
+def _coded(spark: SparkSession, data_dir: str, feed: Feed) -> tuple[DataFrame, RouteLookup]:
     tables = ParquetTables(spark, data_dir)
-    lookup = RouteLookup.build(tables)
-    return lookup.with_lookup_code(customers(tables, feeds)), lookup
+    lookup = RouteLookup.build(tables).only(feed)
+    return lookup.with_lookup_code(customers(tables, [feed])), lookup
 
 
 _ASSIGNED = ["line_no", "tanggal", "site AS no_body_var_std", "lookup_code AS rute_realisasi"]
@@ -193,8 +193,12 @@ def join_corridor_route(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def union_routed_taps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer taps of both feeds after the route lookups, with nulls where these failed."""
-    coded, lookup = _coded(spark, data_dir, *FEEDS)
-    return lookup.with_listed_route(coded).select(*_TAP, *ROUTE.keys, "fare_int")
+    tables = ParquetTables(spark, data_dir)
+    routed = union_all(
+        lookup.with_listed_route(lookup.with_lookup_code(taps))
+        for lookup, taps in RouteLookup.build(tables).by_feed(customers(tables))
+    )
+    return routed.select(*_TAP, *ROUTE.keys, "fare_int")
 
 
 @query

@@ -12,6 +12,17 @@ from tapledger.sources.parquet import ParquetTables
 from tests.building import write_tables
 from tests.messy import messy_tables
 
+# These cut the fixed cost of each of the many tiny jobs, and change no plan.
+LESS_OVERHEAD = {
+    "spark.buffer.pageSize": "1m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.shuffle.checksum.enabled": "false",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "10",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,11 +32,10 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", "-Duser.timezone=Asia/Tokyo")
+        .config("spark.driver.extraJavaOptions", "-Duser.timezone=Asia/Tokyo -XX:+UseParallelGC")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=LESS_OVERHEAD)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()

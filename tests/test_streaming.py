@@ -13,6 +13,7 @@ from tapledger.plans.cleaning import BUS
 from tapledger.plans.merges import merge_delivery, tap_table
 from tapledger.sinks.versioned import VersionedTable
 from tapledger.sources.parquet import ParquetTables
+from tapledger.sources.replay import deliver_files
 from tapledger.streaming.arrivals import replay
 from tapledger.streaming.cleaning import cleaning_job
 from tapledger.streaming.sessions import bus_sessions_job
@@ -55,6 +56,20 @@ def test_streamed_taps_equal_the_cleaned_table_in_every_column(spark, messy_dir,
     assert_matches_definition(tap_table(store, BUS).read(), "clean_bus_taps", messy_dir)
 
 
+def test_a_running_stream_copes_with_one_feed_far_behind_the_other(spark, messy_dir, inbox, store):
+    tables, job = ParquetTables(spark, messy_dir), trips_job(store)
+    running = job.start(inbox, {"processingTime": "100 milliseconds"})
+    try:
+        for name in ("shelter_taps", "bus_taps"):
+            for _ in deliver_files(spark, {name: tables[name]}, inbox, deliveries=1):
+                running.processAllAvailable()
+        # The last wait may have been ended by a poll that began before the delivery.
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_matches_definition(job.result.read(), "pair_trips", messy_dir)
+
+
 def test_a_resent_file_passes_no_transaction_twice(spark, inbox, deliver, store):
     settings = spark.conf.getAll
     for _ in range(2):
