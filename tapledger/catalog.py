@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 Query = Callable[..., DataFrame]
 
 _PACKAGE = Path(__file__).parent
+_QUERY_PACKAGES = ("analytics", "models", "plans", "quality", "sources", "streaming")
 _QUERIES: dict[str, Query] = {}
 
 
@@ -27,9 +28,10 @@ def query(function: Query) -> Query:
 
 
 def all_queries() -> dict[str, Query]:
-    """Every query of the package, by name."""
-    for module in pkgutil.walk_packages([str(_PACKAGE)], f"{__package__}."):
-        importlib.import_module(module.name)
+    """Every query over the fare tables, by name."""
+    for package in _QUERY_PACKAGES:
+        for module in pkgutil.iter_modules([str(_PACKAGE / package)], f"{__package__}.{package}."):
+            importlib.import_module(module.name)
     return dict(sorted(_QUERIES.items()))
 
 

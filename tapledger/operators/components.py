@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tapledger.functions.expressions import named
 from tapledger.operators.combine import look_up
-from tapledger.operators.iteration import settle
+from tapledger.workspace import materialize
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -42,8 +42,8 @@ def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``edges`` has the columns ``a`` and ``b``, of the same sortable type as ``node``.
     """
     ordered = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    links, _ = settle(ordered.distinct())
+    links = materialize(ordered.distinct())
     while not _are_stars(links):
-        links, _ = settle(_small_star(_large_star(links)))
+        links = materialize(_small_star(_large_star(links)))
     centres = nodes.join(links.withColumnRenamed("high", "node"), "node", "left")
     return centres.selectExpr("* EXCEPT (low)", "coalesce(low, node) AS component")
