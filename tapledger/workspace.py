@@ -67,7 +67,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{parent}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def observed(rows: DataFrame, write: Callable[[DataFrame], None], **metrics: str) -> Metrics:
+def observed(rows: DataFrame, write: Callable[[DataFrame], None], /, **metrics: str) -> Metrics:
     """Run ``write`` on the rows and return SQL aggregates over them, without a second pass."""
     if not metrics:
         write(rows)
@@ -82,7 +82,7 @@ def write_scratch(rows: DataFrame, path: str) -> None:
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
 
 
-def materialize_with(rows: DataFrame, **metrics: str) -> tuple[DataFrame, Metrics]:
+def materialize_with(rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, Metrics]:
     """Compute the rows once; returns the written table and the SQL aggregates asked for."""
     path = scratch_folder(rows.sparkSession, "table")
     found = observed(rows, lambda watched: write_scratch(watched, path), **metrics)
