@@ -15,6 +15,7 @@ from tapledger.llm.batches import SPACE, code_points, expand, folding_table
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _HITS_AT_ONCE = 1 << 19
+_COUNTERS = 1 << 18
 _ALIGNMENTS_AT_ONCE = 1 << 12
 
 
@@ -60,6 +61,31 @@ def _normalize(texts: Sequence[str], folding: np.ndarray) -> tuple[np.ndarray, .
     return folded.take(origin), np.searchsorted(origin, raw_bounds), origin, raw_bounds
 
 
+def _banded_distances(
+    wanted: np.ndarray, length: np.ndarray, seen: np.ndarray, width: int
+) -> tuple[np.ndarray, ...]:
+    """Align each column of ``wanted`` within the first ``width`` diagonals of that of ``seen``.
+
+    Returns the least edits, and the diagonals on which such an alignment begins and ends. All
+    columns advance together, a character at a time. A cell holds its edits times the width plus the
+    diagonal where it began, so that one minimum carries both.
+    """
+    diagonals = np.arange(width, dtype=np.min_scalar_type((len(seen) + 1) * width))
+    edit = diagonals.dtype.type(width)
+    cells = np.repeat(diagonals[:, None], len(length), axis=1)
+    last_row, last_steps = np.empty_like(cells), set((length - 1).tolist())
+    skips = [1 << power for power in range(width.bit_length() - 1)]
+    for step, character in enumerate(wanted):
+        dropping = cells[1:] + edit
+        cells += (seen[step : step + width] != character) * edit
+        np.minimum(cells[:-1], dropping, out=cells[:-1])
+        for skipped in skips:
+            np.minimum(cells[skipped:], cells[:-skipped] + edit * skipped, out=cells[skipped:])
+        if step in last_steps:
+            last_row[:, length == step + 1] = cells[:, length == step + 1]
+    return *np.divmod(last_row.min(axis=0).astype(np.int64), width), last_row.argmin(axis=0)
+
+
 class PassageIndex:
     """The q-grams and passages of a block of benchmark items."""
 
@@ -86,6 +112,7 @@ class PassageIndex:
         slots = self._slots(self.chars)[gram_start]
         order = np.argsort(slots, kind="stable")
         self.gram_item, self.gram_start = gram_item[order], gram_start[order]
+        self.gram_shift = (self.gram_item * _MULTIPLIER << self.strip_bits) - self.gram_start
         counts = np.bincount(slots, minlength=1 << self.slot_bits)
         self.slot_used = counts > 0
         self.slot_start = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
@@ -114,42 +141,35 @@ class PassageIndex:
             owners, entries = expand(first[lot], counts[lot])
             yield at[lot].take(owners), entries
 
-    def _in_full_bands(self, item: np.ndarray, strip: np.ndarray) -> np.ndarray:
-        """Which hits lie in a band where their item as a whole reaches the lemma's bound."""
-        lowest = strip.min()
-        span = strip.max() - lowest + 2
-        keys = item * span + (strip - lowest)
-        cells, counts = np.unique(keys, return_counts=True)
-        counts[:-1] += np.where(np.diff(cells) == 1, counts[1:], 0)
-        likely = np.flatnonzero(counts >= self.needed[self.passage_item].min())
-        bands = cells[likely][counts[likely] >= self.needed[cells[likely] // span]]
-        full = np.concatenate([bands, bands + 1])
-        busy_strips = np.zeros(span, bool)
-        busy_strips[full % span] = True
-        near = np.flatnonzero(busy_strips.take(strip - lowest))
-        return near[np.isin(keys[near], full)]
+    def _in_full_bands(self, at: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """Which hits lie in a band where their item as a whole reaches the lemma's bound.
+
+        The strips of all items share a ring of counters; here too, a collision only adds to a count.
+        """
+        counter = (at + self.gram_shift.take(entries)) >> self.strip_bits & (_COUNTERS - 1)
+        counts = np.bincount(counter, minlength=_COUNTERS).astype(np.int32)
+        counts += np.maximum(np.roll(counts, 1), np.roll(counts, -1))
+        fullest = counts.take(counter)
+        likely = np.flatnonzero(fullest >= self.needed[self.passage_item].min())
+        return likely[fullest[likely] >= self.needed[self.gram_item[entries[likely]]]]
 
     def _regions(self, at: np.ndarray, entries: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Rows of text, passage and band in which the passage reaches the lemma's bound."""
-        gram = self.gram_start.take(entries)
-        strip = (at - gram) >> self.strip_bits
-        kept = self._in_full_bands(self.gram_item.take(entries), strip)
-        gram, strip, text = gram[kept], strip[kept], np.searchsorted(bounds, at[kept], "right") - 1
+        kept = self._in_full_bands(at, entries)
+        at, gram = at[kept], self.gram_start[entries[kept]]
+        text, strip = np.searchsorted(bounds, at, "right") - 1, (at - gram) >> self.strip_bits
+        lowest = strip.min(initial=0) - 1
+        shape = (len(bounds), len(self.passage_item), strip.max(initial=0) - lowest + 1)
 
         first = np.searchsorted(self.passage_end, gram + self.rule.q)
         hit, passage = expand(first, np.searchsorted(self.passage_start, gram, "right") - first)
-        votes = np.hstack([np.stack([text[hit], passage, strip[hit] - back]) for back in (0, 1)])
-        votes = votes[:, np.lexsort(votes)]
-        opens = np.flatnonzero(np.diff(votes, prepend=-1).any(axis=0))
-        regions, counts = votes[:, opens].T, np.diff(opens, append=votes.shape[1])
+        votes = np.ravel_multi_index((text[hit], passage, strip[hit] - lowest), shape)
+        bands, counts = np.unique(np.concatenate([votes, votes - 1]), return_counts=True)
+        regions = np.column_stack(np.unravel_index(bands, shape)) + [0, 0, lowest]
         return regions[counts >= self.needed[self.passage_item[regions[:, 1]]]]
 
     def _align(self, regions: np.ndarray, chars: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Rows of text, item, start, end and edits for the regions that really hold their passage.
-
-        All regions advance together, one passage character at a time. A cell holds its edits times
-        the band's width plus the diagonal where its alignment began, so one minimum carries both.
-        """
+        """Rows of text, item, start, end and edits for the regions that really hold their passage."""
         text, passage, band = regions.T
         begin, item = self.passage_start[passage], self.passage_item[passage]
         length, width = self.passage_chars[item], 2 << self.strip_bits
@@ -159,20 +179,8 @@ class PassageIndex:
         reach = origin + np.arange(length.max() + width)[:, None]
         seen = np.where((reach >= low) & (reach < high), chars.take(reach, mode="clip"), 0)
         wanted = self.chars.take(begin + np.arange(length.max())[:, None], mode="clip")
-        diagonals = np.arange(width, dtype=np.int32)[:, None]
-        edit, skips = np.int32(width), diagonals * np.int32(width)
-        cells = np.repeat(diagonals, len(regions), axis=1)
-        last_row, last_steps = np.empty_like(cells), set((length - 1).tolist())
-        for step, character in enumerate(wanted):
-            following = cells + (seen[step : step + width] != character) * edit
-            np.minimum(following[:-1], cells[1:] + edit, out=following[:-1])
-            cells = np.minimum.accumulate(following - skips) + skips
-            if step in last_steps:
-                last_row[:, length == step + 1] = cells[:, length == step + 1]
-
-        edits, entry = np.divmod(last_row.min(axis=0), width)
-        start = np.maximum(origin + entry, low)
-        end = np.minimum(origin + length + last_row.argmin(axis=0), high)
+        edits, first, last = _banded_distances(wanted, length, seen, width)
+        start, end = np.maximum(origin + first, low), np.minimum(origin + length + last, high)
         return np.column_stack([text, item, start, end, edits])[edits <= self.rule.edits(length)]
 
     def search(self, texts: Sequence[str]) -> list[list[tuple[int, int, int, int]]]:
