@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -50,7 +50,7 @@ def attributes(source: str) -> dict[str, str]:
     return {name.lower(): html.unescape("".join(value)) for name, *value in pairs}
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Element:
     """An element. ``chars`` and ``digest`` cover its whole subtree's tags and text.
 
@@ -87,10 +87,10 @@ class Page:
         self.elements = [Element("html", "", None)]
         self.runs: list[Run] = []
         self._open, self._open_blocks = self.elements[:], self.elements[:]
-        self._open_tags: Counter = Counter()
+        self._open_tags: dict[str, int] = defaultdict(int)
         self._block = 0
 
-        parts = _MARKUP.split(source.removeprefix("﻿"))
+        parts = _MARKUP.split(source.removeprefix("\N{BYTE ORDER MARK}"))
         self._add_text(parts[0])
         for closing, tag, rest, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if tag:

@@ -6,7 +6,7 @@ rotating adverts, nor anything on a site with a page or two. These rules deal wi
 
 import itertools
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Container, Iterable
 
 from tapledger.llm.html_tree import Element, Page, Run, attributes
@@ -30,6 +30,7 @@ MAIN_NAMES = frozenset("article content entry main main-content post story".spli
 # Class names that describe a state or a topic, not the element itself.
 DESCRIPTIVE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
+_TELLING = re.compile(r"\b(?:class|id|role|style|hidden)\b", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -50,7 +51,10 @@ class Layout:
     def __init__(self, source: str):
         self.page = Page(source)
         self._elements = [element for element in self.page.elements if element.chars]
-        self._marks = {e: attributes(e.source) for e in self._elements if e.source}
+        self._marks = {e: attributes(e.source) for e in self._elements if _TELLING.search(e.source)}
+        self._by_tag = defaultdict(list)
+        for element in self._elements:
+            self._by_tag[element.tag].append(element)
         self.in_article = self._within(self._tagged("article"))
         self._in_content = self.in_article | self._within(self._tagged("main"))
         self._in_code = self._within(self._tagged("pre", "code"))
@@ -58,7 +62,7 @@ class Layout:
         self.frame = self._within({e for e in self._elements if self._is_frame(e)})
 
     def _tagged(self, *tags: str) -> set[Element]:
-        return {element for element in self._elements if element.tag in tags}
+        return {element for tag in tags for element in self._by_tag[tag]}
 
     def _within(self, roots: set[Element]) -> set[Element]:
         """The roots and all elements below them."""
@@ -101,7 +105,7 @@ class Layout:
 
     def _containers(self, runs: list[Run]) -> set[Element]:
         """The elements that hold the article, judged by the text that is left in them."""
-        left: Counter = Counter()
+        left: dict[Element | None, int] = defaultdict(int)
         for run in runs:
             left[run.element] += len(run.text.strip())
         for element in reversed(self._elements):
