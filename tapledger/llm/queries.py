@@ -39,6 +39,12 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~is_held_out())
 
 
+def _spelled(spans: Column, *fields: str) -> Column:
+    """Spans as text: their fields joined by colons, and the spans by commas."""
+    parts = F.transform(spans, lambda span: F.concat_ws(":", *[span[field] for field in fields]))
+    return F.array_join(parts, ",")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the crawl policy, and by the verdicts on its aliases."""
     listed = F.array(*[F.struct(*map(F.lit, rule)) for rule in URL_RULES])
@@ -78,10 +84,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the credentials in every document, with counts and a digest of the base patterns' finds."""
 
-    def spelled(spans: Column) -> Column:
-        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(parts, ",")
-
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
@@ -89,8 +91,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         *map(count, BASE_PATTERNS),
-        F.sha2(spelled(base), 256).alias("base_sha256"),
-        spelled(F.col("spans")).alias("spans"),
+        F.sha2(_spelled(base, "kind", "start", "end"), 256).alias("base_sha256"),
+        _spelled(F.col("spans"), "kind", "start", "end").alias("spans"),
         count(INFERRED),
     )
 
@@ -111,7 +113,8 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut from every document the runs of three or more lines that the corpus already has."""
-    return remove_repeated_lines(read_table(spark, data_dir, "documents"), width=3)
+    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"), width=3)
+    return cleaned.withColumn("removed_spans", _spelled(F.col("removed_spans"), "start", "end"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
