@@ -52,4 +52,5 @@ def apply_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
         .withColumn("occurrence", occurrence)
         .where("occurrence = 1")
     )
-    return distinct.join(decisions, "row_key").select(*kept, *added)
+    # Decisions grow with the corpus, so they are never broadcast. The documents are sorted by now.
+    return distinct.join(decisions.hint("merge"), "row_key").select(*kept, *added)

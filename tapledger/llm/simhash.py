@@ -104,7 +104,7 @@ def _small_buckets(fingerprints: DataFrame, radius: int, bucket_size: int) -> It
             crowded="count(finer)",
         )
         # As a table of its own the join is free to split a crowded bucket among tasks.
-        members = materialize(entries.join(buckets, ["mask", "key"]))
+        members = materialize(entries.join(buckets.hint("shuffle_hash"), ["mask", "key"]))
         small = members.where("finer IS NULL").groupBy("mask", "key")
         yield small.agg(F.collect_list("fingerprint").alias("bucket")).select("bucket")
         if not found["crowded"]:
