@@ -29,6 +29,11 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _unused(name: str, docs: DataFrame) -> str:
+    taken = {column.lower() for column in docs.columns}
+    return _unused(f"_{name}", docs) if name in taken else name
+
+
 def row_key(docs: DataFrame) -> Column:
     """A key that only identical rows share. It is never null, and sorts by id with null last."""
     columns = [F.col(_quoted(name)) for name in docs.columns]
@@ -45,12 +50,12 @@ def apply_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     rows are reduced to one before the shuffle, so the decisions alone say how often each appears.
     """
     added = [name for name in decisions.columns if name != "row_key"]
-    kept = [f"document.{_quoted(name)}" for name in docs.columns if name.lower() not in added]
-    occurrence = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    key, occurrence = (_unused(name, docs) for name in ("row_key", "occurrence"))
     distinct = (
-        docs.select(row_key(docs), F.struct("*").alias("document"))
-        .withColumn("occurrence", occurrence)
-        .where("occurrence = 1")
+        docs.withColumn(key, row_key(docs))
+        .withColumn(occurrence, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+        .where(F.col(occurrence) == 1)
+        .drop(occurrence, *added)
     )
     # Decisions grow with the corpus, so they are never broadcast. The documents are sorted by now.
-    return distinct.join(decisions.hint("merge"), "row_key").select(*kept, *added)
+    return distinct.join(decisions.withColumnRenamed("row_key", key).hint("merge"), key).drop(key)

@@ -54,7 +54,7 @@ def test_excess_is_reshared_in_turns_and_the_plan_ignores_partitioning(spark):
 def test_odd_rows_are_emitted_unchanged_as_often_as_planned(spark):
     docs, weights = documents(spark, ODD_DOCUMENTS), named_weights({"a": 1, "b": 1, None: 1})
     plan = plan_mix(docs, weights, share=2.0).collect()
-    assert ids(plan) == ids(ODD_DOCUMENTS)
+    assert ids([row.doc_id] for row in plan) == ids(ODD_DOCUMENTS)
     assert {row.copies for row in plan if row.source == "a"} == {3}
     assert {row.copies for row in plan if row.source is None} == {0}
 
