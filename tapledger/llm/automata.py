@@ -56,9 +56,9 @@ class _State:
         return np.append(self.counts, np.bincount(_CLASS_OF, self.counts)) / self.counts.sum()
 
     def probabilities(self) -> np.ndarray:
-        """The next symbol's distribution, smoothed within classes as by Witten and Bell."""
+        """The next symbol's distribution; the more varied it is, the more evened out within classes."""
         by_class = (self.frequencies()[SYMBOLS:] / np.bincount(_CLASS_OF))[_CLASS_OF]
-        novelty = np.count_nonzero(self.counts)
+        novelty = np.count_nonzero(self.counts) ** 2
         smoothed = (self.counts + novelty * by_class) / (self.counts.sum() + novelty)
         return (1 - _SURPRISE) * smoothed + _SURPRISE / SYMBOLS
 
