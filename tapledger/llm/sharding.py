@@ -10,6 +10,7 @@ overflow such a part. So groups are placed in tiers of size, the heaviest tier f
 sees the capacity that the tiers before it left.
 """
 
+import itertools
 import math
 from collections.abc import Sequence
 
@@ -28,12 +29,18 @@ from tapledger.workspace import materialize, materialize_with
 DIMENSIONS = {"size": 4.0, "tokens": 1.0, "rows": 1.0}
 
 
-def best_fit(demands: np.ndarray, capacity: np.ndarray) -> np.ndarray:
-    """The bin of each demand in turn: that whose residual has the highest dot product with it."""
+def best_fit(demands: np.ndarray, capacity: np.ndarray, passes: int = 4) -> np.ndarray:
+    """The bin of each demand in turn: that whose residual has the highest dot product with it.
+
+    Each further pass takes every demand out and places it again by the same rule, which can only
+    lower the weighted squares of the residuals.
+    """
     residual = capacity.copy()
     weighted = demands * np.array(list(DIMENSIONS.values()))
     bins = np.empty(len(demands), np.int32)
-    for item, demand in enumerate(demands):
+    for again, (item, demand) in itertools.product(range(passes), enumerate(demands)):
+        if again:
+            residual[bins[item]] += demand
         bins[item] = best = (residual @ weighted[item]).argmax()
         residual[best] -= demand
     return bins
