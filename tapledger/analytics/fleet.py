@@ -16,12 +16,12 @@ from tapledger.functions.times import parse_tap_time
 from tapledger.operators.combine import look_up, union_all
 from tapledger.operators.components import with_components
 from tapledger.operators.dedup import keep_first
-from tapledger.operators.iteration import settle
 from tapledger.operators.timeline import Timeline, along_timelines, crowded_values
 from tapledger.plans.cleaning import BUS
-from tapledger.plans.routing import BUS_DAY, dated_assignments, sole_assignments
+from tapledger.plans.routing import BUS_DAY, UNKNOWN, dated_assignments, listed_assignments
 from tapledger.plans.taps import TOTAL_AMOUNT, customers
 from tapledger.sources.parquet import ParquetTables
+from tapledger.workspace import materialize
 
 FALLBACK_DAYS = 7
 
@@ -67,24 +67,31 @@ def compare_with_dispatch(bus_taps: DataFrame, assignments: DataFrame) -> DataFr
     )
 
 
-def earnings_per_bus(bus_taps: DataFrame, assigned: DataFrame) -> DataFrame:
-    """Per day and route, the buses that had only this route, and what they carried and earned."""
-    earned = bus_taps.groupBy(*BUS_DAY).agg(
+def earnings_per_bus(bus_taps: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Per day and route, its buses and what they carried and earned.
+
+    A bus's latest line of a day corrects the earlier ones. Every dated tap counts: those of a bus
+    without an assignment, or without a body number, under the route ``UNKNOWN``.
+    """
+    earned = bus_taps.dropna(subset="tanggal").groupBy(*BUS_DAY).agg(
         *named(boardings="count_if(gate_in_boo)", total_amount=TOTAL_AMOUNT)
     )
+    latest = named(assigned_route="max_by(rute_realisasi, line_no)")
     return (
-        assigned.join(earned, BUS_DAY, "left")
-        .dropna(subset=BUS_DAY)
-        .groupBy("tanggal", *named(route_code="assigned_route"))
+        assignments.dropna(subset=BUS_DAY)
+        .groupBy(*BUS_DAY)
+        .agg(*latest)
+        .join(earned, BUS_DAY, "full")
+        .groupBy("tanggal", *named(route_code=f"coalesce(assigned_route, '{UNKNOWN}')"))
         .agg(
             *named(
-                buses="count(*)",
+                buses="count(site)",
                 buses_without_taps="count_if(boardings IS NULL)",
                 boardings="coalesce(sum(boardings), 0)",
                 total_amount="coalesce(sum(total_amount), 0)",
             )
         )
-        .selectExpr("*", "boardings / buses AS boardings_per_bus")
+        .selectExpr("*", "try_divide(boardings, buses) AS boardings_per_bus")
     )
 
 
@@ -140,7 +147,7 @@ def group_vehicles(raw_bus_taps: DataFrame) -> DataFrame:
     """Each body number with the group that chains of shared fleet ids connect it to."""
     body = hyphenate(*code_parts("no_body_var")).alias("body")
     sightings = raw_bus_taps.select("uuid", "line_no", "armada_id_var", body)
-    links, _ = settle(
+    links = materialize(
         keep_first(sightings, ["uuid"], ["line_no"])
         .dropna(subset=["armada_id_var", "body"])
         .groupBy("armada_id_var", "body")
@@ -150,7 +157,7 @@ def group_vehicles(raw_bus_taps: DataFrame) -> DataFrame:
     # The prefixes keep the two kinds of name apart and sort body numbers first.
     edges = links.selectExpr("'B' || body AS a", "'F' || armada_id_var AS b", "taps")
     ends = edges.selectExpr("stack(2, a, taps, b, NULL) AS (node, taps)")
-    nodes, _ = settle(with_components(ends.groupBy("node").agg(*named(taps="sum(taps)")), edges))
+    nodes = materialize(with_components(ends.groupBy("node").agg(*named(taps="sum(taps)")), edges))
     groups = nodes.groupBy("component").agg(
         *named(group_bodies="count(taps)", group_fleet_ids="count_if(taps IS NULL)")
     )
@@ -184,7 +191,7 @@ def fleet_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boardings and fares per assigned bus, by day and route, to move buses to where riders are."""
     tables = ParquetTables(spark, data_dir)
-    return earnings_per_bus(customers(tables, [BUS]), sole_assignments(tables))
+    return earnings_per_bus(customers(tables, [BUS]), listed_assignments(tables))
 
 
 @query

@@ -12,7 +12,6 @@ from tapledger.catalog import query
 from tapledger.functions.expressions import named
 from tapledger.operators.communities import find_communities
 from tapledger.operators.fitting import fit_margins
-from tapledger.operators.iteration import settle
 from tapledger.operators.pagerank import page_rank
 from tapledger.operators.paths import shortest_paths
 from tapledger.plans.routing import listed_shelters
@@ -29,7 +28,7 @@ def _among_listed(pairs: DataFrame, tables: Tables) -> DataFrame:
     shelters = listed_shelters(tables)
     for end in _PAIR:
         pairs = pairs.join(shelters, F.expr(f"{end} = site"), "left_semi")
-    return settle(pairs)[0]
+    return materialize(pairs)
 
 
 def shelter_links(tables: Tables, **measures: str) -> DataFrame:
@@ -71,7 +70,7 @@ def balance_od_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     rides = between_shelters(build_trips(taps, crowded_cards(tables)))
     cells = _among_listed(rides.groupBy(*_PAIR).agg(*named(observed_trips="count(*)")), tables)
     counts = named(entries="count_if(gate_in_boo)", exits="count_if(NOT gate_in_boo)")
-    gate_counts, _ = settle(taps.where("source = 'shelter'").groupBy("site").agg(*counts))
+    gate_counts = materialize(taps.where("source = 'shelter'").groupBy("site").agg(*counts))
     return scale_to_gate_counts(cells, gate_counts)
 
 

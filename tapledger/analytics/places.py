@@ -1,5 +1,7 @@
 """Places learned from tap positions, since no table gives coordinates of shelters or bus stops."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,17 +10,19 @@ from tapledger.functions.expressions import named
 from tapledger.functions.geo import cartesian, metres_between, usable_position
 from tapledger.operators.combine import look_up
 from tapledger.operators.components import with_components
-from tapledger.operators.iteration import settle
 from tapledger.operators.medians import exact_medians
 from tapledger.plans.cleaning import BUS, SHELTER
 from tapledger.plans.routing import listed_shelters
 from tapledger.plans.taps import customers
 from tapledger.sources.parquet import ParquetTables
-from tapledger.workspace import materialize
+from tapledger.workspace import materialize, materialize_with
 
 WALKING_METRES = 500
 CELLS_PER_DEGREE = 1000
 
+# In degrees: about ten metres, then about a centimetre.
+_MEDIAN_BINS = (1e-4, 1e-7)
+
 # Half of a cell's eight neighbours; the other half have this cell among theirs.
 _FORWARD_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
@@ -26,10 +30,10 @@ _FORWARD_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
 def locate_shelters(shelter_taps: DataFrame, shelters: DataFrame) -> DataFrame:
     """Each listed shelter at the median of its taps' coordinates, which stray fixes cannot move."""
     axes = ["latitude", "longitude"]
-    located = shelter_taps.where(usable_position()).where("site IS NOT NULL")
+    located = shelter_taps.where(usable_position()).join(shelters, "site", "left_semi")
     values = located.unpivot("site", axes, "axis", "degrees")
     centres = (
-        exact_medians(values, ["site", "axis"], "degrees")
+        exact_medians(values, ["site", "axis"], "degrees", _MEDIAN_BINS)
         .groupBy("site", "size")
         .agg(*named(**{axis: f"max(IF(axis = '{axis}', median, NULL))" for axis in axes}))
     )
@@ -38,38 +42,39 @@ def locate_shelters(shelter_taps: DataFrame, shelters: DataFrame) -> DataFrame:
     )
 
 
-def _shelters_by_cube(locations: DataFrame, metres: float) -> DataFrame:
-    """For each cube of space with an edge of ``metres``, the shelters in it or next to it."""
-    cubes = locations.dropna(subset=["latitude"]).withColumns(cartesian())
+def _places_by_cube(places: DataFrame, name: str, metres: float, within: Sequence[str]) -> DataFrame:
+    """For each cube of space with an edge of ``metres``, the places in it or next to it."""
+    cubes = places.dropna(subset=["latitude"]).withColumns(cartesian())
     for axis in "xyz":
         own = f"floor({axis} / {metres})"
         cubes = cubes.withColumn(axis, F.expr(f"explode(sequence({own} - 1, {own} + 1))"))
-    nearby = "collect_list(struct(shelter_name_var, latitude, longitude))"
-    return materialize(cubes.groupBy("x", "y", "z").agg(*named(nearby=nearby)))
+    nearby = f"collect_list(struct({name} AS name, latitude, longitude))"
+    return materialize(cubes.groupBy(*within, "x", "y", "z").agg(*named(nearby=nearby)))
 
 
-def with_nearest_shelter(
-    taps: DataFrame, locations: DataFrame, metres: float = WALKING_METRES
+def with_nearest(
+    taps: DataFrame, places: DataFrame, name: str, metres: float, within: Sequence[str] = ()
 ) -> DataFrame:
-    """The taps with a usable position, with the nearest shelter within ``metres``, if any.
+    """Add the column ``name`` of the nearest place up to ``metres`` away, and its ``distance_m``.
 
-    A tap meets only the few listed shelters around its own cube, in one row, so taps are neither
-    multiplied nor regrouped.
+    Both are null without such a place or a usable position. A place must agree with the tap in the
+    ``within`` columns, and the smaller name wins a tie. A tap meets only the few places around its
+    own cube, in one row, so taps are neither multiplied nor regrouped.
     """
-    cube = {axis: F.floor(value / metres) for axis, value in cartesian().items()}
-    placed = taps.where(usable_position()).withColumns(cube)
+    cube = {axis: F.when(usable_position(), F.floor(at / metres)) for axis, at in cartesian().items()}
 
-    def measure(shelter):
-        distance = metres_between("latitude", "longitude", shelter.latitude, shelter.longitude)
-        return F.struct(distance.alias("distance_m"), shelter.shelter_name_var.alias("name"))
+    def measure(place):
+        distance = metres_between("latitude", "longitude", place.latitude, place.longitude)
+        return F.struct(distance.alias("distance_m"), place["name"].alias("name"))
 
     in_reach = f"nearest.distance_m <= {metres}"
     return (
-        placed.join(_shelters_by_cube(locations, metres), list(cube), "left")
+        taps.withColumns(cube)
+        .join(_places_by_cube(places, name, metres, within), [*within, *cube], "left")
         .withColumn("nearest", F.array_min(F.transform("nearby", measure)))
         .selectExpr(
             "* EXCEPT (x, y, z, nearby, nearest)",
-            f"IF({in_reach}, nearest.name, NULL) AS shelter_name_var",
+            f"IF({in_reach}, nearest.name, NULL) AS {name}",
             f"IF({in_reach}, nearest.distance_m, NULL) AS distance_m",
         )
     )
@@ -98,13 +103,13 @@ def with_patches(cells: DataFrame) -> DataFrame:
 
 def find_hotspots(bus_taps: DataFrame) -> DataFrame:
     """The map cells with at least the mean number of boardings, each with its connected patch."""
-    cells, found = settle(
+    cells, found = materialize_with(
         with_cell(bus_taps.where("gate_in_boo"))
         .groupBy("cell_lat", "cell_lon")
         .agg(*named(boardings="count(*)")),
         at_least_mean="coalesce((sum(boardings) + count(*) - 1) div greatest(count(*), 1), 0)",
     )
-    busy, _ = settle(with_patches(cells.where(f"boardings >= {found['at_least_mean']}")))
+    busy = materialize(with_patches(cells.where(f"boardings >= {found['at_least_mean']}")))
     hotspots = busy.groupBy("component").agg(
         *named(hotspot_cells="count(*)", hotspot_boardings="sum(boardings)")
     )
@@ -129,8 +134,9 @@ def shelter_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def nearest_shelter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach bus taps to the nearest shelter on foot, to see where buses feed the corridors."""
-    taps = customers(ParquetTables(spark, data_dir), [BUS])
-    attached = with_nearest_shelter(taps, shelter_locations(spark, data_dir))
+    taps = customers(ParquetTables(spark, data_dir), [BUS]).where(usable_position())
+    shelters = shelter_locations(spark, data_dir)
+    attached = with_nearest(taps, shelters, "shelter_name_var", WALKING_METRES)
     return attached.select("line_no", "tanggal", "gate_in_boo", "shelter_name_var", "distance_m")
 
 

@@ -1,15 +1,16 @@
 -- uses: customers, dated_assignments
-WITH sole AS (
-    SELECT tanggal, site, min(rute_realisasi) AS route_code
+WITH latest AS (
+    SELECT tanggal, site, arg_max(rute_realisasi, line_no) AS assigned_route
     FROM dated_assignments SEMI JOIN routes ON route_code = rute_realisasi
     WHERE tanggal IS NOT NULL AND site IS NOT NULL
-    GROUP BY ALL HAVING count(DISTINCT rute_realisasi) = 1
+    GROUP BY ALL
 ), counted AS (
-    SELECT tanggal, route_code, count(DISTINCT site) AS buses,
+    SELECT tanggal, coalesce(assigned_route, 'UNKNOWN') AS route_code, count(DISTINCT site) AS buses,
            count(*) FILTER (line_no IS NULL) AS buses_without_taps,
            count(*) FILTER (gate_in_boo) AS boardings,
            coalesce(sum(fare_int), 0)::BIGINT AS total_amount
-    FROM sole LEFT JOIN (SELECT * FROM customers WHERE source = 'bus') USING (tanggal, site)
+    FROM latest
+    FULL JOIN (SELECT * FROM customers WHERE source = 'bus' AND tanggal IS NOT NULL) USING (tanggal, site)
     GROUP BY ALL
 )
-SELECT *, boardings / buses AS boardings_per_bus FROM counted
+SELECT *, boardings / nullif(buses, 0) AS boardings_per_bus FROM counted

@@ -12,10 +12,10 @@ from tapledger.analytics.ridership import daily_boardings
 from tapledger.catalog import query
 from tapledger.functions.expressions import named
 from tapledger.functions.times import is_weekend
-from tapledger.operators.iteration import settle
 from tapledger.plans.routing import RouteLookup
 from tapledger.plans.taps import customers
 from tapledger.sources.parquet import ParquetTables
+from tapledger.workspace import materialize
 
 CUTOFF = dt.date(2026, 4, 6)
 HORIZON_DAYS = 7
@@ -63,7 +63,7 @@ def _day_factors(history: DataFrame, cutoff: dt.date) -> DataFrame:
 
 def forecast_boardings(daily: DataFrame, cutoff: dt.date) -> DataFrame:
     """Forecast and actual boardings for the week from ``cutoff``, learned from the days before."""
-    daily, _ = settle(daily)
+    daily = materialize(daily)
     history = daily.where(f"tanggal < DATE '{cutoff}'")
     forecasts = (
         history.join(_day_factors(history, cutoff), "tanggal")

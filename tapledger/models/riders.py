@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from tapledger.catalog import query
 from tapledger.functions.expressions import named
-from tapledger.operators.iteration import settle
 from tapledger.plans.taps import customers
 from tapledger.sources.parquet import ParquetTables
-from tapledger.workspace import in_parallel, materialize
+from tapledger.workspace import in_parallel, materialize, materialize_with
 
 LAPSE_CUTOFF = dt.date(2026, 3, 30)
 LAPSE_DAYS = 14
@@ -58,7 +57,7 @@ def score_lapse(taps: DataFrame, cutoff: dt.date) -> DataFrame:
     known at the cutoff. If that history lacks either answer, the risk simply falls with activity.
     """
     card_days = materialize(taps.select("card_number_var", "tanggal").dropna().distinct())
-    examples, found = settle(
+    examples, found = materialize_with(
         _as_of(card_days, cutoff - dt.timedelta(days=LAPSE_DAYS))
         .groupBy("idle_days", "activity", *named(label="double(lapsed)"))
         .agg(*named(cards="count(*)")),
@@ -87,8 +86,9 @@ def cluster_by_day_part(taps: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         .groupBy("card_number_var")
         .agg(*named(boardings="count(*)", **shares))
     )
-    patterns, found = settle(
-        cards.groupBy(*DAY_PARTS).agg(*named(cards="count(*)")).sortWithinPartitions(*DAY_PARTS)
+    patterns, found = materialize_with(
+        cards.groupBy(*DAY_PARTS).agg(*named(cards="count(*)")).sortWithinPartitions(*DAY_PARTS),
+        size="count(*)",
     )
     if found["size"] < 2:
         return cards.withColumn("segment_id", F.lit(0))

@@ -14,9 +14,8 @@ from tapledger.catalog import query
 from tapledger.functions.expressions import named, sums
 from tapledger.operators.combine import look_up
 from tapledger.operators.dedup import keep_first
-from tapledger.operators.iteration import settle
 from tapledger.sources.parquet import ParquetTables
-from tapledger.workspace import materialize
+from tapledger.workspace import materialize, materialize_with
 
 CUTOFF = dt.date(2026, 4, 6)
 
@@ -52,7 +51,7 @@ def predict_exits(trips: DataFrame, cutoff: dt.date) -> DataFrame:
     Riders tend to return, so a trip also counts half as its reverse in the other half of the day.
     """
     training, coming = _split(trips, cutoff, "card_number_var", _PERIOD)
-    exits, _ = settle(training.groupBy("destination").agg(*named(trips="count(*)")))
+    exits = materialize(training.groupBy("destination").agg(*named(trips="count(*)")))
     both_ways = """stack(2, origin, destination, period, 2, destination, origin, -period, 1)
         AS (origin, destination, period, votes)"""
     votes = training.selectExpr("card_number_var", both_ways)
@@ -89,15 +88,15 @@ def predict_durations(trips: DataFrame, cutoff: dt.date) -> DataFrame:
     with few trips or none leans on how long the trips of its two shelters are in general.
     """
     training, coming = _split(trips, cutoff, "duration_seconds", _HOUR, *_PAIR)
-    cells, overall = settle(
+    cells, overall = materialize_with(
         training.groupBy("end_a", "end_b", "hour").agg(
             *named(trips="count(*)", logs="sum(log1p(duration_seconds))")
         ),
         mean="sum(logs) / sum(trips)",
     )
     mean = F.lit(overall["mean"]).cast("double")
-    hours, _ = settle(_hour_effects(cells))
-    pairs, _ = settle(
+    hours = materialize(_hour_effects(cells))
+    pairs = materialize(
         cells.withColumn("mean", mean)
         .join(hours, "hour", "left")
         .selectExpr("*", "logs - trips * (mean + coalesce(hour_effect, 0)) AS excess")

@@ -1,67 +1,22 @@
 """Communities of a weighted, undirected graph, by greedy gains in modularity.
 
 As in the Louvain method (Blondel et al., 2008), single nodes move between communities until none
-gains, and then whole communities move, which merges them. The nodes are first split into blocks of
-bounded size, and each task makes the moves within its block. The moves across blocks follow as
-joins, many at once, chosen so that modularity rises with every step and nothing can oscillate.
+gains, and then whole communities move, which merges them. Every step is a few joins that make many
+moves at once, chosen so that modularity rises with each step and nothing can oscillate.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.functions.expressions import named
 from tapledger.operators.dedup import keep_first
-from tapledger.operators.iteration import settle
-
-NODES_PER_BLOCK = 1000
+from tapledger.workspace import materialize, materialize_with
 
 # What moves in a step, as the column that names it and the column that holds its degree.
 _NODES = ("node", "degree")
 _COMMUNITIES = ("community", "volume")
 
 
-def _within_blocks(ties: DataFrame, blocks: int, total: int, least: float) -> DataFrame:
-    """Each node with its degree and the community that it finds among the nodes of its block."""
-
-    def cluster(block: pd.DataFrame) -> pd.DataFrame:
-        degrees = block.groupby("node")["weight"].sum()
-        nodes, degree = degrees.index, degrees.to_numpy(dtype=float)
-        inner = block.dropna(subset="other")
-        weights = np.zeros((len(nodes), len(nodes)))
-        rows, columns = nodes.get_indexer(inner["node"]), nodes.get_indexer(inner["other"])
-        weights[rows, columns] = inner["weight"]
-        labels = np.arange(len(nodes))
-
-        def move(movers: np.ndarray) -> bool:
-            """Move some nodes of one community to where modularity gains most, if it is enough."""
-            staying, own = ~movers, labels[movers][0]
-            surplus = weights[movers].sum(axis=0) - degree[movers].sum() * degree / (2 * total)
-            appeal = np.bincount(labels[staying], surplus[staying], minlength=len(nodes)) / total
-            is_worth_it = appeal.max() - appeal[own] > least
-            if is_worth_it:
-                labels[movers] = appeal.argmax()
-            return is_worth_it
-
-        while True:
-            moves = sum(move(single) for single in np.eye(len(nodes), dtype=bool))
-            if not moves and not sum(move(labels == label) for label in np.unique(labels)):
-                break
-        return degrees.reset_index(name="degree").assign(community=nodes[labels])
-
-    own_block, other_block = (f"pmod(xxhash64({end}), {blocks})" for end in ("node", "other"))
-    inside = named(block=own_block, other=f"IF({own_block} = {other_block}, other, NULL)")
-    name = ties.schema["node"].dataType.simpleString()
-    return (
-        ties.select("node", "weight", *inside)
-        .groupBy("block", "node", "other")
-        .agg(*named(weight="sum(weight)"))
-        .groupBy("block")
-        .applyInPandas(cluster, f"node {name}, degree bigint, community {name}")
-    )
-
-
 def _with_volumes(members: DataFrame) -> DataFrame:
     return members.selectExpr("*", "sum(degree) OVER (PARTITION BY community) AS volume")
 
@@ -111,9 +66,7 @@ def _after(members: DataFrame, moves: DataFrame, unit: tuple[str, str]) -> DataF
     )
 
 
-def find_communities(
-    edges: DataFrame, min_gain: float = 1e-4, nodes_per_block: int = NODES_PER_BLOCK
-) -> DataFrame:
+def find_communities(edges: DataFrame, min_gain: float = 1e-4) -> DataFrame:
     """Each ``node`` with its ``degree`` and its ``community``, named after its smallest node.
 
     ``edges`` has different ends ``a`` and ``b`` and a whole-number ``weight``; repeated and
@@ -121,21 +74,21 @@ def find_communities(
     modularity by more than ``min_gain``, and modularity is not negative. Nothing is random.
     """
     ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)", "weight")
-    ties, graph = settle(
+    ties, graph = materialize_with(
         ends.groupBy("node", "other").agg(*named(weight="sum(weight)")),
         total="sum(weight) div 2",
-        nodes="approx_count_distinct(node)",
         first_node="min(node)",
     )
-    total, blocks = graph["total"], graph["nodes"] // nodes_per_block + 1
+    total = graph["total"]
     if not total:
         return ties.selectExpr("node", "weight AS degree", "node AS community")
-    members, _ = settle(_with_volumes(_within_blocks(ties, blocks, total, min_gain / 2)))
+    degrees = ties.groupBy("node").agg(*named(degree="sum(weight)"))
+    members = materialize(degrees.selectExpr("*", "node AS community", "degree AS volume"))
 
     unit = _NODES
     while unit:
         moves = _compatible(_best_moves(_labelled(ties, members), unit, total, min_gain), total)
-        members, step = settle(_with_volumes(_after(members, moves, unit)), moved="count_if(moved)")
+        members, step = materialize_with(_with_volumes(_after(members, moves, unit)), moved="count_if(moved)")
         if step["moved"]:
             unit = _NODES
         else:

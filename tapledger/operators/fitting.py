@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapledger.operators.iteration import settle
+from tapledger.workspace import materialize
 
 SWEEPS_PER_STEP = 10
 
@@ -21,7 +21,7 @@ def fit_margins(cells: DataFrame, value: str, targets: dict[str, str], sweeps: i
     ]
     for sweep in range(sweeps):
         if sweep % SWEEPS_PER_STEP == 0:
-            cells, _ = settle(cells)
+            cells = materialize(cells)
         for to_target in scaled:
             cells = cells.withColumn(value, to_target)
     return cells

@@ -6,25 +6,48 @@ from pyspark.sql import DataFrame
 
 from tapledger.functions.expressions import named
 from tapledger.operators.combine import look_up
-from tapledger.operators.timeline import Timeline, along_timelines
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The ``size`` and ``median`` of a non-null column per key; an even size takes the mean of two.
+def _middle_bins(rows: DataFrame, keys: Sequence[str], bin_of: str) -> DataFrame:
+    """Per key, the ``low`` and ``high`` bin that hold its middle values.
 
-    Spark's ``median`` holds all different values of a group in one task's memory. Here equal values
-    are counted first and then ranked along a timeline, which slices a group that is still large.
+    ``smaller`` and ``larger`` count the values outside ``rows``, and in the result those outside
+    these bins.
     """
-
-    def middle(counted: DataFrame, timeline: Timeline) -> DataFrame:
-        sizes = counted.groupBy(*keys).agg(*named(size="sum(copies)"))
-        ranked = timeline.with_running(counted, "not_larger", "sum", "copies")
-        return (
-            look_up(ranked, sizes, keys, "inner")
-            .where("2 * not_larger >= size AND 2 * (not_larger - copies) <= size")
-            .groupBy(*keys, "size")
-            .agg(*named(median=f"avg({value})"))
+    counts = rows.groupBy(*keys, "smaller", "larger", *named(bin=bin_of)).agg(*named(n="count(*)"))
+    of_key = f"PARTITION BY {', '.join(keys)}"
+    return (
+        counts.selectExpr(
+            *keys,
+            "bin",
+            "n",
+            f"smaller + sum(n) OVER ({of_key} ORDER BY bin) - n AS before",
+            f"smaller + sum(n) OVER ({of_key}) + larger AS size",
         )
+        .where("2 * before <= size AND 2 * (before + n) >= size")
+        .groupBy(*keys, "size")
+        .agg(
+            *named(
+                low="min(bin)", high="max(bin)", smaller="min(before)", larger="size - max(before + n)"
+            )
+        )
+    )
+
 
-    counts = rows.groupBy(*keys, value).agg(*named(copies="count(*)"))
-    return along_timelines(counts, Timeline(keys, [value]), middle)
+def exact_medians(
+    rows: DataFrame, keys: Sequence[str], value: str, widths: Sequence[float]
+) -> DataFrame:
+    """The ``size`` and ``median`` of a non-null column per key; an even size takes the mean of two.
+
+    Spark's ``median`` holds all different values of a group in one task's memory. Here histograms
+    with bins of ever smaller ``widths``, which are counted before the shuffle, close in on the
+    middle. Only the values in the last middle bins are sorted.
+    """
+    candidates = rows.selectExpr("*", "0L AS smaller", "0L AS larger")
+    for width in widths:
+        bin_of = f"floor({value} / {width}D)"
+        bracketed = look_up(rows, _middle_bins(candidates, keys, bin_of), keys, "inner")
+        candidates = bracketed.where(f"{bin_of} BETWEEN low AND high")
+    return _middle_bins(candidates, keys, value).selectExpr(
+        *keys, "size", "(low + high) / 2 AS median"
+    )

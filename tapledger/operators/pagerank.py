@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.functions.expressions import named
-from tapledger.operators.iteration import settle
+from tapledger.workspace import materialize, materialize_with
 
 MOVES_PER_STEP = 12
 
@@ -20,19 +20,19 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     ends = links.selectExpr(
         "stack(2, destination, weight, 0L, origin, 0L, weight) AS (node, weight_in, weight_out)"
     )
-    nodes, found = settle(
+    nodes, found = materialize_with(
         ends.groupBy("node").agg(*named(weight_in="sum(weight_in)", weight_out="sum(weight_out)")),
         total="count(*)",
         stranded="count_if(weight_out = 0)",
     )
-    size = found["size"]
+    size = found["total"]
     scored = nodes.withColumn("score", F.lit(1.0))
     if not size:
         return scored
 
     # A move of no chance from each node to itself keeps nodes without incoming links in the table.
     followed = links.join(nodes, F.expr("origin = node"))
-    moves, _ = settle(
+    moves = materialize(
         followed.selectExpr("origin", "destination", "weight / weight_out AS chance").union(
             nodes.selectExpr("node", "node", "0D")
         )
@@ -45,7 +45,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
             arrivals = walked.join(moves, "origin", "left").groupBy("destination").agg(visits)
             walked = arrivals.toDF("origin", "score")
         earlier = scored.selectExpr("node", "weight_in", "weight_out", "score AS earlier")
-        scored, found = settle(
+        scored, found = materialize_with(
             walked.toDF("node", "score").join(earlier, "node"),
             total="sum(score)",
             stranded="sum(IF(weight_out = 0, score, 0))",

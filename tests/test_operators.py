@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from tapledger.operators import iteration, timeline
+from tapledger.operators import timeline
 from tapledger.operators.combine import look_up
 from tapledger.operators.communities import find_communities
 from tapledger.operators.components import with_components
@@ -32,7 +32,6 @@ def everything_is_large(monkeypatch):
     """Send small inputs down the paths that are otherwise taken only at scale."""
     monkeypatch.setattr(timeline, "MIN_CROWD", 1)
     monkeypatch.setattr(timeline, "SAMPLE_RATE", 1.0)
-    monkeypatch.setattr(iteration, "ROWS_FOR_ONE_TASK", -1)
 
 
 def test_keep_first_follows_the_order_and_takes_null_for_a_key(spark):
@@ -97,15 +96,16 @@ def test_overall_ranks_have_no_gaps_across_slices(spark, everything_is_large):
     assert_same_rows(ranked.collect(), [(*row, rank) for rank, row in enumerate(ordered, 1)])
 
 
-def test_medians_are_exact_for_even_odd_and_repeated_values(spark, everything_is_large):
+def test_medians_are_exact_for_even_odd_and_repeated_values(spark):
     random = Random(0)
     groups = {
         f"g{size}": [float(random.randrange(5)) for _ in range(size)] for size in range(1, 20)
     }
     groups["hot"] = [random.gauss(0, 1) for _ in range(300)]
+    groups["narrow"] = [random.gauss(-4.6, 1e-7) for _ in range(100)]
     rows = [(key, value) for key, values in groups.items() for value in values]
     medians = exact_medians(
-        spark.createDataFrame(rows, "key string, value double"), ["key"], "value"
+        spark.createDataFrame(rows, "key string, value double"), ["key"], "value", [0.1, 1e-7]
     )
     expected = [(key, len(values), statistics.median(values)) for key, values in groups.items()]
     assert_same_rows(medians.collect(), expected)
@@ -130,7 +130,7 @@ def test_the_fuzzy_join_misses_no_pair(spark, edits):
     assert_same_rows(found.collect(), [pair for pair in pairs if pair[2] <= edits])
 
 
-def test_components_span_long_chains_hubs_and_lone_nodes(spark, everything_is_large):
+def test_components_span_long_chains_hubs_and_lone_nodes(spark):
     nodes = Random(0).sample(range(1000), 700)
     winding, straight, star, alone = nodes[:300], sorted(
         nodes[300:500]
@@ -172,11 +172,10 @@ def test_page_rank_copes_with_dead_ends_unreachable_nodes_and_cycles(spark):
     )
 
 
-@pytest.mark.parametrize("nodes_per_block", [1000, 8])
-def test_no_move_or_merge_improves_the_communities(spark, nodes_per_block):
+def test_no_move_or_merge_improves_the_communities(spark):
     edges = _random_links(24, 50)
     table = spark.createDataFrame(edges, "a string, b string, weight long")
-    found = find_communities(table, 1e-4, nodes_per_block)
+    found = find_communities(table, 1e-4)
     communities = dict(found.select("node", "community").collect())
     assert best_gain(edges, communities) <= 1e-4
     assert modularity(edges, communities) > 0.3
@@ -189,7 +188,7 @@ def test_a_graph_without_structure_is_one_community(spark):
     assert rows_of(found) == [(node, 7, "a") for node in "abcdefgh"]
 
 
-def test_fitting_scales_rows_and_then_columns(spark, everything_is_large):
+def test_fitting_scales_rows_and_then_columns(spark):
     matrix = np.array([[1.0, 2.0, 0.0], [3.0, 0.0, 4.0], [5.0, 6.0, 7.0]])
     across, down = np.array([10.0, 20.0, 30.0]), np.array([25.0, 15.0, 20.0])
     cells = [
