@@ -1,141 +1,138 @@
-"""Each bus route's stops in running order, reconstructed from the taps made on it.
+"""Each bus route's stops in running order, reconstructed from the taps made on it, and their loads.
 
-Stops are the peaks in the density of a route's taps. They are strung into a short open path, and
-the rides between them tell in which direction it runs and how fast.
+Stops are the peaks in the density of a route's taps. A peak is judged against its own surroundings
+and never against the route's busier stops, so a quiet stop beside a terminal is kept. The taps are
+then reduced to one row per pair of stops, from which :mod:`tapledger.models.stop_order` finds the
+order. What one task holds therefore grows with a route's stops and not with its taps.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapledger.analytics.places import with_cell
+from tapledger.analytics.places import with_cell, with_nearest
 from tapledger.analytics.trips import build_trips
 from tapledger.catalog import query
 from tapledger.functions.expressions import named, sums
-from tapledger.functions.geo import cartesian
-from tapledger.operators.combine import look_up
-from tapledger.plans.cleaning import BUS
+from tapledger.functions.geo import cartesian, metres_between
+from tapledger.models.stop_order import ORDERED_STOPS, order_route
+from tapledger.operators.combine import look_up, union_all
+from tapledger.plans.cleaning import BUS, SHELTER
 from tapledger.plans.routing import BUS_DAY, sole_assignments
 from tapledger.plans.taps import CARD_TIMELINE, crowded_cards, customers
 from tapledger.sources.parquet import ParquetTables
 from tapledger.workspace import materialize
 
-# A peak is a stop when it has this many taps, this share of those at the stop of a typical tap,
-# and this share of the route's. Lesser peaks come from stray fixes and wrong assignments.
-MIN_TAPS = 2
-MIN_SHARE_OF_TYPICAL = 0.1
-MIN_SHARE_OF_ROUTE = 0.002
+# A stop covers three by three map cells. Its background is measured up to this many cells away, and
+# it must stand this many standard deviations above it.
+BACKGROUND_CELLS = 5
+MIN_DEVIATIONS = 5
+# Swapped coordinates and wrong signs give peaks too, but further away than any bus route reaches.
+MAX_ROUTE_METRES = 150_000
+STOP_RADIUS_METRES = 100
 
+_CELL = "bigint(cell_lat) * 1000000 + cell_lon"
 
-def find_stops(taps: DataFrame) -> DataFrame:
-    """The stops of each route, each with its centre, its taps and the map ``cells`` it covers.
 
-    A cell belongs to the busiest of the nine cells around it, if that one is a peak.
-    """
-    cells = taps.groupBy("route_code", "cell_lat", "cell_lon").agg(
-        *named(taps="count(*)", north="sum(latitude)", east="sum(longitude)")
+def _surroundings(cells: DataFrame, reach: int) -> DataFrame:
+    """Each cell once for every ``middle`` cell that is up to ``reach`` ``steps`` away."""
+    return (
+        cells.selectExpr("*", f"explode(sequence(-{reach}, {reach})) AS up")
+        .selectExpr("*", f"explode(sequence(-{reach}, {reach})) AS across")
+        .selectExpr(
+            *cells.columns,
+            "cell + up * 1000000 + across AS middle",
+            "greatest(abs(up), abs(across)) AS steps",
+        )
     )
-    neighbours = (
-        cells.selectExpr("*", "struct(cell_lat, cell_lon) AS cell")
-        .selectExpr("*", "explode(sequence(cell_lat - 1, cell_lat + 1)) AS middle_lat")
-        .selectExpr("*", "explode(sequence(cell_lon - 1, cell_lon + 1)) AS middle_lon")
-        .selectExpr("*", "cell_lat = middle_lat AND cell_lon = middle_lon AS is_middle")
-        .groupBy("route_code", "middle_lat", "middle_lon")
+
+
+def _cells_with_peaks(taps: DataFrame) -> DataFrame:
+    """The map cells of each route, each with the busiest of the nine around it as its ``stop``."""
+    bus_day = f"xxhash64({', '.join(BUS_DAY)})"
+    cells = taps.groupBy("route_code", "cell").agg(
+        *named(
+            taps="count(*)",
+            north="sum(latitude)",
+            east="sum(longitude)",
+            one_bus_day=f"min({bus_day})",
+            other_bus_day=f"max({bus_day})",
+        )
+    )
+    own = f"max(struct({', '.join(cells.columns)})) FILTER (WHERE steps = 0)"
+    around = _surroundings(cells, 1).groupBy("route_code", "middle")
+    led = around.agg(*named(stop="max(struct(taps, cell)).cell", own=own))
+    return led.where("own IS NOT NULL").select("own.*", "stop")
+
+
+def _confirmed_peaks(cells: DataFrame) -> DataFrame:
+    """The peaks that two bus-days confirm, or two taps where the route was run only once."""
+    of_route = "OVER (PARTITION BY route_code)"
+    return (
+        cells.groupBy("route_code", "stop")
         .agg(
             *named(
-                stop="max(struct(taps, cell)).cell",
-                own="max(struct(cell, taps, north, east)) FILTER (WHERE is_middle)",
+                **sums("taps", "north", "east"),
+                cells="collect_list(cell)",
+                one="min(one_bus_day)",
+                other="max(other_bus_day)",
             )
         )
-    )
-    peaks = materialize(
-        neighbours.where("own IS NOT NULL")
-        .select("route_code", "stop", "own.*")
-        .groupBy("route_code", "stop")
-        .agg(*named(**sums("taps", "north", "east"), cells="collect_list(cell)"))
         .where("array_contains(cells, stop)")
-    )
-    enough = f"""greatest({MIN_TAPS}, {MIN_SHARE_OF_ROUTE}D * sum(taps),
-        {MIN_SHARE_OF_TYPICAL}D * sum(pow(taps, 2)) / sum(taps))"""
-    return (
-        peaks.join(peaks.groupBy("route_code").agg(*named(enough=enough)), "route_code")
-        .where("taps >= enough")
+        .selectExpr("*", "north / taps AS latitude", "east / taps AS longitude")
         .selectExpr(
-            "route_code",
-            "stop",
-            "cells",
-            "taps",
-            "north / taps AS latitude",
-            "east / taps AS longitude",
+            "*",
+            f"min(one) {of_route} = max(other) {of_route} AS run_once",
+            f"max(struct(taps, stop, latitude, longitude)) {of_route} AS busiest",
+        )
+        .where("one != other OR run_once AND taps > 1")
+        .where(
+            metres_between("latitude", "longitude", "busiest.latitude", "busiest.longitude")
+            <= MAX_ROUTE_METRES
         )
+        .select("route_code", "stop", "cells", "taps", "latitude", "longitude")
     )
 
 
-def with_path_distance(stops: DataFrame) -> DataFrame:
-    """Add ``metres``, each stop's distance along a short open path through its route's stops.
+def find_stops(taps: DataFrame) -> DataFrame:
+    """The stops of each route, each with its centre, its taps and the map ``cells`` it covers.
 
-    The path starts in order of distance from an outlying stop. Sections are then reversed for as
-    long as that shortens it (2-opt). A route has at most ``1 / MIN_SHARE_OF_ROUTE`` stops, so one
-    task can hold them.
+    The background is the mean of the cells around a peak, each counted as at most one more than
+    their median. Stray fixes raise it, and a busy stop nearby hardly does.
     """
-
-    def measure(route: pd.DataFrame) -> pd.DataFrame:
-        route = route.sort_values(["cell_lat", "cell_lon"])
-        points = route[["x", "y", "z"]].to_numpy()
-        # One more point, at no distance from any stop, stands for both open ends of the path.
-        apart = np.pad(np.linalg.norm(points[:, None] - points, axis=2), (0, 1))
-        outlying = apart.sum(axis=1).argmax()
-        path = np.r_[-1, np.argsort(apart[outlying, :-1], kind="stable"), -1]
-        while True:
-            starts, ends = path[:-1], path[1:]
-            legs = apart[starts, ends]
-            swapped = apart[np.ix_(starts, starts)] + apart[np.ix_(ends, ends)]
-            saved = np.triu(legs[:, None] + legs - swapped, 1)
-            first, last = np.unravel_index(saved.argmax(), saved.shape)
-            if saved[first, last] < 0.001:
-                ordered = route.iloc[path[1:-1]][["route_code", "cell_lat", "cell_lon"]]
-                return ordered.assign(metres=legs[:-1].cumsum())
-            path[first + 1 : last + 1] = path[last:first:-1].copy()
-
-    distances = (
-        stops.withColumns(cartesian())
-        .select("route_code", "stop.*", "x", "y", "z")
-        .groupBy("route_code")
-        .applyInPandas(measure, "route_code string, cell_lat int, cell_lon int, metres double")
-        .selectExpr("route_code", "struct(cell_lat, cell_lon) AS stop", "metres")
+    cells = materialize(_cells_with_peaks(taps))
+    ring_size = (2 * BACKGROUND_CELLS + 1) ** 2 - 9
+    peaks = materialize(_confirmed_peaks(cells))
+    ring = _surroundings(peaks.selectExpr("route_code", "stop AS cell"), BACKGROUND_CELLS)
+    counts = cells.selectExpr("route_code", "cell AS middle", "taps")
+    median = f"coalesce(get(counts, {ring_size // 2}), 0)"
+    clipped = f"aggregate(counts, 0L, (total, taps) -> total + least(taps, {median} + 1))"
+    backgrounds = (
+        ring.where("steps > 1")
+        .join(counts, ["route_code", "middle"])
+        .groupBy("route_code", *named(stop="cell"))
+        .agg(*named(counts="sort_array(collect_list(taps), false)"))
+        .selectExpr("route_code", "stop", f"{clipped} * 9 / {ring_size} AS expected")
     )
-    return stops.join(distances, ["route_code", "stop"])
+    judged = peaks.join(backgrounds, ["route_code", "stop"], "left").fillna(0, ["expected"])
+    return judged.where(f"taps > expected + {MIN_DEVIATIONS} * sqrt(expected)").drop("expected")
 
 
-def _running(taps: DataFrame, stops: DataFrame, crowded: Sequence[str] | None) -> DataFrame:
-    """Per route, the seconds per metre, and whether most morning rides go against its path."""
-    place = "struct(route_code, struct(cell_lat, cell_lon) AS cell) AS site"
-    rides = (
-        build_trips(taps.selectExpr("*", place), crowded)
-        .where("origin.route_code = destination.route_code")
-        .groupBy("origin", "destination")
+def _ride_times(taps: DataFrame, stops: DataFrame, crowded: Sequence[str] | None) -> DataFrame:
+    """The rides from each stop to each other one of its route, with their geometric mean time."""
+    covered = stops.selectExpr("route_code", "explode(cells) AS cell", "(route_code, stop) AS site")
+    at_stops = taps.drop("site").join(covered, ["route_code", "cell"], "left")
+    return (
+        build_trips(at_stops, crowded)
+        .where("origin.route_code = destination.route_code AND origin.stop != destination.stop")
+        .where("duration_seconds > 0")
+        .groupBy("origin.route_code", *named(origin="origin.stop", destination="destination.stop"))
         .agg(
             *named(
                 rides="count(*)",
                 mornings="count_if(hour(start_time) < 12)",
-                seconds="sum(duration_seconds)",
-            )
-        )
-    )
-    covered = stops.withColumn("cell", F.explode("cells"))
-    places = covered.selectExpr("struct(route_code, cell)", "metres")
-    return (
-        rides.join(places.toDF("origin", "boarded_at"), "origin")
-        .join(places.toDF("destination", "left_at"), "destination")
-        .where("boarded_at != left_at")
-        .groupBy("origin.route_code")
-        .agg(
-            *named(
-                pace="sum(seconds) / sum(rides * abs(left_at - boarded_at))",
-                is_reversed="sum(mornings * sign(left_at - boarded_at)) < 0",
+                seconds="exp(avg(bigint(1e6 * ln(duration_seconds))) / 1e6)",
             )
         )
     )
@@ -146,29 +143,78 @@ def trace_routes(
 ) -> DataFrame:
     """One row per route and stop, numbered from 1 in the direction of most morning rides.
 
-    ``seconds_from_start`` is null for a route on which no ride from stop to stop was seen.
+    After the first stop, ``seconds_from_start`` is null if no ride was seen on the route.
     """
     routed = look_up(with_cell(bus_taps.dropna(subset=BUS_DAY)), assigned, BUS_DAY, "inner")
     taps = materialize(
         routed.selectExpr(
-            *CARD_TIMELINE.columns, "gate_in_boo", "fare_int", "latitude", "longitude",
-            "cell_lat", "cell_lon", "assigned_route AS route_code",
+            *CARD_TIMELINE.columns, *BUS_DAY, "gate_in_boo", "fare_int", "latitude", "longitude",
+            f"{_CELL} AS cell", "assigned_route AS route_code",
+        )
+    )
+    stops = materialize(find_stops(taps))
+    points = stops.withColumns(cartesian()).select("route_code", "stop", "x", "y", "z")
+    pairs = materialize(_ride_times(taps, stops, crowded))
+    routes = points.groupBy("route_code").cogroup(pairs.groupBy("route_code"))
+    ordered = routes.applyInPandas(order_route, ORDERED_STOPS)
+    return stops.join(ordered, ["route_code", "stop"]).selectExpr(
+        "route_code",
+        "stop_no",
+        "round(latitude, 6) AS latitude",
+        "round(longitude, 6) AS longitude",
+        "taps",
+        "round(metres) AS metres_from_start",
+        "round(seconds) AS seconds_from_start",
+    )
+
+
+def section_loads(rides: DataFrame, stops: DataFrame) -> DataFrame:
+    """Two rows per stop, with the riders who board, leave and stay on in that direction.
+
+    ``rides`` has ``route_code`` and the different stop numbers ``boarded`` and ``left``.
+    """
+    keys = ["route_code", "direction", "stop_no"]
+    passengers = (
+        rides.selectExpr(
+            "route_code",
+            "IF(boarded < left, 'up', 'down') AS direction",
+            "stack(2, boarded, true, left, false) AS (stop_no, boards)",
         )
+        .groupBy(*keys)
+        .agg(*named(boardings="count_if(boards)", alightings="count_if(NOT boards)"))
     )
-    stops = materialize(with_path_distance(find_stops(taps)))
-    along = "IF(is_reversed, max(metres) OVER (PARTITION BY route_code) - metres, metres) AS along"
+    of_way = "PARTITION BY route_code, direction ORDER BY"
+    onward = f"sum(boardings - alightings) OVER ({of_way} IF(direction = 'up', stop_no, -stop_no))"
     return (
-        stops.join(_running(taps, stops, crowded), "route_code", "left")
-        .selectExpr("*", along)
+        stops.withColumn("direction", F.explode(F.lit(["up", "down"])))
+        .join(passengers, keys, "left")
+        .fillna(0, ["boardings", "alightings"])
         .selectExpr(
-            "route_code",
-            "row_number() OVER (PARTITION BY route_code ORDER BY along, stop) AS stop_no",
-            "round(latitude, 6) AS latitude",
-            "round(longitude, 6) AS longitude",
-            "taps",
-            "round(along) AS metres_from_start",
-            "round(along * pace) AS seconds_from_start",
+            *keys, "latitude", "longitude", "boardings", "alightings", f"{onward} AS riders_onward"
         )
+        .selectExpr("*", f"row_number() OVER ({of_way} riders_onward DESC, stop_no) = 1 AS is_peak")
+    )
+
+
+def rides_between_stops(
+    bus_taps: DataFrame,
+    shelter_taps: DataFrame,
+    assigned: DataFrame,
+    stops: DataFrame,
+    crowded: Sequence[str] | None = None,
+) -> DataFrame:
+    """The complete bus trips whose taps are nearest to two different stops of the bus's route.
+
+    All other taps take part in the pairing too, since any of them ends a card's open trip.
+    """
+    routes = assigned.withColumnRenamed("assigned_route", "route_code")
+    routed = bus_taps.join(routes, BUS_DAY, "left")
+    placed = with_nearest(routed, stops, "stop_no", STOP_RADIUS_METRES, ["route_code"])
+    at_stops = placed.withColumn("site", F.struct("route_code", "stop_no"))
+    return (
+        build_trips(union_all([at_stops, shelter_taps.drop("site")]), crowded)
+        .where("origin.route_code = destination.route_code AND origin.stop_no != destination.stop_no")
+        .selectExpr("origin.route_code", "origin.stop_no AS boarded", "destination.stop_no AS left")
     )
 
 
@@ -178,3 +224,13 @@ def infer_route_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ParquetTables(spark, data_dir)
     taps, crowded = customers(tables, [BUS]), crowded_cards(tables, [BUS])
     return trace_routes(taps, sole_assignments(tables), crowded)
+
+
+@query
+def route_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Riders boarding, leaving and on board at each bus stop, to find the crowded sections."""
+    tables = ParquetTables(spark, data_dir)
+    stops = materialize(infer_route_paths(spark, data_dir))
+    on_buses, at_shelters = customers(tables, [BUS]), customers(tables, [SHELTER])
+    assigned, crowded = sole_assignments(tables), crowded_cards(tables)
+    return section_loads(rides_between_stops(on_buses, at_shelters, assigned, stops, crowded), stops)

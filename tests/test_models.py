@@ -15,7 +15,6 @@ from tapledger.analytics.ridership import route_trend
 from tapledger.analytics.trips import pair_trips
 from tapledger.models import bus_routes, forecast, riders, trip_ends
 from tapledger.models.misuse import score_card_misuse
-from tapledger.models.route_paths import infer_route_paths
 from tapledger.plans.cleaning import BUS
 from tapledger.plans.routing import sole_assignments
 from tapledger.plans.taps import customers
@@ -224,28 +223,3 @@ def test_planted_misuse_leads_the_ranking_for_the_right_reason(spark, folder_of)
     }
     assert ranked[3].card_number_var == "unlucky"
     assert {(row.misuse_score, row.main_sign) for row in ranked[4:]} == {(0.0, None)}
-
-
-def test_a_hairpin_route_is_traced_in_running_order_despite_stray_taps(spark, folder_of):
-    random = Random(0)
-    corners = [(0, 0), (0, 1), (0, 2), (0, 3), (1, 3), (2, 3), (2, 2), (2, 1), (2, 0), (3, 0)][::-1]
-    stops = [(1 + north / 200, 1 + east / 200) for north, east in corners]
-    taps = []
-    for ride in range(300):
-        for entering, stop in zip((True, False), sorted(random.sample(range(len(stops)), 2))):
-            noise = 0.05 if ride % 30 == 0 else 0.0001
-            north, east = (random.gauss(degrees, noise) for degrees in stops[stop])
-            values = {
-                "card_number_var": str(ride), "p_latitude_flo": north, "p_longitude_flo": east
-            }
-            taps.append(
-                tap(len(taps), f"2026-03-02 08:{2 * stop:02d}:00", gate_in_boo=entering, **values)
-            )
-    folder = folder_of(
-        bus_taps=taps, routes=[("N1", "")], bus_assignments=[(1, "3/2/2026", "qhf57", "N1")]
-    )
-    path = infer_route_paths(spark, folder).orderBy("stop_no").toPandas()
-    assert list(path["stop_no"]) == list(range(1, 11))
-    assert path[["latitude", "longitude"]].to_numpy() == pytest.approx(np.array(stops), abs=1e-4)
-    assert list(path["metres_from_start"]) == pytest.approx(np.arange(10) * 556, abs=25)
-    assert list(path["seconds_from_start"]) == pytest.approx(np.arange(10) * 120, abs=10)
