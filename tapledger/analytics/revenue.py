@@ -14,7 +14,6 @@ from tapledger.plans.reports import DAY_AND_GATE
 from tapledger.plans.routing import RouteLookup
 from tapledger.plans.taps import TOTAL_AMOUNT, crowded_cards, customers
 from tapledger.sources.parquet import ParquetTables
-from tapledger.workspace import materialize
 
 MORNING_RUN_HOUR = 7
 DOUBLE_CHARGE_SECONDS = 60
@@ -114,8 +113,10 @@ def draw_audit_sample(taps: DataFrame, seed: int = 0, size: int = AUDIT_SAMPLE_S
     """
     stratum = ["tanggal", "source"]
     columns = ["source", "line_no", "uuid", "tanggal", "fare_int"]
-    dated = materialize(taps.where("tanggal IS NOT NULL").select(*columns))
-    sizes = dated.groupBy(*stratum).agg(*named(stratum_taps="count(*)"))
+    dated = taps.where("tanggal IS NOT NULL").select(*columns)
+    # Counting by way of the fare reads the same columns as the draw, so both share one shuffle.
+    counted = named(stratum_taps="count(fare_int) + count_if(fare_int IS NULL)")
+    sizes = dated.groupBy(*stratum).agg(*counted)
     lots = dated.selectExpr("*", f"xxhash64({seed}L, source, line_no) AS lot")
     drawn = first_per_key(lots, stratum, ["lot", "line_no"], size, "draw").join(sizes, stratum)
     weight = f"stratum_taps / least(stratum_taps, {size}) AS sample_weight"

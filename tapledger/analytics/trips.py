@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tapledger.catalog import query
 from tapledger.functions.expressions import named
 from tapledger.functions.times import seconds_between
+from tapledger.operators.combine import union_all
 from tapledger.operators.timeline import Timeline, along_timelines
 from tapledger.plans.routing import UNKNOWN, RouteLookup
 from tapledger.plans.taps import CARD_TIMELINE, crowded_cards, customers
@@ -177,13 +178,11 @@ def chain_exits(taps: DataFrame, crowded: Sequence[str] | None = None) -> DataFr
     return along_timelines(passages(taps), CARD_TIMELINE, chained, crowded)
 
 
-def _with_trip_route(
-    transfers: DataFrame, lookup: RouteLookup, boarding: str, name: str
-) -> DataFrame:
-    """Add the smallest known route of the tap-in that the struct column ``boarding`` describes."""
+def _with_route_as_site(taps: DataFrame, lookup: RouteLookup) -> DataFrame:
+    """Replace each tap's site by its smallest known route; each feed meets only its own lookup."""
     smallest = F.expr(f"coalesce(array_min(array_remove(route_codes, '{UNKNOWN}')), '{UNKNOWN}')")
-    coded = lookup.with_route_codes(transfers.select("*", f"{boarding}.*"))
-    return coded.select(*transfers.columns, smallest.alias(name))
+    routed = union_all(own.with_route_codes(rows) for own, rows in lookup.by_feed(taps))
+    return routed.withColumn("site", smallest)
 
 
 def count_transfers(
@@ -192,20 +191,18 @@ def count_transfers(
     """Transfers, cards and the mean wait per pair of routes; a trip has exactly one route here."""
 
     def changes(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        boarding = "struct({0}source AS source, date({0}tap_time) AS tanggal, {0}origin AS site)"
         return (
-            _linked(rows, timeline, "source", "origin")
+            _linked(rows, timeline, "origin")
             .where("is_transfer")
             .select(
                 "card_number_var",
                 seconds_between("previous_end_time", "tap_time").alias("wait"),
-                *named(earlier=boarding.format("previous_"), later=boarding.format("")),
+                *named(from_route="previous_origin", to_route="origin"),
             )
         )
 
-    transfers = along_timelines(passages(taps), CARD_TIMELINE, changes, crowded)
-    transfers = _with_trip_route(transfers, lookup, "earlier", "from_route")
-    transfers = _with_trip_route(transfers, lookup, "later", "to_route")
+    routed = passages(_with_route_as_site(taps, lookup))
+    transfers = along_timelines(routed, CARD_TIMELINE, changes, crowded)
     return transfers.groupBy("from_route", "to_route").agg(
         *named(
             transfers="count(*)",

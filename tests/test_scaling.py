@@ -7,22 +7,17 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tapledger import workspace
-from tapledger.catalog import all_queries
+from tapledger.catalog import all_queries, has_sql
 from tapledger.errors import ConfigurationError, InputError
 from tapledger.operators.combine import look_up
 from tapledger.sinks.database import URL_VARIABLE
 from tapledger.workspace import materialize, scratch_scope
+from tests.building import tap
+from tests.comparing import assert_matches_definition, final_plan
 
 QUERIES = all_queries()
 
 
-def final_plan(rows: DataFrame) -> str:
-    """The plan that ran, after adaptive execution, without the drafts that it started from."""
-    rows.collect()
-    text = rows._jdf.queryExecution().executedPlan().toString()
-    return text.split("== Initial Plan ==")[0]
-
-
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [
@@ -57,6 +52,25 @@ def test_no_lookup_is_broadcast_beyond_the_sessions_size_limit(spark, sample_dir
     assert "Broadcast" not in final_plan(QUERIES["routed_taps"](session, sample_dir))
 
 
+@pytest.mark.parametrize(
+    ("name", "feeds"), [("shelter_locations", 1), ("sample_taps_for_audit", 2), ("route_transfers", 2)]
+)
+def test_a_crowded_shelter_costs_no_write_and_no_second_scan(spark, folder_of, name, feeds):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    taps = [
+        tap(n, shelter_name_var=f"S{n % 3 and n % 20}", p_latitude_flo=n / 1e6, p_longitude_flo=1.0)
+        for n in range(600)
+    ]
+    corridors = [(f"S{n}", 1, "") for n in range(20)]
+    folder = folder_of(shelter_taps=taps, bus_taps=taps[:9], shelter_corridors=corridors)
+    result = QUERIES[name](session, folder)
+    assert all(folder in file for file in result.inputFiles())
+    assert len(re.findall(r"FileScan parquet \[line_no\S*uuid", final_plan(result))) == feeds
+    if has_sql(name):
+        assert_matches_definition(result, name, folder)
+
+
 def test_a_hot_key_is_split_even_when_joined_with_its_own_aggregate(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
