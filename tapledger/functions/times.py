@@ -8,24 +8,66 @@ session's zone and shift times around a change of daylight saving.
 import datetime as dt
 import heapq
 import itertools
-from collections.abc import Collection
+import re
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tapledger.errors import ConfigurationError
 from tapledger.functions.expressions import as_column
 
 # The accepted forms of a tap time and of an assignment date (month first). There is no year 0.
 TAP_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?\z"
 SERVICE_DATE = r"\A(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})\z"
 
+# The fields of a time pattern. A single letter takes one or two digits.
+PATTERN_FIELDS = {
+    "yyyy": r"(?!0000)(?<year>\d{4})",
+    "M": r"(?<month>\d\d?)",
+    "MM": r"(?<month>\d\d)",
+    "d": r"(?<day>\d\d?)",
+    "dd": r"(?<day>\d\d)",
+    "H": r"(?<hour>2[0-3]|[01]?\d)",
+    "HH": r"(?<hour>2[0-3]|[01]\d)",
+    "mm": r"(?<minute>[0-5]\d)",
+    "ss": r"(?<second>[0-5]\d)",
+    **{"S" * digits: rf"(?<fraction>\d{{{digits}}})" for digits in range(1, 7)},
+}
+
 MAX_RANGES = 16
 
 
-def parse_tap_time(text: Column | str) -> Column:
-    """The wall-clock time that the text names, or null for any other form or an impossible date."""
+def parse_tap_time(text: Column | str, patterns: Sequence[str] = ()) -> Column:
+    """The wall-clock time that the text names, or null for any other form or an impossible date.
+
+    After the ISO form, the ``patterns`` of :func:`parse_by_pattern` are tried in order.
+    """
     text = as_column(text)
-    return F.when(F.rlike(text, F.lit(TAP_TIME)), text.try_cast("timestamp_ntz"))
+    iso = F.when(F.rlike(text, F.lit(TAP_TIME)), text.try_cast("timestamp_ntz"))
+    return F.coalesce(iso, *[parse_by_pattern(text, pattern) for pattern in patterns])
+
+
+def parse_by_pattern(text: Column | str, pattern: str) -> Column:
+    """The wall-clock time that the whole text names in a pattern like ``d/M/yyyy H:mm``, or null.
+
+    The fields are those of ``PATTERN_FIELDS``, of which the time's may be left out. Other letters
+    stand in single quotes. Spark's own parser would pass through the session's zone.
+    """
+    pieces = []
+    for token in re.finditer(r"'([^']*)'|([A-Za-z])\2*|.", pattern, re.DOTALL):
+        if token[2] and token[0] not in PATTERN_FIELDS:
+            raise ConfigurationError(f"the time pattern {pattern!r} has an unknown field {token[0]}")
+        literal = token[0] if token[1] is None else token[1]
+        pieces.append(PATTERN_FIELDS[token[0]] if token[2] else re.escape(literal))
+    form = rf"\A{''.join(pieces)}\z"
+    fields = re.findall(r"\(\?<(\w+)>", form)
+    if len(set(fields)) < len(fields) or not {"year", "month", "day"} <= set(fields):
+        raise ConfigurationError(f"the time pattern {pattern!r} needs a date, and no field twice")
+    groups = defaultdict(lambda: "0", {field: f"${{{field}}}" for field in fields})
+    iso = "{year}-{month}-{day} {hour}:{minute}:{second}.{fraction}".format_map(groups)
+    return F.when(F.rlike(text, F.lit(form)), F.regexp_replace(text, form, iso).try_cast("timestamp_ntz"))
 
 
 def try_service_date(text: Column | str) -> Column:

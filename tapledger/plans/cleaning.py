@@ -1,14 +1,16 @@
 """Cleaning the two tap feeds: one row per transaction, a customer flag and parsed times."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapledger.catalog import query
 from tapledger.functions.body_numbers import standard_body_number
+from tapledger.functions.expressions import named
 from tapledger.functions.times import parse_tap_time
 from tapledger.operators.dedup import keep_first
 from tapledger.schemas import CLEAN_BUS_TAPS, CLEAN_SHELTER_TAPS, SOURCES, conform
@@ -54,9 +56,9 @@ def with_customer_flag(taps: DataFrame) -> DataFrame:
     return taps.withColumn("is_pelanggan", F.expr(IS_CUSTOMER))
 
 
-def with_parsed_times(taps: DataFrame) -> DataFrame:
+def with_parsed_times(taps: DataFrame, patterns: Sequence[str] = ()) -> DataFrame:
     """Turn the tap and insert times into wall-clock times; bad text becomes null."""
-    return taps.withColumns({name: parse_tap_time(name) for name in TIME_COLUMNS})
+    return taps.withColumns({name: parse_tap_time(name, patterns) for name in TIME_COLUMNS})
 
 
 def with_standard_body(bus_taps: DataFrame) -> DataFrame:
@@ -64,9 +66,9 @@ def with_standard_body(bus_taps: DataFrame) -> DataFrame:
     return bus_taps.withColumn("no_body_var_std", standard_body_number("no_body_var"))
 
 
-def prepare(raw: DataFrame, feed: Feed) -> DataFrame:
+def prepare(raw: DataFrame, feed: Feed, time_patterns: Sequence[str] = ()) -> DataFrame:
     """All cleaning that looks at one row at a time, for tables and streams alike."""
-    rows = with_customer_flag(with_parsed_times(raw))
+    rows = with_customer_flag(with_parsed_times(raw, time_patterns))
     return with_standard_body(rows) if feed is BUS else rows
 
 
@@ -79,10 +81,30 @@ def clean(raw: DataFrame, feed: Feed) -> DataFrame:
     return keep_first(prepare(declared, feed), ["uuid"], ["line_no"])
 
 
+def store_cleaned(
+    store: ParquetStore, raw: DataFrame, feed: Feed, time_patterns: Sequence[str] = ()
+) -> int:
+    """Replace a feed's stored table as :func:`clean` has it, and return its number of rows.
+
+    Times may also be in one of ``time_patterns``. Those that fit no form are counted in the log,
+    since their taps will be missing from every report.
+    """
+    sent = {f"sent_{name}": F.isnotnull(name) for name in TIME_COLUMNS}
+    declared = conform(raw, feed.schema, feed.table).withColumns(sent)
+    kept = keep_first(prepare(declared, feed, time_patterns), ["uuid"], ["line_no"])
+    unreadable = Observation()
+    counts = {name: f"count_if(sent_{name} AND {name} IS NULL)" for name in TIME_COLUMNS}
+    written = store.replace(feed.clean_table, kept.observe(unreadable, *named(**counts)).drop(*sent))
+    for name, count in unreadable.get.items():
+        level = logging.WARNING if count else logging.INFO
+        log.log(level, "%s: %d of %d %s unreadable", feed.table, count, written, name)
+    return written
+
+
 def _store_clean(spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed):
     raw = ParquetTables(spark, data_dir)[feed.table]
     store = ParquetStore.at(spark, output_dir)
-    written = store.replace(feed.clean_table, clean(raw, feed))
+    written = store_cleaned(store, raw, feed)
     log.info("%s: %d rows, %d duplicates removed", feed.clean_table, written, raw.count() - written)
     return store.read(feed.clean_table, feed.clean_schema)
 

@@ -1,7 +1,7 @@
 """Output tables as plain Parquet, which any engine can read."""
 
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -11,7 +11,7 @@ from tapledger.schemas import empty_table
 from tapledger.workspace import observed, scratch_folder
 
 # These hardly ever repeat, so building a dictionary for them only slows a write down.
-_NEARLY_UNIQUE = ("line_no", "uuid", "waktu_transaksi", "insert_on_dtm", "transcode_txt")
+_NEARLY_UNIQUE = ("line_no", "uuid", "row_id", "waktu_transaksi", "insert_on_dtm", "transcode_txt")
 
 
 def table_writer(rows: DataFrame) -> DataFrameWriter:
@@ -25,20 +25,26 @@ class ParquetStore:
     """Tables in the subfolders of ``root``.
 
     With ``catalog_database``, whole-table writes also register the table there, for SQL users.
+    ``names`` gives tables other names, for their folders and in the catalog.
     """
 
     spark: SparkSession
     root: str
     catalog_database: str | None = None
+    names: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def at(cls, spark: SparkSession, output_dir: str | None) -> "ParquetStore":
         """The store in ``output_dir``, or without one a store that lasts for this application."""
         return cls(spark, output_dir or scratch_folder(spark, "output"))
 
+    def name(self, table: str) -> str:
+        """The name under which a table is stored."""
+        return self.names.get(table, table)
+
     def path(self, table: str) -> str:
         """The folder of a table."""
-        return f"{self.root}/{table}"
+        return f"{self.root}/{self.name(table)}"
 
     def section(self, name: str) -> "ParquetStore":
         """A store in a subfolder, for tables that have another layout under the same names."""
@@ -89,7 +95,7 @@ class ParquetStore:
         def save(watched: DataFrame) -> None:
             writer = table_writer(watched).mode(mode).option("path", self.path(table))
             if self.catalog_database:
-                writer.saveAsTable(f"{self.catalog_database}.{table}")
+                writer.saveAsTable(f"{self.catalog_database}.{self.name(table)}")
             else:
                 writer.save()
 

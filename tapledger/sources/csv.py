@@ -13,18 +13,15 @@ from tapledger import files
 from tapledger.catalog import query
 from tapledger.errors import InputError
 from tapledger.functions.csv_values import try_cast, unless_marker
+from tapledger.functions.expressions import named
 from tapledger.operators.combine import union_all
 from tapledger.schemas import DOUBLE, FLAG, INT, SOURCES, TEXT, require_columns, without
 from tapledger.sinks.csv import write_csv_sources
 from tapledger.sources.parquet import ParquetTables, Tables
-from tapledger.workspace import in_parallel, scratch_folder
+from tapledger.sources.records import IS_BLANK, header_of, numbered_lines, scan_lines, steady_splits
+from tapledger.workspace import in_parallel, materialize, materialize_with, temporary_folder
 
-# A line number is a row's position in its scan task, under the number of its block of the input.
-_POSITION_BITS = 33
-_BLOCKS = 1 << 30
-MAX_FILES = 1 << 20
-
-_READ_FAULT = r"\[(?:USER_RAISED_EXCEPTION|FAILED_READ_FILE\.\w+)\] (.*?)\s*SQLSTATE"
+_RAISED_FAULT = r"\[USER_RAISED_EXCEPTION\] (.*?)\s*SQLSTATE"
 
 # What a column's control total adds up, by its type.
 _CONTROL_VALUE = {
@@ -35,30 +32,66 @@ _CONTROL_VALUE = {
 }
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, multiline: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read CSV with a header, binding columns by name; without a schema, types are inferred.
 
-    Null markers become null, short lines are padded and nothing is trimmed. With a schema, a line
-    with surplus fields or a value that is not of its type fails the job, and a declared ``line_no``
-    is not read but follows file order. ``multiline`` lets quoted values hold line breaks at the
-    price of one task per file; turn it off to split large files whose values hold none.
+    Null markers become null, short lines are padded, quoted values may hold line breaks and nothing
+    is trimmed. With a schema, files are read in splits and parsed once, now, into an intermediate
+    table: surplus fields, an unclosed quote or a value not of its type raise an :class:`InputError`.
+    A declared ``line_no`` is not read but is the line on which the row starts, headers not counted.
     """
     if not files.exists(spark, path):
         raise InputError(f"{path} does not exist")
-    options = {"header": True, "escape": '"', "multiLine": multiline, "enforceSchema": False}
-    text = spark.read.csv(path, inferSchema=schema is None, **options)
     if schema is None:
+        options = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
+        text = spark.read.csv(path, inferSchema=True, **options)
         return _markers_as_null(text, [f.name for f in text.schema if f.dataType == TEXT])
+    try:
+        with steady_splits(spark):
+            return _stage(scan_lines(spark, path), schema, path).selectExpr(*schema.names)
+    except (PySparkException, Py4JJavaError) as error:
+        if fault := re.search(_RAISED_FAULT, str(error), re.DOTALL):
+            raise InputError(fault.group(1)) from error
+        if "MALFORMED_CSV_RECORD" in str(error):
+            raise InputError(f"{path} holds a line with surplus fields") from error
+        raise
+
+
+def _stage(lines: DataFrame, schema: T.StructType, path: str) -> DataFrame:
+    """Write the parsed rows. The lines of longer records are set aside, joined and parsed after."""
+    header, delivered = header_of(lines), without(schema, "line_no")
+    require_columns(header, delivered, path)
+    numbered = numbered_lines(lines, header, path).where(f"record IS NOT NULL OR NOT {IS_BLANK}")
+    sorted_out = numbered.selectExpr(
+        "line_no",
+        "record",
+        "IF(record IS NULL, value, NULL) AS whole",
+        "IF(record IS NULL, NULL, value) AS piece",
+    )
+    staged, found = materialize_with(
+        _parsed(sorted_out, header, delivered, path), pieces="count(piece)"
+    )
+    if not found["pieces"]:
+        return staged
+    in_order = "array_sort(collect_list(struct(line_no, piece))).piece"
+    rejoined = (
+        staged.where("record IS NOT NULL")
+        .groupBy("record")
+        .agg(*named(line_no="min(line_no)", whole=f"array_join({in_order}, chr(10))"))
+    )
+    longer = materialize(_parsed(rejoined, header, delivered, path))
+    return union_all([staged.where("record IS NULL"), longer])
+
 
-    delivered = without(schema, "line_no")
-    require_columns(text.columns, delivered, path)
-    text = spark.read.csv(path, text.schema, maxColumns=len(text.columns), **options)
-    if "line_no" in schema.names:
-        text = _in_file_order(text)
-    typed = {f.name: _typed(f, path) for f in delivered if f.dataType != TEXT}
-    return _markers_as_null(text, delivered.names).withColumns(typed).selectExpr(*schema.names)
+def _parsed(records: DataFrame, header: list[str], schema: T.StructType, path: str) -> DataFrame:
+    """Replace the text of the ``whole`` record by the typed columns."""
+    text = F.expr("IF(endswith(whole, chr(13)), left(whole, length(whole) - 1), whole)")
+    layout = ", ".join(f"field_{place} string" for place in range(len(header)))
+    fields = F.from_csv(text, layout, {"escape": '"', "maxColumns": str(len(header))})
+    bound = {name: F.col(f"fields.field_{header.index(name)}") for name in schema.names}
+    values = records.withColumn("fields", fields).withColumns(bound).drop("whole", "fields")
+    typed = {f.name: _typed(f, path) for f in schema if f.dataType != TEXT}
+    return _markers_as_null(values, schema.names).withColumns(typed)
 
 
 def _markers_as_null(rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -73,70 +106,23 @@ def _typed(field: T.StructField, path: str) -> Column:
     )
 
 
-def _natural_order(name: str) -> list:
-    return [int(part) if part.isdecimal() else part for part in re.split(r"(\d+)", name)]
-
-
-def _in_file_order(scan: DataFrame) -> DataFrame:
-    """Add a ``line_no`` that rises with file name and position, without a shuffle or a count."""
-    names = sorted((path.rsplit("/", 1)[1] for path in scan.inputFiles()), key=_natural_order)
-    if len(names) > MAX_FILES or len(set(names)) < len(names):
-        raise InputError(f"a CSV source is at most {MAX_FILES} files with different names")
-    listing = F.posexplode(F.split(F.lit("/".join(names)), "/")).alias("_file_no", "_file")
-    file_numbers = scan.sparkSession.range(0, 1, 1, 1).select(listing)
-    per_file = _BLOCKS // len(names)
-    located = scan.selectExpr(
-        "*",
-        "_metadata.file_name AS _file",
-        f"floor(_metadata.file_block_start / _metadata.file_size * {per_file}) AS _block",
-        f"monotonically_increasing_id() % {1 << _POSITION_BITS} AS _position",
-    )
-    line_no = f"shiftleft(_file_no * {per_file}L + _block, {_POSITION_BITS}) + _position"
-    return located.join(F.broadcast(file_numbers), "_file", "left").withColumn(
-        "line_no", F.expr(line_no)
-    )
-
-
 def read_csv_sources(
-    spark: SparkSession,
-    folder: str,
-    file_names: Mapping[str, str] | None = None,
-    multiline: bool = True,
+    spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None
 ) -> Tables:
-    """Open all five sources, ``<name>.csv`` unless ``file_names`` says otherwise.
+    """Read all five sources, ``<name>.csv`` unless ``file_names`` says otherwise.
 
-    A missing file or column raises an :class:`InputError` that names the source.
+    Anything missing or unreadable raises an :class:`InputError` that names the source.
     """
 
-    def open_source(name: str) -> DataFrame:
+    def read_source(name: str) -> DataFrame:
         file_name = (file_names or {}).get(name, f"{name}.csv")
         try:
-            return read_csv(spark, f"{folder}/{file_name}", SOURCES[name], multiline)
+            return read_csv(spark, f"{folder}/{file_name}", SOURCES[name])
         except InputError as error:
-            raise InputError(f"source {name}: {error}") from None
-
-    return dict(zip(SOURCES, in_parallel(spark, open_source, SOURCES)))
+            raise InputError(f"source {name}: {error}") from error
 
-
-def check_sources(tables: Tables) -> dict[str, int]:
-    """Parse every line, number and flag of the five CSV sources and return their row counts.
-
-    What cannot be read raises an :class:`InputError`.
-    """
-
-    def count(name: str) -> DataFrame:
-        first, *others = without(SOURCES[name], "line_no")
-        parsed = [first.name, *(field.name for field in others if field.dataType != TEXT)]
-        return tables[name].selectExpr(
-            f"'{name}' AS source", "count(*) AS row_count", f"count({', '.join(parsed)}) AS parsed"
-        )
-
-    try:
-        return {row.source: row.row_count for row in union_all(map(count, SOURCES)).collect()}
-    except (PySparkException, Py4JJavaError) as error:
-        if fault := re.search(_READ_FAULT, str(error)):
-            raise InputError(fault.group(1)) from error
-        raise
+    with steady_splits(spark):
+        return dict(zip(SOURCES, in_parallel(spark, read_source, SOURCES)))
 
 
 def control_totals(tables: Tables) -> DataFrame:
@@ -163,6 +149,6 @@ def control_totals(tables: Tables) -> DataFrame:
 @query
 def load_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the five tables as CSV, read them back and give control totals per column."""
-    folder = scratch_folder(spark, "delivery")
-    write_csv_sources(spark, ParquetTables(spark, data_dir), folder)
-    return control_totals(read_csv_sources(spark, folder))
+    with temporary_folder(spark) as folder:
+        write_csv_sources(spark, ParquetTables(spark, data_dir), folder)
+        return control_totals(read_csv_sources(spark, folder))

@@ -24,7 +24,7 @@ from tapledger.plans.taps import as_taps
 from tapledger.sinks.versioned import VersionedTable
 from tapledger.sources.parquet import Tables
 from tapledger.sources.replay import deliver_files
-from tapledger.workspace import is_local, scratch_scope, temporary_folder
+from tapledger.workspace import default_settings, is_local, scratch_scope, temporary_folder
 
 REPLAY_DELIVERIES = 3
 
@@ -42,15 +42,8 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     wanted = dict(_STATE_SETTINGS)
     if is_local(spark):
         wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _starting:
-        unset = [key for key in wanted if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, wanted[key])
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    with _starting, default_settings(spark, wanted):
+        yield
 
 
 def read_feed(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:

@@ -9,7 +9,7 @@ import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -116,6 +116,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
+@contextmanager
+def default_settings(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
+    """For one block of code, fill in those of the settings that the session leaves open."""
+    unset = [key for key in wanted if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, wanted[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def in_parallel(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Submit one independent Spark action per item at the same time; results keep their order."""
     with ThreadPoolExecutor() as pool:

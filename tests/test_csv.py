@@ -1,9 +1,11 @@
 """Reading and writing CSV, and setting faulty lines aside. The corrupted lines are made up."""
 
+from itertools import accumulate
 from random import Random
 
 import pytest
 
+from tapledger.errors import InputError
 from tapledger.plans.cleaning import BUS, clean
 from tapledger.plans.ingest import load_assignment_files, load_tap_files
 from tapledger.plans.steps import scan_csv
@@ -19,6 +21,13 @@ from tests.comparing import assert_same_rows, rows_of
 NUMBERED = layout(line_no=LONG, n=INT)
 
 
+def in_small_splits(spark, size: int):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", size)
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    return session
+
+
 def test_any_text_and_the_order_of_lines_survive_the_round_trip(spark, tmp_path):
     random = Random(0)
     texts = [
@@ -55,21 +64,41 @@ def test_file_order_holds_across_many_files_and_splits(spark, tmp_path):
         lines = ["n", *map(str, range(first, first + size))]
         (tmp_path / f"day é+%{part}.csv").write_text("\n".join(lines))
         first += size
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
-    session.conf.set("spark.sql.files.openCostInBytes", "0")
-    read = read_csv(session, str(tmp_path), NUMBERED, multiline=False)
-    assert read.rdd.getNumPartitions() > 12
-    lines, numbers = zip(*sorted(read.collect()))
-    assert len(set(lines)) == first
-    assert numbers == tuple(range(first))
+    read = read_csv(in_small_splits(spark, 3000), str(tmp_path), NUMBERED)
+    assert len(read.inputFiles()) > 12
+    assert sorted(read.collect()) == [(n + 1, n) for n in range(first)]
+
+
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    random = Random(1)
+    spellings = {
+        "plain": "plain",
+        '5" disk': '5" disk',
+        'two\r\n"lines"': '"two\r\n""lines"""',
+        "\n7,looks whole\n\n": '"\n7,looks whole\n\n"',
+        "long\n" * 200: '"' + "long\n" * 200 + '"',
+    }
+    texts = random.choices(list(spellings), [20, 3, 3, 3, 0.3], k=600)
+    records = [f"{n},{spellings[text]}" for n, text in enumerate(texts)]
+    (tmp_path / "one.csv").write_bytes("\r\n".join(["", "n,text", *records, "", ""]).encode())
+    schema = layout(line_no=LONG, n=INT, text=TEXT)
+    read = read_csv(in_small_splits(spark, 700), str(tmp_path), schema)
+    assert len(read.inputFiles()) > 10
+    starts = accumulate((text.count("\n") + 1 for text in texts), initial=1)
+    assert sorted(read.collect()) == list(zip(starts, range(600), texts))
+
+
+def test_a_quote_that_is_never_closed_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('n\n1\n"2\n3\n')
+    with pytest.raises(InputError, match="quote opened in line 2"):
+        read_csv(spark, str(tmp_path), NUMBERED)
 
 
 def test_parts_with_another_column_order_are_refused_not_misread(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n,m\n1,2\n")
     (tmp_path / "b.csv").write_text("m,n\n2,1\n")
-    with pytest.raises(Exception, match="header does not conform|FAILED_READ_FILE"):
-        read_csv(spark, str(tmp_path), NUMBERED).collect()
+    with pytest.raises(InputError, match="different headers"):
+        read_csv(spark, str(tmp_path), NUMBERED)
 
 
 def source_lines(tables_of, feed: str, **files: list[str]):

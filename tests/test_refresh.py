@@ -1,6 +1,7 @@
 """The daily job from CSV files to CSV files, on made-up rows whose reports were worked by hand."""
 
 import csv
+import re
 from pathlib import Path
 
 import pytest
@@ -18,6 +19,7 @@ from tapledger.plans.refresh import (
     rebuild_tables,
     refresh,
 )
+from tapledger.plans.warehouse import load_existing_warehouse
 from tapledger.schemas import SOURCES, without
 from tapledger.sinks.database import URL_VARIABLE, Database, trial_database
 from tapledger.sinks.parquet import ParquetStore
@@ -180,6 +182,35 @@ def test_the_command_line_runs_the_job_on_files_of_other_names(spark, sources, s
     assert report_files(store) == REPORT_FILES
 
 
+def test_a_month_first_feed_needs_its_pattern_and_tables_can_be_renamed(
+    spark, sources, store, caplog
+):
+    for feed in ("bus_taps.csv", "shelter_taps.csv"):
+        text = (sources / feed).read_text()
+        (sources / feed).write_text(re.sub(r"2026-03-0(\d)[ T]([\d:]+)[.\d]*", r"3/\1/2026 \2", text))
+    refresh(spark, str(sources), store.root)
+    assert re.search(r"WARNING.*bus_taps: [56] of 6 waktu_transaksi unreadable", caplog.text)
+
+    options = ["--time-pattern", "M/d/yyyy H:mm:ss", "--table", "clean_bus_taps=rides"]
+    assert main(["refresh", str(sources), store.root, *options]) == 0
+    assert report_files(store) == REPORT_FILES
+    assert spark.read.parquet(store.path("rides")).count() == 6
+    assert main(["refresh", str(sources), store.root, "--table", "report_fare=a;b"]) == 1
+
+
+def test_every_stored_column_is_the_same_under_other_splits(spark, messy_dir, tmp_path):
+    outputs = []
+    for parts, split_bytes in ((2, "1m"), (5, "8k")):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", parts)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        store = ParquetStore(spark, str(tmp_path / split_bytes))
+        full_refresh(session, messy_dir, store.root)
+        outputs.append([sorted(map(repr, store.read(*t).collect())) for t in OUTPUT_TABLES.items()])
+    assert outputs[0] == outputs[1]
+
+
 def test_the_sample_tables_give_the_same_reports_by_way_of_csv(spark, sample_dir):
     assert_matches_definition(full_refresh(spark, sample_dir), "build_reports", sample_dir)
 
@@ -225,12 +256,45 @@ def test_values_reach_the_database_unchanged_whatever_it_held(spark, tables_of,
     assert held == rows_of(store.read(BUS.clean_table, BUS.clean_schema).drop(*TIME_COLUMNS))
 
 
-def test_the_database_totals_of_messy_taps_are_right_on_days_that_jdbc_has(spark, folder_of):
-    messy = messy_tables(seed=1)
-    for table in ("bus_taps", "shelter_taps"):
-        messy[table] = [row for row in messy[table] if "1582-10" not in str(row["waktu_transaksi"])]
-    folder = folder_of(**messy)
-    assert_matches_definition(publish_to_database(spark, folder), "publish_to_database", folder)
+@pytest.fixture
+def jvm_in_berlin(spark):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/Berlin"))
+    yield
+    zones.setDefault(before)
+
+
+def test_times_that_a_zone_or_calendar_skips_reach_the_database(spark, jvm_in_berlin):
+    # The session's zone skips the first, the JVM's the second, and the calendar reform the third.
+    times = ["2026-03-08 02:30:00.5", "2026-03-29 02:30:00.5", "1582-10-10 12:00:00.5"]
+    rows = spark.createDataFrame(zip(times), "t string").selectExpr("CAST(t AS TIMESTAMP_NTZ) AS t")
+    with trial_database(spark) as database:
+        database.replace("skipped", rows)
+        day = database.day_number_sql('"t"')
+        held = database.select(f'SELECT {day} AS d, HOUR("t") AS h, MINUTE("t") AS m FROM skipped')
+        assert rows_of(held) == [(15821010, 12, 0), (20260308, 2, 30), (20260329, 2, 30)]
+        tables = database.select("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+        assert rows_of(tables) == [("SKIPPED",)]
+
+
+def test_a_warehouse_gets_the_taps_that_fit_and_reports_of_all(spark, folder_of, store):
+    statuses = {1: "S", 2: " S ", 3: "long", 4: "𝄞𝄞", 5: None}
+    taps = [tap(line, status_var=status) for line, status in statuses.items()]
+    folder = folder_of(bus_taps=[*taps, tap(6, uuid="id3"), tap(7, card_type_var="Platinum")])
+    limits = {"status_var": 3, "card_type_var": 4}
+    with trial_database(spark) as database:
+        database.replace("unrelated", spark.range(3))
+        profile = load_existing_warehouse(
+            spark, folder, store.root, database, {BUS.clean_table: "Rides"}, limits
+        )
+        assert database.read("unrelated").count() == 3
+    held = {row[:2]: row[2:] for row in profile.collect()}
+    assert held["rides", "status_var"] == (3, 3, 1, 3)
+    assert held["rides", "uuid"] == (None, 3, 0, 3)
+    assert held["report_card_type", "card_type_var"] == (None, 2, 0, 8)
+    aside = spark.read.parquet(store.path("checked_bus_taps/outcome=quarantined"))
+    assert rows_of(aside.select("line_no")) == [(3,), (4,), (7,)]
 
 
 def test_rows_that_a_retried_task_inserted_twice_are_loaded_afresh(
