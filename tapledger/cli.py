@@ -54,7 +54,8 @@ def _refresh(args: argparse.Namespace) -> None:
         database=Database.from_environment(spark),
         catalog_database=args.catalog_database,
         file_names=dict(args.file),
-        multiline=not args.single_line,
+        table_names=dict(args.table),
+        time_patterns=args.time_pattern,
     )
 
 
@@ -62,7 +63,8 @@ def _update(args: argparse.Namespace) -> None:
     spark = _session(args)
     tables = ParquetTables(spark, args.delivery_dir)
     delivery = {feed.table: tables[feed.table] for feed in FEEDS}
-    update_reports(ParquetStore(spark, args.output_dir), delivery, RouteLookup.build(tables))
+    store = ParquetStore(spark, args.output_dir, names=dict(args.table))
+    update_reports(store, delivery, RouteLookup.build(tables), args.time_pattern)
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -117,14 +119,17 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("output_dir")
     daily.add_argument("--file", metavar="SOURCE=NAME", help="a source's file name", **pairs)
     daily.add_argument("--catalog-database", help="also register the tables in this database")
-    daily.add_argument(
-        "--single-line", action="store_true", help="no value holds a line break, so split big files"
-    )
 
     update = command("update", _update, "merge a delivery of taps and rewrite the affected days")
     update.add_argument("delivery_dir", help="the new taps and the whole lookups, as Parquet")
     update.add_argument("output_dir")
 
+    for job in (daily, update):
+        job.add_argument("--table", metavar="TABLE=NAME", help="an output table's name", **pairs)
+        job.add_argument(
+            "--time-pattern", action="append", default=[], help="a further form, like 'M/d/yyyy H:mm'"
+        )
+
     stream = command("stream", _stream, "start or resume a streaming job")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("inbox", help="holds the folders bus_taps and shelter_taps")

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapledger import files
 from tapledger.catalog import query
 from tapledger.functions.expressions import named
 from tapledger.functions.times import day_set, on_days
@@ -30,14 +31,13 @@ from tapledger.workspace import in_parallel, materialize_with
 log = logging.getLogger(__name__)
 
 DELIVERY_CUTOFFS = (dt.datetime(2026, 3, 30), dt.datetime(2026, 4, 6))
-MAX_BROADCAST_IDS = 5_000_000
 
 CURRENT_ASSIGNMENTS = layout(
     tanggal=DATE, no_body_var_std=TEXT, rute_realisasi=TEXT, line_no=LONG, first_line_no=LONG
 )
 
 # A non-null stand-in for the id, so that deduplication and join share one shuffle.
-_TAP_ID = "coalesce(uuid || '.', '') AS tap_id"
+_TAP_ID = "coalesce(uuid || '.', '')"
 
 
 class MergeCount(NamedTuple):
@@ -51,38 +51,46 @@ class MergeCount(NamedTuple):
 def tap_table(store: ParquetStore, feed: Feed) -> VersionedTable:
     """A feed's cleaned taps. The time is part of the key so that a removal tells its day."""
     path, time = store.section("versioned").path(feed.clean_table), "waktu_transaksi"
-    return VersionedTable(store.spark, path, feed.clean_schema, ["line_no", time], [time])
+    return VersionedTable(store.spark, path, feed.clean_schema, ["line_no", time], [time], _TAP_ID)
 
 
-def _stored_rivals(table: VersionedTable, delivery: DataFrame, delivered: int) -> DataFrame:
-    """The ids and keys of the stored rows that a delivery of so many rows may repeat.
+def adopt_refresh(store: ParquetStore, feed: Feed) -> None:
+    """Start over from the cleaned taps of the daily job, if it has run since the last merge.
 
-    A small delivery's ids filter the scan, so that the history does not have to be shuffled.
+    A run is known by the names of the files that it wrote.
     """
-    stored = table.read()
-    if delivered <= MAX_BROADCAST_IDS:
-        ids = F.broadcast(delivery.select(F.xxhash64("uuid").alias("id_hash")))
-        stored = stored.join(ids, F.expr("xxhash64(uuid) = id_hash"), "left_semi")
-    return stored.selectExpr(_TAP_ID, *[f"{key} AS stored_{key}" for key in table.keys])
-
-
-def merge_delivery(store: ParquetStore, feed: Feed, delivery: DataFrame) -> MergeCount:
+    parts = files.matching(store.spark, f"{store.path(feed.clean_table)}/part-*")
+    if not parts:
+        return
+    table, marker = tap_table(store, feed), f"_from-{min(parts).rpartition('/')[2]}"
+    if not table.versions(marker):
+        refreshed = as_changes(store.read(feed.clean_table, feed.clean_schema))
+        version = table.next_version()
+        table.commit(version, refreshed.union(as_changes(table.read(), "false", "true")))
+        table.mark(version, marker)
+
+
+def merge_delivery(
+    store: ParquetStore, feed: Feed, delivery: DataFrame, time_patterns: Sequence[str] = ()
+) -> MergeCount:
     """Insert a delivery's unseen ids, and replace a stored id where it brings a lower line.
 
-    Of the stored table only the ids and keys are read, and none of it is rewritten.
+    Of the stored table only the ids and keys are read, and none of it is shuffled or rewritten.
     """
     table, raw = tap_table(store, feed), conform(delivery, feed.schema, feed.table)
-    delivered = raw.count()
-    offered = keep_first(prepare(raw, feed).selectExpr("*", _TAP_ID), ["tap_id"], ["line_no"])
-    stored = _stored_rivals(table, raw, delivered)
-    winners = offered.join(stored, "tap_id", "left").where(
-        "stored_line_no IS NULL OR line_no < stored_line_no"
-    )
-    changes = as_changes(winners, removed="stored_line_no IS NOT NULL").withColumns(
-        {key: F.expr(f"IF(change = '{REMOVED}', stored_{key}, {key})") for key in table.keys}
-    )
-    counted = {change: f"count_if(change = '{change}')" for change in (ADDED, REMOVED)}
-    rows = table.commit(table.next_version(), changes, **counted)
+    delivered, tap_id = raw.count(), f"{_TAP_ID} AS tap_id"
+    prepared = prepare(raw, feed, time_patterns)
+    offered = keep_first(prepared.selectExpr("*", tap_id), ["tap_id"], ["line_no"])
+    with table.matching(prepared) as rivals:
+        stored = rivals.selectExpr(tap_id, *[f"{key} AS stored_{key}" for key in table.keys])
+        winners = offered.join(stored, "tap_id", "left").where(
+            "stored_line_no IS NULL OR line_no < stored_line_no"
+        )
+        changes = as_changes(winners, removed="stored_line_no IS NOT NULL").withColumns(
+            {key: F.expr(f"IF(change = '{REMOVED}', stored_{key}, {key})") for key in table.keys}
+        )
+        counted = {change: f"count_if(change = '{change}')" for change in (ADDED, REMOVED)}
+        rows = table.commit(table.next_version(), changes, **counted)
     count = MergeCount(rows[ADDED] - rows[REMOVED], rows[REMOVED], delivered - rows[ADDED])
     log.info("%s: %d inserted, %d replaced, %d ignored", feed.clean_table, *count)
     return count

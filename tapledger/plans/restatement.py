@@ -2,16 +2,17 @@
 
 import datetime as dt
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapledger import files
 from tapledger.catalog import query
 from tapledger.functions.times import day_set, during_days, on_days, to_date
 from tapledger.operators.combine import look_up, union_all
-from tapledger.plans.cleaning import FEEDS
-from tapledger.plans.merges import merge_delivery, tap_table
+from tapledger.plans.cleaning import FEEDS, Feed
+from tapledger.plans.merges import adopt_refresh, merge_delivery, tap_table
 from tapledger.plans.reports import (
     REPORTS,
     ROUTE,
@@ -43,16 +44,25 @@ def by_day(store: ParquetStore) -> ParquetStore:
 
 
 def update_reports(
-    store: ParquetStore, delivery: Mapping[str, DataFrame], lookup: RouteLookup
+    store: ParquetStore,
+    delivery: Mapping[str, DataFrame],
+    lookup: RouteLookup,
+    time_patterns: Sequence[str] = (),
 ) -> list[dt.date]:
     """Merge raw taps, given by table name, and rebuild the report days they affect; returns those.
 
     A day is affected when it gains a tap or loses one to a lower line of the same id. A merge is
     marked as reported only after the reports are written, so a later call makes up for a stop.
+    Merging continues from the last run of the daily job into the same store, if there was one.
     """
     spark = store.spark
-    feeds = [feed for feed in FEEDS if feed.table in delivery]
-    in_parallel(spark, lambda feed: merge_delivery(store, feed, delivery[feed.table]), feeds)
+
+    def merge(feed: Feed) -> None:
+        adopt_refresh(store, feed)
+        if feed.table in delivery:
+            merge_delivery(store, feed, delivery[feed.table], time_patterns)
+
+    in_parallel(spark, merge, FEEDS)
 
     tables = [tap_table(store, feed) for feed in FEEDS]
     unreported = [sorted(set(t.versions()) - set(t.versions(_REPORTED))) for t in tables]
@@ -102,13 +112,15 @@ def route_report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 def correct_route_report(store: ParquetStore, corrected: DataFrame) -> DataFrame:
     """Bring the stored, day-partitioned route report to new content and return the changes.
 
-    The changes are appended to the change log first and then merged into the days they concern.
+    The changes go to the change log first and are then merged into the days they concern. The log
+    takes only those that it lacks, so a backfill that is repeated stores each change once.
     """
     stored = by_day(store).read(ROUTE.table, ROUTE.schema)
     changes, found = materialize_with(
         route_report_changes(stored, corrected), days=day_set("tanggal")
     )
-    store.append(CHANGE_LOG, changes)
+    files.make_folder(store.spark, store.path(CHANGE_LOG))
+    store.append(CHANGE_LOG, changes.subtract(store.read(CHANGE_LOG, changes.schema)))
 
     kept = stored.where(on_days("tanggal", found["days"])).join(changes, ROUTE.keys, "left_anti")
     written = changes.where(F.col("change_kind") != "delete").selectExpr(

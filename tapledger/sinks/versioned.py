@@ -7,10 +7,14 @@ Each change to a table is a numbered folder of the rows it adds and the keys it
     <table>/version=7/_committed
 
 A version counts once its marker exists, so a stop leaves either all of it or none of it, and
-writing it costs no more than the change itself. A table has one writer at a time.
+writing it costs no more than the change itself. A table has one writer at a time, and compacts
+itself every so many versions, so that a read opens a bounded number of folders.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,12 +24,14 @@ from pyspark.sql.types import StructField, StructType
 from tapledger import files
 from tapledger.functions.expressions import named
 from tapledger.operators.combine import look_up, union_all
+from tapledger.operators.dedup import keep_first
 from tapledger.schemas import LONG, empty_table
 from tapledger.sinks.parquet import table_writer
 from tapledger.workspace import Metrics, observed
 
-ADDED, REMOVED = "added", "removed"
-UPSERTS_PER_COMPACTION = 32
+ADDED, REMOVED, SNAPSHOT = "added", "removed", "snapshot"
+VERSIONS_PER_COMPACTION = 32
+ROW_ID = "row_id"
 
 _COMMITTED, _COMPACTED = "_committed", "_compacted"
 
@@ -40,20 +46,34 @@ def _discard(rows: DataFrame) -> None:
     rows.write.save(format="noop", mode="append")
 
 
+@contextmanager
+def _catalog_name(spark: SparkSession) -> Iterator[str]:
+    """A passing name for an external table: Spark knows of buckets only through its catalog."""
+    name = f"tapledger_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 @dataclass(frozen=True)
 class VersionedTable:
-    """One row per key. Files are sorted by ``cluster_by``, so that filters on it skip data."""
+    """One row per key. Files are sorted by ``cluster_by``, so that filters on it skip data.
+
+    ``row_id`` is SQL for a text that is never null and that no two current rows share. With it the
+    files are bucketed by that text, and :meth:`matching` finds rows without shuffling the table.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
     cluster_by: Sequence[str] = ()
+    row_id: str | None = None
 
     def versions(self, marker: str = _COMMITTED) -> list[int]:
         """The committed versions, or those that carry another marker, in ascending order."""
-        markers = files.matching(self.spark, f"{self._folder('*')}/{marker}")
-        return sorted(int(path.split("/")[-2].removeprefix("version=")) for path in markers)
+        return sorted(self._listing()[marker])
 
     def next_version(self) -> int:
         """The number after the last committed version."""
@@ -69,20 +89,37 @@ class VersionedTable:
 
     def read_with_versions(self, where: Column | None = None) -> DataFrame:
         """As :meth:`read`, with the ``version`` that added or compacted each row."""
-        snapshot = max(self.versions(_COMPACTED), default=-1)
-        later = [version for version in self.versions() if version > snapshot]
-        added = self._parts("snapshot", [snapshot]) + self._parts(ADDED, later)
-        rows = self._scan(added, where)
-        if removed := self._parts(REMOVED, later):
+        parts = self._current_parts()
+        rows = self._scan([part for part in parts if part[1] != REMOVED], where)
+        if removed := [part for part in parts if part[1] == REMOVED]:
             same_key = " AND ".join(f"kept.{key} <=> gone.{key}" for key in self.keys)
             superseded = F.expr(f"{same_key} AND kept.version < gone.version")
             gone = self._scan(removed, where).alias("gone")
             rows = rows.alias("kept").join(gone, superseded, "left_anti")
         return rows
 
+    @contextmanager
+    def matching(self, rows: DataFrame, where: Column | None = None) -> Iterator[DataFrame]:
+        """For one block of code, the current rows that have the id, or else key, of one of ``rows``.
+
+        Only the ids asked for are shuffled, each to its bucket. ``where`` serves a table without
+        buckets: a condition that all of ``rows`` meet spares reading the rest.
+        """
+        parts = self._current_parts() if self.row_id else []
+        if not parts:
+            yield look_up(self.read(where), rows.select(*self.keys), self.keys, "left_semi")
+            return
+        with _catalog_name(rows.sparkSession) as name:
+            history = self._by_bucket(rows.sparkSession, name, parts)
+            wanted = rows.selectExpr(f"{self.row_id} AS {ROW_ID}").distinct().hint("shuffle_hash")
+            newest_first = ["version DESC", f"change = '{REMOVED}'"]
+            latest = keep_first(history.join(wanted, ROW_ID, "left_semi"), [ROW_ID], newest_first)
+            yield latest.where(f"change != '{REMOVED}'").select(*self.schema.names)
+
     def touched(self, versions: Sequence[int]) -> DataFrame:
         """The keys that the given versions added or removed, with repeats."""
-        parts = self._parts(ADDED, versions) + self._parts(REMOVED, versions)
+        listing = self._listing()
+        parts = [(v, change) for v in versions for change in (ADDED, REMOVED) if v in listing[change]]
         return self._scan(parts).selectExpr(*self.keys)
 
     def commit(self, version: int, changes: DataFrame, **metrics: str) -> Metrics:
@@ -96,33 +133,24 @@ class VersionedTable:
             raise ValueError(f"{self.path} is already past version {version}")
         if version == latest:
             return observed(changes, _discard, **metrics)
-
-        def write(rows: DataFrame) -> None:
-            stored = rows.selectExpr("change", *self.schema.names)
-            writer = table_writer(stored.sortWithinPartitions("change", *self.cluster_by))
-            writer.save(self._folder(version), mode="overwrite", partitionBy="change")
-
-        found = observed(changes, write, **metrics)
+        if version and version % VERSIONS_PER_COMPACTION == 0:
+            self.compact()
+        dealt, folder = self._in_buckets(changes), self._folder(version)
+        found = observed(dealt, lambda rows: self._write(rows, folder, "change"), **metrics)
         self.mark(version, _COMMITTED)
         return found
 
     def upsert(
         self, version: int, rows: DataFrame, where: Column | None = None, **combine: str
     ) -> None:
-        """Merge rows into the stored rows of their keys, with one SQL aggregate per other column.
-
-        ``where`` is a condition that all of ``rows`` meet; it spares reading the rest of the table.
-        Updates leave superseded rows behind, so every so many versions the table is compacted.
-        """
-        stored = look_up(self.read(where), rows.select(*self.keys), self.keys, "left_semi")
-        merged = (
-            union_all([stored.withColumn("is_stored", F.lit(True)), rows])
-            .groupBy(*self.keys)
-            .agg(*named(**combine, was_stored="bool_or(is_stored)"))
-        )
-        self.commit(version, as_changes(merged, removed="was_stored"))
-        if (version + 1) % UPSERTS_PER_COMPACTION == 0:
-            self.compact()
+        """Merge rows into the :meth:`matching` stored ones, with a SQL aggregate per other column."""
+        with self.matching(rows, where) as stored:
+            merged = (
+                union_all([stored.withColumn("is_stored", F.lit(True)), rows])
+                .groupBy(*self.keys)
+                .agg(*named(**combine, was_stored="bool_or(is_stored)"))
+            )
+            self.commit(version, as_changes(merged, removed="was_stored"))
 
     def compact(self) -> list[str]:
         """Write the current rows as one snapshot from which later reads start.
@@ -131,23 +159,79 @@ class VersionedTable:
         """
         versions = self.versions()
         if versions and versions[-1] not in self.versions(_COMPACTED):
-            rows = self.read()
-            rows = rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows
-            rows.write.parquet(f"{self._folder(versions[-1])}/change=snapshot", mode="overwrite")
+            self._write(self._in_buckets(self.read()), self._part(versions[-1], SNAPSHOT))
             self.mark(versions[-1], _COMPACTED)
         return [self._folder(version) for version in versions[:-1]]
 
     def _folder(self, version: int | str) -> str:
         return f"{self.path}/version={version}"
 
-    def _parts(self, change: str, versions: Sequence[int]) -> list[str]:
-        wanted = {f"version={version}" for version in versions}
-        found = files.matching(self.spark, f"{self._folder('*')}/change={change}")
-        return [path for path in found if path.split("/")[-2] in wanted]
+    def _part(self, version: int, change: str) -> str:
+        return f"{self._folder(version)}/change={change}"
 
-    def _scan(self, parts: list[str], where: Column | None = None) -> DataFrame:
+    def _listing(self) -> dict[str, set[int]]:
+        """The versions that have each marker and each kind of change, from one listing."""
+        found = defaultdict(set)
+        for path in files.matching(self.spark, f"{self._folder('*')}/*"):
+            folder, name = path.split("/")[-2:]
+            found[name.removeprefix("change=")].add(int(folder.removeprefix("version=")))
+        return found
+
+    def _current_parts(self) -> list[tuple[int, str]]:
+        """The last snapshot and the committed changes after it, as version and kind of change."""
+        listing = self._listing()
+        snapshot = max(listing[_COMPACTED], default=-1)
+        later = sorted(version for version in listing[_COMMITTED] if version > snapshot)
+        parts = [(v, change) for v in later for change in (ADDED, REMOVED) if v in listing[change]]
+        return [(snapshot, SNAPSHOT), *parts] if snapshot >= 0 else parts
+
+    def _scan(self, parts: list[tuple[int, str]], where: Column | None = None) -> DataFrame:
         schema = StructType([*self.schema, StructField("version", LONG)])
         if not parts:
             return empty_table(self.spark, schema)
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*parts)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*[self._part(*part) for part in parts])
         return (rows if where is None else rows.where(where)).drop("change")
+
+    def _buckets(self) -> int:
+        """The number of buckets, which the session that first writes the table sets for good."""
+        if markers := files.matching(self.spark, f"{self.path}/_buckets-*"):
+            return int(markers[0].rpartition("-")[2])
+        cores = self.spark.sparkContext.defaultParallelism
+        count = int(self.spark.conf.get("spark.sql.shuffle.partitions", None) or cores)
+        files.touch(self.spark, f"{self.path}/_buckets-{count}")
+        return count
+
+    def _by_bucket(self, spark: SparkSession, name: str, parts: list[tuple[int, str]]) -> DataFrame:
+        """Declare these parts as a bucketed table of the catalog, and open it."""
+
+        def location(path: str) -> str:
+            escaped = files.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+            return f"LOCATION '{escaped}'"
+
+        spark.sql(f"""
+            CREATE TABLE {name} ({self.schema.toDDL()}, {ROW_ID} STRING, version BIGINT, change STRING)
+            USING parquet PARTITIONED BY (version, change)
+            CLUSTERED BY ({ROW_ID}) INTO {self._buckets()} BUCKETS {location(self.path)}
+        """)
+        listed = [f"PARTITION (version = {version}, change = '{change}')" for version, change in parts]
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(listed)}")
+        return spark.table(name)
+
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        """The rows dealt so that each task writes one bucket, if the table has buckets."""
+        if not self.row_id:
+            return rows
+        return rows.withColumn(ROW_ID, F.expr(self.row_id)).repartition(self._buckets(), ROW_ID)
+
+    def _write(self, rows: DataFrame, folder: str, *split_by: str) -> None:
+        columns, order = [*split_by, *self.schema.names], [*split_by, *self.cluster_by]
+        if not self.row_id:
+            stored = rows.select(*columns)
+            writer = table_writer(stored.sortWithinPartitions(*order) if order else stored)
+            writer.save(folder, mode="overwrite", partitionBy=list(split_by))
+            return
+        writer = table_writer(rows.select(*columns, ROW_ID)).bucketBy(self._buckets(), ROW_ID)
+        writer = writer.sortBy(*self.cluster_by) if self.cluster_by else writer
+        with _catalog_name(rows.sparkSession) as name:
+            writer.saveAsTable(name, mode="overwrite", partitionBy=list(split_by), path=folder)

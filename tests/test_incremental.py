@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapledger.cli import main
 from tapledger.errors import InputError
@@ -15,24 +16,25 @@ from tapledger.plans.merges import (
     tap_table,
     upsert_assignments,
 )
+from tapledger.plans.refresh import rebuild_tables
 from tapledger.plans.reports import FARE, ROUTE, reports_of, stored_reports
 from tapledger.plans.restatement import CHANGE_LOG, by_day, correct_route_report, update_reports
 from tapledger.plans.routing import RouteLookup
 from tapledger.schemas import LONG, TEXT, layout
 from tapledger.sinks.parquet import ParquetStore
-from tapledger.sinks.versioned import UPSERTS_PER_COMPACTION, VersionedTable, as_changes
+from tapledger.sinks.versioned import VERSIONS_PER_COMPACTION, VersionedTable, as_changes
 from tapledger.sources.parquet import ParquetTables
 from tapledger.sources.replay import split_by_arrival
 from tests.building import files_under, tap
-from tests.comparing import assert_matches_definition, rows_of
+from tests.comparing import assert_matches_definition, final_plan, rows_of
 
 MONDAY, TUESDAY, WEDNESDAY = (dt.date(2026, 3, day) for day in (2, 3, 4))
 COUNTS = layout(key=TEXT, n=LONG)
 
 
-@pytest.fixture
-def counts(spark, store) -> VersionedTable:
-    return VersionedTable(spark, store.path("counts"), COUNTS, ["key"])
+@pytest.fixture(params=[None, "coalesce(key, '')"], ids=["plain", "bucketed"])
+def counts(spark, store, request) -> VersionedTable:
+    return VersionedTable(spark, store.path("it's counted"), COUNTS, ["key"], row_id=request.param)
 
 
 def add(table: VersionedTable, version: int, *rows: tuple) -> None:
@@ -54,19 +56,31 @@ def test_versions_insert_update_remove_and_survive_compaction(spark, counts):
 
 
 def test_a_day_filter_reaches_the_files_of_a_versioned_table(tables_of, store, capsys):
-    rows = [tap(line, f"2026-03-{9 - line:02d} 08:00:00") for line in range(5)]
+    rows = [tap(line, f"2026-03-{30 - line:02d} 08:00:00") for line in range(30)]
     merge_delivery(store, BUS, tables_of(bus_taps=rows)["bus_taps"])
     table = tap_table(store, BUS)
-    assert [row.line_no for row in table.read().collect()] == [4, 3, 2, 1, 0]
+    in_files = table.read().groupBy(F.input_file_name()).agg(F.collect_list("waktu_transaksi"))
+    assert all(times == sorted(times) for _, times in in_files.collect())
     table.read(during_days("waktu_transaksi", [0])).explain("formatted")
     assert "LessThan(waktu_transaksi,1970-01-02T00:00)" in capsys.readouterr().out
 
 
-def test_repeated_upserts_compact_the_table_by_themselves(counts):
+def test_a_table_compacts_itself_however_it_is_written(spark, counts):
     add(counts, 0, ("a", 1))
-    add(counts, UPSERTS_PER_COMPACTION - 1, ("a", 1))
-    assert rows_of(counts.read()) == [("a", 2)]
-    assert all("snapshot" in file for file in counts.read().inputFiles())
+    add(counts, 1, ("a", 1))
+    counts.commit(VERSIONS_PER_COMPACTION, as_changes(spark.createDataFrame([("b", 1)], COUNTS)))
+    assert rows_of(counts.read()) == [("a", 2), ("b", 1)]
+    folders = {"/".join(file.split("/")[-3:-1]) for file in counts.read().inputFiles()}
+    assert folders == {"version=1/change=snapshot", f"version={VERSIONS_PER_COMPACTION}/change=added"}
+
+
+def test_finding_the_rivals_of_a_delivery_shuffles_only_the_delivery(tables_of, store):
+    merge_delivery(store, BUS, tables_of(bus_taps=map(tap, range(50)))["bus_taps"])
+    with tap_table(store, BUS).matching(tables_of(bus_taps=[tap(7), tap(70)])["bus_taps"]) as rivals:
+        assert rows_of(rivals.select("line_no")) == [(7,)]
+        over_history, over_delivery = final_plan(rivals.select("line_no")).split("Bucketed: true")
+    assert "Exchange" not in over_history and "Broadcast" not in over_delivery
+    assert "fare_int" not in over_history
 
 
 def test_a_version_counts_only_once_and_only_when_complete(counts, stop_at):
@@ -90,9 +104,7 @@ def test_an_archive_splits_into_deliveries_exactly_at_the_cutoffs(tables_of):
     assert lines == [[0], [1, 2], [3, 4, 5]]
 
 
-@pytest.mark.parametrize("broadcast_ids", [0, 100])
-def test_a_merge_reports_what_became_of_each_row(tables_of, store, monkeypatch, broadcast_ids):
-    monkeypatch.setattr("tapledger.plans.merges.MAX_BROADCAST_IDS", broadcast_ids)
+def test_a_merge_reports_what_became_of_each_row(tables_of, store):
     first = tables_of(bus_taps=[tap(10), tap(20), tap(30, uuid=None), tap(31, uuid=None)])
     second = tables_of(
         bus_taps=[
@@ -163,7 +175,16 @@ def test_an_update_that_stopped_after_the_merge_is_made_up(folder_of, tables_of,
     assert rows_of(stored_reports(by_day(store))) == rows_of(rebuilt)
 
 
-def test_a_backfill_applies_and_stores_its_log_and_then_finds_nothing(spark, store):
+def test_an_update_continues_from_the_latest_refresh(tables_of, store):
+    for refreshed in (EARLY + [tap(1, "2026-03-09 08:00:00")], EARLY):
+        rebuild_tables(tables_of(bus_taps=refreshed, shelter_taps=EARLY), store)
+        update(store, tables_of(bus_taps=DISPLACING))
+        rebuilt = reports_of(tables_of(bus_taps=refreshed + DISPLACING, shelter_taps=EARLY))
+        assert rows_of(stored_reports(by_day(store))) == rows_of(rebuilt)
+    assert update(store, tables_of(bus_taps=DISPLACING)) == []
+
+
+def test_a_backfill_applies_and_stores_its_log_and_then_finds_nothing(spark, store, stop_at):
     def report(*rows: tuple):
         full = [(day, code, code, True, taps, taps * 10) for day, code, taps in rows]
         return spark.createDataFrame(full, ROUTE.schema)
@@ -171,6 +192,8 @@ def test_a_backfill_applies_and_stores_its_log_and_then_finds_nothing(spark, sto
     old = report((MONDAY, "1", 1), (TUESDAY, "1", 1), (TUESDAY, "2", 3), (WEDNESDAY, "1", 1))
     new = report((MONDAY, "1", 1), (TUESDAY, "1", 1), (TUESDAY, "2", 2), (TUESDAY, "N1", 0))
     by_day(store).replace_days(ROUTE.table, old)
+    with stop_at(ParquetStore, "replace_days"):
+        correct_route_report(store, new)
     changes = rows_of(correct_route_report(store, new))
     assert [change[4:] for change in changes] == [
         ("update", 3, 30, 2, 20), ("insert", None, None, 0, 0), ("delete", 1, 10, None, None),
