@@ -10,12 +10,15 @@ from tapledger.functions.expressions import named, sums
 from tapledger.functions.geo import metres_between, usable_position
 from tapledger.functions.times import week_start
 from tapledger.operators.timeline import Timeline, along_timelines
+from tapledger.plans.routing import UNKNOWN
 from tapledger.plans.taps import CARD_TIMELINE, TOTAL_AMOUNT, crowded_cards, customers
 from tapledger.sources.parquet import ParquetTables
+from tapledger.workspace import materialize
 
 MIN_JUMP_KM = 2
 MAX_SPEED_KMH = 120
 BALANCE_LIMIT = 2**31 - 1
+MAX_IDLE_DAYS = 31
 
 
 def find_balance_breaks(taps: DataFrame, crowded: Sequence[str] | None = None) -> DataFrame:
@@ -41,37 +44,68 @@ def find_balance_breaks(taps: DataFrame, crowded: Sequence[str] | None = None) -
     return along_timelines(balances.dropna(), CARD_TIMELINE, breaks, crowded)
 
 
-def daily_stored_value(taps: DataFrame) -> DataFrame:
-    """The cards of each type and their summed last known balances, on each day that changes them.
-
-    A card books the change since its previous day of use, so no card is copied onto idle days. A
-    balance at a limit of the reader's integers is a fault and is ignored.
-    """
-    reading = f"struct({', '.join(CARD_TIMELINE.order)}, card_type_var, balance_after_int)"
+def _bookings(taps: DataFrame) -> DataFrame:
+    """Per day of use and card type, the change in the number of cards and in their balances."""
+    order = ", ".join(CARD_TIMELINE.order)
+    is_sound = f"abs(bigint(balance_after_int)) < {BALANCE_LIMIT}"
     closing = (
-        taps.dropna(subset=["card_number_var", "tap_time", "card_type_var"])
-        .where(f"abs(bigint(balance_after_int)) < {BALANCE_LIMIT}")
+        taps.dropna(subset=["card_number_var", "tap_time"])
         .groupBy("card_number_var", "tanggal")
-        .agg(*named(reading=f"max({reading})"))
+        .agg(
+            *named(
+                balance=f"max_by(balance_after_int, ({order})) FILTER (WHERE {is_sound})",
+                kind=f"max_by(card_type_var, ({order})) FILTER (WHERE card_type_var IS NOT NULL)",
+            )
+        )
+    )
+    by_day = "OVER (PARTITION BY card_number_var ORDER BY tanggal)"
+    entries = """stack(2, kind, 1L, balance, previous_kind, -1L, previous_balance)
+                 AS (card_type_var, direction, balance)"""
+    known = closing.selectExpr(
+        "card_number_var",
+        "tanggal",
+        f"last(balance) IGNORE NULLS {by_day} AS balance",
+        f"coalesce(last(kind) IGNORE NULLS {by_day}, '{UNKNOWN}') AS kind",
     )
-    bookings = """stack(2,
-        reading.card_type_var, 1L, reading.balance_after_int,
-        previous_reading.card_type_var, -1L, previous_reading.balance_after_int
-    ) AS (card_type_var, direction, balance)"""
-    so_far = "OVER (PARTITION BY card_type_var ORDER BY tanggal)"
     return (
         Timeline(["card_number_var"], ["tanggal"])
-        .with_previous(closing, "reading")
-        .selectExpr("tanggal", bookings)
+        .with_previous(known, "kind", "balance")
+        .selectExpr("tanggal", entries)
         .where("balance IS NOT NULL")
         .groupBy("tanggal", "card_type_var")
         .agg(*named(added="sum(direction)", value_change="sum(direction * balance)"))
+    )
+
+
+def daily_stored_value(taps: DataFrame) -> DataFrame:
+    """The cards of each type and their summed last known balances, at the end of every day.
+
+    A card counts from its first balance on, under its last known type or else as ``UNKNOWN``. A
+    balance at a limit of the reader's integers is a fault and is ignored. A card books only its
+    changes; the totals are then carried over idle days, except through a silence of the whole
+    network of over ``MAX_IDLE_DAYS``, which a wrong clock explains.
+    """
+    bookings = materialize(_bookings(taps))
+    next_day = "lead(tanggal) OVER (ORDER BY tanggal)"
+    idle_until = f"IF(datediff(next_day, tanggal) <= {MAX_IDLE_DAYS + 1}, next_day - 1, tanggal)"
+    days = (
+        bookings.select("tanggal")
+        .distinct()
+        .selectExpr("tanggal", f"{next_day} AS next_day")
+        .selectExpr(f"flatten(collect_list(sequence(tanggal, {idle_until})))")
+    )
+    types = bookings.groupBy("card_type_var").agg(*named(first_day="min(tanggal)"))
+    calendar = types.withColumn("days", days.scalar()).withColumn("tanggal", F.explode("days"))
+    so_far = "OVER (PARTITION BY card_type_var ORDER BY tanggal)"
+    return (
+        calendar.where("tanggal >= first_day")
+        .join(bookings, ["card_type_var", "tanggal"], "left")
         .selectExpr(
             "tanggal",
             "card_type_var",
             f"sum(added) {so_far} AS cards",
             f"sum(value_change) {so_far} AS stored_value",
-            "value_change",
+            "coalesce(value_change, 0) AS value_change",
         )
     )
 
