@@ -1,7 +1,9 @@
 """Running numpy over the texts of a task, a bounded chunk at a time."""
 
+import re
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,8 @@ from pyspark.sql.types import DataType
 CHUNK_BYTES = 1 << 18
 SPACE = ord(" ")
 
+_REST_OF_WORD = re.compile(r"\S{0,1000}")
+
 
 def as_bytes(text: Column) -> Column:
     """The UTF-8 bytes of a text, none for null. As bytes, broken UTF-8 reaches Python unharmed."""
@@ -30,6 +34,34 @@ def chunks(encoded: pa.Array) -> Iterator[list[str]]:
             yield [raw.decode(errors="replace") for raw in encoded[start:stop].to_pylist()]
 
 
+class Piece(NamedTuple):
+    """A part of the text with the number ``owner``, from its character ``start`` on."""
+
+    owner: int
+    start: int
+    text: str
+
+
+def in_pieces(texts: Sequence[str], overlap: int = 0) -> Iterator[list[Piece]]:
+    """The texts in lots of bounded size, so that a very long one needs no more working memory.
+
+    A long text is cut at the ends of words, unless a word has over a thousand characters. Each piece
+    runs on into the next by ``overlap`` letters and digits.
+    """
+    run_on = re.compile(rf"(?:[\W_]*[^\W_]){{0,{overlap}}}")
+    lot, size = [], 0
+    for owner, text in enumerate(texts):
+        start = 0
+        while start < max(len(text), 1):
+            if size > CHUNK_BYTES:
+                yield lot
+                lot, size = [], 0
+            cut = _REST_OF_WORD.match(text, start + CHUNK_BYTES).end()
+            lot.append(Piece(owner, start, text[start : run_on.match(text, cut).end()]))
+            start, size = max(cut, 1), size + cut - start
+    yield lot
+
+
 def map_texts(text: Column, kernel: Callable[[list[str]], Sequence], returns: str) -> Column:
     """The column of type ``returns`` that ``kernel`` computes, one value for each text."""
     data_type = DataType.fromDDL(returns)

@@ -8,10 +8,11 @@ bound holds no occurrence (Rasmussen, Stoye and Myers, 2006). The few others are
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 
-from tapledger.llm.batches import SPACE, code_points, expand, folding_table
+from tapledger.llm.batches import SPACE, Piece, code_points, expand, folding_table, in_pieces
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _HITS_AT_ONCE = 1 << 19
@@ -97,6 +98,7 @@ class PassageIndex:
 
         # A band is two strips of diagonals, so neighbouring bands overlap by a whole strip.
         self.strip_bits = int(rule.edits(rule.passage_chars)).bit_length()
+        self.longest_match = rule.passage_chars + (1 << self.strip_bits)
         self.passage_chars = np.minimum(lengths, rule.passage_chars)
         self.needed = rule.shared_grams(self.passage_chars)
 
@@ -135,9 +137,8 @@ class PassageIndex:
         counts = self.slot_start.take(used + 1) - first
         running = np.cumsum(counts)
         cuts = np.searchsorted(running, np.arange(0, counts.sum(), _HITS_AT_ONCE), "right")
-        overlap = self.rule.passage_chars + (1 << self.strip_bits)
         for start, stop in zip(cuts, [*cuts[1:], len(at)]):
-            lot = slice(start, stop + overlap)
+            lot = slice(start, stop + self.longest_match)
             owners, entries = expand(first[lot], counts[lot])
             yield at[lot].take(owners), entries
 
@@ -183,22 +184,25 @@ class PassageIndex:
         start, end = np.maximum(origin + first, low), np.minimum(origin + length + last, high)
         return np.column_stack([text, item, start, end, edits])[edits <= self.rule.edits(length)]
 
-    def search(self, texts: Sequence[str]) -> list[list[tuple[int, int, int, int]]]:
-        """For each text its matches: the item's number, start, end and edits.
-
-        Overlapping passages of one item are one match, which has the edits of the closest.
-        """
-        chars, bounds, origin, raw_bounds = _normalize(texts, self.folding)
-        aligned = []
+    def _occurrences(self, lot: Sequence[Piece]) -> Iterator[tuple[int, ...]]:
+        """Text, item, start, end and edits of each passage that aligns, in raw characters."""
+        chars, bounds, origin, raw_bounds = _normalize([piece.text for piece in lot], self.folding)
         for at, entries in self._hits(chars):
             regions = self._regions(at, entries, bounds)
             for first in range(0, len(regions), _ALIGNMENTS_AT_ONCE):
                 some = regions[first : first + _ALIGNMENTS_AT_ONCE]
-                aligned += self._align(some, chars, bounds).tolist()
+                for piece, item, start, end, edits in self._align(some, chars, bounds).tolist():
+                    span = origin[[start, end - 1]] + [0, 1] - raw_bounds[piece] + lot[piece].start
+                    yield lot[piece].owner, item, *span.tolist(), edits
 
+    def search(self, texts: Sequence[str]) -> list[list[tuple[int, int, int, int]]]:
+        """For each text its matches: the item's number, start, end and edits.
+
+        Overlapping passages of one item are one match, which has the edits of the closest.
+        """
+        lots = in_pieces(texts, overlap=self.longest_match)
         matches = [[] for _ in texts]
-        for text, item, start, end, edits in sorted(aligned):
-            start, end = (origin[[start, end - 1]] + [0, 1] - raw_bounds[text]).tolist()
+        for text, item, start, end, edits in sorted(chain(*map(self._occurrences, lots))):
             found = matches[text]
             if found and found[-1][0] == item and start <= found[-1][2]:
                 _, start, earlier_end, earlier_edits = found.pop()

@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from tapledger.llm.batches import CHUNK_BYTES, SPACE, all_characters, code_points, folding_table
+from tapledger.llm.batches import SPACE, all_characters, code_points, folding_table, in_pieces
 
 # Common English insults, profanity and threats. Other abuse, in any language, is learned from labels.
 SEED_LEXICONS = {
@@ -86,29 +86,6 @@ def _counts(at: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(at, bounds))
 
 
-def _pieces(text: str) -> Iterator[str]:
-    """A text in parts that end at a space, so that a very long one needs no more memory."""
-    start = 0
-    while (cut := text.find(" ", start + CHUNK_BYTES)) >= 0:
-        yield text[start:cut]
-        start = cut
-    yield text[start:]
-
-
-def _in_bounded_lots(texts: Sequence[str]) -> Iterator[tuple[list[int], list[str]]]:
-    """The pieces of all texts in lots of bounded size, with the number of each piece's text."""
-    owners, lot, size = [], [], 0
-    for number, text in enumerate(texts):
-        for piece in _pieces(text):
-            if size > CHUNK_BYTES:
-                yield owners, lot
-                owners, lot, size = [], [], 0
-            owners.append(number)
-            lot.append(piece)
-            size += len(piece)
-    yield owners, lot
-
-
 class _Words:
     """The words of some texts, out of disguise; ``bounds`` says which belong to which text."""
 
@@ -193,12 +170,12 @@ class FeatureExtractor:
     def term_counts(self, texts: Sequence[str], per_text: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct terms and their occurrences, of which one text adds at most ``per_text``."""
         by_text = [[] for _ in texts]
-        for owners, lot in _in_bounded_lots(texts):
-            words = self._words(lot)
+        for lot in in_pieces(texts):
+            words = self._words([piece.text for piece in lot])
             for which, terms in [(np.arange(len(words.starts)), words.whole()), *words.stems()]:
                 cuts = np.searchsorted(which, words.bounds).tolist()
-                for owner, start, stop in zip(owners, cuts, cuts[1:]):
-                    by_text[owner].append(terms[start:stop])
+                for piece, start, stop in zip(lot, cuts, cuts[1:]):
+                    by_text[piece.owner].append(terms[start:stop])
         counted = []
         for parts in by_text:
             terms = np.sort(np.concatenate(parts))
@@ -258,8 +235,10 @@ class FeatureExtractor:
     def features(self, texts: Sequence[str], learned: Lexicon) -> np.ndarray:
         """One row of ``FEATURES`` for each text; all are 0 for an empty one."""
         total: dict[str, np.ndarray] = {}
-        for owners, lot in _in_bounded_lots(texts):
-            for combine, figures in zip((np.add, np.maximum), self._tally(lot, learned)):
+        for lot in in_pieces(texts):
+            owners = [piece.owner for piece in lot]
+            tallies = self._tally([piece.text for piece in lot], learned)
+            for combine, figures in zip((np.add, np.maximum), tallies):
                 for name, values in figures.items():
                     combine.at(total.setdefault(name, np.zeros(len(texts))), owners, values)
         words, characters = np.maximum(total["words"], 1), np.maximum(total["characters"], 1)

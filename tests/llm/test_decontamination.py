@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tapledger.llm import qgrams
+from tapledger.llm import batches, qgrams
 from tapledger.llm.decontamination import drop_contaminated, flag_contaminated
 from tapledger.llm.qgrams import MatchRule, PassageIndex
 from tapledger.llm.queries import benchmark_leaks
@@ -40,11 +40,12 @@ def damaged(text: str, rate: float, draw: random.Random) -> str:
     return "".join(draw.choice(["", "x", f"{c}y"]) if draw.random() < rate else c for c in text)
 
 
-@pytest.mark.parametrize("hits_at_once", [1 << 19, 150])
+@pytest.mark.parametrize("at_once", [1 << 19, 150])
 @pytest.mark.parametrize("rule", [MatchRule(), MatchRule(40, 12, edit_rate=0.2, q=3)])
-def test_the_filter_loses_nothing_that_full_alignment_finds(rule, hits_at_once, monkeypatch):
-    monkeypatch.setattr(qgrams, "_HITS_AT_ONCE", hits_at_once)
-    draw = random.Random(hits_at_once)
+def test_the_filter_loses_nothing_that_full_alignment_finds(rule, at_once, monkeypatch):
+    monkeypatch.setattr(qgrams, "_HITS_AT_ONCE", at_once)
+    monkeypatch.setattr(batches, "CHUNK_BYTES", at_once // 4)
+    draw = random.Random(at_once)
     items = [prose(n, words) for n, words in enumerate((1, 6, 12, 26))] + ["ab" * 20, ""]
     texts = []
     for n in range(60):
@@ -61,7 +62,9 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(rule, hits_at_once,
     assert 15 < sum(map(bool, found)) < 55
 
 
-def test_a_match_is_placed_in_the_raw_text_whatever_its_case_and_punctuation():
+@pytest.mark.parametrize("piece_chars", [10**6, 20])
+def test_a_match_is_placed_in_the_raw_text_whatever_its_punctuation(piece_chars, monkeypatch):
+    monkeypatch.setattr(batches, "CHUNK_BYTES", piece_chars)
     shouted = ITEMS[1].upper().replace(" ", "!!\n ")
     (matches,) = PassageIndex(ITEMS, MatchRule()).search([f"𝄞 start: {shouted}. end"])
     assert matches == [(1, 9, 9 + len(shouted), 0)]

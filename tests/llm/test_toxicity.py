@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tapledger.llm import toxicity_features
+from tapledger.llm import batches
 from tapledger.llm.boosting import fit_classifier, fit_isotonic
 from tapledger.llm.queries import toxicity_scores, training_labels
 from tapledger.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
@@ -44,7 +44,7 @@ def test_a_text_is_measured_alike_alone_among_others_and_in_pieces(measure, monk
     together = measure(*texts)
     assert together == [measure(text)[0] for text in texts]
     assert not any(together[2].values())
-    monkeypatch.setattr(toxicity_features, "CHUNK_BYTES", 100)
+    monkeypatch.setattr(batches, "CHUNK_BYTES", 100)
     assert measure(*texts) == together
 
 
