@@ -28,7 +28,7 @@ THRESHOLD = 0.7
 # MIN_EVIDENCE. One document counts COUNTS_PER_TEXT times at most, and never suffices by itself. A
 # term of FULL_LIFT weighs as much as a seed word.
 MIN_LIFT, FULL_LIFT = 8.0, 200.0
-MIN_EVIDENCE = 14.0
+MIN_EVIDENCE = 10.0
 COUNTS_PER_TEXT = 5
 
 
