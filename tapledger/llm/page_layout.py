@@ -30,6 +30,7 @@ MAIN_NAMES = frozenset("article content entry main main-content post story".spli
 # Class names that describe a state or a topic, not the element itself.
 DESCRIPTIVE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
+_HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 _TELLING = re.compile(r"\b(?:class|id|role|style|hidden)\b", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -77,7 +78,10 @@ class Layout:
 
     def _names(self, element: Element) -> list[str]:
         marks = self._marks.get(element, {})
-        names = f"{marks.get('class', '')} {marks.get('id', '')}".split()
+        # The id of a heading or of an article's section spells its title, such as "related-work".
+        is_titled = element.tag in _HEADINGS or element.tag == "section" and element in self.in_article
+        own_id = marks.get("id", "")
+        names = [*marks.get("class", "").split(), "" if is_titled and "-" in own_id else own_id]
         return [name for name in names if not name.startswith(DESCRIPTIVE_PREFIXES)]
 
     def _is_frame(self, element: Element) -> bool:
@@ -100,8 +104,8 @@ class Layout:
         return bool(words & FRAME_WORDS or outside and words & HEADER_WORDS)
 
     def _is_main(self, element: Element) -> bool:
-        marks = self._marks.get(element, {})
-        return element.tag == "main" or marks.get("role") == "main"
+        role = self._marks.get(element, {}).get("role")
+        return "main" in (element.tag, role) or not MAIN_NAMES.isdisjoint(self._names(element))
 
     def _containers(self, runs: list[Run]) -> set[Element]:
         """The elements that hold the article, judged by the text that is left in them."""
@@ -111,19 +115,23 @@ class Layout:
         for element in reversed(self._elements):
             left[element.parent] += left[element]
         filled = [element for element in self._elements if left[element]]
-        headlined = _ancestors(element for element in filled if element.tag == "h1")
+        headlines = [element for element in filled if element.tag == "h1"]
 
         articles = {element for element in filled if element.tag == "article"}
-        if articles & headlined:
-            return articles & headlined
+        if headlined := articles & _ancestors(headlines):
+            return headlined
         if 3 * sum(left[article] for article in articles) >= left[None]:
             return articles
+
+        # Without article markup: the innermost element with all headlines and much of the text.
         large = [e for e in filled if 3 * left[e] >= left[None] and e.tag not in ("h1", "header")]
-        marked = [e for e in large if self._is_main(e) or MAIN_NAMES.intersection(self._names(e))]
-        headline = sum(left[element] for element in filled if element.tag == "h1")
-        around_headline = [e for e in large if e in headlined and left[e] > 2 * headline]
-        innermost = [element for element in marked if element in headlined] or around_headline
-        return set(innermost[-1:] or marked or self._elements[:1])
+        marked = [element for element in large if self._is_main(element)]
+        above = _ancestors(headlines[:1]) & _ancestors(headlines[-1:])
+        least = 2 * sum(left[headline] for headline in headlines)
+        for candidates in (marked, large):
+            if around := [e for e in candidates if e in above and left[e] > least]:
+                return {around[-1]}
+        return set(marked or self._elements[:1])
 
     def main_blocks(self, deleted: Container[Element] = ()) -> list[str]:
         """The article's blocks of text, without the frame and the ``deleted`` subtrees.

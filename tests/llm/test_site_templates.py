@@ -28,6 +28,8 @@ STORY = "A story of some length, told in one paragraph."
         (f"<div>Buy now</div><div><h1>T</h1><p>{STORY}</p></div><div>Nice post</div>", ["T", STORY]),
         ('<pre>x = 1 <span class="comment"># one</span></pre>', ["x = 1 # one"]),
         ("<div>" * 5000 + "deep" + '<a b="', ["deep"]),
+        ('<article><h2 id="related-work">R</h2><section id="comments">c</section>', ["R"]),
+        (f"<div><h1>A</h1>{STORY}</div><div><h1>B</h1>{STORY}</div>", ["A", STORY, "B", STORY]),
         ("plain text", ["plain text"]),
         ("<nav>only a menu</nav>", []),
         ("", []),
