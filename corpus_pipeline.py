@@ -7,16 +7,23 @@ read back, so a lost executor never makes an earlier stage run again.
 Every stage takes an empty table, treats a null text as empty, and keeps any further columns.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tapledger.llm import queries
 from tapledger.llm.corpus import read_table
 from tapledger.llm.decontamination import drop_contaminated
 from tapledger.llm.mixing import mix_sources, repeating_weights
-from tapledger.llm.sharding import shard_documents
+from tapledger.llm.sharding import shard_documents, write_shards
 from tapledger.llm.simhash import drop_near_duplicates
 from tapledger.llm.toxicity import drop_toxic, train_toxicity_model
-from tapledger.workspace import materialize
+from tapledger.workspace import observed, scratch_folder, scratch_scope, write_scratch
+
+log = logging.getLogger(__name__)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +62,32 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents`` and return the sharded corpus."""
+    """Apply all stages to the folder's ``documents`` and return the sharded corpus.
+
+    A stage's intermediate tables are removed as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            written = observed(result, partial(write_scratch, path=path), rows="count(*)")
+        log.info("%s: %d rows", name, written["rows"])
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its shards."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="holds documents, labels and benchmark as Parquet")
+    parser.add_argument("output_dir", help="a new folder for the shards")
+    args = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    spark = SparkSession.builder.appName("corpus").config("spark.ui.enabled", False).getOrCreate()
+    write_shards(run(spark, args.data_dir), args.output_dir)
+
+
+if __name__ == "__main__":
+    main()

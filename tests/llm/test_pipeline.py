@@ -5,7 +5,6 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tapledger.workspace import materialize
 from tests.llm.corpora import ODD_DOCUMENTS, documents, ids, prose
 
 ITEM = prose("item", 30)
@@ -27,17 +26,18 @@ def folder(tmp_path_factory) -> str:
 def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, folder, monkeypatch):
     docs = documents(spark, CLEAN + TOXIC + COPIES + LEAKS + ODD_DOCUMENTS)
     docs.write.parquet(f"{folder}/documents.parquet")
-    results = []
+    inputs = []
 
-    def recorded(rows):
-        results.append(materialize(rows))
-        return results[-1]
+    def recording(stage):
+        return lambda session, rows, path: inputs.append(rows) or stage(session, rows, path)
 
-    monkeypatch.setattr(corpus_pipeline, "materialize", recorded)
-    sharded = corpus_pipeline.run(spark, folder).collect()
-    assert all(result.schema.simpleString() == docs.schema.simpleString() for result in results[:-1])
+    stages = [(name, recording(stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    corpus_pipeline.main([folder, f"{folder}/shards"])
+    sharded = spark.read.parquet(f"{folder}/shards").collect()
+    assert all(rows.dtypes == docs.dtypes for rows in inputs)
 
-    harmless, distinct, unseen, mixed = (ids(result.collect()) for result in results[:-1])
+    harmless, distinct, unseen, mixed = (ids(rows.collect()) for rows in inputs[1:])
     odd_classes = [(None,), (901,), (904,), (905,), (905,), (906,)]
     assert harmless == ids(CLEAN + COPIES + LEAKS + ODD_DOCUMENTS)
     assert distinct == ids(CLEAN + LEAKS + odd_classes)
