@@ -88,7 +88,8 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     """
     if width < 1:
         raise ValueError("a window needs at least one line")
-    spans = materialize(repeated_spans(docs, width))
+    # The spans grow with the corpus, so they are never broadcast; hashing them spares sorting texts.
+    spans = materialize(repeated_spans(docs, width)).hint("shuffle_hash")
     texts = docs.select(row_key(docs), F.col("text").cast("string").alias("text"))
     remaining = let(_lines(), lambda lines: F.array_join(_outside(lines, F.col("spans")), "\n"))
     removed = F.coalesce("spans", F.array())
