@@ -56,7 +56,7 @@ class _State:
         return np.append(self.counts, np.bincount(_CLASS_OF, self.counts)) / self.counts.sum()
 
     def probabilities(self) -> np.ndarray:
-        """The next symbol's distribution; the more varied it is, the more evened out within classes."""
+        """The next symbol's distribution, evened out within classes the more it varies."""
         by_class = (self.frequencies()[SYMBOLS:] / np.bincount(_CLASS_OF))[_CLASS_OF]
         novelty = np.count_nonzero(self.counts) ** 2
         smoothed = (self.counts + novelty * by_class) / (self.counts.sum() + novelty)
@@ -123,7 +123,7 @@ def _fold(kept: _State, other: _State) -> None:
 
 
 def _merge_states(root: _State, alpha: float) -> dict[_State, int]:
-    """Merge each state, nearest first, into the first compatible one; number those that are left."""
+    """Merge each state, nearest first, into the first compatible one, and number the rest."""
     kept = {root: 0}
     while frontier := [(s, edge) for s in kept for edge, to in s.edges.items() if to not in kept]:
         for parent, edge in frontier:

@@ -45,8 +45,8 @@ class Piece(NamedTuple):
 def in_pieces(texts: Sequence[str], overlap: int = 0) -> Iterator[list[Piece]]:
     """The texts in lots of bounded size, so that a very long one needs no more working memory.
 
-    A long text is cut at the ends of words, unless a word has over a thousand characters. Each piece
-    runs on into the next by ``overlap`` letters and digits.
+    A long text is cut at the ends of words, unless a word has over a thousand characters. Each
+    piece runs on into the next by ``overlap`` letters and digits.
     """
     run_on = re.compile(rf"(?:[\W_]*[^\W_]){{0,{overlap}}}")
     lot, size = [], 0

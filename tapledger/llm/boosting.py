@@ -19,7 +19,7 @@ MIN_GAIN = 1.0
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete binary trees, one per row of each array; node ``n`` has children ``2n`` and ``2n+1``."""
+    """Complete binary trees, one per row of each array; below node n are 2n and 2n + 1."""
 
     features: np.ndarray
     thresholds: np.ndarray
@@ -101,7 +101,7 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray) -> BoostedTrees:
 
 
 def fit_isotonic(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rising fit of the labels, by pooling adjacent violators: each pool's mean score and label."""
+    """The rising fit, by pooling adjacent violators: each pool's mean score and mean label."""
     distinct, which, counts = np.unique(scores, return_inverse=True, return_counts=True)
     pools: list[np.ndarray] = []
     for pool in np.column_stack([counts, np.bincount(which, labels), distinct * counts]):

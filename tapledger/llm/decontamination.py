@@ -70,7 +70,8 @@ def find_leaks(
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """One row per input row: ``doc_id``, ``contaminated`` and its sorted ``matches``.
 
-    Matches are those of :func:`find_leaks`. Rows that share an id, or lack one, share their matches.
+    Matches are those of :func:`find_leaks`. Rows that share an id, or lack one, share their
+    matches.
     """
     match = F.struct("item_id", "start", "end", "edits")
     leaks = find_leaks(docs, benchmark, **options)

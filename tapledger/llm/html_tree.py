@@ -14,10 +14,12 @@ PROSE_TAGS = frozenset(
     "thead tbody tfoot tr".split()
 )
 LAYOUT_TAGS = frozenset(
-    "article aside body center details dialog div dl fieldset figure footer form header hgroup html "
-    "main menu nav ol section table ul".split()
+    "article aside body center details dialog div dl fieldset figure footer form header hgroup "
+    "html main menu nav ol section table ul".split()
+)
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _BLOCK_TAGS = PROSE_TAGS | LAYOUT_TAGS
 _BREAKING_TAGS = _BLOCK_TAGS | {"br", "hr"}
@@ -70,7 +72,7 @@ class Element:
 
 
 class Run(NamedTuple):
-    """Decoded text between two tags, with white space collapsed, and the block that it is part of."""
+    """Decoded text between two tags, with white space collapsed, and the number of its block."""
 
     element: Element
     block: int

@@ -18,9 +18,10 @@ def _lines() -> Column:
 
 
 def _windows(lines: Column, width: int) -> Column:
-    """Each window's hash, as the halves ``high`` and ``low``, and its ``start`` and ``end`` line."""
+    """Each window's hash, in halves ``high`` and ``low``, and its ``start`` and ``end`` line."""
     numbered = F.transform(
-        lines, lambda line, at: F.struct(F.btrim(line, F.lit(" \t\r")).alias("text"), at.alias("at"))
+        lines,
+        lambda line, at: F.struct(F.btrim(line, F.lit(" \t\r")).alias("text"), at.alias("at")),
     )
 
     def describe(window: Column) -> Column:
@@ -61,7 +62,8 @@ def repeated_spans(docs: DataFrame, width: int = 3) -> DataFrame:
     """The ``row_key`` of each document that repeats earlier windows, and the ``spans`` they cover.
 
     A window's first occurrence is an aggregate, which is reduced before the shuffle, and the join
-    with it is one that adaptive execution can split. A passage may thus be in any share of the rows.
+    with it is one that adaptive execution can split. A passage may thus be in any share of the
+    rows.
     """
     windows = materialize(docs.select(row_key(docs), F.inline(_windows(_lines(), width))))
     place = F.struct("row_key", "start")
@@ -78,9 +80,10 @@ def repeated_spans(docs: DataFrame, width: int = 3) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     """Cut from each document the windows of ``width`` lines that occur earlier in the corpus.
 
-    Returns one row per input row: ``doc_id``, the remaining ``text``, ``n_lines``, ``removed_lines``
-    and ``removed_spans`` (line numbers from 0, end exclusive). Earlier means a lower id, or a lower
-    line of the same document. A later window goes whole, also where it overlaps the first.
+    Returns one row per input row: ``doc_id``, the remaining ``text``, ``n_lines``,
+    ``removed_lines`` and ``removed_spans`` (line numbers from 0, end exclusive). Earlier means a
+    lower id, or a lower line of the same document. A later window goes whole, also where it
+    overlaps the first.
 
     Lines are compared without outer blanks. Blank lines do not count towards a window, and go only
     from within one. A text with fewer lines than a window is unchanged, and null stays null.
@@ -88,7 +91,7 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     """
     if width < 1:
         raise ValueError("a window needs at least one line")
-    # The spans grow with the corpus, so they are never broadcast; hashing them spares sorting texts.
+    # Spans grow with the corpus, so they are never broadcast; hashing them spares sorting texts.
     spans = materialize(repeated_spans(docs, width)).hint("shuffle_hash")
     texts = docs.select(row_key(docs), F.col("text").cast("string").alias("text"))
     remaining = let(_lines(), lambda lines: F.array_join(_outside(lines, F.col("spans")), "\n"))

@@ -103,9 +103,9 @@ def compare_trees(old: Column, new: Column) -> Column:
     """Where two trees differ, and how alike their texts are.
 
     Gives ``equal``, ``likeness`` and the sorted numbers of the ``removed_sections`` and
-    ``removed_paragraphs`` of the old text and the ``added_sections`` and ``added_paragraphs`` of the
-    new one. A changed paragraph is both removed and added. A node that only moved is neither, but
-    the node above it differs. Likeness is the share of characters in paragraphs that both texts
+    ``removed_paragraphs`` of the old text and the ``added_sections`` and ``added_paragraphs`` of
+    the new one. A changed paragraph is both removed and added. A node that only moved is neither,
+    but the node above it differs. Likeness is the share of characters in paragraphs that both texts
     have; it is 1 for equal texts only.
     """
     equal = old["root"] == new["root"]

@@ -14,14 +14,15 @@ from tapledger.llm.html_tree import Element, Page, Run, attributes
 # Elements, ARIA roles and words in class names or ids that mark the frame around an article.
 FRAME_TAGS = frozenset("aside button dialog footer label menu nav select svg template".split())
 FRAME_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
+    "search".split()
 )
 FRAME_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies copyright disqus foot footer gdpr login masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo recommended related replies "
-    "reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
+    "comments consent cookie cookies copyright disqus foot footer gdpr login masthead menu modal "
+    "nav navbar navigation newsletter notice pager pagination popup promo recommended related "
+    "replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
+    "topbar widget".split()
 )
 # A header belongs to the frame only outside the article; inside, it holds the headline.
 HEADER_WORDS = frozenset(("head", "header"))
@@ -79,7 +80,8 @@ class Layout:
     def _names(self, element: Element) -> list[str]:
         marks = self._marks.get(element, {})
         # The id of a heading or of an article's section spells its title, such as "related-work".
-        is_titled = element.tag in _HEADINGS or element.tag == "section" and element in self.in_article
+        is_section = element.tag == "section" and element in self.in_article
+        is_titled = is_section or element.tag in _HEADINGS
         own_id = marks.get("id", "")
         names = [*marks.get("class", "").split(), "" if is_titled and "-" in own_id else own_id]
         return [name for name in names if not name.startswith(DESCRIPTIVE_PREFIXES)]

@@ -145,7 +145,8 @@ class PassageIndex:
     def _in_full_bands(self, at: np.ndarray, entries: np.ndarray) -> np.ndarray:
         """Which hits lie in a band where their item as a whole reaches the lemma's bound.
 
-        The strips of all items share a ring of counters; here too, a collision only adds to a count.
+        The strips of all items share a ring of counters; here too, a collision only adds to a
+        count.
         """
         counter = (at + self.gram_shift.take(entries)) >> self.strip_bits & (_COUNTERS - 1)
         counts = np.bincount(counter, minlength=_COUNTERS).astype(np.int32)
@@ -170,7 +171,7 @@ class PassageIndex:
         return regions[counts >= self.needed[self.passage_item[regions[:, 1]]]]
 
     def _align(self, regions: np.ndarray, chars: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Rows of text, item, start, end and edits for the regions that really hold their passage."""
+        """Rows of text, item, start, end and edits for the regions that do hold their passage."""
         text, passage, band = regions.T
         begin, item = self.passage_start[passage], self.passage_item[passage]
         length, width = self.passage_chars[item], 2 << self.strip_bits

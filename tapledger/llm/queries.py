@@ -82,10 +82,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the credentials in every document, with counts and a digest of the base patterns' finds."""
+    """List the credentials in every document, with counts and a digest of the base spans."""
 
     def count(kind: str) -> Column:
-        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        of_kind = F.filter("spans", lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     base = F.filter("spans", lambda span: span["kind"] != INFERRED)
     return scan_secrets(read_table(spark, data_dir, "documents")).select(

@@ -146,6 +146,6 @@ def shard_documents(docs: DataFrame, shards: int, **options) -> DataFrame:
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new folder with one ``shard=N`` folder each, whose files by name are in slot order."""
+    """Write a new folder of ``shard=N`` folders, whose files by name are in slot order."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)

@@ -74,7 +74,8 @@ def _finer_masks(masks: Column) -> Column:
 
     def extended(cover: Column, free: Column) -> Column:
         chosen = F.transform(
-            free, lambda bit, nth: F.call_function("shiftleft", F.getbit(cover, nth).cast("long"), bit)
+            free,
+            lambda bit, nth: F.call_function("shiftleft", F.getbit(cover, nth).cast("long"), bit),
         )
         return F.aggregate(chosen, F.col("mask"), lambda mask, bit: mask.bitwiseOR(bit))
 
@@ -171,7 +172,8 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 4, **options) -
 
     The component is the smallest id that links reach, the row's own included; it is null only if
     all those ids are. Null and empty texts have the fingerprint 0 and link like any other. Rows
-    that share an id are judged each by its own text. See :func:`fingerprint_components` for options.
+    that share an id are judged each by its own text. See :func:`fingerprint_components` for
+    options.
     """
     rows, classes = _classify(docs, shingle_words, **options)
     classes = materialize(classes)

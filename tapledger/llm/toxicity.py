@@ -24,9 +24,9 @@ from tapledger.workspace import materialize_with
 FOLDS = 5
 THRESHOLD = 0.7
 
-# A term is learned if it is MIN_LIFT times as frequent in toxic text, with a log-likelihood ratio of
-# MIN_EVIDENCE. One document counts COUNTS_PER_TEXT times at most, and never suffices by itself. A
-# term of FULL_LIFT weighs as much as a seed word.
+# A term is learned if it is MIN_LIFT times as frequent in toxic text, with a log-likelihood ratio
+# of MIN_EVIDENCE. One document counts COUNTS_PER_TEXT times at most, and never suffices by itself.
+# A term of FULL_LIFT weighs as much as a seed word.
 MIN_LIFT, FULL_LIFT = 8.0, 200.0
 MIN_EVIDENCE = 10.0
 COUNTS_PER_TEXT = 5
@@ -75,7 +75,8 @@ def _term_weight(toxic: str, clean: str, toxic_share: float) -> str:
         f"{count} * ln(greatest({count}, 1) / greatest({toxic} + {clean}, 1) / {share}D)"
         for count, share in ((toxic, toxic_share), (clean, 1 - toxic_share))
     )
-    learned = f"{toxic} > {COUNTS_PER_TEXT} AND {lift} >= {MIN_LIFT} AND {evidence} >= {MIN_EVIDENCE}"
+    learned = f"{toxic} > {COUNTS_PER_TEXT} AND {lift} >= {MIN_LIFT}"
+    learned += f" AND {evidence} >= {MIN_EVIDENCE}"
     # Multiples of 1/64 add up exactly, so a score does not depend on the texts scored beside it.
     return f"IF({learned}, ceil(64 * pow(least(log({FULL_LIFT}, {lift}), 1), 2)) / 64, NULL)"
 
@@ -89,7 +90,8 @@ def _learn_lexicons(
         for cell, rows in _by_cell(batches):
             for texts in chunks(rows["text"]):
                 terms, counts = extractor.term_counts(texts, COUNTS_PER_TEXT)
-                yield pa.record_batch({"term": terms, "cell": np.full_like(terms, cell), "n": counts})
+                cells = np.full_like(terms, cell)
+                yield pa.record_batch({"term": terms, "cell": cells, "n": counts})
 
     weights = {}
     for left_out in range(FOLDS + 1):
@@ -153,7 +155,9 @@ def train_toxicity_model(
     return ToxicityModel(extractor, overall, _fit(examples, extractor, by_fold, max_examples))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``score`` and ``predicted``, 1 from the threshold up.
 
     The score depends on the text alone, so repeated rows agree. Null is scored as the empty text.

@@ -10,15 +10,16 @@ import numpy as np
 
 from tapledger.llm.batches import SPACE, all_characters, code_points, folding_table, in_pieces
 
-# Common English insults, profanity and threats. Other abuse, in any language, is learned from labels.
+# Common English insults, profanity and threats. Other abuse, in any language, has to be learned.
 SEED_LEXICONS = {
     "insult": (
-        "clown coward creep cretin degenerate disgusting dumb fool freak idiot idiots imbecile jerk "
-        "liar loser losers moron morons pathetic scum stupid trash ugly useless vermin worthless"
+        "clown coward creep cretin degenerate disgusting dumb fool freak idiot idiots imbecile "
+        "jerk liar loser losers moron morons pathetic scum stupid trash ugly useless vermin "
+        "worthless"
     ),
     "profanity": (
-        "asshole bastard bitch bullshit crap cunt damn dickhead fuck fucker fucking piss prick shit "
-        "slut twat wanker whore"
+        "asshole bastard bitch bullshit crap cunt damn dickhead fuck fucker fucking piss prick "
+        "shit slut twat wanker whore"
     ),
     "threat": "behead choke exterminate kill lynch murder rape shoot slaughter strangle torture",
 }
@@ -114,7 +115,7 @@ class _Words:
         self.starts, self.lengths = edges[::2].copy(), edges[1::2] - edges[::2]
         self.bounds = np.searchsorted(self.starts, bounds)
 
-        # With prefix sums of a polynomial hash, any stretch is hashed by a subtraction and a rescale.
+        # With prefix sums of a polynomial hash, a stretch is hashed by a subtraction and a rescale.
         powers = np.cumprod(np.full(len(chars) + 1, _BASE, np.uint64))
         self._sums = np.zeros(len(chars) + 1, np.uint64)
         np.cumsum(powers[:-1] * chars, out=self._sums[1:])
@@ -184,7 +185,7 @@ class FeatureExtractor:
         return np.unique(np.concatenate(counted), return_counts=True)
 
     def _tally(self, texts: Sequence[str], learned: Lexicon) -> tuple[dict, dict]:
-        """For each text, the figures that add up over its pieces and those that take the largest."""
+        """For each text, the figures that add up over pieces and those that take the largest."""
         words = self._words(texts)
         terms = words.whole()
 

@@ -68,10 +68,14 @@ def with_rule(located: DataFrame, rules: DataFrame) -> DataFrame:
     fitting = places.join(tidy, "domain").where(F.col("path").startswith(F.col("prefix")))
     rule = F.concat("domain", "prefix")
     ranked = F.struct(
-        F.length(rule), F.col("verdict") == ALLOW, rule.alias("rule"), F.col("verdict").alias("ruling")
+        F.length(rule),
+        F.col("verdict") == ALLOW,
+        rule.alias("rule"),
+        F.col("verdict").alias("ruling"),
     )
     winners = fitting.groupBy("host", "path").agg(F.max(ranked).alias("best"))
-    return look_up(located, winners.select("host", "path", "best.rule", "best.ruling"), ["host", "path"])
+    rulings = winners.select("host", "path", "best.rule", "best.ruling")
+    return look_up(located, rulings, ["host", "path"])
 
 
 def _located(rows: DataFrame) -> DataFrame:
@@ -91,15 +95,16 @@ def judge_urls(
     (url, target) and, unless turned off, from the redirects that servers make by convention.
 
     Returns one row per input row: ``page_id``, ``url``, ``host``, ``path``, the winning ``rule`` or
-    null, the ``verdict``, the ``alias_group`` (its smallest address) and, where a block came through
-    an alias, that alias as ``blocked_by``. A null URL or one without ``://`` has an empty host and
-    path and no aliases, and is allowed. Null HTML has no links, and repeated rows agree.
+    null, the ``verdict``, the ``alias_group`` (its smallest address) and, where a block came
+    through an alias, that alias as ``blocked_by``. A null URL or one without ``://`` has an empty
+    host and path and no aliases, and is allowed. Null HTML has no links, and repeated rows agree.
     """
     crawled = materialize(
-        pages.select("page_id", F.col("url").cast("string").alias("url"), _alias_tags().alias("tags"))
+        pages.select("page_id", F.col("url").cast("string"), _alias_tags().alias("tags"))
     )
     target = F.arrow_udf(_targets, "string")(as_bytes(F.col("url")), as_bytes(F.col("tag")))
-    links = crawled.select("url", F.explode("tags").alias("tag")).select("url", target.alias("target"))
+    tagged = crawled.select("url", F.explode("tags").alias("tag"))
+    links = tagged.select("url", target.alias("target"))
     if redirects is not None:
         links = links.unionByName(redirects.select("url", "target"))
     links = materialize(links).dropna()
@@ -108,7 +113,7 @@ def judge_urls(
     listed = union_all([crawled.select("page_id", "url", F.lit(True).alias("is_page")), mentioned])
     addresses = materialize(_located(listed))
 
-    edges = links.select(normal_form(F.col("url")).alias("a"), normal_form(F.col("target")).alias("b"))
+    edges = links.select(normal_form(F.col("url")), normal_form(F.col("target"))).toDF("a", "b")
     if usual_redirects:
         edges = edges.union(addresses.select("node", usual_redirect(F.col("node"))))
     grouped = materialize(with_components(with_rule(addresses, rules), materialize(edges)))

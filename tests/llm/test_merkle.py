@@ -49,7 +49,8 @@ def edits(spark):
     old = [(number, versions[0]) for number, versions in VERSIONS.items()]
     new = [(number, versions[1]) for number, versions in VERSIONS.items()]
     sides = [*old, old[0], (8, "deleted")], [*new, (9, "created")]
-    found = locate_edits(*(fingerprint_documents(documents(spark, rows)) for rows in sides)).collect()
+    trees = (fingerprint_documents(documents(spark, rows)) for rows in sides)
+    found = locate_edits(*trees).collect()
     assert len(found) == len(VERSIONS) + 2
     return {row.doc_id: row for row in found}
 
@@ -69,7 +70,9 @@ def test_only_equal_texts_are_equal_and_wholly_alike(edits):
 
 def test_an_edit_is_located_in_its_paragraph_and_spares_the_other_sections(edits):
     located = {n: (edits[n].removed_paragraphs, edits[n].added_paragraphs) for n in (2, 3, 4, 7, 8)}
-    assert located == {2: ([30], [30]), 3: ([], [0]), 4: ([], []), 7: ([7999], [7999]), 8: ([0], [0])}
+    assert located == {
+        2: ([30], [30]), 3: ([], [0]), 4: ([], []), 7: ([7999], [7999]), 8: ([0], [0]),
+    }
     assert len(edits[5].removed_paragraphs) == 2
     assert edits[3].added_sections == [0]
     assert len(edits[7].removed_sections) == 1

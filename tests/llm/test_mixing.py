@@ -19,7 +19,7 @@ def reshared(sizes: dict, cycle=(5, 2, 1)) -> dict:
         left = sum(sizes.values()) - sum(full.values())
         rest = {source: weight for source, weight in weights.items() if source not in full}
         targets = {source: left * weight / sum(rest.values()) for source, weight in rest.items()}
-        above = {source: 3 * sizes[source] for source in rest if targets[source] > 3 * sizes[source]}
+        above = {name: 3 * sizes[name] for name in rest if targets[name] > 3 * sizes[name]}
         if not above:
             return targets | full
         full |= above
@@ -74,6 +74,7 @@ def test_no_documents_give_no_rows_and_a_negative_weight_is_refused(spark):
 def test_sample_sources_come_near_their_targets(spark, sample_dir):
     plan = source_mix(spark, sample_dir).collect()
     rows = sample_rows(sample_dir, "documents")
-    assert dict(row[:2] for row in plan) == {r["doc_id"]: len(r["text"].encode().split()) for r in rows}
+    sizes = {row["doc_id"]: len(row["text"].encode().split()) for row in rows}
+    assert dict(row[:2] for row in plan) == sizes
     assert all(row.taken == row.copies * row.size <= 3 * row.size for row in plan)
     assert_near_targets(plan)

@@ -80,7 +80,8 @@ def spans(spark):
 
 def test_base_spans_are_those_of_the_plain_patterns(spans):
     for number, found in spans.items():
-        assert [span for span in found if span[0] != "grammar"] == plain_spans(TEXTS.get(number, ""))
+        base = [span for span in found if span[0] != "grammar"]
+        assert base == plain_spans(TEXTS.get(number, ""))
     assert [span[0] for span in spans[1]] == ["assign", "hex", "access"]
 
 

@@ -31,9 +31,8 @@ def unevenness(rows) -> np.ndarray:
 
 def test_a_demand_goes_where_its_own_dimensions_have_most_room():
     capacity = np.array([[9.0, 5.0, 1.0], [1.0, 5.0, 9.0]])
-    assert best_fit(np.array([[0.0, 0, 2], [2, 0, 0], [0, 1, 0], [0, 1, 0]]), capacity).tolist() == [
-        1, 0, 0, 1,
-    ]
+    demands = np.array([[0.0, 0, 2], [2, 0, 0], [0, 1, 0], [0, 1, 0]])
+    assert best_fit(demands, capacity).tolist() == [1, 0, 0, 1]
 
 
 def test_many_lanes_balance_all_dimensions_and_split_only_the_hot_group(spark):
@@ -53,14 +52,15 @@ def test_many_lanes_balance_all_dimensions_and_split_only_the_hot_group(spark):
 
 def test_odd_rows_are_all_placed_and_written_in_slot_order(spark, tmp_path):
     sharded = shard_documents(documents(spark, ODD_DOCUMENTS), 3)
-    assert sorted(sharded.columns) == sorted(["doc_id", "text", "source", "meta", "slot", *CLASHING])
+    others = ["doc_id", "text", "source", "meta", "slot"]
+    assert sorted(sharded.columns) == sorted(others + CLASHING)
     write_shards(sharded, str(tmp_path / "shards"))
 
     written = defaultdict(list)
     for part in sorted(tmp_path.glob("shards/shard=*/*.parquet")):
         written[part.parent.name] += pq.ParquetFile(part).read().to_pylist()
     assert all([row["slot"] for row in rows] == list(range(len(rows))) for rows in written.values())
-    stored = [(row["doc_id"], row["text"], row["source"]) for rows in written.values() for row in rows]
+    stored = [tuple(row.values())[:3] for rows in written.values() for row in rows]
     assert sorted(stored, key=repr) == sorted(ODD_DOCUMENTS, key=repr)
 
 

@@ -62,7 +62,8 @@ ROWS = [*ODD_DOCUMENTS, (1, "Two WORDS"), (2, "two\twords\n"), (3, "É b"), (4,
 def test_odd_rows_get_their_fingerprints_and_classes(spark):
     found = near_duplicate_classes(documents(spark, ROWS)).collect()
     unsigned = [(row.doc_id, row.fingerprint % 2**64) for row in found]
-    assert sorted(unsigned, key=repr) == sorted(((r[0], plain_fingerprint(r[1])) for r in ROWS), key=repr)
+    expected = [(row[0], plain_fingerprint(row[1])) for row in ROWS]
+    assert sorted(unsigned, key=repr) == sorted(expected, key=repr)
     joined = {(row.doc_id, row.component_id) for row in found if row.doc_id != row.component_id}
     assert joined == {(2, 1), (902, 901), (903, 901), (None, 901), (906, 4)}
 

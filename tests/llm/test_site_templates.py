@@ -16,16 +16,18 @@ STORY = "A story of some length, told in one paragraph."
 @pytest.mark.parametrize(
     ("source", "blocks"),
     [
-        ("<p>a &amp; b&#33; <b>bo</b>ld\n\t&lt;i&gt;<br>next<p>1 < 2", ["a & b! bold <i>", "next", "1 < 2"]),
+        ("<p>a &amp; b&#33; <b>bo</b>ld\n\t&lt;i&gt;", ["a & b! bold <i>"]),
+        ("<p>first<br>next<p>1 < 2", ["first", "next", "1 < 2"]),
         ('<title>t</title><script>a="</p>"</script><!-- <p>c --><p title="a>b">x', ["x"]),
         ("<ul><li>a<li>b</ul></span><table><tr><td>c<td>d<tr><td>e", ["a", "b", "c", "d", "e"]),
         ("<header>h</header><nav>n</nav><p>x</p><form>f</form><aside>s</aside><footer>f", ["x"]),
-        ('<p>x<span hidden>h</span></p><div class="cookieBar">c</div><p style="display: none">n', ["x"]),
+        ('<p>x<span hidden>h</span></p><p style="display: none">n', ["x"]),
+        ('<p>x</p><div class="cookieBar">c</div>', ["x"]),
         ('<p>out</p><article><header><h1>T</h1></header><div id="ad-1">a</div><p>x', ["T", "x"]),
         (f'<article><p>x</p></article><div id="comments"><article>{STORY}</article></div>', ["x"]),
         (f'<form><div class="left-sidebar"><h1>T</h1><p>{STORY}</p></div></form>', ["T", STORY]),
         (f"<div><a href=/>Home</a> | <a href=/n>News</a></div><p>{STORY}", [STORY]),
-        (f"<div>Buy now</div><div><h1>T</h1><p>{STORY}</p></div><div>Nice post</div>", ["T", STORY]),
+        (f"<div>Buy</div><div><h1>T</h1><p>{STORY}</p></div><div>Nice post</div>", ["T", STORY]),
         ('<pre>x = 1 <span class="comment"># one</span></pre>', ["x = 1 # one"]),
         ("<div>" * 5000 + "deep" + '<a b="', ["deep"]),
         ('<article><h2 id="related-work">R</h2><section id="comments">c</section>', ["R"]),

@@ -81,7 +81,8 @@ def test_a_lexicon_is_learned_from_a_bounded_sample_and_odd_rows_are_scored(spar
     labels = labelled(spark, [(n, int(n % 5 == 0)) for n in range(300)] + odd_labels)
     model = train_toxicity_model(documents(spark, TRAINING + ODD_DOCUMENTS), labels, 250)
 
-    toxic, clean = [(n, slurred(n)) for n in range(500, 520)], [(n, prose(n, 60)) for n in (600, 601)]
+    toxic = [(n, slurred(n)) for n in range(500, 520)]
+    clean = [(n, prose(n, 60)) for n in (600, 601)]
     docs = documents(spark, toxic + clean + ODD_DOCUMENTS)
     scored = score_toxicity(docs, model).collect()
     assert ids(scored) == ids(toxic + clean + ODD_DOCUMENTS)

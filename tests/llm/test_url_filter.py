@@ -66,7 +66,8 @@ def judged(spark):
 
 def test_the_longest_rule_wins_and_allow_wins_a_tie(judged):
     assert (judged[1].host, judged[1].path) == ("www.bad.test", "/page")
-    assert [judged[n].rule for n in (1, 6, 8, 9)] == ["bad.test/", "bad.test/ok/", None, "tie.test/xy"]
+    winners = [judged[n].rule for n in (1, 6, 8, 9)]
+    assert winners == ["bad.test/", "bad.test/ok/", None, "tie.test/xy"]
 
 
 def test_a_block_reaches_every_alias_and_nothing_else(judged):
