@@ -46,10 +46,18 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 
 
+def _decoded(raw: str) -> str:
+    """Resolve character references, also those with more digits than Python will convert."""
+    try:
+        return html.unescape(raw)
+    except ValueError:
+        return html.unescape(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", raw))
+
+
 def attributes(source: str) -> dict[str, str]:
     """The decoded attributes in the source of a tag; of a repeated one, the first counts."""
     pairs = reversed(_ATTRIBUTE.findall(source))
-    return {name.lower(): html.unescape("".join(value)) for name, *value in pairs}
+    return {name.lower(): _decoded("".join(value)) for name, *value in pairs}
 
 
 @dataclass(eq=False, slots=True)
@@ -108,7 +116,7 @@ class Page:
             self._close_innermost()
 
     def _add_text(self, raw: str) -> None:
-        text, element = html.unescape(raw), self._open[-1]
+        text, element = _decoded(raw), self._open[-1]
         words = " ".join(text.split())
         if words:
             element.content.append(words)

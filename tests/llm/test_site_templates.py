@@ -32,6 +32,7 @@ STORY = "A story of some length, told in one paragraph."
         ("<div>" * 5000 + "deep" + '<a b="', ["deep"]),
         ('<article><h2 id="related-work">R</h2><section id="comments">c</section>', ["R"]),
         (f"<div><h1>A</h1>{STORY}</div><div><h1>B</h1>{STORY}</div>", ["A", STORY, "B", STORY]),
+        (f"a &#{'9' * 5000}; b", ["a \N{REPLACEMENT CHARACTER} b"]),
         ("plain text", ["plain text"]),
         ("<nav>only a menu</nav>", []),
         ("", []),
