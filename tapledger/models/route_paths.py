@@ -99,21 +99,23 @@ def find_stops(taps: DataFrame) -> DataFrame:
     """The stops of each route, each with its centre, its taps and the map ``cells`` it covers.
 
     The background is the mean of the cells around a peak, each counted as at most one more than
-    their median. Stray fixes raise it, and a busy stop nearby hardly does.
+    their median. Stray fixes raise it, and a busy stop nearby hardly does. Where no more cells are
+    in use than two neighbouring stops would cover, each cluster of them counts as one tap.
     """
     cells = materialize(_cells_with_peaks(taps))
     ring_size = (2 * BACKGROUND_CELLS + 1) ** 2 - 9
     peaks = materialize(_confirmed_peaks(cells))
     ring = _surroundings(peaks.selectExpr("route_code", "stop AS cell"), BACKGROUND_CELLS)
-    counts = cells.selectExpr("route_code", "cell AS middle", "taps")
+    counts = cells.selectExpr("route_code", "cell AS middle", "taps", "stop AS cluster")
     median = f"coalesce(get(counts, {ring_size // 2}), 0)"
     clipped = f"aggregate(counts, 0L, (total, taps) -> total + least(taps, {median} + 1))"
     backgrounds = (
         ring.where("steps > 1")
         .join(counts, ["route_code", "middle"])
         .groupBy("route_code", *named(stop="cell"))
-        .agg(*named(counts="sort_array(collect_list(taps), false)"))
-        .selectExpr("route_code", "stop", f"{clipped} * 9 / {ring_size} AS expected")
+        .agg(*named(counts="sort_array(collect_list(taps), false)", spots="collect_set(cluster)"))
+        .selectExpr("*", f"IF(size(counts) > 2 * 9, {clipped}, size(spots)) AS around")
+        .selectExpr("route_code", "stop", f"around * 9 / {ring_size} AS expected")
     )
     judged = peaks.join(backgrounds, ["route_code", "stop"], "left").fillna(0, ["expected"])
     return judged.where(f"taps > expected + {MIN_DEVIATIONS} * sqrt(expected)").drop("expected")
@@ -213,7 +215,8 @@ def rides_between_stops(
     at_stops = placed.withColumn("site", F.struct("route_code", "stop_no"))
     return (
         build_trips(union_all([at_stops, shelter_taps.drop("site")]), crowded)
-        .where("origin.route_code = destination.route_code AND origin.stop_no != destination.stop_no")
+        .where("origin.route_code = destination.route_code")
+        .where("origin.stop_no != destination.stop_no")
         .selectExpr("origin.route_code", "origin.stop_no AS boarded", "destination.stop_no AS left")
     )
 
@@ -233,4 +236,5 @@ def route_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     stops = materialize(infer_route_paths(spark, data_dir))
     on_buses, at_shelters = customers(tables, [BUS]), customers(tables, [SHELTER])
     assigned, crowded = sole_assignments(tables), crowded_cards(tables)
-    return section_loads(rides_between_stops(on_buses, at_shelters, assigned, stops, crowded), stops)
+    rides = rides_between_stops(on_buses, at_shelters, assigned, stops, crowded)
+    return section_loads(rides, stops)
