@@ -46,7 +46,7 @@ def price_policies(taps: DataFrame, policies: Sequence[CapPolicy]) -> DataFrame:
     listed = F.array(*[F.struct(*map(F.lit, policy)) for policy in dict.fromkeys(policies)])
     owed = "aggregate(days, 0L, (total, day) -> total + least(day, daily_cap))"
     return (
-        card_weeks.select("*", F.inline(listed.cast("array<struct<daily_cap int, weekly_cap int>>")))
+        card_weeks.select("*", F.inline(listed).alias(*CapPolicy._fields))
         .selectExpr("*", f"IF(card_number_var IS NULL, fares, least({owed}, weekly_cap)) AS paid")
         .groupBy(*CapPolicy._fields, "week_start")
         .agg(

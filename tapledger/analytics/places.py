@@ -42,7 +42,9 @@ def locate_shelters(shelter_taps: DataFrame, shelters: DataFrame) -> DataFrame:
     )
 
 
-def _places_by_cube(places: DataFrame, name: str, metres: float, within: Sequence[str]) -> DataFrame:
+def _places_by_cube(
+    places: DataFrame, name: str, metres: float, within: Sequence[str]
+) -> DataFrame:
     """For each cube of space with an edge of ``metres``, the places in it or next to it."""
     cubes = places.dropna(subset=["latitude"]).withColumns(cartesian())
     for axis in "xyz":
@@ -61,7 +63,8 @@ def with_nearest(
     ``within`` columns, and the smaller name wins a tie. A tap meets only the few places around its
     own cube, in one row, so taps are neither multiplied nor regrouped.
     """
-    cube = {axis: F.when(usable_position(), F.floor(at / metres)) for axis, at in cartesian().items()}
+    is_usable = usable_position()
+    cube = {axis: F.when(is_usable, F.floor(at / metres)) for axis, at in cartesian().items()}
 
     def measure(place):
         distance = metres_between("latitude", "longitude", place.latitude, place.longitude)

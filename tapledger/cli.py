@@ -127,7 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     for job in (daily, update):
         job.add_argument("--table", metavar="TABLE=NAME", help="an output table's name", **pairs)
         job.add_argument(
-            "--time-pattern", action="append", default=[], help="a further form, like 'M/d/yyyy H:mm'"
+            "--time-pattern", action="append", default=[], help="a time form like 'M/d/yyyy H:mm'"
         )
 
     stream = command("stream", _stream, "start or resume a streaming job")

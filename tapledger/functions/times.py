@@ -58,7 +58,7 @@ def parse_by_pattern(text: Column | str, pattern: str) -> Column:
     pieces = []
     for token in re.finditer(r"'([^']*)'|([A-Za-z])\2*|.", pattern, re.DOTALL):
         if token[2] and token[0] not in PATTERN_FIELDS:
-            raise ConfigurationError(f"the time pattern {pattern!r} has an unknown field {token[0]}")
+            raise ConfigurationError(f"unknown field {token[0]} in the time pattern {pattern!r}")
         literal = token[0] if token[1] is None else token[1]
         pieces.append(PATTERN_FIELDS[token[0]] if token[2] else re.escape(literal))
     form = rf"\A{''.join(pieces)}\z"
@@ -67,7 +67,8 @@ def parse_by_pattern(text: Column | str, pattern: str) -> Column:
         raise ConfigurationError(f"the time pattern {pattern!r} needs a date, and no field twice")
     groups = defaultdict(lambda: "0", {field: f"${{{field}}}" for field in fields})
     iso = "{year}-{month}-{day} {hour}:{minute}:{second}.{fraction}".format_map(groups)
-    return F.when(F.rlike(text, F.lit(form)), F.regexp_replace(text, form, iso).try_cast("timestamp_ntz"))
+    time = F.regexp_replace(text, form, iso).try_cast("timestamp_ntz")
+    return F.when(F.rlike(text, F.lit(form)), time)
 
 
 def try_service_date(text: Column | str) -> Column:

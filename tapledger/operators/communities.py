@@ -88,7 +88,8 @@ def find_communities(edges: DataFrame, min_gain: float = 1e-4) -> DataFrame:
     unit = _NODES
     while unit:
         moves = _compatible(_best_moves(_labelled(ties, members), unit, total, min_gain), total)
-        members, step = materialize_with(_with_volumes(_after(members, moves, unit)), moved="count_if(moved)")
+        moved = _with_volumes(_after(members, moves, unit))
+        members, step = materialize_with(moved, moved="count_if(moved)")
         if step["moved"]:
             unit = _NODES
         else:

@@ -28,7 +28,10 @@ def _middle_bins(rows: DataFrame, keys: Sequence[str], bin_of: str) -> DataFrame
         .groupBy(*keys, "size")
         .agg(
             *named(
-                low="min(bin)", high="max(bin)", smaller="min(before)", larger="size - max(before + n)"
+                low="min(bin)",
+                high="max(bin)",
+                smaller="min(before)",
+                larger="size - max(before + n)",
             )
         )
     )

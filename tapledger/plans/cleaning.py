@@ -94,7 +94,8 @@ def store_cleaned(
     kept = keep_first(prepare(declared, feed, time_patterns), ["uuid"], ["line_no"])
     unreadable = Observation()
     counts = {name: f"count_if(sent_{name} AND {name} IS NULL)" for name in TIME_COLUMNS}
-    written = store.replace(feed.clean_table, kept.observe(unreadable, *named(**counts)).drop(*sent))
+    watched = kept.observe(unreadable, *named(**counts))
+    written = store.replace(feed.clean_table, watched.drop(*sent))
     for name, count in unreadable.get.items():
         level = logging.WARNING if count else logging.INFO
         log.log(level, "%s: %d of %d %s unreadable", feed.table, count, written, name)

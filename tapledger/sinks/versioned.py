@@ -100,7 +100,7 @@ class VersionedTable:
 
     @contextmanager
     def matching(self, rows: DataFrame, where: Column | None = None) -> Iterator[DataFrame]:
-        """For one block of code, the current rows that have the id, or else key, of one of ``rows``.
+        """For one block of code, the current rows with the id, or else key, of one of ``rows``.
 
         Only the ids asked for are shuffled, each to its bucket. ``where`` serves a table without
         buckets: a condition that all of ``rows`` meet spares reading the rest.
@@ -119,7 +119,7 @@ class VersionedTable:
     def touched(self, versions: Sequence[int]) -> DataFrame:
         """The keys that the given versions added or removed, with repeats."""
         listing = self._listing()
-        parts = [(v, change) for v in versions for change in (ADDED, REMOVED) if v in listing[change]]
+        parts = [(v, kind) for v in versions for kind in (ADDED, REMOVED) if v in listing[kind]]
         return self._scan(parts).selectExpr(*self.keys)
 
     def commit(self, version: int, changes: DataFrame, **metrics: str) -> Metrics:
@@ -143,7 +143,7 @@ class VersionedTable:
     def upsert(
         self, version: int, rows: DataFrame, where: Column | None = None, **combine: str
     ) -> None:
-        """Merge rows into the :meth:`matching` stored ones, with a SQL aggregate per other column."""
+        """Merge rows into the :meth:`matching` stored ones, with a SQL aggregate per column."""
         with self.matching(rows, where) as stored:
             merged = (
                 union_all([stored.withColumn("is_stored", F.lit(True)), rows])
@@ -210,11 +210,12 @@ class VersionedTable:
             return f"LOCATION '{escaped}'"
 
         spark.sql(f"""
-            CREATE TABLE {name} ({self.schema.toDDL()}, {ROW_ID} STRING, version BIGINT, change STRING)
+            CREATE TABLE {name}
+            ({self.schema.toDDL()}, {ROW_ID} STRING, version BIGINT, change STRING)
             USING parquet PARTITIONED BY (version, change)
             CLUSTERED BY ({ROW_ID}) INTO {self._buckets()} BUCKETS {location(self.path)}
         """)
-        listed = [f"PARTITION (version = {version}, change = '{change}')" for version, change in parts]
+        listed = [f"PARTITION (version = {version}, change = '{kind}')" for version, kind in parts]
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(listed)}")
         return spark.table(name)
 

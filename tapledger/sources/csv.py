@@ -37,8 +37,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
     Null markers become null, short lines are padded, quoted values may hold line breaks and nothing
     is trimmed. With a schema, files are read in splits and parsed once, now, into an intermediate
-    table: surplus fields, an unclosed quote or a value not of its type raise an :class:`InputError`.
-    A declared ``line_no`` is not read but is the line on which the row starts, headers not counted.
+    table: surplus fields, an unclosed quote or a value not of its type raise an
+    :class:`InputError`. A declared ``line_no`` is not read but is the line on which the row starts,
+    headers not counted.
     """
     if not files.exists(spark, path):
         raise InputError(f"{path} does not exist")

@@ -51,7 +51,7 @@ def _natural_order(name: str) -> list:
 
 
 def _numbering(spark: SparkSession, splits: list) -> DataFrame:
-    """For each split the ``header`` line's id, if it has one, and the ``shift`` from id to number."""
+    """For each split the ``header`` line's id, if any, and the ``shift`` from id to number."""
     rows, before = [], 0
     for split in sorted(splits, key=lambda split: (_natural_order(split.file), split.block)):
         first = split.first if split.header is None else split.header + 1

@@ -78,7 +78,8 @@ def shelter_load_job(store: ParquetStore) -> TapStream:
 def card_balances_job(store: ParquetStore) -> TapStream:
     """The job that keeps each card's totals and newest balance; see :func:`current_balances`."""
     keys = ["card_number_var"]
-    table = VersionedTable(store.spark, store.path("card_states"), CARD_STATES, keys, row_id=keys[0])
+    path = store.path("card_states")
+    table = VersionedTable(store.spark, path, CARD_STATES, keys, row_id="card_number_var")
     reading = f"struct({', '.join(CARD_STATES['latest'].dataType.names)})"
     latest = f"max({reading}) FILTER (WHERE balance_after_int IS NOT NULL)"
 

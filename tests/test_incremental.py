@@ -71,12 +71,14 @@ def test_a_table_compacts_itself_however_it_is_written(spark, counts):
     counts.commit(VERSIONS_PER_COMPACTION, as_changes(spark.createDataFrame([("b", 1)], COUNTS)))
     assert rows_of(counts.read()) == [("a", 2), ("b", 1)]
     folders = {"/".join(file.split("/")[-3:-1]) for file in counts.read().inputFiles()}
-    assert folders == {"version=1/change=snapshot", f"version={VERSIONS_PER_COMPACTION}/change=added"}
+    latest = f"version={VERSIONS_PER_COMPACTION}/change=added"
+    assert folders == {"version=1/change=snapshot", latest}
 
 
 def test_finding_the_rivals_of_a_delivery_shuffles_only_the_delivery(tables_of, store):
     merge_delivery(store, BUS, tables_of(bus_taps=map(tap, range(50)))["bus_taps"])
-    with tap_table(store, BUS).matching(tables_of(bus_taps=[tap(7), tap(70)])["bus_taps"]) as rivals:
+    delivery = tables_of(bus_taps=[tap(7), tap(70)])["bus_taps"]
+    with tap_table(store, BUS).matching(delivery) as rivals:
         assert rows_of(rivals.select("line_no")) == [(7,)]
         over_history, over_delivery = final_plan(rivals.select("line_no")).split("Bucketed: true")
     assert "Exchange" not in over_history and "Broadcast" not in over_delivery

@@ -4,7 +4,6 @@ import datetime as dt
 import itertools
 import math
 from collections import Counter
-from random import Random
 
 import numpy as np
 import pandas as pd

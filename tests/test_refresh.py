@@ -187,7 +187,8 @@ def test_a_month_first_feed_needs_its_pattern_and_tables_can_be_renamed(
 ):
     for feed in ("bus_taps.csv", "shelter_taps.csv"):
         text = (sources / feed).read_text()
-        (sources / feed).write_text(re.sub(r"2026-03-0(\d)[ T]([\d:]+)[.\d]*", r"3/\1/2026 \2", text))
+        month_first = re.sub(r"2026-03-0(\d)[ T]([\d:]+)[.\d]*", r"3/\1/2026 \2", text)
+        (sources / feed).write_text(month_first)
     refresh(spark, str(sources), store.root)
     assert re.search(r"WARNING.*bus_taps: [56] of 6 waktu_transaksi unreadable", caplog.text)
 

@@ -21,12 +21,13 @@ def network(**routes: tuple[list, list]) -> dict:
     """Tables in which two buses a route carry its rides between its stops, 100 seconds apart."""
     random, taps, assignments = Random(0), [], []
     for code, (stops, rides) in routes.items():
-        assignments += [(len(assignments) + bus, "3/2/2026", f"{code}{bus}", code) for bus in (0, 1)]
+        assignments += [(len(assignments) + n, "3/2/2026", f"{code}{n}", code) for n in (0, 1)]
         for number, ride in enumerate(rides):
             for entering, stop in zip((True, False), ride):
                 north, east = (random.gauss(degrees, 0.0001) for degrees in stops[stop])
                 time = dt.datetime(2026, 3, 2, 8) + dt.timedelta(seconds=100 * abs(stop - ride[0]))
-                who = {"card_number_var": f"{code}{number}", "no_body_var": f"{code}{random.randrange(2)}"}
+                bus = f"{code}{random.randrange(2)}"
+                who = {"card_number_var": f"{code}{number}", "no_body_var": bus}
                 where = {"p_latitude_flo": north, "p_longitude_flo": east}
                 taps.append(tap(len(taps), str(time), gate_in_boo=entering, **who, **where))
     return {"bus_taps": taps, "bus_assignments": assignments, "routes": [(c, "") for c in routes]}
@@ -40,8 +41,10 @@ def test_a_feeder_keeps_its_quiet_stops_and_a_u_shape_its_order(spark, folder_of
     paths = infer_route_paths(spark, folder_of(**tables)).orderBy("stop_no").toPandas()
     for code, stops in (("F", FEEDER), ("U", U_SHAPE)):
         path = paths[paths["route_code"] == code]
-        assert path[["latitude", "longitude"]].to_numpy() == pytest.approx(np.array(stops), abs=1e-4)
-        assert list(path["seconds_from_start"]) == pytest.approx(np.arange(len(stops)) * 100, abs=15)
+        positions = path[["latitude", "longitude"]].to_numpy()
+        assert positions == pytest.approx(np.array(stops), abs=1e-4)
+        seconds = np.arange(len(stops)) * 100
+        assert list(path["seconds_from_start"]) == pytest.approx(seconds, abs=15)
 
 
 @pytest.mark.parametrize(
@@ -51,7 +54,8 @@ def test_short_rides_or_rides_to_one_end_suffice_for_the_order(pairs):
     labels = np.array(Random(1).sample(range(12), 12))
     points = np.array(U_SHAPE)[labels.argsort()] * 111_000
     origin, destination = np.array(pairs).T
-    rides = Rides(labels[origin], labels[destination], 100.0 * (destination - origin), np.full(11, 20))
+    seconds = 100.0 * (destination - origin)
+    rides = Rides(labels[origin], labels[destination], seconds, np.full(11, 20))
     order = best_order(np.linalg.norm(points[:, None] - points, axis=2), rides)
     assert order.tolist() in (labels.tolist(), labels[::-1].tolist())
 

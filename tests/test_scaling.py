@@ -53,7 +53,8 @@ def test_no_lookup_is_broadcast_beyond_the_sessions_size_limit(spark, sample_dir
 
 
 @pytest.mark.parametrize(
-    ("name", "feeds"), [("shelter_locations", 1), ("sample_taps_for_audit", 2), ("route_transfers", 2)]
+    ("name", "feeds"),
+    [("shelter_locations", 1), ("sample_taps_for_audit", 2), ("route_transfers", 2)],
 )
 def test_a_crowded_shelter_costs_no_write_and_no_second_scan(spark, folder_of, name, feeds):
     session = spark.newSession()

@@ -47,7 +47,9 @@ def test_productivity_follows_a_corrected_assignment_and_loses_no_boarding(spark
     folder = folder_of(
         bus_taps=[tap(1), tap(2), tap(3, no_body_var="XY9"), tap(4, no_body_var=None)],
         bus_assignments=[
-            (1, "3/2/2026", "QHF57", "N1"), (2, "3/2/2026", "qhf 57", "N2"), (3, "3/2/2026", "Z1", "N2"),
+            (1, "3/2/2026", "QHF57", "N1"),
+            (2, "3/2/2026", "qhf 57", "N2"),
+            (3, "3/2/2026", "Z1", "N2"),
         ],
         routes=[("N1", ""), ("N2", "")],
     )
@@ -60,7 +62,9 @@ def test_productivity_follows_a_corrected_assignment_and_loses_no_boarding(spark
 def test_the_repaired_report_says_what_each_route_rests_on(spark, folder_of):
     folder = folder_of(
         bus_taps=[tap(1, at(2)), tap(2, at(3)), tap(3, at(20))],
-        shelter_taps=[tap(1, shelter_name_var="Harbour Gate"), tap(2, shelter_name_var="Harbor Gate")],
+        shelter_taps=[
+            tap(1, shelter_name_var="Harbour Gate"), tap(2, shelter_name_var="Harbor Gate")
+        ],
         bus_assignments=[(1, "3/2/2026", "QHF57", "N1")],
         shelter_corridors=[("Harbour Gate", 1, "")],
         routes=[("N1", "Night"), ("1", "Alpha")],
@@ -93,7 +97,8 @@ def test_caps_limit_each_day_and_then_the_week_but_not_cardless_taps(spark, fold
     fares = [(2, 70), (2, 70), (3, 30), (8, 90), (9, 20), (9, -5)]
     taps = [tap(n, at(day), fare_int=fare) for n, (day, fare) in enumerate(fares)]
     folder = folder_of(bus_taps=taps, shelter_taps=[tap(1, fare_int=500, card_number_var=None)])
-    assert rows_of(simulate_fare_caps(spark, folder, [CapPolicy(100, 200), CapPolicy(100, 999)])) == [
+    policies = [CapPolicy(100, 200), CapPolicy(100, 999)]
+    assert rows_of(simulate_fare_caps(spark, folder, policies)) == [
         (100, 200, march(2), 1, 1, 760, 700),
         (100, 200, march(9), 1, 0, 20, 20),
         (100, 999, march(2), 1, 1, 760, 720),
@@ -107,7 +112,8 @@ def test_each_time_is_read_by_the_first_format_that_fits_all_of_it(spark, folder
         "03/09/2026 23:59:59": dt.datetime(2026, 3, 9, 23, 59, 59),
         at(2): dt.datetime(2026, 3, 2, 8),
     }
-    unreadable = ["30/2/2026 8:00", "1/3/2026 24:00", " 1/3/2026 8:00", "1/3/2026 8:00\n", "1/3/0000 8:00"]
+    unreadable = ["30/2/2026 8:00", "1/3/2026 24:00", "1/3/0000 8:00"]
+    unreadable += [" 1/3/2026 8:00", "1/3/2026 8:00\n"]
     taps = [tap(n, text, insert_on_dtm=None) for n, text in enumerate([*readable, *unreadable])]
     account = recover_tap_times(spark, folder_of(bus_taps=taps), store.root)
     assert rows_of(account.select("time_format", "tanggal", "row_count")) == [
@@ -122,7 +128,8 @@ def test_each_time_is_read_by_the_first_format_that_fits_all_of_it(spark, folder
 
 
 def test_a_pattern_may_quote_letters_and_is_refused_with_unknown_fields(spark):
-    parsed = spark.sql("SELECT '02.03.2026T08h' AS t").select(parse_by_pattern("t", "dd.MM.yyyy'T'HH'h'"))
+    text = spark.sql("SELECT '02.03.2026T08h' AS t")
+    parsed = text.select(parse_by_pattern("t", "dd.MM.yyyy'T'HH'h'"))
     assert parsed.head()[0] == dt.datetime(2026, 3, 2, 8)
     for pattern in ("d MMM yyyy", "H:mm", "d/d/M/yyyy"):
         with pytest.raises(ConfigurationError):
