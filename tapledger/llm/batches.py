@@ -25,13 +25,17 @@ def as_bytes(text: Column) -> Column:
     return F.coalesce(text.cast("string"), F.lit("")).cast("binary")
 
 
+def slices(items: pa.Array, sizes: np.ndarray) -> Iterator[pa.Array]:
+    """The items in order, in slices whose ``sizes`` in bytes add up to about ``CHUNK_BYTES``."""
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // CHUNK_BYTES)) + 1
+    bounds = zip([0, *cuts], [*cuts, len(items)])
+    return (items[start:stop] for start, stop in bounds if stop > start)
+
+
 def chunks(encoded: pa.Array) -> Iterator[list[str]]:
     """The decoded texts in order, in lists of about ``CHUNK_BYTES``; no text is cut."""
-    sizes = pc.binary_length(encoded).to_numpy().astype(np.int64) + 1
-    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // CHUNK_BYTES)) + 1
-    for start, stop in zip([0, *cuts], [*cuts, len(encoded)]):
-        if stop > start:
-            yield [raw.decode(errors="replace") for raw in encoded[start:stop].to_pylist()]
+    for part in slices(encoded, pc.binary_length(encoded).to_numpy() + 1):
+        yield [raw.decode(errors="replace") for raw in part.to_pylist()]
 
 
 class Piece(NamedTuple):

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapledger.llm.arrays import let
-from tapledger.llm.batches import map_texts
+from tapledger.llm.batches import map_texts, slices
 from tapledger.llm.corpus import apply_decisions, row_key
 from tapledger.operators.combine import union_all
 from tapledger.operators.components import with_components
@@ -124,22 +124,28 @@ def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _spanning_links(buckets: pa.ListArray, radius: int) -> pa.RecordBatch:
-    """At most one link per fingerprint, connecting the same ones as all close pairs would."""
-    values = buckets.flatten().to_numpy()
+    """At most one link per fingerprint, connecting the same ones as all close pairs would.
+
+    The buckets are laid end to end, largest first, and held against themselves at every shift. A
+    close pair that happens to straddle two buckets is a true link too.
+    """
     sizes = buckets.value_lengths().to_numpy()
-    bucket_end = np.repeat(np.cumsum(sizes), sizes)
-    nodes, node_of = np.unique(values, return_inverse=True)
-    bits, root, left = values.view(np.uint64), np.arange(len(nodes)), np.arange(len(values))
-    for gap in range(1, sizes.max(initial=0)):
-        left = left[left + gap < bucket_end[left]]
-        close = left[np.bitwise_count(bits[left] ^ bits[left + gap]) <= radius]
-        root = _unite(root, node_of[close], node_of[close + gap])
+    values = buckets.take(np.argsort(-sizes)).flatten().to_numpy()
+    in_larger_buckets = len(values) - np.bincount(sizes, sizes).cumsum().astype(int)
+    nodes, labels = np.unique(values, return_inverse=True)
+    bits, root = values.view(np.uint64), np.arange(len(nodes))
+    for shift, end in enumerate(in_larger_buckets[1:-1], 1):
+        close = np.bitwise_count(bits[: end - shift] ^ bits[shift:end]) <= radius
+        fresh = np.flatnonzero(close & (labels[: end - shift] != labels[shift:end]))
+        if len(fresh):
+            root = _unite(root, labels[fresh], labels[fresh + shift])
+            labels = root[labels[:end]]
     linked = root != np.arange(len(nodes))
     return pa.record_batch({"a": nodes[linked], "b": nodes[root[linked]]})
 
 
 def fingerprint_components(
-    fingerprints: DataFrame, radius: int = 4, bucket_size: int = 512
+    fingerprints: DataFrame, radius: int = 4, bucket_size: int = 8192
 ) -> DataFrame:
     """Add to rows of distinct ``fingerprint`` the smallest one in reach, as their ``component``.
 
@@ -151,7 +157,8 @@ def fingerprint_components(
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _spanning_links(batch["bucket"], radius)
+            for some in slices(batch["bucket"], 8 * batch["bucket"].value_lengths().to_numpy()):
+                yield _spanning_links(some, radius)
 
     buckets = union_all(_small_buckets(fingerprints, radius, bucket_size))
     nodes = fingerprints.withColumnRenamed("fingerprint", "node")
