@@ -65,7 +65,9 @@ def repeated_spans(docs: DataFrame, width: int = 3) -> DataFrame:
     with it is one that adaptive execution can split. A passage may thus be in any share of the
     rows.
     """
-    windows = materialize(docs.select(row_key(docs), F.inline(_windows(_lines(), width))))
+    # Selected beside the windows, the key would hash the whole text once for each of them.
+    keyed = docs.select(row_key(docs), "text")
+    windows = materialize(keyed.select("row_key", F.inline(_windows(_lines(), width))))
     place = F.struct("row_key", "start")
     repeated = materialize(
         windows.groupBy("high", "low")
