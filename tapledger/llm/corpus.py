@@ -51,8 +51,9 @@ def apply_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """
     added = [name for name in decisions.columns if name != "row_key"]
     key, occurrence = (_unused(name, docs) for name in ("row_key", "occurrence"))
+    # With keys of exactly the same type, the join needs no cast and so reuses the window's shuffle.
     distinct = (
-        docs.withColumn(key, row_key(docs))
+        docs.withColumn(key, row_key(docs).cast(decisions.schema["row_key"].dataType))
         .withColumn(occurrence, F.row_number().over(Window.partitionBy(key).orderBy(key)))
         .where(F.col(occurrence) == 1)
         .drop(occurrence, *added)
