@@ -51,7 +51,7 @@ def _subtrees(layout: Layout) -> dict[Element, int]:
     return hashes
 
 
-def _survey(source: str) -> tuple[int, list[int]]:
+def _page_hashes(source: str) -> tuple[int, list[int]]:
     """A hash of the page's own content, and the distinct hashes of its subtrees."""
     layout = Layout(source)
     subtrees = set(_subtrees(layout).values())
@@ -66,14 +66,14 @@ def find_templates(
 
     Pages with the same content count once, so an article under many addresses is no template.
     """
-    surveyed = map_texts(
+    hashed = map_texts(
         F.col("html"),
-        lambda sources: [_survey(source) for source in sources],
+        lambda sources: [_page_hashes(source) for source in sources],
         "struct<content: long, subtrees: array<long>>",
     )
     hosted = pages.select(host_of(F.col("url")).alias("host"), "html").where("host != ''")
     counts = materialize(
-        hosted.select("host", surveyed.alias("page"))
+        hosted.select("host", hashed.alias("page"))
         .select("host", "page.content", F.explode("page.subtrees").alias("subtree"))
         .groupBy("host", "subtree")
         .agg(F.count_distinct("content").alias("pages"))
