@@ -1,41 +1,47 @@
 """Connected components, by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
-Chains shrink geometrically from step to step, and the number of links never grows.
+Chains shrink geometrically from step to step, and the number of links never grows. The links of a
+hub are salted, so a node may be linked with any share of the others.
 """
 
 from pyspark.sql import DataFrame
 
 from tapledger.functions.expressions import named
-from tapledger.operators.combine import look_up
-from tapledger.workspace import materialize
+from tapledger.operators.salting import look_up_salted
+from tapledger.workspace import materialize, materialize_with
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
+def _neighbourhoods(links: DataFrame) -> tuple[DataFrame, bool]:
+    """Each ``node`` with the ``smallest`` around it and its links counted, and if all are stars.
+
+    They are once every node that has a smaller neighbour has no other.
+    """
+    both_ways = links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
+    figures = named(smallest="least(node, min(neighbour))", key_rows="count(*)")
+    around, found = materialize_with(
+        both_ways.groupBy("node").agg(*figures),
+        unsettled="count_if(smallest < node AND key_rows > 1)",
+    )
+    return around, not found["unsettled"]
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, around: DataFrame) -> DataFrame:
     """Link the larger neighbours of every node to the smallest node around it."""
-    around = _both_ways(links).groupBy("node").agg(*named(smallest="least(node, min(neighbour))"))
-    relinked = look_up(links, around.withColumnRenamed("node", "low"), ["low"], "inner")
-    return relinked.selectExpr("high", "smallest AS low")
+    by_low = around.withColumnRenamed("node", "low")
+    relinked = look_up_salted(links, by_low, ["low"], "high", "inner")
+    return relinked.selectExpr("high", "smallest AS low", "low AS former")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, around: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     below = links.groupBy("high").agg(*named(smallest="min(low)"))
-    relinked = look_up(links, below, ["high"], "inner")
+    degrees = around.withColumnRenamed("node", "high")
+    relinked = look_up_salted(links, below, ["high"], "former", "inner", degrees)
     moved = "IF(low = smallest, high, low)"
     return relinked.selectExpr(f"{moved} AS high", "smallest AS low").distinct()
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other."""
-    crowded = named(unsettled="min(neighbour) < node AND count(*) > 1")
-    return _both_ways(links).groupBy("node").agg(*crowded).where("unsettled").isEmpty()
-
-
 def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to ``nodes`` the ``component``: the smallest node that their ``node`` is connected with.
 
@@ -43,7 +49,9 @@ def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     ordered = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     links = materialize(ordered.distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+    around, are_stars = _neighbourhoods(links)
+    while not are_stars:
+        links = materialize(_small_star(_large_star(links, around), around))
+        around, are_stars = _neighbourhoods(links)
     centres = nodes.join(links.withColumnRenamed("high", "node"), "node", "left")
     return centres.selectExpr("* EXCEPT (low)", "coalesce(low, node) AS component")
