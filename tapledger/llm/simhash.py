@@ -23,6 +23,7 @@ from tapledger.llm.batches import map_texts, slices
 from tapledger.llm.corpus import apply_decisions, row_key
 from tapledger.operators.combine import union_all
 from tapledger.operators.components import with_components
+from tapledger.operators.salting import look_up_salted
 from tapledger.workspace import materialize, materialize_with
 
 BITS = 64
@@ -96,16 +97,18 @@ def _small_buckets(fingerprints: DataFrame, radius: int, bucket_size: int) -> It
     entries = _entries(fingerprints, masks)
     while True:
         counted = entries.groupBy("mask", "key").agg(
-            F.count("*").alias("members"),
+            F.count("*").alias("key_rows"),
             F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying"),
         )
-        finer = F.when(F.col("members") > bucket_size, _finer_masks(masks))
+        finer = F.when(F.col("key_rows") > bucket_size, _finer_masks(masks))
         buckets, found = materialize_with(
-            counted.where("members > 1").select("mask", "key", finer.alias("finer")),
+            counted.where("key_rows > 1").select("mask", "key", "key_rows", finer.alias("finer")),
             crowded="count(finer)",
         )
-        # As a table of its own the join is free to split a crowded bucket among tasks.
-        members = materialize(entries.join(buckets.hint("shuffle_hash"), ["mask", "key"]))
+        placed = look_up_salted(
+            entries, buckets, ["mask", "key"], "fingerprint", "inner", hint="shuffle_hash"
+        )
+        members = materialize(placed)
         small = members.where("finer IS NULL").groupBy("mask", "key")
         yield small.agg(F.collect_list("fingerprint").alias("bucket")).select("bucket")
         if not found["crowded"]:
@@ -167,10 +170,11 @@ def fingerprint_components(
 
 
 def _classify(docs: DataFrame, shingle_words: int, **options) -> tuple[DataFrame, DataFrame]:
-    """Every row's fingerprint, and every fingerprint's ``component`` and ``first_row``."""
+    """Every row's fingerprint, and each one's ``component``, ``first_row`` and ``key_rows``."""
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
     rows = materialize(docs.select(row_key(docs), fingerprint))
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("row_key").alias("first_row")))
+    figures = F.min("row_key").alias("first_row"), F.count("*").alias("key_rows")
+    distinct = materialize(rows.groupBy("fingerprint").agg(*figures))
     return rows, fingerprint_components(distinct, **options)
 
 
@@ -184,9 +188,11 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 4, **options) -
     """
     rows, classes = _classify(docs, shingle_words, **options)
     classes = materialize(classes)
-    first_id = F.min("first_row.doc_id").alias("component_id")
-    named = classes.join(materialize(classes.groupBy("component").agg(first_id)), "component")
-    return rows.join(named, "fingerprint").select("row_key.doc_id", "fingerprint", "component_id")
+    figures = F.min("first_row.doc_id").alias("component_id"), F.count("*").alias("key_rows")
+    names = materialize(classes.groupBy("component").agg(*figures))
+    named = look_up_salted(classes, names, ["component"], "fingerprint", "inner")
+    classified = look_up_salted(rows, named, ["fingerprint"], "row_key", "inner", classes)
+    return classified.select("row_key.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, **options) -> DataFrame:
