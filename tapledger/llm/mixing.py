@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tapledger.llm.corpus import apply_decisions, row_key, text_or_empty, word_count
 from tapledger.llm.prefix_sums import slice_of, with_sum_before
-from tapledger.operators.combine import look_up
+from tapledger.operators.salting import look_up_salted
 from tapledger.workspace import materialize, materialize_with
 
 # Expected copies are summed as whole multiples of 1 / ONE_COPY, so no sum depends on its order.
@@ -46,9 +46,11 @@ def source_targets(sized: DataFrame, weights: Weights, share: float, max_copies:
     """Each ``source`` with its ``source_size`` and the ``target`` that the mix should take from it.
 
     The sources divide ``share`` of all sizes by weight. One that would be repeated more than
-    ``max_copies`` times stops there, and the others divide the excess, until none is above.
+    ``max_copies`` times stops there, and the others divide the excess, until none is above. Its
+    number of documents is ``key_rows``.
     """
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    figures = F.sum("size").alias("source_size"), F.count("*").alias("key_rows")
+    sizes = sized.groupBy("source").agg(*figures)
     sources, found = materialize_with(
         sizes.withColumn("weight", weights(F.col("source")).cast("double")),
         size="coalesce(sum(source_size), 0)",
@@ -72,7 +74,7 @@ def source_targets(sized: DataFrame, weights: Weights, share: float, max_copies:
             break
         full_sources = now_full
     target = F.least(F.col("weight") * per_weight, limit.cast("double"))
-    return sources.select("source", "source_size", target.alias("target"))
+    return sources.select("source", "source_size", "key_rows", target.alias("target"))
 
 
 def plan_mix(
@@ -102,7 +104,8 @@ def plan_mix(
         "stretch": (rate * ONE_COPY).cast("decimal(18, 0)"),
         "shift": F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(ONE_COPY)),
     })
-    lined_up = look_up(sized.withColumn("slice", slice_of("row_key", seed)), sources, ["source"])
+    sliced = sized.withColumn("slice", slice_of("row_key", seed))
+    lined_up = look_up_salted(sliced, sources, ["source"], "row_key")
     summed = with_sum_before(lined_up, "stretch", "source", ["size", "slice"], "row_key")
     start = "shift + sum_before"
     return summed.selectExpr(
