@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tapledger.llm.corpus import apply_decisions, row_key, text_or_empty, word_count
 from tapledger.llm.prefix_sums import slice_of, with_sum_before
 from tapledger.operators.combine import union_all
+from tapledger.operators.salting import look_up_salted
 from tapledger.workspace import materialize, materialize_with
 
 # The dimensions of a demand, with their weights in the dot product. Where they pull apart, as with
@@ -65,7 +66,7 @@ def _pack_tier(groups: DataFrame, lanes: int, residual: np.ndarray) -> DataFrame
 
 
 def _place(groups: DataFrame, row_count: int, shards: int, lane_groups: int) -> DataFrame:
-    """Each ``group`` with its ``shard``. Demands are given as shares of the whole corpus."""
+    """Each ``group`` with its ``shard`` and ``key_rows``, from demands as shares of the corpus."""
     bulk = sum(F.col(name) for name in DIMENSIONS) / len(DIMENSIONS)
     # Even a tier's largest group then fills only a quarter of what a lane puts into one shard.
     tier_ratio = max(2.0, lane_groups / shards / 4)
@@ -82,7 +83,8 @@ def _place(groups: DataFrame, row_count: int, shards: int, lane_groups: int) ->
                 residual[shard] -= np.round(load, 9)
         members = tiered.where(F.col("tier") == number)
         placed.append(materialize(_pack_tier(members, math.ceil(count / lane_groups), residual)))
-    return union_all(placed).select("group", "shard")
+    key_rows = F.round(F.col("rows") * row_count).alias("key_rows")
+    return union_all(placed).select("group", "shard", key_rows)
 
 
 def plan_shards(
@@ -133,7 +135,7 @@ def plan_shards(
     members = measured.withColumn("group", F.when(is_split, piece).otherwise(F.col("group")))
 
     homes = _place(members.groupBy("group").agg(*shares), totals["rows"], shards, lane_groups)
-    housed = materialize(members.join(homes, "group").drop("group"))
+    housed = materialize(look_up_salted(members, homes, ["group"], "kept", "inner").drop("group"))
     sliced = housed.withColumn("slice", slice_of("kept"))
     slotted = with_sum_before(sliced, "rows", "shard", ["slice"], "kept")
     return slotted.select("kept.*", "size", "tokens", "shard", F.col("sum_before").alias("slot"))
