@@ -19,6 +19,7 @@ from tapledger.llm.html_tree import attributes
 from tapledger.llm.urls import ascii_lower, host_of, normal_form, path_of, usual_redirect
 from tapledger.operators.combine import look_up, union_all
 from tapledger.operators.components import with_components
+from tapledger.operators.salting import look_up_salted
 from tapledger.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -109,19 +110,25 @@ def judge_urls(
         links = links.unionByName(redirects.select("url", "target"))
     links = materialize(links).dropna()
 
-    mentioned = links.select(F.explode(F.array("url", "target")).alias("url")).distinct()
-    listed = union_all([crawled.select("page_id", "url", F.lit(True).alias("is_page")), mentioned])
-    addresses = materialize(_located(listed))
+    # Each URL is judged once, however many pages have it or point to it.
+    mentioned = links.select(F.explode(F.array("url", "target")).alias("url"))
+    listed = union_all([crawled.select("url", F.lit(True).alias("is_page")), mentioned])
+    counted = listed.groupBy("url").agg(F.count("is_page").alias("key_rows"))
+    addresses = materialize(_located(counted))
 
     edges = links.select(normal_form(F.col("url")), normal_form(F.col("target"))).toDF("a", "b")
     if usual_redirects:
         edges = edges.union(addresses.select("node", usual_redirect(F.col("node"))))
     grouped = materialize(with_components(with_rule(addresses, rules), materialize(edges)))
 
-    blocked = grouped.where((F.col("ruling") == BLOCK) & F.col("component").isNotNull())
-    causes = blocked.groupBy("component").agg(F.min("url").alias("cause"))
+    blocks = (F.col("ruling") == BLOCK) & F.col("component").isNotNull()
+    figures = F.min(F.when(blocks, F.col("url"))).alias("cause"), F.count("*").alias("key_rows")
+    components = materialize(grouped.groupBy("component").agg(*figures))
+    causes = components.where("cause IS NOT NULL")
+    judged = look_up_salted(grouped, causes, ["component"], "url", counts=components)
+    by_page = look_up_salted(crawled.drop("tags"), judged, ["url"], "page_id", "inner", addresses)
     inherited = F.when(F.col("cause").isNotNull(), BLOCK).otherwise(ALLOW)
-    return look_up(grouped.where("is_page"), causes, ["component"]).select(
+    return by_page.select(
         "page_id",
         "url",
         "host",
