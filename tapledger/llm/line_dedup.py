@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tapledger.llm.arrays import let, runs
 from tapledger.llm.corpus import row_key, text_or_empty
+from tapledger.operators.salting import look_up_salted
 from tapledger.workspace import materialize
 
 
@@ -62,8 +63,7 @@ def repeated_spans(docs: DataFrame, width: int = 3) -> DataFrame:
     """The ``row_key`` of each document that repeats earlier windows, and the ``spans`` they cover.
 
     A window's first occurrence is an aggregate, which is reduced before the shuffle, and the join
-    with it is one that adaptive execution can split. A passage may thus be in any share of the
-    rows.
+    with it is salted for the common windows. A passage may thus be in any share of the rows.
     """
     # Selected beside the windows, the key would hash the whole text once for each of them.
     keyed = docs.select(row_key(docs), "text")
@@ -71,10 +71,11 @@ def repeated_spans(docs: DataFrame, width: int = 3) -> DataFrame:
     place = F.struct("row_key", "start")
     repeated = materialize(
         windows.groupBy("high", "low")
-        .agg(F.min(place).alias("first_place"), F.count("*").alias("occurrences"))
-        .where("occurrences > 1")
+        .agg(F.min(place).alias("first_place"), F.count("*").alias("key_rows"))
+        .where("key_rows > 1")
     )
-    later = windows.join(repeated, ["high", "low"]).where(place != F.col("first_place"))
+    occurrences = look_up_salted(windows, repeated, ["high", "low"], place, "inner")
+    later = occurrences.where(place != F.col("first_place"))
     covered = later.groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("windows"))
     return covered.select("row_key", _merged(F.col("windows")).alias("spans"))
 
