@@ -3,12 +3,12 @@
 The q-gram lemma: a passage of ``m`` characters that occurs with at most ``k`` edits shares at least
 ``m + 1 - q * (k + 1)`` q-grams with that occurrence, all on ``k + 1`` adjacent diagonals. Shared
 q-grams are counted in bands of diagonals that overlap by at least that much, so a band under the
-bound holds no occurrence (Rasmussen, Stoye and Myers, 2006). The few others are aligned.
+bound holds no occurrence (Rasmussen, Stoye and Myers, 2006). In the other bands, one local
+alignment finds the offsets of the item at which a passage can start, and each of these is aligned.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 
@@ -18,6 +18,9 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _HITS_AT_ONCE = 1 << 19
 _COUNTERS = 1 << 18
 _ALIGNMENTS_AT_ONCE = 1 << 12
+_SECTION_OFFSETS = 128
+# Unrelated texts differ in over half of their characters, so at this price their score falls.
+_PENALTY = 2
 
 
 @dataclass(frozen=True)
@@ -25,24 +28,28 @@ class MatchRule:
     """What counts as a benchmark item showing in a text.
 
     Both are compared in lower case, with each run of anything but letters and digits as one space.
-    An item is cut into passages of ``passage_chars``, one starting every quarter of that; a shorter
+    A passage is any part of an item, from any offset, with at least ``passage_chars``; a shorter
     item is one passage, and one under ``min_chars`` is too common a phrase to be evidence. A
     passage matches with up to ``edit_rate`` insertions, deletions and changes per character. The
     q-gram length ``q`` sets the speed of the filter and never the result.
     """
 
-    passage_chars: int = 100
+    passage_chars: int = 50
     min_chars: int = 24
     edit_rate: float = 0.1
     q: int = 7
 
     def __post_init__(self):
-        lengths = np.arange(self.min_chars, self.passage_chars + 1)
-        if not len(lengths) or self.q < 1 or self.edit_rate < 0:
+        if self.min_chars > self.passage_chars or self.q < 1 or self.edit_rate < 0:
             raise ValueError("need q >= 1, edit_rate >= 0 and min_chars <= passage_chars")
-        if self.shared_grams(lengths).min() < 1:
+        if self.shared_grams(np.arange(self.min_chars, self.longest + 1)).min() < 1:
             raise ValueError("a match could share no q-gram; lower q or the edit rate")
 
+    @property
+    def longest(self) -> int:
+        """The longest passage to align: if a longer one matches, so does one of its halves."""
+        return 2 * self.passage_chars - 1
+
     def edits(self, length: np.ndarray) -> np.ndarray:
         """The edit budget of passages of these lengths."""
         return np.floor(length * self.edit_rate + 1e-9).astype(np.int64)
@@ -62,33 +69,75 @@ def _normalize(texts: Sequence[str], folding: np.ndarray) -> tuple[np.ndarray, .
     return folded.take(origin), np.searchsorted(origin, raw_bounds), origin, raw_bounds
 
 
-def _banded_distances(
-    wanted: np.ndarray, length: np.ndarray, seen: np.ndarray, width: int
-) -> tuple[np.ndarray, ...]:
-    """Align each column of ``wanted`` within the first ``width`` diagonals of that of ``seen``.
+def _advance(cells: np.ndarray, differs: np.ndarray, edit: np.integer) -> None:
+    """Move the costs on each diagonal on by one wanted character, at ``edit`` for each edit."""
+    dropping = cells[1:] + edit
+    cells += differs * edit
+    np.minimum(cells[:-1], dropping, out=cells[:-1])
+    for power in range(len(cells).bit_length() - 1):
+        skipped = 1 << power
+        np.minimum(cells[skipped:], cells[:-skipped] + edit * skipped, out=cells[skipped:])
+
+
+def _local_scores(wanted: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """For each row and column of ``wanted``, the best score of an alignment that starts there.
 
-    Returns the least edits, and the diagonals on which such an alignment begins and ends. All
-    columns advance together, a character at a time. A cell holds its edits times the width plus the
-    diagonal where it began, so that one minimum carries both.
+    The score is the number of wanted characters less ``_PENALTY`` for each edit.
     """
-    diagonals = np.arange(width, dtype=np.min_scalar_type((len(seen) + 1) * width))
-    edit = diagonals.dtype.type(width)
-    cells = np.repeat(diagonals[:, None], len(length), axis=1)
-    last_row, last_steps = np.empty_like(cells), set((length - 1).tolist())
-    skips = [1 << power for power in range(width.bit_length() - 1)]
+    width, kind = len(seen) - len(wanted) + 1, np.min_scalar_type(-_PENALTY * len(seen))
+    cells, scores = np.zeros((width, wanted.shape[1]), kind), np.empty(wanted.shape, kind)
+    for step in reversed(range(len(wanted))):
+        _advance(cells, seen[step : step + width][::-1] != wanted[step], kind.type(_PENALTY))
+        np.minimum(cells - 1, np.zeros_like(cells), out=cells)
+        scores[step] = -cells.min(axis=0)
+    return scores
+
+
+def _banded_distances(wanted: np.ndarray, seen: np.ndarray, budgets: np.ndarray) -> np.ndarray:
+    """Align every prefix of each column of ``wanted`` within its band of ``seen``.
+
+    Returns a row for each column with a prefix that keeps its budget: the column, the least edits
+    of such a prefix, the length of the longest, and the diagonals on which that begins and ends.
+    All columns advance together, a character at a time. A cell holds its edits times the width plus
+    the diagonal where it began, counted from the last, so that one minimum carries both.
+    """
+    width, count = len(seen) - len(wanted) + 1, wanted.shape[1]
+    diagonals = np.arange(width, dtype=np.min_scalar_type((len(seen) + 2) * width))
+    cells = np.repeat(diagonals[::-1, None], count, axis=1)
+    last_row, length, least = cells.copy(), np.zeros(count, int), np.full(count, len(wanted))
     for step, character in enumerate(wanted):
-        dropping = cells[1:] + edit
-        cells += (seen[step : step + width] != character) * edit
-        np.minimum(cells[:-1], dropping, out=cells[:-1])
-        for skipped in skips:
-            np.minimum(cells[skipped:], cells[:-skipped] + edit * skipped, out=cells[skipped:])
-        if step in last_steps:
-            last_row[:, length == step + 1] = cells[:, length == step + 1]
-    return *np.divmod(last_row.min(axis=0).astype(np.int64), width), last_row.argmin(axis=0)
+        _advance(cells, seen[step : step + width] != character, diagonals.dtype.type(width))
+        edits = cells.min(axis=0) // width
+        if (fits := edits <= budgets[step]).any():
+            np.minimum(least, edits, out=least, where=fits)
+            np.copyto(last_row, cells, where=fits)
+            length[fits] = step + 1
+    first, last = width - 1 - last_row.min(axis=0) % width, last_row.argmin(axis=0)
+    return np.column_stack([np.arange(count), least, length, first, last])[length > 0]
+
+
+def _in_lots(rows: np.ndarray) -> Iterator[np.ndarray]:
+    return (rows[at : at + _ALIGNMENTS_AT_ONCE] for at in range(0, len(rows), _ALIGNMENTS_AT_ONCE))
+
+
+def _merged(found: np.ndarray) -> np.ndarray:
+    """Rows of text, item, start, end and edits in order, with those that overlap made one."""
+    if not len(found):
+        return found
+    found = found[np.lexsort(found.T[2::-1])]
+    pair = np.cumsum(np.diff(found[:, :2], axis=0, prepend=-1).any(axis=1))
+    start, end = found[:, 2:4].T + pair * (found[:, 3].max() + 1)
+    heads = np.flatnonzero(np.append(True, start[1:] > np.maximum.accumulate(end)[:-1]))
+    ends, edits = np.maximum.reduceat(found[:, 3], heads), np.minimum.reduceat(found[:, 4], heads)
+    return np.column_stack([found[heads, :3], ends, edits])
 
 
 class PassageIndex:
-    """The q-grams and passages of a block of benchmark items."""
+    """The q-grams of a block of benchmark items.
+
+    To bound the size of an alignment, an item's offsets are dealt into sections. A section reaches
+    as far as the longest passage from its last offset, so every passage lies whole in one.
+    """
 
     def __init__(self, items: Sequence[str], rule: MatchRule):
         self.rule, self.folding = rule, folding_table()
@@ -97,24 +146,29 @@ class PassageIndex:
         searched = lengths >= rule.min_chars
 
         # A band is two strips of diagonals, so neighbouring bands overlap by a whole strip.
-        self.strip_bits = int(rule.edits(rule.passage_chars)).bit_length()
-        self.longest_match = rule.passage_chars + (1 << self.strip_bits)
-        self.passage_chars = np.minimum(lengths, rule.passage_chars)
-        self.needed = rule.shared_grams(self.passage_chars)
-
-        stride, slack = max(rule.passage_chars // 4, 1), lengths - self.passage_chars
-        per_item = np.where(searched, -(-slack // stride) + 1, 0)
-        self.passage_item, nth = expand(np.zeros_like(per_item), per_item)
-        offsets = np.minimum(nth * stride, slack[self.passage_item])
-        self.passage_start = bounds[self.passage_item] + offsets
-        self.passage_end = self.passage_start + self.passage_chars[self.passage_item]
+        self.strip = max(int(rule.edits(rule.longest)), 1)
+        self.longest_match = rule.longest + self.strip
+        self.item_start, self.shortest = bounds[:-1], np.minimum(lengths, rule.passage_chars)
+
+        # Each filter asks for the least that a matching passage of any length has.
+        sizes = np.minimum(lengths[:, None], np.arange(rule.passage_chars, rule.longest + 1))
+        self.needed = rule.shared_grams(sizes).min(axis=1)
+        self.least_score = (sizes - _PENALTY * rule.edits(sizes)).min(axis=1)
+
+        per_item = np.where(searched, (lengths - self.shortest) // _SECTION_OFFSETS + 1, 0)
+        self.section_item, nth = expand(np.zeros_like(per_item), per_item)
+        self.section_start = bounds[self.section_item] + nth * _SECTION_OFFSETS
+        self.section_end = np.minimum(
+            self.section_start + _SECTION_OFFSETS - 1 + rule.longest,
+            (self.item_start + lengths)[self.section_item],
+        )
 
         gram_item, gram_start = expand(bounds[:-1], np.where(searched, lengths - rule.q + 1, 0))
         self.slot_bits = min(max(len(gram_start).bit_length() + 3, 8), 24)
         slots = self._slots(self.chars)[gram_start]
         order = np.argsort(slots, kind="stable")
         self.gram_item, self.gram_start = gram_item[order], gram_start[order]
-        self.gram_shift = (self.gram_item * _MULTIPLIER << self.strip_bits) - self.gram_start
+        self.gram_shift = self.gram_item * _MULTIPLIER * self.strip - self.gram_start
         counts = np.bincount(slots, minlength=1 << self.slot_bits)
         self.slot_used = counts > 0
         self.slot_start = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
@@ -148,65 +202,95 @@ class PassageIndex:
         The strips of all items share a ring of counters; here too, a collision only adds to a
         count.
         """
-        counter = (at + self.gram_shift.take(entries)) >> self.strip_bits & (_COUNTERS - 1)
+        counter = (at + self.gram_shift.take(entries)) // self.strip & (_COUNTERS - 1)
         counts = np.bincount(counter, minlength=_COUNTERS).astype(np.int32)
         counts += np.maximum(np.roll(counts, 1), np.roll(counts, -1))
         fullest = counts.take(counter)
-        likely = np.flatnonzero(fullest >= self.needed[self.passage_item].min())
+        likely = np.flatnonzero(fullest >= self.needed[self.section_item].min())
         return likely[fullest[likely] >= self.needed[self.gram_item[entries[likely]]]]
 
     def _regions(self, at: np.ndarray, entries: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Rows of text, passage and band in which the passage reaches the lemma's bound."""
+        """Rows of text, section and band in which the section reaches the lemma's bound.
+
+        Diagonals count from the starts of the text and the item, so no other text or item moves a
+        band.
+        """
         kept = self._in_full_bands(at, entries)
-        at, gram = at[kept], self.gram_start[entries[kept]]
-        text, strip = np.searchsorted(bounds, at, "right") - 1, (at - gram) >> self.strip_bits
+        at, gram, item = at[kept], self.gram_start[entries[kept]], self.gram_item[entries[kept]]
+        text = np.searchsorted(bounds, at, "right") - 1
+        strip = (at - bounds[text] - gram + self.item_start[item]) // self.strip
         lowest = strip.min(initial=0) - 1
-        shape = (len(bounds), len(self.passage_item), strip.max(initial=0) - lowest + 1)
+        shape = (len(bounds), len(self.section_item), strip.max(initial=0) - lowest + 1)
 
-        first = np.searchsorted(self.passage_end, gram + self.rule.q)
-        hit, passage = expand(first, np.searchsorted(self.passage_start, gram, "right") - first)
-        votes = np.ravel_multi_index((text[hit], passage, strip[hit] - lowest), shape)
+        first = np.searchsorted(self.section_end, gram + self.rule.q)
+        hit, section = expand(first, np.searchsorted(self.section_start, gram, "right") - first)
+        votes = np.ravel_multi_index((text[hit], section, strip[hit] - lowest), shape)
         bands, counts = np.unique(np.concatenate([votes, votes - 1]), return_counts=True)
         regions = np.column_stack(np.unravel_index(bands, shape)) + [0, 0, lowest]
-        return regions[counts >= self.needed[self.passage_item[regions[:, 1]]]]
-
-    def _align(self, regions: np.ndarray, chars: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Rows of text, item, start, end and edits for the regions that do hold their passage."""
-        text, passage, band = regions.T
-        begin, item = self.passage_start[passage], self.passage_item[passage]
-        length, width = self.passage_chars[item], 2 << self.strip_bits
-        origin = begin + (band << self.strip_bits)
-        low, high = bounds[text], bounds[text + 1] - 1
+        return regions[counts >= self.needed[self.section_item[regions[:, 1]]]]
 
-        reach = origin + np.arange(length.max() + width)[:, None]
-        seen = np.where((reach >= low) & (reach < high), chars.take(reach, mode="clip"), 0)
-        wanted = self.chars.take(begin + np.arange(length.max())[:, None], mode="clip")
-        edits, first, last = _banded_distances(wanted, length, seen, width)
-        start, end = np.maximum(origin + first, low), np.minimum(origin + length + last, high)
-        return np.column_stack([text, item, start, end, edits])[edits <= self.rule.edits(length)]
+    def _columns(
+        self, places: np.ndarray, rows: int, chars: np.ndarray, bounds: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Up to ``rows`` characters of each section, those of its band, and where these begin.
 
-    def _occurrences(self, lot: Sequence[Piece]) -> Iterator[tuple[int, ...]]:
-        """Text, item, start, end and edits of each passage that aligns, in raw characters."""
+        ``places`` has rows of text, section, band and offset. Padding matches nothing.
+        """
+        text, section, band, offset = places.T
+        begin, end = self.section_start[section] + offset, self.section_end[section]
+        low, high = bounds[text], bounds[text + 1] - 1
+        origin = low + begin - self.item_start[self.section_item[section]] + band * self.strip
+        steps = begin + np.arange(min(rows, (end - begin).max()))[:, None]
+        reach = origin + np.arange(len(steps) + 2 * self.strip - 1)[:, None]
+        wanted = np.where(steps < end, self.chars.take(steps, mode="clip"), 1)
+        seen = np.where((reach >= low) & (reach < high), chars.take(reach, mode="clip"), 0)
+        return wanted, seen, origin
+
+    def _starts(self, regions: np.ndarray, chars: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Each region with every offset of its section from which a passage could match."""
+        places, rows = np.pad(regions, ((0, 0), (0, 1))), _SECTION_OFFSETS + self.rule.longest
+        wanted, seen, _ = self._columns(places, rows, chars, bounds)
+        scores = _local_scores(wanted, seen)[:_SECTION_OFFSETS]
+        offset, region = np.nonzero(scores >= self.least_score[self.section_item[regions[:, 1]]])
+        return np.column_stack([regions[region], offset])
+
+    def _align(self, places: np.ndarray, chars: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Rows of text, item, start, end and edits for the places where a passage does match."""
+        text, section, _, offset = places.T
+        item = self.section_item[section]
+        wanted, seen, origin = self._columns(places, self.rule.longest, chars, bounds)
+        sizes = np.arange(1, len(wanted) + 1)[:, None]
+        left = self.section_end[section] - self.section_start[section] - offset
+        is_passage = (sizes >= self.shortest[item]) & (sizes <= left)
+        budgets = np.where(is_passage, self.rule.edits(sizes), -1)
+
+        kept, edits, length, first, last = _banded_distances(wanted, seen, budgets).T
+        text, origin = text[kept], origin[kept]
+        start = np.maximum(origin + first, bounds[text])
+        end = np.minimum(origin + length + last, bounds[text + 1] - 1)
+        return np.column_stack([text, item[kept], start, end, edits])
+
+    def _occurrences(self, lot: Sequence[Piece]) -> Iterator[np.ndarray]:
+        """Rows of text, item, start, end and edits where passages align, in raw characters."""
         chars, bounds, origin, raw_bounds = _normalize([piece.text for piece in lot], self.folding)
+        owners = np.array([piece.owner for piece in lot], int)
+        shifts = np.array([piece.start for piece in lot], int) - raw_bounds[:-1]
         for at, entries in self._hits(chars):
-            regions = self._regions(at, entries, bounds)
-            for first in range(0, len(regions), _ALIGNMENTS_AT_ONCE):
-                some = regions[first : first + _ALIGNMENTS_AT_ONCE]
-                for piece, item, start, end, edits in self._align(some, chars, bounds).tolist():
-                    span = origin[[start, end - 1]] + [0, 1] - raw_bounds[piece] + lot[piece].start
-                    yield lot[piece].owner, item, *span.tolist(), edits
+            for regions in _in_lots(self._regions(at, entries, bounds)):
+                for places in _in_lots(self._starts(regions, chars, bounds)):
+                    piece, item, start, end, edits = self._align(places, chars, bounds).T
+                    start, end = origin[start] + shifts[piece], origin[end - 1] + 1 + shifts[piece]
+                    yield _merged(np.column_stack([owners[piece], item, start, end, edits]))
 
     def search(self, texts: Sequence[str]) -> list[list[tuple[int, int, int, int]]]:
         """For each text its matches: the item's number, start, end and edits.
 
         Overlapping passages of one item are one match, which has the edits of the closest.
         """
-        lots = in_pieces(texts, overlap=self.longest_match)
+        found = [np.empty((0, 5), int)]
+        for lot in in_pieces(texts, overlap=self.longest_match):
+            found += self._occurrences(lot)
         matches = [[] for _ in texts]
-        for text, item, start, end, edits in sorted(chain(*map(self._occurrences, lots))):
-            found = matches[text]
-            if found and found[-1][0] == item and start <= found[-1][2]:
-                _, start, earlier_end, earlier_edits = found.pop()
-                end, edits = max(end, earlier_end), min(edits, earlier_edits)
-            found.append((item, start, end, edits))
+        for text, *match in _merged(np.concatenate(found)).tolist():
+            matches[text].append(tuple(match))
         return matches

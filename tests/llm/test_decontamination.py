@@ -15,24 +15,20 @@ from tests.llm.corpora import LONG_TEXT, ODD_DOCUMENTS, documents, ids, prose, s
 ITEMS = [prose(f"item {n}", 40) for n in range(4)]
 
 
-def least_edits(passage: str, text: str) -> int:
-    """The edit distance of the passage to the closest part of the text, by the full table."""
-    points, steps = np.array([ord(c) for c in text]), np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for character in passage:
-        row = np.append(row[0] + 1, np.minimum(row[:-1] + (points != ord(character)), row[1:] + 1))
-        row = np.minimum.accumulate(row - steps) + steps
-    return row.min()
-
-
 def closest_match(item: str, text: str, rule: MatchRule) -> int | None:
-    item, text = " ".join(item.split()), " ".join(text.split())
+    """The least edits of a matching passage of any offset and length, by the full tables."""
+    item, text = (np.array([ord(c) for c in " ".join(side.split())]) for side in (item, text))
     if len(item) < rule.min_chars:
         return None
-    length = min(len(item), rule.passage_chars)
-    starts = [*range(0, len(item) - length, rule.passage_chars // 4), len(item) - length]
-    edits = min(least_edits(item[start : start + length], text) for start in starts)
-    return edits if edits <= rule.edits(length) else None
+    steps = np.arange(len(text) + 1)
+    rows = np.zeros((len(item) + 1, len(text) + 1), int)
+    for length in range(1, len(item) + 1):
+        rows, differs = rows[:-1], item[length - 1 :, None] != text
+        rows = np.c_[rows[:, 0] + 1, np.minimum(rows[:, :-1] + differs, rows[:, 1:] + 1)]
+        rows = np.minimum.accumulate(rows - steps, axis=1) + steps
+        if length >= min(len(item), rule.passage_chars) and rows.min() <= rule.edits(length):
+            return rows.min()
+    return None
 
 
 def damaged(text: str, rate: float, draw: random.Random) -> str:
@@ -62,6 +58,45 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(rule, at_once, monke
     assert 15 < sum(map(bool, found)) < 55
 
 
+@pytest.mark.parametrize(
+    ("length", "changed", "is_found"),
+    [
+        (50, [], True),
+        (50, range(6, 35, 7), True),
+        (50, range(6, 42, 7), False),
+        (44, [], False),
+        (60, range(20, 38, 3), True),
+        (90, range(41, 50), True),
+        (100, range(10, 100, 20), True),
+        (110, range(5, 110, 14), True),
+    ],
+)
+def test_an_excerpt_is_judged_alike_at_every_offset(length, changed, is_found):
+    # The item is made up, and its excerpts are corrupted on purpose.
+    item = prose("quoted", 90).replace(" ", "")
+    texts = [
+        "".join("x" if n in changed else c for n, c in enumerate(item[start : start + length]))
+        for start in range(len(item) - length + 1)
+    ]
+    found = PassageIndex([item], MatchRule()).search(texts)
+    spans = [[match[:3] for match in matches] for matches in found]
+    assert spans == [[(0, 0, length)] if is_found else []] * len(texts)
+
+
+@pytest.mark.parametrize("section_offsets", [128, 5])
+def test_partial_quotes_agree_with_full_alignment_at_all_offsets(section_offsets, monkeypatch):
+    monkeypatch.setattr(qgrams, "_SECTION_OFFSETS", section_offsets)
+    draw, rule, texts = random.Random(section_offsets), MatchRule(), []
+    for n in range(120):
+        start = draw.randrange(len(ITEMS[0]) - 50)
+        quote = damaged(ITEMS[0][start : start + draw.randint(45, 130)], draw.uniform(0, 0.2), draw)
+        texts.append(f"{prose(n, n % 4)} {quote} {prose(n + 500, n % 3)}")
+    found = PassageIndex(ITEMS[:1], rule).search(texts)
+    closest = [min((match[3] for match in matches), default=None) for matches in found]
+    assert closest == [closest_match(ITEMS[0], text, rule) for text in texts]
+    assert 40 < sum(map(bool, found)) < 110
+
+
 @pytest.mark.parametrize("piece_chars", [10**6, 20])
 def test_a_match_is_placed_in_the_raw_text_whatever_its_punctuation(piece_chars, monkeypatch):
     monkeypatch.setattr(batches, "CHUNK_BYTES", piece_chars)
