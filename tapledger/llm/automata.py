@@ -7,6 +7,9 @@ states, while stretches of varying length fold into loops.
 
 Random characters would give every example a branch of its own, too thin to test. So only signs and
 the characters that dominate a state get their own edge, and the other ones share a wildcard edge.
+
+Merging takes time cubic in the depth of the tree. So the characters past ``TREE_DEPTH`` are all
+counted in one looping state, which learns their alphabet and mean number but not their positions.
 """
 
 import math
@@ -29,6 +32,7 @@ CLASSES = (
 ALPHABET = "".join(CLASSES)
 END = len(ALPHABET)
 SYMBOLS = END + 1
+TREE_DEPTH = 200
 
 _CLASS_OF = np.repeat(np.arange(len(CLASSES) + 1), [*map(len, CLASSES), 1])
 _CODES = bytes.maketrans(ALPHABET.encode(), bytes(range(END)))
@@ -50,6 +54,7 @@ class _State:
     def __init__(self):
         self.counts = np.zeros(SYMBOLS)
         self.edges: dict[int, _State] = {}
+        self.runs_on = False
 
     def frequencies(self) -> np.ndarray:
         """The share of each symbol, then of each class."""
@@ -85,6 +90,9 @@ def _prefix_tree(examples: Sequence[bytes]) -> _State:
     while pending:
         state, passing, depth = pending.pop()
         state.counts += np.bincount([example[depth] for example in passing], minlength=SYMBOLS)
+        if depth == TREE_DEPTH:
+            state.runs_on = state.counts[:END].any()
+            continue
         dominant = state.counts >= max(_DOMINANT_COUNT, _DOMINANT_SHARE * len(passing))
         branches = defaultdict(list)
         for example in passing:
@@ -115,6 +123,7 @@ def _fold(kept: _State, other: _State) -> None:
     while pairs:
         a, b = pairs.pop()
         a.counts += b.counts
+        a.runs_on |= b.runs_on
         for edge, child in b.edges.items():
             if edge in a.edges:
                 pairs.append((a.edges[edge], child))
@@ -142,13 +151,22 @@ def infer_automaton(examples: Sequence[str], alpha: float = 0.05) -> Automaton:
 
     A token that leaves the known edges ends up in one further state, where all symbols are equal.
     """
-    states = _merge_states(_prefix_tree([encode(example) for example in examples]), alpha)
-    lost = len(states)
+    encoded = [encode(example) for example in examples]
+    states = _merge_states(_prefix_tree(encoded), alpha)
+    lost, looping = len(states), len(states) + 1
+    tail = _State()
+    for example in encoded:
+        rest = np.frombuffer(example, np.uint8)[TREE_DEPTH + 1 :]
+        tail.counts += np.bincount(rest, minlength=SYMBOLS)
 
     def target(state: _State, symbol: int) -> int:
         wildcard = state.edges.get(_WILDCARD) if _is_plain(symbol) else None
-        return states.get(state.edges.get(symbol, wildcard), lost)
+        return states.get(state.edges.get(symbol, wildcard), looping if state.runs_on else lost)
 
     probabilities = [*(state.probabilities() for state in states), np.full(SYMBOLS, 1 / SYMBOLS)]
     following = [[target(state, symbol) for symbol in range(SYMBOLS)] for state in states]
-    return Automaton(np.log2(probabilities).tolist(), [*following, [lost] * SYMBOLS])
+    following.append([lost] * SYMBOLS)
+    if tail.counts.any():
+        probabilities.append(tail.probabilities())
+        following.append([looping] * SYMBOLS)
+    return Automaton(np.log2(probabilities).tolist(), following)

@@ -95,6 +95,27 @@ def test_bare_keys_of_learned_formats_are_added_and_ordinary_tokens_are_not(span
     assert sorted(added) == sorted([vendor_key("bare"), vendor_key("joined"), licence_key("bare")])
 
 
+def short_key(seed) -> str:
+    return "zq_" + drawn(seed, string.digits, 5)
+
+
+def long_key(seed) -> str:
+    alphabet = string.ascii_letters + string.digits + "-_"
+    parts = (drawn(f"{seed} {length}", alphabet, length) for length in (400, 43))
+    return ".".join(["eyJtYWRlIjoidXAifQ", *parts])
+
+
+@pytest.mark.parametrize("key", [short_key, long_key])
+@pytest.mark.parametrize("is_assigned", [True, False])
+def test_bare_keys_of_short_and_of_long_formats_are_added(spark, key, is_assigned):
+    text = f"{prose(0, 30)} {key('bare')}. {drawn(0, string.ascii_letters, 450)}"
+    rows = [(-1, text), *((n, f"{prose(n, 9)} token = {key(n)}") for n in range(40 * is_assigned))]
+    examples = [] if is_assigned else [("given", key(n)) for n in range(40)]
+    known = table(spark, examples, kind=pa.string(), value=pa.string())
+    found = scan_secrets(documents(spark, rows), known).where("doc_id = -1").first().spans
+    assert [(kind, text[start:end]) for kind, start, end, _ in found] == [("grammar", key("bare"))]
+
+
 def test_without_documents_or_credentials_nothing_is_found(spark):
     assert scan_secrets(documents(spark)).collect() == []
     assert scan_secrets(documents(spark, [(1, vendor_key(1))])).first().spans == []
