@@ -91,7 +91,6 @@ def plan_shards(
     keep: Sequence[Column | str] = ("doc_id",),
     group: Column | None = None,
     tokens: Column | None = None,
-    whole_rows: int = 1000,
     lane_groups: int = 16_384,
 ) -> DataFrame:
     """Give every document a ``shard`` and a ``slot``, its gapless position there from 0.
@@ -101,9 +100,9 @@ def plan_shards(
     The order within a shard is a repeatable shuffle, and no result depends on the partitioning.
 
     Documents with the same ``group``, by default the same text, share a shard. Null and empty are
-    one group, and repeated rows get a slot each. Only a group that alone overflows a shard and has
-    more than ``whole_rows`` rows is split. One task packs about ``lane_groups`` groups, which
-    should be many times the number of shards.
+    one group, and repeated rows get a slot each. Only a group that alone overflows a shard is
+    split, whatever its number of rows. One task packs about ``lane_groups`` groups, which should be
+    many times the number of shards.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -123,11 +122,7 @@ def plan_shards(
     shares = [(F.sum(name) / totals[name]).alias(name) for name in DIMENSIONS]
 
     # Fewer than ``shards`` groups can overflow in each dimension, so this list is short.
-    overflowing = (
-        measured.groupBy("group")
-        .agg(F.count("*").alias("members"), *shares)
-        .where((F.greatest(*DIMENSIONS) > 1 / shards) & (F.col("members") > whole_rows))
-    )
+    overflowing = measured.groupBy("group").agg(*shares).where(F.greatest(*DIMENSIONS) > 1 / shards)
     is_split = F.col("group").isin([row.group for row in overflowing.collect()])
     piece = F.concat("group", slice_of("kept", seed=1).cast("string").cast("binary"))
     members = measured.withColumn("group", F.when(is_split, piece).otherwise(F.col("group")))

@@ -50,6 +50,15 @@ def test_many_lanes_balance_all_dimensions_and_split_only_the_hot_group(spark):
     assert sorted(plan_shards(docs.repartition(3), 5, lane_groups=500).collect()) == sorted(plan)
 
 
+@pytest.mark.parametrize("copies", [40, 1000, 1001])
+def test_a_group_with_a_third_of_the_bytes_is_spread_however_few_its_rows(spark, copies):
+    texts = [prose(n, 20) for n in range(3000)]
+    texts += [prose("hot", 2000)[: sum(map(len, texts)) // 2 // copies]] * copies
+    plan = plan_shards(documents(spark, list(enumerate(texts))), 16).collect()
+    assert ids(plan) == list(range(len(texts)))
+    assert unevenness(plan)[0] < 0.05
+
+
 def test_odd_rows_are_all_placed_and_written_in_slot_order(spark, tmp_path):
     sharded = shard_documents(documents(spark, ODD_DOCUMENTS), 3)
     others = ["doc_id", "text", "source", "meta", "slot"]
