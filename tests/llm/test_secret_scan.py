@@ -32,7 +32,7 @@ def licence_key(seed) -> str:
 
 def plain_spans(text: str) -> list[tuple]:
     assigned = re.finditer(ASSIGN, text, re.IGNORECASE | re.ASCII)
-    spans = [("assign", *m.span(2)) for m in assigned if len(m[2]) >= 6]
+    spans = [("assign", *m.span()) for m in assigned if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -85,6 +85,12 @@ def test_base_spans_are_those_of_the_plain_patterns(spans):
     assert [span[0] for span in spans[1]] == ["assign", "hex", "access"]
 
 
+def test_an_assignment_spans_its_whole_match_and_only_its_value_needs_the_length(spark):
+    rows = [(1, f'𝄞 my_Token = "{"ab" * 12}" password=short apikey:123456')]
+    found = scan_secrets(documents(spark, rows)).first().spans
+    assert [span[:3] for span in found] == [("assign", 5, 38), ("hex", 14, 38), ("assign", 55, 68)]
+
+
 def test_bare_keys_of_learned_formats_are_added_and_ordinary_tokens_are_not(spans):
     added = [
         TEXTS[number][start:end]
