@@ -17,13 +17,15 @@ from tapledger.plans.cleaning import BUS
 from tapledger.plans.routing import BUS_DAY, sole_assignments
 from tapledger.plans.taps import customers
 from tapledger.sources.parquet import ParquetTables
-from tapledger.workspace import materialize
+from tapledger.workspace import materialize, materialize_with
 
 CUTOFF = dt.date(2026, 4, 6)
 # Cells per degree; their sides are about 110 m, 440 m and 2.2 km.
 GRIDS = (1000, 250, 50)
 # The share of a route's bus-days assumed to stray into any cell.
 STRAY_SHARE = 0.01
+# About how many sums, one per bus-day and route, a task holds at most. More sums take more tasks.
+SUMS_PER_TASK = 500_000
 
 _CELL = ["cell_lat", "cell_lon", "grid"]
 
@@ -39,17 +41,38 @@ def _visited_cells(bus_taps: DataFrame) -> DataFrame:
     )
 
 
+def _likeliest_routes(visits: DataFrame, model: DataFrame, tasks: int) -> DataFrame:
+    """The route with the most evidence over each bus-day's cells, in ``tasks`` shares of bus-days.
+
+    A cell's routes are unpacked only once a bus-day's visits are together, so that each sum is held
+    by one task. Spark skips the second shuffle while the model is small enough to broadcast.
+    """
+    by_bus_day = visits.select(*BUS_DAY, *_CELL).repartition(tasks, *BUS_DAY)
+    return (
+        look_up(by_bus_day, model, _CELL, "inner")
+        .repartition(tasks, *BUS_DAY)
+        .select(*BUS_DAY, F.inline("routes"))
+        .groupBy(*BUS_DAY, "route")
+        .agg(*named(evidence="sum(evidence)"))
+        .groupBy(*BUS_DAY)
+        .agg(*named(route="min(struct(-evidence, route)).route"))
+    )
+
+
 def predict_routes(bus_taps: DataFrame, assigned: DataFrame, cutoff: dt.date) -> DataFrame:
     """The likeliest route of every bus and day, learned from those assigned before ``cutoff``."""
     in_training = f"assigned_route IS NOT NULL AND tanggal < DATE '{cutoff}'"
     visits = materialize(look_up(_visited_cells(bus_taps), assigned, BUS_DAY))
-    bus_days = (
+    bus_days, fleet = materialize_with(
         visits.where(f"grid = {GRIDS[-1]}")
         .groupBy(*BUS_DAY, "assigned_route")
-        .agg(*named(taps="sum(taps)"))
+        .agg(*named(taps="sum(taps)")),
+        bus_days="count(*)",
     )
     route = named(route="assigned_route")
-    routes = materialize(bus_days.where(in_training).groupBy(*route).agg(*named(days="count(*)")))
+    routes, learned = materialize_with(
+        bus_days.where(in_training).groupBy(*route).agg(*named(days="count(*)")), routes="count(*)"
+    )
 
     # Whole numbers add up the same in any order, so that ties always fall the same way.
     log_ratio = f"bigint(1e6 * log1p(visiting_days / days / {STRAY_SHARE}D)) AS evidence"
@@ -59,14 +82,12 @@ def predict_routes(bus_taps: DataFrame, assigned: DataFrame, cutoff: dt.date) ->
         .agg(*named(visiting_days="count(*)"))
         .join(routes, "route")
         .selectExpr(*_CELL, "route", log_ratio)
+        .groupBy(*_CELL)
+        .agg(*named(routes="collect_list(struct(route, evidence))"))
     )
-    likeliest = (
-        look_up(visits, materialize(model), _CELL, "inner")
-        .groupBy(*BUS_DAY, "route")
-        .agg(*named(evidence="sum(evidence)"))
-        .groupBy(*BUS_DAY)
-        .agg(*named(route="min(struct(-evidence, route)).route"))
-    )
+    needed = fleet["bus_days"] * learned["routes"] // SUMS_PER_TASK + 1
+    tasks = max(needed, visits.sparkSession.sparkContext.defaultParallelism)
+    likeliest = _likeliest_routes(visits, materialize(model), tasks)
     commonest = routes.selectExpr("min(struct(-days, route)).route").scalar()
     return bus_days.join(likeliest, BUS_DAY, "left").select(
         "tanggal",

@@ -93,6 +93,31 @@ def test_only_a_sole_listed_route_is_assigned_and_strangers_get_the_commonest(sp
     ]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_route_evidence_is_summed_in_more_tasks_as_the_fleet_grows(
+    spark, folder_of, monkeypatch, broadcast_limit
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    monkeypatch.setattr(bus_routes, "SUMS_PER_TASK", 2, raising=False)
+    buses = range(spark.sparkContext.defaultParallelism + 10)
+    folder = folder_of(
+        routes=[("N0", ""), ("N1", "")],
+        bus_assignments=[(n, "3/2/2026", f"A{n}", f"N{n % 2}") for n in buses],
+        bus_taps=[
+            tap(n, no_body_var=f"A{n}", p_latitude_flo=1.001 + n % 2 / 100, p_longitude_flo=1.0)
+            for n in buses
+        ],
+    )
+    result = bus_routes.infer_bus_route(session, folder)
+    predicted = sorted((row.no_body_var_std, row.predicted_route) for row in result.collect())
+    assert predicted == [(f"A-{n:03}", f"N{n % 2}") for n in buses]
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    feeding_the_sums = plan.split("partial_sum(evidence")[1]
+    shuffle = next(line for line in feeding_the_sums.splitlines() if "Exchange" in line)
+    assert "hashpartitioning(site" in shuffle and f", {len(buses) + 1})" in shuffle
+
+
 def test_exits_are_predicted_far_better_than_by_origin_alone(spark, sample_dir):
     training, coming = held_out_trips(sample_dir)
     result = trip_ends.predict_exit_shelter(spark, sample_dir)
