@@ -13,12 +13,19 @@ from tapledger.schemas import SOURCES
 from tapledger.sources.parquet import Tables
 from tapledger.workspace import in_parallel, temporary_folder
 
+# A gzip file cannot be read in splits, so a long part is continued in further files.
+GZIP_PARTS = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": "250000",
+}
 
-def write_csv_parts(rows: DataFrame, path: str) -> None:
+
+def write_csv_parts(rows: DataFrame, path: str, **options: str) -> None:
     """Write a table of any size as part files; ``line_no`` becomes the order of the lines."""
     if "line_no" in rows.columns:
         rows = rows.orderBy("line_no").drop("line_no")
-    rows.write.csv(
+    rows.write.options(**options).csv(
         path,
         mode="overwrite",
         header=True,
@@ -30,8 +37,12 @@ def write_csv_parts(rows: DataFrame, path: str) -> None:
 
 
 def write_csv_sources(spark: SparkSession, tables: Tables, folder: str) -> None:
-    """Export the five source tables in the form in which the daily job takes them."""
-    in_parallel(spark, lambda name: write_csv_parts(tables[name], f"{folder}/{name}.csv"), SOURCES)
+    """Export the five source tables for the daily job, each as a folder of gzipped CSV parts."""
+
+    def export(name: str) -> None:
+        write_csv_parts(tables[name], f"{folder}/{name}.csv", **GZIP_PARTS)
+
+    in_parallel(spark, export, SOURCES)
 
 
 def write_csv_file(report: DataFrame, order: Sequence[str], folder: str, file_name: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tapledger.functions.times import day_set, to_date
 from tapledger.schemas import empty_table
-from tapledger.workspace import observed, scratch_folder
+from tapledger.workspace import DENSE_CODEC, observed, scratch_folder
 
 # These hardly ever repeat, so building a dictionary for them only slows a write down.
 _NEARLY_UNIQUE = ("line_no", "uuid", "row_id", "waktu_transaksi", "insert_on_dtm", "transcode_txt")
@@ -93,7 +93,8 @@ class ParquetStore:
 
     def _save(self, table: str, rows: DataFrame, mode: str) -> int:
         def save(watched: DataFrame) -> None:
-            writer = table_writer(watched).mode(mode).option("path", self.path(table))
+            options = {"path": self.path(table), "compression": DENSE_CODEC}
+            writer = table_writer(watched).mode(mode).options(**options)
             if self.catalog_database:
                 writer.saveAsTable(f"{self.catalog_database}.{self.name(table)}")
             else:

@@ -19,7 +19,7 @@ from tapledger.schemas import DOUBLE, FLAG, INT, SOURCES, TEXT, require_columns,
 from tapledger.sinks.csv import write_csv_sources
 from tapledger.sources.parquet import ParquetTables, Tables
 from tapledger.sources.records import IS_BLANK, header_of, numbered_lines, scan_lines, steady_splits
-from tapledger.workspace import in_parallel, materialize, materialize_with, temporary_folder
+from tapledger.workspace import DENSE_CODEC, in_parallel, materialize_with, temporary_folder
 
 _RAISED_FAULT = r"\[USER_RAISED_EXCEPTION\] (.*?)\s*SQLSTATE"
 
@@ -70,7 +70,7 @@ def _stage(lines: DataFrame, schema: T.StructType, path: str) -> DataFrame:
         "IF(record IS NULL, NULL, value) AS piece",
     )
     staged, found = materialize_with(
-        _parsed(sorted_out, header, delivered, path), pieces="count(piece)"
+        _parsed(sorted_out, header, delivered, path), DENSE_CODEC, pieces="count(piece)"
     )
     if not found["pieces"]:
         return staged
@@ -80,7 +80,7 @@ def _stage(lines: DataFrame, schema: T.StructType, path: str) -> DataFrame:
         .groupBy("record")
         .agg(*named(line_no="min(line_no)", whole=f"array_join({in_order}, chr(10))"))
     )
-    longer = materialize(_parsed(rejoined, header, delivered, path))
+    longer, _ = materialize_with(_parsed(rejoined, header, delivered, path), DENSE_CODEC)
     return union_all([staged.where("record IS NULL"), longer])
 
 

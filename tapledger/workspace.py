@@ -23,6 +23,8 @@ from tapledger.errors import ConfigurationError
 from tapledger.functions.expressions import named
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# For tables as large as the feeds. Unlike Snappy, it also shrinks random ids and digits.
+DENSE_CODEC = "zstd"
 
 Metrics = dict[str, Any]
 
@@ -77,15 +79,20 @@ def observed(rows: DataFrame, write: Callable[[DataFrame], None], /, **metrics:
     return observation.get
 
 
-def write_scratch(rows: DataFrame, path: str) -> None:
+def write_scratch(rows: DataFrame, path: str, codec: str | None = None) -> None:
     """Write short-lived Parquet; dictionaries would cost more time than they save space."""
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    rows.write.option("parquet.enable.dictionary", False).parquet(path, compression=codec)
 
 
-def materialize_with(rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, Metrics]:
-    """Compute the rows once; returns the written table and the SQL aggregates asked for."""
+def materialize_with(
+    rows: DataFrame, codec: str | None = None, /, **metrics: str
+) -> tuple[DataFrame, Metrics]:
+    """Compute the rows once; returns the written table and the SQL aggregates asked for.
+
+    ``codec`` replaces the session's Parquet compression for this table.
+    """
     path = scratch_folder(rows.sparkSession, "table")
-    found = observed(rows, lambda watched: write_scratch(watched, path), **metrics)
+    found = observed(rows, lambda watched: write_scratch(watched, path, codec), **metrics)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), found
 
 

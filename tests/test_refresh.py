@@ -4,6 +4,7 @@ import csv
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tapledger.cli import main
@@ -21,8 +22,10 @@ from tapledger.plans.refresh import (
 )
 from tapledger.plans.warehouse import load_existing_warehouse
 from tapledger.schemas import SOURCES, without
+from tapledger.sinks.csv import GZIP_PARTS, write_csv_sources
 from tapledger.sinks.database import URL_VARIABLE, Database, trial_database
 from tapledger.sinks.parquet import ParquetStore
+from tapledger.sources.csv import read_csv_sources
 from tests.building import files_under, tap
 from tests.comparing import assert_matches_definition, rows_of
 from tests.messy import messy_tables
@@ -136,6 +139,26 @@ def test_the_job_writes_typed_tables_sorted_files_and_an_audit_record(spark, sou
     assert {row.card_number_var for row in spark.table("clean_bus_taps").collect()} == {"0001"}
 
 
+def test_every_copy_of_the_taps_is_compressed_and_keeps_their_order(
+    spark, tables_of, store, tmp_path, monkeypatch
+):
+    monkeypatch.setitem(GZIP_PARTS, "maxRecordsPerFile", "100")
+    taps = [tap(n, transcode_txt='two\r\n"lines"' if n % 7 else "é") for n in range(1200, 0, -1)]
+    tables, folder = tables_of(bus_taps=taps), str(tmp_path / "sources")
+    write_csv_sources(spark, tables, folder)
+    parts = list(Path(folder, "bus_taps.csv").glob("part-*"))
+    assert len(parts) >= 12
+    assert sum(part.stat().st_size for part in parts) < 30 * len(taps)
+
+    read = read_csv_sources(spark, folder)
+    sent, got = (both["bus_taps"].orderBy("line_no").drop("line_no") for both in (tables, read))
+    assert got.collect() == sent.collect()
+    rebuild_tables(read, store)
+    for table in (read["bus_taps"], store.read(BUS.clean_table, BUS.clean_schema)):
+        footers = [pq.read_metadata(file.removeprefix("file://")) for file in table.inputFiles()]
+        assert {f.row_group(0).column(0).compression for f in footers if f.num_rows} == {"ZSTD"}
+
+
 def test_a_rerun_after_a_stop_leaves_complete_outputs_without_doubles(
     spark, sources, store, stop_at
 ):
